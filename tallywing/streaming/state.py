@@ -1,0 +1,21 @@
+"""Remembering which keys a stream has seen."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def batch_stamp() -> Column:
+    """Return the batch's start time, which Spark logs, so that a repeated batch gets the same one."""
+    return F.unix_micros(F.current_timestamp())
+
+
+def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Emit each key once, in the batch that brings it first, however late its repeats come. Needs update mode.
+
+    `dropDuplicates` would send every copy of a key to one task; an aggregation merges them before the shuffle.
+    Update mode emits the keys that a batch touched, and those that no other batch has touched are new.
+    """
+    seen = stream.withColumn("_stamp", batch_stamp()).groupBy(*keys).agg((F.min("_stamp") == F.max("_stamp")).alias("_new"), *aggregates)
+    return seen.where("_new").drop("_new")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.casts import as_boolean, as_decimal, as_integer, decoded
 from tallywing.functions.dates import calendar_year
-from tallywing.sources.datasets import OBSERVATION_COLUMNS, SITE_KEY, read_tables
+from tallywing.sources.datasets import OBSERVATION_COLUMNS, SCHEMAS, SITE_KEY, read_tables, table_path
 from tallywing.sources.warehouse import Warehouse
 
 # Labels of the town size and site size codes. Dashboards filter on this exact text, "5,0001" included.
@@ -155,3 +155,12 @@ def publish_models(warehouse: Warehouse) -> None:
     _check_sources(warehouse.spark, names)
     for model, select in _view_definitions(names).items():
         warehouse.publish_view(model, select)
+
+
+def models_over(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Register the four sources of a data folder where they lie, in a new database, and publish the models."""
+    warehouse = Warehouse.scratch(spark, "models", in_catalog=True)
+    for source in SOURCE_COLUMNS:
+        warehouse.attach(source, table_path(data_dir, source), SCHEMAS[source])
+    publish_models(warehouse)
+    return warehouse

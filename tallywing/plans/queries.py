@@ -11,7 +11,7 @@ from tallywing.plans.tables import read_back
 from tallywing.sources.archives import csv_files, extracted_entries, summarize_archives
 from tallywing.sources.csv_reader import FILE_KEY, count_records, malformed_records, read_records
 from tallywing.sources.csv_schema import detect_columns, detect_from_sample, reconcile_schemas
-from tallywing.sources.datasets import SCHEMAS, read_table, table_path
+from tallywing.sources.datasets import read_table
 from tallywing.sources.scratch import materialize, scratch_folder
 from tallywing.sources.warehouse import Warehouse
 
@@ -98,18 +98,9 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(read_table(spark, data_dir, "zip_archives"), support_snapshot(spark, data_dir), warehouse)
 
 
-def published_models(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Register the four sources where they lie, in a new database, and publish the models over them."""
-    warehouse = Warehouse.scratch(spark, "models", in_catalog=True)
-    for source in models.SOURCE_COLUMNS:
-        warehouse.attach(source, table_path(data_dir, source), SCHEMAS[source])
-    models.publish_models(warehouse)
-    return warehouse
-
-
 def models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three models as views, and read each back by name."""
-    warehouse = published_models(spark, data_dir)
+    warehouse = models.models_over(spark, data_dir)
     views = {name: spark.table(warehouse.catalog_name(name)) for name in models.MODEL_MEASURES}
     return read_back(views, models.MODEL_MEASURES).withColumnRenamed("name", "model_name")
 

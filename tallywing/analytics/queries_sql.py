@@ -7,7 +7,9 @@ from tallywing.plans.queries_sql import MODEL, REAL_DATE_RULE, TAG_USES, YEARLY_
 
 DATED = """dated AS (
     SELECT *, year(obs_date) AS year FROM model WHERE checklist_id IS NOT NULL AND obs_date IS NOT NULL)"""
-_USABLE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)"
+# Parquet statistics ignore NaN, so DuckDB may drop a range test that only NaN would fail.
+_USABLE = """latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)
+    AND NOT isnan(latitude + longitude)"""
 _LISTED = "listed AS (SELECT DISTINCT checklist_id, species_code FROM model WHERE checklist_id IS NOT NULL)"
 _SITE_DISTANCES = f"""
 positions AS (

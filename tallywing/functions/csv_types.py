@@ -37,7 +37,7 @@ def require_type(value: Column, kind: str, name: str) -> Column:
         return value
     readings = [read_as(value, kind)]
     if kind == "double":
-        readings.append(F.when(value.isin("NaN", "Infinity", "-Infinity"), value.cast("double")))
+        readings.append(F.when(value.rlike(r"(?i)^(nan|-?inf|-?infinity)\z"), value.cast("double")))
     failure = F.raise_error(F.concat(F.lit(f"Column {name} is of type {kind}, but holds: "), value))
     return F.when(value.isNotNull(), F.coalesce(*readings, failure))
 

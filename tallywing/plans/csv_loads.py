@@ -11,25 +11,12 @@ from tallywing.functions.csv_types import fitting_types, narrowest_type, require
 from tallywing.plans.tables import load_table
 from tallywing.session import side_by_side
 from tallywing.sources.csv_reader import FILE_KEY, RECORD_ORDER, is_kind, malformed_records, read_records
-from tallywing.sources.csv_schema import first_records
+from tallywing.sources.csv_schema import first_records, header_names
 from tallywing.sources.datasets import column_types
 from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
 
 
-def _header_names(files: DataFrame) -> list[str]:
-    """Take column names from the first file that has a header; blank and repeated ones get their place."""
-    first_file = files.where(F.col("num_bytes") > 0).orderBy(*FILE_KEY).limit(1)
-    header = read_records(first_file).where(is_kind("header")).select("fields").first()
-    if not (header and header.fields):
-        raise ValueError("The first CSV file has no header to take column names from.")
-    names = []
-    for place, name in enumerate(header.fields, start=1):
-        taken = name.lower() in map(str.lower, names)
-        names.append(f"{name or 'column'}_{place}" if taken or not name else name)
-    return names
-
-
 def _slots(width: int) -> list[str]:
     return [f"field_{index}" for index in range(width)]
 
@@ -74,7 +61,9 @@ def load_csv(
     Table `<name>_files` lists every source file with its path, header, types and counts, and whether it was
     accepted. Table `<name>_malformed` holds the records that were set aside.
     """
-    columns = list(columns or _header_names(files))
+    columns = list(columns or header_names(files))
+    if not columns:
+        raise ValueError(f"No file of table {name} has a header to take column names from.")
     slots = _slots(len(columns))
     text = _stage_text(files, len(columns))
 

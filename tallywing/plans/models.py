@@ -39,17 +39,22 @@ MODEL_MEASURES = {"all_birds": "species_count", "top_birds_by_year": "species_co
 _SITE_COLUMNS = [
     "loc_id AS site_id",
     "proj_period_id AS site_period",
+    "loc_id IS NOT NULL AS has_site",
     "nearby_feeders",
     f"{POPULATION_CITY} AS population_city",
     f"{SITE_SIZE} AS survey_site_size",
 ]
-_SPECIES_COLUMNS = ["species_code AS listed_code", "american_english_name AS bird_name"]
+_SPECIES_COLUMNS = [
+    "species_code AS listed_code",
+    "species_code IS NOT NULL AS has_species",
+    "american_english_name AS bird_name",
+]
 _SAME_SITE = "loc_id = site_id AND proj_period_id = site_period"
 _SAME_SPECIES = "species_code = listed_code"
-# An impossible date is an error only in a row that the model keeps. Naming a column of each joined table stops
+# An impossible date is an error only in a row that the model keeps. Asking for a flag of each joined table stops
 # the optimizer from moving a filter on the date below the joins, where it would meet the unmatched rows too.
 _OBS_DATE = (
-    "CASE WHEN site_id IS NOT NULL AND listed_code IS NOT NULL"
+    "CASE WHEN has_site AND has_species"
     " THEN make_date(try_cast(year AS BIGINT), try_cast(month AS BIGINT), try_cast(day AS BIGINT)) END"
 )
 _ALL_BIRDS_COLUMNS = [

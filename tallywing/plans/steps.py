@@ -19,6 +19,7 @@ from tallywing.plans.replication import SUPPORT_TABLES, replica_name, replicate,
 from tallywing.plans.reports import FEATURED_BIRD, FEATURED_REGIONS, obs_year
 from tallywing.plans.tables import load_records
 from tallywing.sources.archives import csv_files
+from tallywing.sources.csv_schema import header_names
 from tallywing.sources.datasets import OBSERVATION_COLUMNS, SITE_KEY, read_table, read_tables
 from tallywing.sources.scratch import scratch_folder
 from tallywing.sources.warehouse import Warehouse
@@ -32,7 +33,8 @@ def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
 def _load_by_header(spark: SparkSession, data_dir: str, delivery: deliveries.Delivery) -> DataFrame:
     warehouse = Warehouse.scratch(spark, delivery.table)
     entries = deliveries.extract(warehouse, read_table(spark, data_dir, "zip_archives").where(delivery.is_source))
-    load_csv(warehouse, delivery.table, csv_files(entries), description=delivery.description)
+    files = csv_files(entries)
+    load_csv(warehouse, delivery.table, files, header_names(files) or list(delivery.columns))
     return warehouse.read(delivery.table)
 
 

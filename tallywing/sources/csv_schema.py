@@ -8,12 +8,25 @@ from tallywing.functions.csv_types import fitting_types, narrowest_type
 from tallywing.functions.text import lower_case
 from tallywing.operators.joins import join_groups
 from tallywing.operators.ranking import top_per_group
-from tallywing.sources.csv_reader import FILE_KEY, RECORD_ORDER, is_kind
+from tallywing.sources.csv_reader import FILE_KEY, RECORD_ORDER, is_kind, read_records
 from tallywing.sources.scratch import materialize
 
 _COLUMN_KEY = [*FILE_KEY, "column_index"]
 
 
+def header_names(files: DataFrame) -> list[str]:
+    """Take column names from the first file that has a header; blank and repeated ones get their place added."""
+    # A header is read whatever a file's listed size, so a size of zero reads nothing else.
+    headers = read_records(files.withColumn("num_bytes", F.lit(0).cast("long"))).where(F.col("num_columns") > 0)
+    first = headers.orderBy(*FILE_KEY).first()
+    names = []
+    for place, name in enumerate(first.fields if first else [], start=1):
+        while not name or name.lower() in map(str.lower, names):
+            name = f"{name or 'column'}_{place}"
+        names.append(name)
+    return names
+
+
 def _cells(records: DataFrame, *carried: str) -> DataFrame:
     """Return a row per field: a header field gives `column_name`, any other the `mask` of the types it fits."""
     value = field_value(F.col("field"))

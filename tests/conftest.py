@@ -4,6 +4,7 @@ import pytest
 
 from tallywing.session import build_session
 from tallywing.sources.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,16 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_data_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark, "test", in_catalog=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywing.functions.dates import calendar_year, real_date
 from tallywing.functions.geo import cell_of, has_usable_position, to_place
 from tallywing.operators.joins import join_groups
-from tallywing.operators.spatial import cells_within, chained_clusters, count_within, nearest_neighbours
+from tallywing.operators.spatial import chained_clusters, count_within, nearest_neighbours, with_cells
 from tallywing.plans.models import IS_ACCEPTED
 from tallywing.sources.datasets import SITE_KEY
 from tallywing.sources.scratch import materialize
@@ -47,7 +47,7 @@ def site_points(birds: DataFrame) -> DataFrame:
     """Store each site's `name` and `place`: its most frequent usable position, as single rows may be mistyped."""
     reported = birds.where(F.col("loc_id").isNotNull() & has_usable_position()).groupBy("loc_id", "latitude", "longitude").count()
     usual = reported.groupBy("loc_id").agg(F.min(F.struct(-F.col("count"), "latitude", "longitude")).alias("usual"))
-    place = to_place(F.col("usual.latitude"), F.col("usual.longitude"))
+    place = to_place("usual.latitude", "usual.longitude")
     return materialize(usual.select(F.col("loc_id").alias("name"), place.alias("place")), "site-points")
 
 
@@ -76,13 +76,14 @@ def corroborate_rejections(birds: DataFrame, radius_m: int = 50_000, days: int =
     side, span = 2.0 * (radius_m + 1), 2 * days + 1
     day = F.unix_date("obs_date")
     needs = (
-        rejected.select(*keys, cells_within(radius_m, side).alias("cell"))
+        with_cells(rejected, side, radius_m + 1)
+        .select(*keys, "cell")
         .distinct()
         .withColumn("stretch", F.explode(F.sequence(F.floor((day - days) / span), F.floor((day + days) / span))))
     )
     witnesses = (
         sightings.where("accepted")
-        .withColumns({"cell": cell_of(F.col("place"), side), "stretch": F.floor(day / span)})
+        .withColumns({"cell": cell_of("place", side), "stretch": F.floor(day / span)})
         .withColumnRenamed("obs_date", "seen_on")
         .join(needs, ["species_code", "cell", "stretch"])
         .where(F.abs(F.datediff("seen_on", "obs_date")) <= days)

@@ -35,10 +35,12 @@ def as_decimal(column: str, scale: int = 3) -> str:
 
 def as_integer(column: str) -> str:
     """Read a 32-bit integer, or null. Fractions go half away from zero, but floating-point ones half to even."""
+    text = f"CAST({column} AS STRING)"
+    is_digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
     return (
         f"CASE WHEN typeof({column}) IN ('boolean', 'int', 'bigint', 'float', 'double')"
         f" THEN try_cast(rint(try_cast({column} AS DOUBLE)) AS INT)"
-        f" WHEN {_matches(column, _PLAIN_DIGITS)} THEN CAST(CAST({column} AS STRING) AS INT)"
+        f" WHEN {is_digit} OR {_matches(column, _PLAIN_DIGITS)} THEN CAST({text} AS INT)"
         f" ELSE try_cast({as_decimal(column, 0)} AS INT) END"
     )
 

@@ -5,6 +5,8 @@ field. That part may hold commas, line breaks and doubled quotes, and runs to th
 Backslashes are ordinary and nothing is trimmed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
-def field_value(field: Column) -> Column:
-    """Read an empty field as null. `NA` stays text."""
-    return F.when(field != "", field)
+def field_value(field: str) -> Column:
+    """Read a field, given as SQL: an empty one is null, and `NA` stays text."""
+    return F.expr(f"CASE WHEN {field} <> '' THEN {field} END")
+
+
+def field_columns(names: Iterable[str]) -> list[Column]:
+    """Spread the array `fields` by position over columns with the given names."""
+    return [field_value(f"get(fields, {index})").alias(name) for index, name in enumerate(names)]

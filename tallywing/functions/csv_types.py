@@ -1,4 +1,4 @@
-"""Which types a CSV value fits, and its conversion to them.
+"""Which types a CSV value fits, and its conversion to them. `column` always names a text column.
 
 The types that a value fits form a bit mask. `bit_and` over a column leaves those that fit all of it, in any
 order and any grouping, so one aggregate serves for a sample, a file and a whole table.
@@ -7,6 +7,8 @@ order and any grouping, so one aggregate serves for a sample, a file and a whole
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallywing.functions.names import quoted
+
 # The detectable types and their bits, narrowest first. What fits none is a 'string'.
 TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 
@@ -20,46 +22,61 @@ _PATTERNS = {
     "date": _DATE,
     "timestamp": rf"{_DATE}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
 }
+_NOT_FINITE = r"(?i:nan|-?inf|-?infinity)"
 
 
-def read_as(value: Column, kind: str) -> Column:
-    """Convert text to the type `kind`; null if it doesn't fit. Timestamps have no time zone."""
-    if kind == "string":
-        return value
-    kind = kind.removesuffix("_ntz")
-    converted = value.try_cast("timestamp_ntz" if kind == "timestamp" else kind)
-    return F.when(value.rlike(rf"^{_PATTERNS[kind]}\z"), converted)
+def _matches(value: str, pattern: str) -> str:
+    return rf"{value} RLIKE r'^{pattern}\z'"
+
+
+def _reading(value: str, kind: str) -> str:
+    pattern = _PATTERNS[kind.removesuffix("_ntz")]
+    return f"CASE WHEN {_matches(value, pattern)} THEN try_cast({value} AS {spark_type(kind)}) END"
+
 
+def spark_type(kind: str) -> str:
+    """Name the Spark type in which a detected type is stored. Timestamps have no time zone."""
+    return "timestamp_ntz" if kind == "timestamp" else kind
 
-def require_type(value: Column, kind: str, name: str) -> Column:
-    """Convert text like `read_as`, but fail the job on a value of column `name` that doesn't fit."""
+
+def read_as(column: str, kind: str) -> Column:
+    """Convert a column to the type `kind`; a value that doesn't fit becomes null."""
+    value = quoted(column)
+    return F.expr(value if kind == "string" else _reading(value, kind)).alias(column)
+
+
+def require_type(column: str, kind: str) -> Column:
+    """Convert like `read_as`, but fail the job on a value that doesn't fit. A double may be NaN or infinite."""
+    value = quoted(column)
     if kind == "string":
-        return value
-    readings = [read_as(value, kind)]
+        return F.col(value)
+    readings = [F.expr(_reading(value, kind))]
     if kind == "double":
-        readings.append(F.when(value.rlike(r"(?i)^(nan|-?inf|-?infinity)\z"), value.cast("double")))
-    failure = F.raise_error(F.concat(F.lit(f"Column {name} is of type {kind}, but holds: "), value))
-    return F.when(value.isNotNull(), F.coalesce(*readings, failure))
-
+        readings.append(F.expr(f"CASE WHEN {_matches(value, _NOT_FINITE)} THEN CAST({value} AS DOUBLE) END"))
+    failure = F.raise_error(F.concat(F.lit(f"Column {column} is of type {kind}, but holds: "), value))
+    return F.when(F.col(value).isNotNull(), F.coalesce(*readings, failure)).alias(column)
 
-def fitting_types(value: Column) -> Column:
-    """Return the mask of the types that a value fits; null for null."""
 
-    def fits(kind: str) -> Column:
-        return read_as(value, kind).isNotNull()
+def fitting_types(column: str) -> Column:
+    """Return the mask of the types that a value fits; null for null.
 
-    starts_like_number = F.ascii(value).between(ord("-"), ord("9"))
-    number_or_date = (
-        F.when(fits("bigint"), TYPE_BITS["bigint"] | TYPE_BITS["double"])
-        .when(value.rlike(rf"^{_PATTERNS['double']}\z"), TYPE_BITS["double"])
-        .when(fits("date"), TYPE_BITS["date"] | TYPE_BITS["timestamp"])
-        .when(fits("timestamp"), TYPE_BITS["timestamp"])
-        .otherwise(0)
-    )
-    return F.when(starts_like_number, number_or_date).when(fits("boolean"), TYPE_BITS["boolean"]).when(value.isNotNull(), 0)
+    This runs on every field of a load, so its length and first character settle what they can before any pattern.
+    """
+    value = quoted(column)
+    whole, day = TYPE_BITS["bigint"] | TYPE_BITS["double"], TYPE_BITS["date"] | TYPE_BITS["timestamp"]
+    return F.expr(f"""
+        CASE WHEN {value} IS NULL THEN NULL
+             WHEN {value} >= ':' THEN
+                 if(octet_length({value}) <= 5 AND {_matches(value, _PATTERNS["boolean"])}, {TYPE_BITS["boolean"]}, 0)
+             WHEN {value} >= '0' AND octet_length({value}) = 1 THEN {whole}
+             WHEN NOT contains({value}, '.') AND {_reading(value, "bigint")} IS NOT NULL THEN {whole}
+             WHEN {_matches(value, _PATTERNS["double"])} THEN {TYPE_BITS["double"]}
+             WHEN {_reading(value, "timestamp")} IS NOT NULL THEN
+                 if(contains({value}, ' '), {TYPE_BITS["timestamp"]}, {day})
+             ELSE 0 END""")
 
 
-def narrowest_type(mask: Column) -> Column:
-    """Name the narrowest type in a mask: 'string' if it has none, or if there was no value."""
-    names = (F.when(mask.bitwiseAND(bit) != 0, kind) for kind, bit in TYPE_BITS.items())
-    return F.coalesce(*names, F.lit("string"))
+def narrowest_type(mask: str) -> Column:
+    """Name the narrowest type in a mask, given as SQL: 'string' if it has none, or if there was no value."""
+    branches = " ".join(f"WHEN {mask} & {bit} <> 0 THEN '{kind}'" for kind, bit in TYPE_BITS.items())
+    return F.expr(f"CASE {branches} ELSE 'string' END")

@@ -1,21 +1,20 @@
 """Geometry on the globe.
 
 A place is a struct of x, y and z in metres from the earth's centre, and a cell is a cube of a grid in that space.
-Such a grid has no seam at longitude 180 and no pinch at the poles. A box is a struct of two corners, `low` and `high`.
+Such a grid has no seam at longitude 180 and no pinch at the poles. A box is a pair of places, its lowest and its
+highest corner. A gap is the squared straight distance: it orders like the distance on the surface and needs no
+trigonometry. Places are passed as column names.
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
-_AXES = ("x", "y", "z")
+AXES = ("x", "y", "z")
 
-
-def _per_axis(value: Callable[[str], Column]) -> Column:
-    return F.struct(*(value(axis).alias(axis) for axis in _AXES))
+Box = tuple[str, str]
 
 
 def has_usable_position() -> Column:
@@ -31,7 +30,7 @@ def degree_cell(degrees: float) -> Column:
     return F.when(has_usable_position(), F.struct(row.alias("row"), column.alias("column")))
 
 
-def to_place(latitude: Column, longitude: Column) -> Column:
+def to_place(latitude: str, longitude: str) -> Column:
     """Convert degrees to a place. At a pole all longitudes give the same one."""
     from_axis = F.when(F.abs(latitude) < 90, EARTH_RADIUS_M * F.cos(F.radians(latitude))).otherwise(0.0)
     return F.struct(
@@ -41,65 +40,46 @@ def to_place(latitude: Column, longitude: Column) -> Column:
     )
 
 
-def _arc_m(gap: Callable[[str], Column]) -> Column:
-    """Turn a straight line, given by its extent along each axis, into whole metres along the surface."""
-    x, y, z = (F.pow(gap(axis), 2) for axis in _AXES)
-    half_angle = F.asin(F.least(F.sqrt(x + y + z) / (2 * EARTH_RADIUS_M), F.lit(1.0)))
-    return F.floor(2 * EARTH_RADIUS_M * half_angle + 0.5)
-
-
-def distance_m(a: Column, b: Column) -> Column:
-    """Return the great-circle distance of two places in whole metres."""
-    return _arc_m(lambda axis: a[axis] - b[axis])
+def _per_axis(template: str) -> Column:
+    return F.expr("struct(" + ", ".join(f"{template.format(axis=axis)} AS {axis}" for axis in AXES) + ")")
 
 
-def box_at(place: Column) -> Column:
-    """Return the box that holds just one place."""
-    return F.struct(place.alias("low"), place.alias("high"))
+def _sum_of_squares(template: str) -> Column:
+    extents = (template.format(axis=axis) for axis in AXES)
+    return F.expr(" + ".join(f"({extent}) * ({extent})" for extent in extents))
 
 
-def bounding_box(place: Column) -> Column:
-    """Aggregate places to the smallest box that holds them."""
-    low, high = _per_axis(lambda axis: F.min(place[axis])), _per_axis(lambda axis: F.max(place[axis]))
-    return F.struct(low.alias("low"), high.alias("high"))
+def gap(a: str, b: str) -> Column:
+    """Return the gap between two places."""
+    return _sum_of_squares(f"{a}.{{axis}} - {b}.{{axis}}")
 
 
-def widened(box: Column, metres: Column | int) -> Column:
-    """Grow a box to hold every place whose `distance_m` from something in it is at most `metres`."""
-    low, high = _per_axis(lambda axis: box["low"][axis] - metres - 1), _per_axis(lambda axis: box["high"][axis] + metres + 1)
-    return F.struct(low.alias("low"), high.alias("high"))
+def least_gap(a: Box, b: Box) -> Column:
+    """Return a lower bound for the gaps between the places of two boxes."""
+    return _sum_of_squares(f"greatest({a[0]}.{{axis}} - {b[1]}.{{axis}}, {b[0]}.{{axis}} - {a[1]}.{{axis}}, 0)")
 
 
-def least_distance_m(a: Column, b: Column) -> Column:
-    """Return a lower bound for `distance_m` between places of two boxes."""
-    return _arc_m(lambda axis: F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0)))
+def greatest_gap(a: Box, b: Box) -> Column:
+    """Return an upper bound for the gaps between the places of two boxes."""
+    return _sum_of_squares(f"greatest({a[1]}.{{axis}} - {b[0]}.{{axis}}, {b[1]}.{{axis}} - {a[0]}.{{axis}})")
 
 
-def greatest_distance_m(a: Column, b: Column) -> Column:
-    """Return an upper bound for `distance_m` between places of two boxes."""
-    return _arc_m(lambda axis: F.greatest(a["high"][axis] - b["low"][axis], b["high"][axis] - a["low"][axis]))
+def metres(squared: Column) -> Column:
+    """Turn a gap into the great-circle distance in whole metres."""
+    half_angle = F.asin(F.least(F.sqrt(squared) / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+    return F.when(squared.isNotNull(), F.floor(2 * EARTH_RADIUS_M * half_angle + 0.5))
 
 
-def cell_of(place: Column, side: Column | float) -> Column:
-    """Return a place's cell in the grid of the given side. Grids whose sides differ by a power of two nest."""
-    return _per_axis(lambda axis: F.floor(place[axis] / side))
-
+def gap_beyond(distance_m: int) -> float:
+    """Return the smallest gap whose `metres` exceed `distance_m`."""
+    return (2 * EARTH_RADIUS_M * math.sin((distance_m + 0.5) / (2 * EARTH_RADIUS_M))) ** 2
 
-def cells_of(box: Column, side: Column | float) -> Column:
-    """Return the array of all cells that a box overlaps."""
-    xs, ys, zs = (F.sequence(F.floor(box["low"][axis] / side), F.floor(box["high"][axis] / side)) for axis in _AXES)
 
-    def plane(x: Column) -> Column:
-        return F.flatten(F.transform(ys, lambda y: F.transform(zs, lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))))
+def bounding_box(place: str) -> tuple[Column, Column]:
+    """Aggregate places to the corners `low` and `high` of the smallest box that holds them."""
+    return _per_axis(f"min({place}.{{axis}})").alias("low"), _per_axis(f"max({place}.{{axis}})").alias("high")
 
-    return F.flatten(F.transform(xs, plane))
 
-
-def z_order(place: Column) -> Column:
-    """Number a place along a space-filling curve, so that places close in the order are mostly close on the map."""
-
-    def spaced_bits(angle: Column) -> Column:
-        # Reading binary digits in base 4 puts a zero bit between each two.
-        return F.conv(F.bin(F.floor((angle + 4) * (1 << 28))), 4, 10).cast("long")
-
-    return 2 * spaced_bits(F.asin(place["z"] / EARTH_RADIUS_M)) + spaced_bits(F.atan2(place["y"], place["x"]))
+def cell_of(place: str, side: str | float) -> Column:
+    """Return a place's cell in the grid of the given side. Grids whose sides differ by a power of two nest."""
+    return _per_axis(f"floor({place}.{{axis}} / double({side}))")

@@ -1,48 +1,82 @@
 """Types of sites, by the mix of species that they report."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywing.analytics.checklists import checklists_per_species
-from tallywing.sources.scratch import materialize, materialize_counted
+from tallywing.sources.scratch import materialize, materialize_counted, materialize_measured
 from tallywing.sources.warehouse import Warehouse
 
 _RESTARTS = 5
 
 
-def _fit(profiles: DataFrame, num_clusters: int, seed: int) -> KMeansModel:
-    """Run k-means, from another start if a cluster ends up without sites."""
-    for restart in range(_RESTARTS):
-        model = KMeans(k=num_clusters, seed=seed + restart, maxIter=15, tol=0.01, predictionCol="cluster").fit(profiles)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return model
+def _profile_vectors(shares: DataFrame, numbered_species: DataFrame, num_species: int) -> DataFrame:
+    """Lay each site's shares out as a vector with a place for every species."""
+
+    def with_zeros_before(entry: Column, at: Column) -> Column:
+        previous = F.coalesce(F.get("entries", at - 1)["place"], F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(0.0), entry["place"] - previous - 1), entry["share"])
+
+    trailing_zeros = F.array_repeat(F.lit(0.0), num_species - 1 - F.element_at("entries", -1)["place"])
+    profile = F.concat(F.flatten(F.transform("entries", with_zeros_before)), trailing_zeros)
+    return (
+        shares.join(numbered_species, "species_code")
+        .repartition(shares.sparkSession.sparkContext.defaultParallelism, "loc_id")
+        .groupBy("loc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("entries"))
+        .sortWithinPartitions("loc_id")
+        .select("loc_id", array_to_vector(profile).alias("features"))
+    )
+
+
+def _assign(vectors: DataFrame, num_clusters: int, seed: int) -> DataFrame:
+    """Give each site a `cluster` by k-means, started afresh if a cluster ends up without sites."""
+    vectors.persist()
+    try:
+        for restart in range(_RESTARTS):
+            method = KMeans(k=num_clusters, seed=seed + restart, maxIter=15, tol=0.01, predictionCol="cluster")
+            model = method.fit(vectors)
+            clusters = model.transform(vectors).select("loc_id", "cluster")
+            clusters, measured = materialize_measured(clusters, "site-clusters", used=F.size(F.collect_set("cluster")))
+            if measured["used"] == len(model.clusterCenters()):
+                break
+        return clusters
+    finally:
+        vectors.unpersist()
 
 
 def cluster_sites(observations: DataFrame, warehouse: Warehouse, num_clusters: int = 6, seed: int = 0) -> DataFrame:
     """Cluster sites by their profile: for every species, the share of the site's checklists that report it.
 
     Returns each site's `n_checklists`, `cluster` and Euclidean `distance` from the cluster's mean profile. The mean
-    profiles are stored as `community_profiles`, as an array of shares beside the array of species codes.
+    profiles are stored as `community_profiles`, with a row for each cluster and species that occurs in it.
     """
+    share, mean_share = F.col("share"), F.col("mean_share")
     counts = checklists_per_species(observations, ["loc_id"]).where(F.col("species_code").isNotNull())
-    counts, num_rows = materialize_counted(counts, "site-species")
-    if not num_rows:
-        return counts.select("loc_id", "n_checklists", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-
-    codes = counts.agg(F.sort_array(F.collect_set("species_code"))).scalar()
-    shares = F.map_from_entries(F.collect_list(F.struct("species_code", F.col("n_reporting") / F.col("n_checklists"))))
-    profile = F.transform("codes", lambda code: F.coalesce(F.col("shares")[code], F.lit(0.0)))
-    sites = counts.groupBy("loc_id", "n_checklists").agg(shares.alias("shares")).withColumn("codes", codes)
-    profiles = materialize(sites.select("loc_id", "n_checklists", profile.alias("profile")), "site-profiles")
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-
-    assigned = _fit(vectors, num_clusters, seed).transform(vectors)
-    means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile"))
-    warehouse.replace("community_profiles", means.withColumn("species_codes", codes))
-    gaps = F.zip_with("profile", "mean_profile", lambda share, mean: share - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    return assigned.join(warehouse.read("community_profiles"), "cluster").select("loc_id", "n_checklists", "cluster", distance.alias("distance"))
+    shares = materialize(counts.withColumn("share", F.col("n_reporting") / F.col("n_checklists")), "site-shares")
+    codes = shares.agg(F.sort_array(F.collect_set("species_code")).alias("codes"))
+    numbered, num_species = materialize_counted(codes.select(F.posexplode("codes").alias("place", "species_code")), "species")
+    if num_species:
+        clusters = _assign(_profile_vectors(shares, numbered, num_species), num_clusters, seed)
+    else:
+        clusters = shares.select("loc_id", F.lit(0).alias("cluster"))
+
+    members = shares.join(clusters, "loc_id")
+    means = (
+        members.groupBy("cluster", "species_code")
+        .agg(F.sum(share).alias("share"))
+        .join(clusters.groupBy("cluster").count(), "cluster")
+        .select("cluster", "species_code", (share / F.col("count")).alias("mean_share"))
+    )
+    warehouse.replace("community_profiles", means)
+
+    # A site without any species would be as far away as the mean profile is long; each reported one corrects that.
+    length = F.sum(mean_share * mean_share).over(Window.partitionBy("cluster"))
+    squared = F.max("length") + F.sum(share * (share - 2 * mean_share))
+    return (
+        members.join(warehouse.read("community_profiles").withColumn("length", length), ["cluster", "species_code"])
+        .groupBy("loc_id", "n_checklists", "cluster")
+        .agg(F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
+    )

@@ -4,14 +4,17 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.analytics.checklists import checklists_per_species, dated_checklist_rows
-from tallywing.operators.joins import join_groups
 from tallywing.sources.scratch import materialize, materialize_measured
 from tallywing.sources.tasks import shipped
 
+_OCCUPANCY_SCHEMA = (
+    "year bigint, species_code string, n_sites bigint, n_detected bigint, occupancy double, detection double"
+)
+
 
 def _sum_of(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
@@ -21,16 +24,16 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def _quotient(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator != 0)
+
+
 def _fit_in_task(iterations: int, patterns: pa.Table) -> pa.Table:
     """Fit the year effects of one species from all of its effort patterns."""
     effort, totals = (patterns[name].combine_chunks().flatten().to_numpy().reshape(len(patterns), -1).astype(float) for name in ("effort", "totals"))
-
-    def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
-        return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator != 0)
-
     site_totals, year_totals, effects = totals.sum(axis=1), totals.sum(axis=0), np.ones(effort.shape[1])
     for _ in range(iterations):
-        effects = ratio(year_totals, ratio(site_totals, effort @ effects) @ effort)
+        effects = _quotient(year_totals, _quotient(site_totals, effort @ effects) @ effort)
     return pa.table({"species_code": patterns["species_code"][:1], "effects": [effects]})
 
 
@@ -88,45 +91,48 @@ def abundance_index(observations: DataFrame, iterations: int = 20, max_values_pe
     )
 
 
-def occupancy_estimates(observations: DataFrame, iterations: int = 25) -> DataFrame:
-    """Estimate per year and species the share of sites it occupies, and the chance that a visit detects it.
+def _fit_occupancy(iterations: int, histogram: pa.Table) -> pa.Table:
+    """Fit all species of one year from their `sites` and `detections` per number of `visits`."""
+    visits, column = np.unique(histogram["visits"].to_numpy(), return_inverse=True)
+    species = histogram["species_code"].combine_chunks().dictionary_encode()
+    # The histogram of all sites has no species code; it goes into the last row.
+    row = species.indices.fill_null(-1).to_numpy()
+    sites, detections = np.zeros((2, len(species.dictionary) + 1, len(visits)), np.int64)
+    sites[row, column], detections[row, column] = histogram["sites"].to_numpy(), histogram["detections"].to_numpy()
+    detected, undetected, num_sites = sites[:-1], sites[-1] - sites[:-1], sites[-1].sum()
 
-    Fits the single-season occupancy model (MacKenzie et al., 2002) by expectation maximisation. Sites matter only
-    through their number of visits, so all iterations run inside one expression, over a short histogram.
-    """
-    histograms = (
-        checklists_per_species(dated_checklist_rows(observations), ["year", "loc_id"])
-        .groupBy("year", "species_code", F.col("n_checklists").alias("visits"))
-        .agg(F.count("*").alias("sites"), F.sum("n_reporting").alias("detections"))
-        .groupBy("year", "species_code")
-        .agg(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("visits", "sites")))).alias("detected"),
-            F.sum("sites").alias("n_detected"),
-            F.sum("detections").alias("detections"),
-            F.sum(F.col("visits") * F.col("sites")).alias("detected_visits"),
-        )
+    occupancy = detection = np.full(len(detected), 0.5)
+    for _ in range(iterations):
+        missed = occupancy[:, None] * (1 - detection[:, None]) ** visits
+        occupied = detected + undetected * _quotient(missed, missed + 1 - occupancy[:, None])
+        occupancy, detection = occupied.sum(axis=1) / num_sites, detections[:-1].sum(axis=1) / (occupied @ visits)
+    return pa.table(
+        {
+            "year": pa.repeat(histogram["year"][0], len(detected)),
+            "species_code": species.dictionary,
+            "n_sites": np.full(len(detected), num_sites),
+            "n_detected": detected.sum(axis=1),
+            "occupancy": occupancy,
+            "detection": detection,
+        }
     )
 
-    def of_all_species(column: str) -> Column:
-        return F.first(F.when(F.col("species_code").isNull(), F.col(column)), ignorenulls=True).over(Window.partitionBy("year"))
 
-    undetected = F.transform_values("all_sites", lambda visits, sites: sites - F.coalesce(F.col("detected")[visits], F.lit(0)))
+def occupancy_estimates(observations: DataFrame, iterations: int = 25) -> DataFrame:
+    """Estimate per year and species the share of sites it occupies, and the chance that a visit detects it.
 
-    def improve(estimate: Column, _: Column) -> Column:
-        def occupied(visits: Column, sites: Column) -> Column:
-            missed = estimate["occupancy"] * F.pow(1 - estimate["detection"], visits)
-            return sites * _ratio(missed, missed + 1 - estimate["occupancy"])
+    Fits the single-season occupancy model (MacKenzie et al., 2002) by expectation maximisation. Sites matter only
+    through their number of visits, so Spark reduces them to a histogram of that number, which n checklists can
+    give no more than the square root of 2n entries. All iterations then need no further pass over the data.
+    """
 
-        overlooked = F.map_entries(F.transform_values("undetected", occupied))
-        sites = F.col("n_detected") + _sum_of(overlooked["value"])
-        visits = F.col("detected_visits") + _sum_of(F.transform(overlooked, lambda entry: entry["key"] * entry["value"]))
-        return F.struct((sites / F.col("n_sites")).alias("occupancy"), (F.col("detections") / visits).alias("detection"))
+    def fit(histogram: pa.Table) -> pa.Table:
+        return _fit_occupancy(iterations, histogram)
 
-    start = F.struct(F.lit(0.5).alias("occupancy"), F.lit(0.5).alias("detection"))
     return (
-        histograms.withColumns({"all_sites": of_all_species("detected"), "n_sites": of_all_species("n_detected")})
-        .where(F.col("species_code").isNotNull())
-        .withColumn("undetected", undetected)
-        .withColumn("estimate", F.aggregate(F.array_repeat(F.lit(0), iterations), start, improve))
-        .select("year", "species_code", "n_sites", "n_detected", "estimate.*")
+        checklists_per_species(dated_checklist_rows(observations), ["year", "loc_id"])
+        .groupBy("year", "species_code", F.col("n_checklists").alias("visits"))
+        .agg(F.count("*").alias("sites"), F.sum("n_reporting").alias("detections"))
+        .groupBy("year")
+        .applyInArrow(shipped(fit), _OCCUPANCY_SCHEMA)
     )

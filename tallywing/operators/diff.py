@@ -5,17 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywing.operators.fingerprints import LANES, with_lanes
+
 
 def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the keys under which two tables don't hold the same rows equally often; null equals null.
 
-    Gives `old_rows`, `new_rows` and the `difference`: 'added', 'removed' or 'changed'. Rows are shuffled by their
-    whole content and there is no join, so a key with very many rows is spread over all tasks.
+    Gives `old_rows`, `new_rows` and the `difference`: 'added', 'removed' or 'changed'. There is no join: tasks add
+    up each key's fingerprint, the old rows negated, so one narrow row per key and task is all that is shuffled.
     """
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    per_row = both.groupBy(*old.columns).agg(F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new"))
-    per_key = per_row.groupBy(*keys).agg(
-        F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows"), F.bool_or(F.col("_old") != F.col("_new")).alias("_differs")
+    sign = F.col("_sign")
+    both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    balances = F.array(*(F.sum(sign * F.col(lane)) for lane in LANES))
+    per_key = (
+        with_lanes(both, old.columns)
+        .groupBy(*keys)
+        .agg(
+            F.count_if(sign < 0).alias("old_rows"),
+            F.count_if(sign > 0).alias("new_rows"),
+            (balances != F.lit([0] * len(LANES))).alias("_differs"),
+        )
     )
     difference = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
     return per_key.where("_differs").select(*keys, difference.alias("difference"), "old_rows", "new_rows")

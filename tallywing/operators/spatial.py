@@ -1,7 +1,7 @@
 """Exact neighbour searches over points, which have a `name` and a `place` (see `functions.geo`).
 
 A join on a fixed grid pairs everything within a cell, which grows with the square of the density. Each search
-here adapts its cells to the density instead, so crowded towns and shared positions cost no more per point.
+here adapts its cells to the density instead, so it stays affordable in crowded towns and at shared positions.
 """
 
 import math
@@ -11,17 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.functions.geo import (
-    bounding_box,
-    box_at,
-    cell_of,
-    cells_of,
-    distance_m,
-    greatest_distance_m,
-    least_distance_m,
-    widened,
-    z_order,
-)
+from tallywing.functions import geo
 from tallywing.operators.graphs import connected_components
 from tallywing.operators.joins import join_groups
 from tallywing.operators.ranking import top_per_group
@@ -29,11 +19,30 @@ from tallywing.operators.sequences import in_ordered_chunks
 from tallywing.sources.scratch import materialize, materialize_counted
 
 _SMALLEST_CELL_M = 0.001
+_POINT, _BOX = ("place", "place"), ("low", "high")
 
 
-def cells_within(radius_m: Column | int, side: Column | float) -> Column:
-    """Generate a row for each cell that may hold a point within `radius_m` of the row's `place`."""
-    return F.explode(cells_of(widened(box_at(F.col("place")), radius_m), side))
+def with_cells(rows: DataFrame, side: str | float, margin_m: str | int, box: geo.Box = _POINT) -> DataFrame:
+    """Repeat each row for every `cell` that its place or box overlaps once it is widened by `margin_m`.
+
+    The planner takes such rows to be as few as before, so they are marked never to be broadcast.
+    """
+    for axis in geo.AXES:
+        first, last = f"{box[0]}.{axis} - ({margin_m})", f"{box[1]}.{axis} + ({margin_m})"
+        indexes = f"sequence(floor(({first}) / double({side})), floor(({last}) / double({side})))"
+        rows = rows.selectExpr("*", f"explode({indexes}) AS {axis}")
+    return rows.withColumn("cell", F.struct(*geo.AXES)).drop(*geo.AXES).hint("merge")
+
+
+def _z_order() -> Column:
+    """Number each place along a space-filling curve: places close in that order are mostly close on the map."""
+
+    def spaced_bits(angle: Column) -> Column:
+        # Reading binary digits in base 4 puts a zero bit between each two.
+        return F.conv(F.bin(F.floor((angle + 4) * (1 << 28))), 4, 10).cast("long")
+
+    latitude, longitude = F.asin(F.col("place.z") / geo.EARTH_RADIUS_M), F.atan2("place.y", "place.x")
+    return 2 * spaced_bits(latitude) + spaced_bits(longitude)
 
 
 def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFrame:
@@ -42,31 +51,34 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFram
     A point's neighbours along a space-filling curve prove how far its search must reach. It then looks only in
     cells of about that size, which hold few points. `points` is read twice.
     """
-    place = F.col("place")
     # Of the points at one place, only the first few by name can be anybody's neighbour, and one searches for all.
-    contenders = top_per_group(points, ["place"], ["name"], count + 1).withColumn("curve", z_order(place))
-    contenders = in_ordered_chunks(contenders, ["curve"])
+    contenders = top_per_group(points, ["place"], ["name"], count + 1)
+    contenders = in_ordered_chunks(contenders.withColumn("curve", _z_order()), ["curve"])
 
-    around = Window.partitionBy("chunk").orderBy("curve", "name").rowsBetween(-count, count)
-    distances = F.sort_array(F.transform("around", lambda other: distance_m(place, other)))
-    levels = F.sequence(F.lit(1), F.ceil(F.log(4.0, F.lit(radius_m + 2))))
+    along = Window.partitionBy("chunk").orderBy("curve", "name")
+    around = {f"around_{count + step}": F.lag("place", step).over(along) for step in range(-count, count + 1)}
+    gaps = F.sort_array(F.array(*(F.coalesce(geo.gap("place", other), F.lit(math.inf)) for other in around)))
     searches = (
-        contenders.withColumn("around", F.collect_list("place").over(around))
+        contenders.withColumns(around)
         .where(F.col("rank") == 1)
-        .select("place", F.least(F.get(distances, count), F.lit(radius_m)).alias("reach"))
-        .withColumn("level", F.ceil(F.log(4.0, F.col("reach") + 2)))
-        .withColumn("cell", cells_within(F.col("reach"), F.pow(4, "level")))
-    )
-    indexed = contenders.withColumn("level", F.explode(levels)).select(
-        "level", cell_of(place, F.pow(4, "level")).alias("cell"), F.col("name").alias("neighbour"), place.alias("other")
+        .select("place", gaps[count].alias("gap"))
+        .select("place", F.least(geo.metres(F.col("gap")), F.lit(radius_m)).alias("reach"))
+        .withColumn("side", F.pow(4, F.ceil(F.log(4.0, F.col("reach") + 2))))
     )
+    sides = [4.0**level for level in range(1, math.ceil(math.log(radius_m + 3, 4)) + 1)]
+    indexed = contenders.select(
+        F.col("name").alias("neighbour"), F.col("place").alias("other"), F.explode(F.lit(sides)).alias("side")
+    ).withColumn("cell", geo.cell_of("other", "side"))
     found = (
-        searches.join(indexed, ["level", "cell"])
-        .withColumn("distance_m", distance_m(place, F.col("other")))
-        .where(F.col("distance_m") <= F.col("reach"))
+        with_cells(materialize(searches, "searches"), "side", "reach + 1")
+        .join(indexed, ["side", "cell"])
+        .withColumn("gap", geo.gap("place", "other"))
+        .where("gap < (reach + 1) * (reach + 1)")
+        .withColumn("distance_m", geo.metres(F.col("gap")))
     )
     closest = (
         top_per_group(found, ["place"], ["distance_m", "neighbour"], count + 1)
+        .where(F.col("distance_m") <= radius_m)
         .groupBy("place")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("closest"))
     )
@@ -78,110 +90,121 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFram
     )
 
 
-def count_within(origins: DataFrame, points: DataFrame, keys: Sequence[str], radius_m: int, leaf_size: int = 512) -> DataFrame:
+def count_within(
+    origins: DataFrame, points: DataFrame, keys: Sequence[str], radius_m: int, leaf_size: int = 512
+) -> DataFrame:
     """Give each origin `num_points` and `nearest_m` of the other points that share its keys within `radius_m`.
 
     Keys and name identify a row on both sides and are never null; both sides are read several times. An origin is
     compared point by point only with cells of at most `leaf_size` points. A fuller cell is counted whole if it lies
     inside the circle, and divided only if the circle cuts it or it may hold the nearest point.
     """
-    place, origin_key, cell_key = F.col("place"), [*keys, "name"], [*keys, "cell"]
+    origin_key, cell_key, beyond = [*keys, "name"], [*keys, "cell"], geo.gap_beyond(radius_m)
 
-    def finding(rows: DataFrame, num_points: Column, nearest: Column) -> DataFrame:
-        return rows.select(*origin_key, num_points.cast("long").alias("num_points"), nearest.cast("long").alias("nearest_m"))
+    def finding(rows: DataFrame, num_points: str, gap: str = "NULL") -> DataFrame:
+        return rows.selectExpr(*origin_key, f"bigint({num_points}) AS num_points", f"double({gap}) AS gap")
 
     # An origin that is itself among the points will be counted once, so it starts at -1.
-    findings = [finding(origins, F.lit(0), F.lit(None)), finding(origins.join(points, origin_key, "left_semi"), F.lit(-1), F.lit(None))]
+    findings = [finding(origins, "0"), finding(origins.join(points, origin_key, "left_semi"), "-1")]
     side = 2.0 * (radius_m + 1)
-    visits = origins.select(*origin_key, "place", F.lit(True).alias("counting"), cells_within(radius_m, side).alias("cell"))
+    visits = with_cells(origins.select(*origin_key, "place", F.lit(True).alias("counting")), side, radius_m + 1)
+    inside = F.col("far") < beyond
+    still_counting = F.col("counting") & ~inside
     while True:
-        points = points.withColumn("cell", cell_of(place, side))
-        cells = points.groupBy(*cell_key).agg(F.count("*").alias("size"), bounding_box(place).alias("box"))
-        crowded, num_crowded = materialize_counted(cells.where((F.col("size") > leaf_size) & F.lit(side > _SMALLEST_CELL_M)), "crowded-cells")
+        points = points.withColumn("cell", geo.cell_of("place", side))
+        cells = points.groupBy(*cell_key).agg(F.count("*").alias("size"), *geo.bounding_box("place"))
+        is_crowded = (F.col("size") > leaf_size) & F.lit(side > _SMALLEST_CELL_M)
+        crowded, num_crowded = materialize_counted(cells.where(is_crowded), "crowded-cells")
         scattered = points.join(crowded, cell_key, "left_anti") if num_crowded else points
-        pairs = (
-            visits.join(scattered.select(*cell_key, F.col("name").alias("neighbour"), place.alias("other")), cell_key)
-            .withColumn("distance_m", distance_m(place, F.col("other")))
-            .where(F.col("distance_m") <= radius_m)
-        )
-        findings.append(finding(pairs, F.col("counting"), F.when(F.col("neighbour") != F.col("name"), F.col("distance_m"))))
+        pairs = visits.join(scattered.selectExpr(*cell_key, "name AS neighbour", "place AS other"), cell_key)
+        near_pairs = pairs.withColumn("gap", geo.gap("place", "other")).where(F.col("gap") < beyond)
+        findings.append(finding(near_pairs, "counting", "if(neighbour <> name, gap, NULL)"))
         if not num_crowded:
             break
 
-        bounds = {"near": least_distance_m(box_at(place), F.col("box")), "far": greatest_distance_m(box_at(place), F.col("box"))}
-        inside = F.col("far") <= radius_m
-        is_open = (F.col("counting") & ~inside) | (F.col("near") < F.min("far").over(Window.partitionBy(*origin_key)))
-        reached = visits.join(crowded, cell_key).withColumns(bounds).where(F.col("near") <= radius_m).withColumn("open", is_open)
+        reached = (
+            visits.join(crowded, cell_key)
+            .withColumns({"near": geo.least_gap(_POINT, _BOX), "far": geo.greatest_gap(_POINT, _BOX)})
+            .where(F.col("near") < beyond)
+            .withColumn("best", F.min("far").over(Window.partitionBy(*origin_key)))
+            .withColumn("open", still_counting | (geo.metres(F.col("near")) < geo.metres(F.col("best"))))
+        )
         reached, num_open = materialize_counted(reached, "cell-visits", F.col("open"))
-        findings.append(finding(reached.where(inside), F.when(F.col("counting"), F.col("size")), F.col("far")))
+        findings.append(finding(reached.where(inside), "if(counting, size, 0)", "far"))
         if not num_open:
             break
         side /= 4
         points = materialize(points.join(crowded, cell_key, "left_semi"), "crowded-points")
-        visits = reached.where("open").select(
-            *origin_key, "place", (F.col("counting") & ~inside).alias("counting"), F.explode(cells_of(F.col("box"), side)).alias("cell")
-        )
+        visits = with_cells(reached.where("open"), side, 0, _BOX)
+        visits = visits.select(*origin_key, "place", still_counting.alias("counting"), "cell")
+
     everything = reduce(DataFrame.union, findings).groupBy(*origin_key)
-    return everything.agg(F.sum("num_points").alias("num_points"), F.min("nearest_m").alias("nearest_m"))
+    return everything.agg(F.sum("num_points").alias("num_points"), geo.metres(F.min("gap")).alias("nearest_m"))
 
 
 def _cell_summaries(places: DataFrame, side: float, sample_size: int) -> DataFrame:
     """Describe each occupied cell as a `node`: its cell, first name, number of places, their box and a few of them."""
-    placed = places.withColumn("cell", cell_of(F.col("place"), side))
+    placed = places.withColumn("cell", geo.cell_of("place", side))
     samples = (
         top_per_group(placed, ["cell"], [F.xxhash64("place"), "place"], sample_size)
         .groupBy("cell")
         .agg(F.collect_list("place").alias("sample"))
     )
-    cells = placed.groupBy("cell").agg(F.min("name").alias("name"), F.count("*").alias("size"), bounding_box(F.col("place")).alias("box"))
+    cells = placed.groupBy("cell").agg(
+        F.min("name").alias("name"), F.count("*").alias("size"), *geo.bounding_box("place")
+    )
     return materialize(cells.join(samples, "cell").select(F.struct("*").alias("node")), "cell-summaries")
 
 
+def _by_outer_cell(nodes: DataFrame, side: float, role: str) -> DataFrame:
+    return nodes.select(geo.cell_of("node.low", side).alias(f"{role}_cell"), F.col("node").alias(role))
+
+
 def _linked_cells(places: DataFrame, cells: DataFrame, side: float, link_m: int, sample_size: int) -> DataFrame:
     """Return the names (`a`, `b`) of the cells that hold two places within `link_m` of each other.
 
     A few sampled places prove most links and the boxes disprove most others. Only a pair of cells that neither
-    settles is divided, and its halves are tried in the same way.
+    settles is divided, and its parts are tried in the same way.
     """
-    one, other = F.col("one"), F.col("other")
-
-    def by_outer_cell(nodes: DataFrame, outer_side: float, role: str) -> DataFrame:
-        return nodes.select(cell_of(F.col("node.box.low"), outer_side).alias(f"{role}_cell"), F.col("node").alias(role))
-
-    nearby = F.explode(cells_of(widened(one["box"], link_m), 4 * side))
+    beyond, links = geo.gap_beyond(link_m), []
     pairs = (
-        cells.toDF("one")
-        .withColumn("other_cell", nearby)
-        .join(by_outer_cell(cells, 4 * side, "other"), "other_cell")
-        .withColumns({"a": one["name"], "b": other["name"]})
-        .where(F.col("a") < F.col("b"))
+        with_cells(cells.toDF("one"), 4 * side, link_m + 1, ("one.low", "one.high"))
+        .join(_by_outer_cell(cells, 4 * side, "other"), F.expr("cell = other_cell AND one.name < other.name"))
+        .selectExpr("one", "other", "one.name AS a", "other.name AS b")
     )
-    linked = F.exists(one["sample"], lambda here: F.exists(other["sample"], lambda there: distance_m(here, there) <= link_m))
-    links = []
     while True:
         tried = (
-            pairs.where(least_distance_m(one["box"], other["box"]) <= link_m)
-            .withColumn("linked", linked)
-            .where((F.greatest(one["size"], other["size"]) > sample_size) | F.col("linked"))
-            .select("a", "b", "linked", one["cell"].alias("one_cell"), other["cell"].alias("other_cell"))
+            pairs.where(geo.least_gap(("one.low", "one.high"), ("other.low", "other.high")) < beyond)
+            .withColumn("here", F.explode("one.sample"))
+            .withColumn("there", F.explode("other.sample"))
+            .groupBy("a", "b", F.col("one.cell").alias("one_cell"), F.col("other.cell").alias("other_cell"))
+            .agg(
+                F.bool_or(geo.gap("here", "there") < beyond).alias("linked"),
+                F.max(F.greatest("one.size", "other.size")).alias("size"),
+            )
+            .where(F.col("linked") | (F.col("size") > sample_size))
         )
         tried, num_unsettled = materialize_counted(tried, "cell-pairs", ~F.col("linked"))
         links.append(tried.where("linked").select("a", "b"))
         if not num_unsettled:
             return reduce(DataFrame.union, links)
+
         unsettled = tried.join(links[-1], ["a", "b"], "left_anti")
         involved = unsettled.select(F.explode(F.array("one_cell", "other_cell")).alias("involved"))
-        places = materialize(places.join(involved, cell_of(F.col("place"), side) == F.col("involved"), "left_semi"), "places")
-        halves = _cell_summaries(places, side / 2, sample_size)
-        pairs = unsettled.join(by_outer_cell(halves, side, "one"), "one_cell").join(by_outer_cell(halves, side, "other"), "other_cell")
+        places = places.join(involved, geo.cell_of("place", side) == F.col("involved"), "left_semi")
+        places = materialize(places, "places")
+        parts = _cell_summaries(places, side / 2, sample_size)
+        pairs = unsettled.join(_by_outer_cell(parts, side, "one"), "one_cell")
+        pairs = pairs.join(_by_outer_cell(parts, side, "other"), "other_cell")
         side /= 2
 
 
 def chained_clusters(points: DataFrame, link_m: int, sample_size: int = 16) -> DataFrame:
-    """Group points joined by chains of steps of at most `link_m`: `name`, `cluster_id` (its first name), `cluster_size`.
+    """Group the points that chains of steps of at most `link_m` join.
 
-    Cells are so small that all points of one are linked, so the graph has a node per cell rather than an edge per
-    pair of points. `points` is read several times.
+    Returns `name`, `cluster_id`, which is the cluster's first name, and `cluster_size`. Cells are so small that all
+    points of one are linked, so the graph has a node per cell rather than an edge per pair of points. `points` is
+    read several times.
     """
     side = (link_m + 0.25) / math.sqrt(3) * 0.99
     places = points.groupBy("place").agg(F.min("name").alias("name"))
@@ -189,7 +212,7 @@ def chained_clusters(points: DataFrame, link_m: int, sample_size: int = 16) -> D
     components = connected_components(_linked_cells(places, cells, side, link_m, sample_size))
     cell_components = cells.select("node.cell", F.col("node.name").alias("node")).join(components, "node", "left")
     members = materialize(
-        points.select("name", cell_of(F.col("place"), side).alias("cell"))
+        points.select("name", geo.cell_of("place", side).alias("cell"))
         .join(cell_components, "cell")
         .select("name", F.coalesce("component", "node").alias("component")),
         "cluster-members",

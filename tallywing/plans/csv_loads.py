@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallywing.functions.csv_fields import field_value
-from tallywing.functions.csv_types import fitting_types, narrowest_type, require_type
+from tallywing.functions.csv_fields import field_columns
+from tallywing.functions.csv_types import fitting_types, narrowest_type, require_type, spark_type
+from tallywing.functions.names import quoted
 from tallywing.plans.tables import load_table
 from tallywing.session import side_by_side
 from tallywing.sources.csv_reader import FILE_KEY, RECORD_ORDER, is_kind, malformed_records, read_records
@@ -17,30 +18,32 @@ from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
 
 
-def _slots(width: int) -> list[str]:
-    return [f"field_{index}" for index in range(width)]
-
-
-def _stage_text(files: DataFrame, width: int) -> DataFrame:
+def _stage_text(files: DataFrame, slots: Sequence[str]) -> DataFrame:
     """Parse the files once into a columnar scratch table, from which types are detected and then applied."""
-    accepted = is_kind("record") & (F.col("num_columns") == width)
-    values = [F.when(accepted, field_value(F.get("fields", index))).alias(slot) for index, slot in enumerate(_slots(width))]
-    header = F.when(is_kind("header"), F.col("fields")).alias("header")
-    records = read_records(files).select(*FILE_KEY, "member", "path", "num_columns", *RECORD_ORDER, "kind", "raw_text", header, *values)
+    records = read_records(files).select(
+        *FILE_KEY,
+        *RECORD_ORDER,
+        "member",
+        "kind",
+        "raw_text",
+        (F.col("num_columns") == len(slots)).alias("accepted"),
+        F.when(is_kind("header"), F.struct("path", F.col("fields").alias("header"))).alias("file"),
+        *field_columns(slots),
+    )
     return materialize(records, "csv-text")
 
 
-def _describe_files(text: DataFrame, width: int, sample_size: int | None) -> DataFrame:
+def _describe_files(text: DataFrame, slots: Sequence[str], sample_size: int | None) -> DataFrame:
     """Return a row per file with its header, its record counts and, per slot, the mask of the types that fit."""
-    masks = [F.bit_and(fitting_types(F.col(slot))).alias(slot) for slot in _slots(width)]
-    counts = [F.count_if(is_kind("record")).alias("num_records"), F.count_if(is_kind("malformed")).alias("num_malformed")]
-    if sample_size is None:
-        figures = text.groupBy(*FILE_KEY).agg(*counts, *masks)
-    else:
-        sampled = first_records(text, sample_size).groupBy(*FILE_KEY).agg(*masks)
-        figures = text.groupBy(*FILE_KEY).agg(*counts).join(sampled, FILE_KEY, "left")
-    accepted = (F.col("num_columns") == width).alias("accepted")
-    return text.where(is_kind("header")).select(*FILE_KEY, "member", "path", "header", accepted).join(figures, FILE_KEY)
+    judged = text.where(is_kind("record") & F.col("accepted"))
+    if sample_size is not None:
+        judged = first_records(judged, sample_size)
+    per_file = judged.groupBy(*FILE_KEY).agg(*(F.bit_and(fitting_types(slot)).alias(slot) for slot in slots))
+    counts = text.groupBy(*FILE_KEY).agg(
+        F.count_if(is_kind("record")).alias("num_records"), F.count_if(is_kind("malformed")).alias("num_malformed")
+    )
+    headers = text.where(is_kind("header")).select(*FILE_KEY, "member", "file.*", "accepted")
+    return headers.join(counts, FILE_KEY).join(per_file, FILE_KEY, "left")
 
 
 def load_csv(
@@ -64,17 +67,15 @@ def load_csv(
     columns = list(columns or header_names(files))
     if not columns:
         raise ValueError(f"No file of table {name} has a header to take column names from.")
-    slots = _slots(len(columns))
-    text = _stage_text(files, len(columns))
-
-    def types_of(masks: Sequence[Column]) -> Column:
-        return F.transform(F.array(*masks), narrowest_type).alias("types")
+    slots = [f"field_{index}" for index in range(len(columns))]
+    text = _stage_text(files, slots)
 
-    detected = Observation()
+    widened = Observation()
+    common_types = F.array(*(narrowest_type(f"bit_and({slot})") for slot in slots))
     described = (
-        _describe_files(text, len(columns), sample_size)
-        .observe(detected, F.count_if("accepted").alias("files"), *(narrowest_type(F.bit_and(slot)).alias(slot) for slot in slots))
-        .select("*", types_of([F.col(slot) for slot in slots]))
+        _describe_files(text, slots, sample_size)
+        .observe(widened, F.count_if("accepted").alias("num_files"), common_types.alias("types"))
+        .withColumn("types", F.array(*map(narrowest_type, slots)))
         .drop(*slots)
     )
     side_by_side(
@@ -82,11 +83,15 @@ def load_csv(
         partial(warehouse.replace, f"{name}_files", described),
         partial(warehouse.replace, f"{name}_malformed", malformed_records(text)),
     )
-    found = detected.get
-    records = text.where(is_kind("record") & (F.col("num_columns") == len(columns))).select(*slots)
-    typed = records.select(*(require_type(F.col(slot), found[slot], column).alias(column) for slot, column in zip(slots, columns)))
-    load_table(warehouse, name, typed, f"{name}_files", description, found["files"])
-    return records.toDF(*columns)
+
+    records = text.where(is_kind("record") & F.col("accepted")).select(*slots).toDF(*columns)
+    found = widened.get
+    typed = [
+        F.col(quoted(column)).cast(spark_type(kind)) if sample_size is None else require_type(column, kind)
+        for column, kind in zip(columns, found["types"])
+    ]
+    load_table(warehouse, name, records.select(*typed), f"{name}_files", description, found["num_files"])
+    return records
 
 
 def load_declared_csv(warehouse: Warehouse, name: str, files: DataFrame, schema: str, description: str = "") -> None:
@@ -98,8 +103,8 @@ def load_declared_csv(warehouse: Warehouse, name: str, files: DataFrame, schema:
         read_records(files)
         .where(F.col("record_no") > 0)
         .select(F.when(misfit, failure).otherwise(F.col("fields")).alias("fields"))
-        .select(*(field_value(F.get("fields", index)).alias(column) for index, column in enumerate(types)))
-        .select(*(require_type(F.col(column), kind, column).alias(column) for column, kind in types.items()))
+        .select(*field_columns(types))
+        .select(*(require_type(column, kind) for column, kind in types.items()))
     )
     warehouse.replace(f"{name}_files", files)
     load_table(warehouse, name, typed, f"{name}_files", description, warehouse.notes(f"{name}_files")["num_rows"])

@@ -77,7 +77,7 @@ def load_extracted(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     text = load_csv(warehouse, delivery.table, files, list(delivery.columns), description=delivery.description)
     stored = warehouse.read(delivery.table)
     rows = stored if all(kind in ("string", delivery.columns[name]) for name, kind in stored.dtypes) else text
-    return rows.withColumns({name: read_as(F.col(name), delivery.columns[name]) for name, kind in rows.dtypes if kind == "string"})
+    return rows.withColumns({name: read_as(name, delivery.columns[name]) for name, kind in rows.dtypes if kind == "string"})
 
 
 def load_delivery(warehouse: Warehouse, archives: DataFrame, delivery: Delivery) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.functions.ordering import nulls_last_key
+from tallywing.operators.fingerprints import LANES, with_lanes
 from tallywing.operators.joins import join_groups
 from tallywing.session import side_by_side
 from tallywing.sources.datasets import SITE_KEY
@@ -14,7 +15,6 @@ from tallywing.sources.warehouse import Warehouse
 
 _DATE_PARTS = ["year", "month", "day"]
 _CONTENT = ["loc_id", *_DATE_PARTS, "species_code", "how_many"]
-_FINGERPRINT_WORDS = 3
 
 
 def one_row_per_observation(birds: DataFrame) -> DataFrame:
@@ -38,18 +38,15 @@ def deduplicate(birds: DataFrame, warehouse: Warehouse) -> DataFrame:
 def duplicate_checklists(birds: DataFrame) -> DataFrame:
     """Find checklists with the same set of entries under different ids, and the first id of each such group.
 
-    Checklists are never collected or compared in pairs. Each is reduced to a 192-bit fingerprint, the exclusive or
-    of its distinct entries' hashes, which doesn't depend on their order.
+    Checklists are never collected or compared in pairs: each is reduced to a fingerprint of its distinct entries.
     """
-    # The hash skips nulls, so which fields are null goes into it as well.
-    fields = [part for name in _CONTENT for part in (F.col(name).isNull(), F.col(name))]
-    words = {f"word_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *fields)) for seed in range(_FINGERPRINT_WORDS)}
     entries = birds.where(F.col("sub_id").isNotNull()).select("sub_id", *_CONTENT).distinct()
-    checklists = materialize(
-        entries.groupBy("sub_id").agg(F.count("*").alias("num_entries"), *(word.alias(name) for name, word in words.items())),
-        "checklist-fingerprints",
+    fingerprints = (
+        with_lanes(entries, _CONTENT)
+        .groupBy("sub_id")
+        .agg(F.count("*").alias("num_entries"), *(F.sum(lane).alias(lane) for lane in LANES))
     )
-    content = ["num_entries", *words]
+    checklists, content = materialize(fingerprints, "checklist-fingerprints"), ["num_entries", *LANES]
     groups = checklists.groupBy(*content).agg(F.min("sub_id").alias("first_sub_id"), F.count("*").alias("group_size"))
     return join_groups(checklists, groups.where(F.col("group_size") > 1), content).select("sub_id", "first_sub_id", "group_size", "num_entries")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallywing.operators.joins import join_groups
 from tallywing.operators.quantiles import cumulative_counts, percentile
 from tallywing.operators.sampling import sample_strata
+from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
 
 
@@ -16,6 +17,8 @@ def count_outliers(observations: DataFrame, percent: int = 99) -> DataFrame:
         .groupBy("species_code")
         .agg(percentile("species_count", 50).alias("median_count"), percentile("species_count", percent).alias("count_limit"))
     )
+    # Stored, the limits have a known size, so Spark can broadcast them before it starts to shuffle the observations.
+    limits = materialize(limits, "count-limits")
     counted = observations.select("observation_id", "loc_id", "obs_date", "species_code", "species_count")
     return join_groups(counted, limits, ["species_code"]).where(F.col("species_count") > F.col("count_limit"))
 

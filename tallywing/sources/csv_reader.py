@@ -23,8 +23,10 @@ RECORD_ORDER = ["block", "record_no"]
 BLOCK_SIZE = 4 << 20
 
 _BYTES_PER_TASK = 128 << 20
-_ONE_RECORD = re.compile(rb'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n')
-_WHOLE_RECORDS = re.compile(b"(?:" + _ONE_RECORD.pattern + b")*+")
+# A quote either opens a field and is closed again, or stands inside an unquoted field.
+_SETTLED_QUOTE = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
+_ONE_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _SETTLED_QUOTE)
+_UP_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|%s)*+' % _SETTLED_QUOTE)
 
 
 def list_csv_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
@@ -47,7 +49,7 @@ def _ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
     if b'"' not in lines:
         return starts_in_quotes
     lines = b'"' + lines if starts_in_quotes else lines
-    return _WHOLE_RECORDS.match(lines).end() < len(lines)
+    return _UP_TO_OPEN_QUOTE.match(lines).end() < len(lines)
 
 
 def _read_header(stream: io.BufferedReader) -> bytes:

@@ -1,6 +1,8 @@
 """Detecting the columns of CSV files from `csv_reader.read_records`, and reconciling them across files."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywing.functions.csv_fields import field_value
@@ -27,33 +29,30 @@ def header_names(files: DataFrame) -> list[str]:
     return names
 
 
-def _cells(records: DataFrame, *carried: str) -> DataFrame:
-    """Return a row per field: a header field gives `column_name`, any other the `mask` of the types it fits."""
-    value = field_value(F.col("field"))
+def _mask_counts(records: DataFrame, carried: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Shrink the fields to a handful of rows per column: one with its `column_name`, and one per type `mask`."""
+    fields = F.posexplode(F.when(~is_kind("malformed"), F.col("fields"))).alias("offset", "field")
     return (
-        records.select(*FILE_KEY, *carried, "kind", F.posexplode(F.when(~is_kind("malformed"), F.col("fields"))).alias("offset", "field"))
-        .select(
-            *FILE_KEY,
-            *carried,
-            (F.col("offset") + 1).alias("column_index"),
-            F.when(is_kind("header"), value).alias("column_name"),
-            F.when(is_kind("record"), fitting_types(value)).alias("mask"),
-        )
+        records.select("*", fields)
+        .withColumns({"column_index": F.col("offset") + 1, "value": field_value("field")})
+        .withColumn("column_name", F.when(is_kind("header"), F.col("value")))
+        .withColumn("mask", F.when(is_kind("record"), fitting_types("value")))
+        .groupBy(*_COLUMN_KEY, *carried, "column_name", "mask")
+        .agg(F.count("mask").alias("num_values"), *aggregates)
     )
 
 
-def _mask_counts(records: DataFrame, *carried: str) -> DataFrame:
-    """Shrink the cells to a handful of rows per column before anything is shuffled."""
-    return _cells(records, *carried).groupBy(*_COLUMN_KEY, *carried, "column_name", "mask").agg(F.count("mask").alias("num_values"))
-
-
 def detect_columns(records: DataFrame, *carried: str) -> DataFrame:
     """Give each column of each file its header name and the narrowest type that fits all of its values."""
     return (
-        _mask_counts(records, *carried)
+        _mask_counts(records, carried)
         .groupBy(*_COLUMN_KEY, *carried)
-        .agg(F.max("column_name").alias("column_name"), F.bit_and("mask").alias("mask"), F.sum("num_values").alias("num_values"))
-        .withColumn("inferred_type", narrowest_type(F.col("mask")))
+        .agg(
+            F.max("column_name").alias("column_name"),
+            F.bit_and("mask").alias("mask"),
+            F.sum("num_values").alias("num_values"),
+        )
+        .withColumn("inferred_type", narrowest_type("mask"))
     )
 
 
@@ -64,17 +63,19 @@ def first_records(records: DataFrame, count: int) -> DataFrame:
 
 def detect_from_sample(records: DataFrame, sample_size: int = 100) -> DataFrame:
     """Type each column from its file's first records alone, and count the later values that don't fit."""
-    sampled = _cells(first_records(records, sample_size)).groupBy(*_COLUMN_KEY).agg(F.bit_and("mask").alias("sampled"))
+    place = F.shiftleft("block", 32) + F.col("record_no")
+    sample_ends = first_records(records, sample_size).groupBy(*FILE_KEY).agg(F.max(place).alias("sample_end"))
+    sampled = F.bit_and(F.when(F.col("first_place") <= F.col("sample_end"), F.col("mask")))
     # The lowest bit of a mask is its narrowest type. Sampled values all have it, so only later ones can lack it.
-    needed = F.col("sampled").bitwiseAND(-F.col("sampled"))
-    conflicts = F.when(F.col("mask").bitwiseAND(needed) != needed, F.col("num_values")).otherwise(0)
+    conflicts = F.expr("if(sampled <> 0 AND mask & sampled & -sampled = 0, num_values, 0)")
     return (
-        _mask_counts(records)
-        .join(sampled, _COLUMN_KEY, "left")
+        _mask_counts(records, [], F.min(place).alias("first_place"))
+        .join(sample_ends, FILE_KEY, "left")
+        .withColumn("sampled", sampled.over(Window.partitionBy(*_COLUMN_KEY)))
         .groupBy(*_COLUMN_KEY)
         .agg(
             F.max("column_name").alias("column_name"),
-            narrowest_type(F.max("sampled")).alias("sampled_type"),
+            narrowest_type("max(sampled)").alias("sampled_type"),
             F.sum(conflicts).alias("num_conflicts"),
         )
     )
@@ -100,7 +101,7 @@ def reconcile_schemas(columns: DataFrame, target: Column, file_order: list[str])
         join_groups(columns.join(files, ["target", *file_order]), first_columns, ["target", "width", "column_index"])
         .groupBy("target", "column_index", F.col("first_name").alias("column_name"))
         .agg(
-            narrowest_type(F.bit_and("mask")).alias("common_type"),
+            narrowest_type("bit_and(mask)").alias("common_type"),
             F.count("*").alias("num_files"),
             (F.max("all_files") - F.count("*")).alias("num_rejected"),
             F.count_if(comparable("column_name") != comparable("first_name")).alias("num_renamed"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywing.functions.csv_fields import field_value
+from tallywing.functions.csv_fields import field_columns
 from tallywing.functions.csv_types import read_as
 from tallywing.functions.dates import real_date
 from tallywing.functions.ordering import nulls_last_key
@@ -58,11 +58,12 @@ def ingest_archives(archives: DataFrame, warehouse: Warehouse) -> StreamJob:
     """
     loaded = BatchTable(warehouse, "loaded_archives")
     accepted = F.col("num_columns") == len(BIRDS.columns)
-    fields = [read_as(field_value(F.get("fields", at)), kind).alias(name) for at, (name, kind) in enumerate(BIRDS.columns.items())]
+    fields = [read_as(name, kind) for name, kind in BIRDS.columns.items()]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         entries = materialize(extract_archives(batch, f"{warehouse.root}/raw-files"), "archive-entries")
-        records = read_records(csv_files(entries)).select(*FILE_KEY, "member", "kind", "num_columns", "raw_text", *fields)
+        records = read_records(csv_files(entries)).select("*", *field_columns(BIRDS.columns))
+        records = records.select(*FILE_KEY, "member", "kind", "num_columns", "raw_text", *fields)
         records = materialize(records, "csv-records")
 
         reason = F.when(is_kind("malformed"), "The record is not as wide as its header.").when(is_kind("header") & ~accepted, "The file has another number of columns.")

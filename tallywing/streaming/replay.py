@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.sources.datasets import read_table, table_path
+from tallywing.sources.files import visible_names
 from tallywing.sources.scratch import scratch_folder
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of a source table in at least `batches` batches.
+    """Stream all rows of a source table in about `batches` batches.
 
     A table of enough files is streamed where it lies, and files added to it later follow. One of fewer files is
-    first cut into that many, in the shared working space.
+    first cut into smaller ones, in the shared working space.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     num_files = len(table.inputFiles())
     if num_files < max(batches, 2):
-        folder, num_files = scratch_folder(spark, f"{name}-arrivals"), batches * max(table.rdd.getNumPartitions(), 1)
-        table.repartition(num_files).write.parquet(folder)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", num_files // batches).parquet(folder)
+        folder = scratch_folder(spark, f"{name}-arrivals")
+        table.write.option("maxRecordsPerFile", -(-table.count() // batches)).parquet(folder)
+        num_files = len(visible_names(folder))
+    files_per_batch = max(round(num_files / batches), 1)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallywing.functions import casts, dates, text
 from tallywing.functions.csv_types import fitting_types, narrowest_type, read_as
 from tests import plain_csv
-from tests.helpers import frame
+from tests.helpers import assert_rows, frame
 
 
 def evaluate(spark, kind, values, expression):
@@ -81,7 +81,8 @@ def test_csv_types_match_their_definitions(spark):
         *("2020-02-29", "2021-02-29", "0000-01-01", "2020-1-1", "2020-01-01 23:59:59", "2020-01-01 24:00:00"),
         *("2020-01-01T00:00:00", "2020-01-01 00:00:60", "2023-03-12 02:30:00", "2020-01-01 00:00:00.5"),
     ]
-    detected = narrowest_type(fitting_types(F.col("value")))
-    check(spark, "string", {value: plain_csv.narrowest_type([value]) for value in values} | {None: "string"}, detected)
+    masks = frame(spark, "value string", zip([*values, None])).select("value", fitting_types("value").alias("mask"))
+    expected = [(value, plain_csv.narrowest_type([value])) for value in values] + [(None, "string")]
+    assert_rows(masks.select("value", narrowest_type("mask")), expected)
     for kind in ("boolean", "bigint", "double", "date", "timestamp"):
-        check(spark, "string", {value: plain_csv.convert(value, kind) for value in values}, read_as(F.col("value"), kind))
+        check(spark, "string", {value: plain_csv.convert(value, kind) for value in values}, read_as("value", kind))

@@ -121,10 +121,14 @@ def test_cooccurrence(spark, random_baskets, monkeypatch):
     assert_rows(counts.select("a", "b", "n_both", "n_a", "n_b", "n_baskets"), expected)
 
 
-@pytest.mark.parametrize(("min_percent", "min_baskets", "needed"), [(3, 1, 6), (1, 7, 7), (1, 201, 201)])
-def test_frequent_itemsets(spark, random_baskets, min_percent, min_baskets, needed):
+@pytest.mark.parametrize(
+    ("min_percent", "min_baskets", "max_sets", "needed"),
+    [(3, 1, 1000, 6), (1, 7, 1000, 7), (1, 201, 1000, 201), (3, 1, 20, 6), (1, 7, 2, 7)],
+)
+def test_frequent_itemsets(spark, random_baskets, min_percent, min_baskets, max_sets, needed):
     sets = Counter(items for basket in random_baskets for size in range(1, 8) for items in combinations(basket, size))
-    found = baskets.frequent_itemsets(frame(spark, "items array<string>", [(basket,) for basket in random_baskets]), min_percent, min_baskets)
+    rows = frame(spark, "items array<string>", zip(random_baskets))
+    found = baskets.frequent_itemsets(rows, min_percent, min_baskets, max_sets)
     assert_rows(found, [(list(items), count) for items, count in sets.items() if count >= needed])
 
 
@@ -136,10 +140,11 @@ def test_roots_of_long_chains_and_cycles(spark):
     assert_rows(find_roots(links), expected)
 
 
-def test_components_of_a_path_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("max_edges_per_task", [0, 200, 10_000])
+def test_components_of_a_path_a_star_and_a_ring(spark, max_edges_per_task):
     path = [(node, node + 1) for node in range(999)]
     star = [(1000, node) for node in range(1001, 1500)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]
-    components = connected_components(frame(spark, "a int, b int", path + star + ring))
+    components = connected_components(frame(spark, "a int, b int", path + star + ring), max_edges_per_task)
     extents = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert_rows(extents, [(0, 999, 1000), (1000, 1499, 500), (2000, 2002, 3)])

@@ -45,7 +45,7 @@ def metres(positions):
 @pytest.fixture(scope="module")
 def points(spark, positions):
     rows = frame(spark, "name int, latitude double, longitude double", [(name, *at) for name, at in enumerate(positions)])
-    return rows.select("name", to_place(F.col("latitude"), F.col("longitude")).alias("place"))
+    return rows.select("name", to_place("latitude", "longitude").alias("place"))
 
 
 @pytest.mark.parametrize(("count", "radius_m"), [(5, 50_000), (2, 300)])

@@ -27,7 +27,12 @@ def summarize_checklists(observations: DataFrame) -> DataFrame:
         .groupBy("checklist_id", "species_code")
         .agg(*earliest, F.sum("species_count").alias("individuals"))
         .groupBy("checklist_id")
-        .agg(*earliest, F.count("*").alias("n_species"), F.sum("individuals").alias("total_count"), most_numerous.alias("top_species_code"))
+        .agg(
+            *earliest,
+            F.count("*").alias("n_species"),
+            F.sum("individuals").alias("total_count"),
+            most_numerous.alias("top_species_code"),
+        )
     )
 
 
@@ -47,7 +52,8 @@ def checklists_per_species(observations: DataFrame, keys: Sequence[str], *aggreg
 def reporting_rates(observations: DataFrame) -> DataFrame:
     """Correct the yearly totals for effort: a species' share of a region's checklists, and its number per checklist."""
     area = ["year", "country", "region"]
-    counts = checklists_per_species(dated_checklist_rows(observations), area, F.sum("species_count").alias("individuals"))
+    individuals = F.sum("species_count").alias("individuals")
+    counts = checklists_per_species(dated_checklist_rows(observations), area, individuals)
     return counts.where(F.col("species_code").isNotNull()).select(
         *area,
         "species_code",
@@ -65,11 +71,17 @@ def zero_filled_counts(observations: DataFrame) -> DataFrame:
     """
     site_year = ["loc_id", "year"]
     checklist = [*site_year, "checklist_id"]
-    totals = dated_checklist_rows(observations).groupBy(*checklist, "species_code").agg(F.sum("species_count").alias("species_count"))
+    totals = (
+        dated_checklist_rows(observations)
+        .groupBy(*checklist, "species_code")
+        .agg(F.sum("species_count").alias("species_count"))
+    )
     reported = materialize(totals, "reported-counts")
     known = reported.groupBy(*site_year).agg(F.collect_set("species_code").alias("known"))
     listed = reported.groupBy(*checklist).agg(F.collect_set("species_code").alias("listed"))
-    absent = join_groups(listed, known, site_year).select(*checklist, F.explode(F.array_except("known", "listed")), F.lit(False), F.lit(0))
+    absent = join_groups(listed, known, site_year).select(
+        *checklist, F.explode(F.array_except("known", "listed")), F.lit(False), F.lit(0)
+    )
     return reported.select(*checklist, "species_code", F.lit(True).alias("reported"), "species_count").union(absent)
 
 
@@ -89,6 +101,9 @@ def species_cooccurrence(observations: DataFrame) -> DataFrame:
 
 def species_itemsets(observations: DataFrame, min_percent: int = 3, min_checklists: int = 20) -> DataFrame:
     """Find all groups of species, of any size, that enough checklists report together."""
-    return frequent_itemsets(to_baskets(observations, "checklist_id", "species_code"), min_percent, min_checklists).select(
-        F.array_join("items", "|").alias("species_codes"), F.size("items").alias("set_size"), F.col("freq").alias("n_checklists")
+    baskets = to_baskets(observations, "checklist_id", "species_code")
+    return frequent_itemsets(baskets, min_percent, min_checklists).select(
+        F.array_join("items", "|").alias("species_codes"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("n_checklists"),
     )

@@ -1,6 +1,6 @@
 """Where the count sites lie, how long they stay, and what their neighbours saw."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywing.functions.dates import calendar_year, real_date
@@ -45,7 +45,11 @@ def grid_density(observations: DataFrame, cells_per_degree: int = 2) -> DataFram
 
 def site_points(birds: DataFrame) -> DataFrame:
     """Store each site's `name` and `place`: its most frequent usable position, as single rows may be mistyped."""
-    reported = birds.where(F.col("loc_id").isNotNull() & has_usable_position()).groupBy("loc_id", "latitude", "longitude").count()
+    reported = (
+        birds.where(F.col("loc_id").isNotNull() & has_usable_position())
+        .groupBy("loc_id", "latitude", "longitude")
+        .count()
+    )
     usual = reported.groupBy("loc_id").agg(F.min(F.struct(-F.col("count"), "latitude", "longitude")).alias("usual"))
     place = to_place("usual.latitude", "usual.longitude")
     return materialize(usual.select(F.col("loc_id").alias("name"), place.alias("place")), "site-points")
@@ -53,7 +57,8 @@ def site_points(birds: DataFrame) -> DataFrame:
 
 def nearest_sites(birds: DataFrame, count: int = 5, radius_m: int = 50_000) -> DataFrame:
     """Find each site's nearest other sites within `radius_m`."""
-    return nearest_neighbours(site_points(birds), count, radius_m).toDF("loc_id", "neighbour_rank", "neighbour_id", "distance_m")
+    neighbours = nearest_neighbours(site_points(birds), count, radius_m)
+    return neighbours.toDF("loc_id", "neighbour_rank", "neighbour_id", "distance_m")
 
 
 def site_clusters(birds: DataFrame, link_m: int = 500) -> DataFrame:
@@ -61,34 +66,37 @@ def site_clusters(birds: DataFrame, link_m: int = 500) -> DataFrame:
     return chained_clusters(site_points(birds), link_m).withColumnRenamed("name", "loc_id")
 
 
-def corroborate_rejections(birds: DataFrame, radius_m: int = 50_000, days: int = 7) -> DataFrame:
-    """Count for each rejected sighting the other sites nearby that had the species accepted within `days`."""
-    sightings = (
-        birds.select(F.col("loc_id").alias("name"), "species_code", real_date().alias("obs_date"), F.expr(IS_ACCEPTED).alias("accepted"))
-        .dropna()
-        .join(site_points(birds), "name")
-    )
-    keys = ["species_code", "obs_date"]
-    rejected = materialize(sightings.where("NOT accepted").select(*keys, "name", "place").distinct(), "rejected-sightings")
+def _witnesses(accepted: DataFrame, rejected: DataFrame, radius_m: int, days: int) -> DataFrame:
+    """Restate each accepted sighting for the days in its range on which a rejection nearby needs a witness.
 
-    # An accepted sighting becomes a witness for each day in its range on which somebody nearby needs one. That is
-    # a bounded number of days however many rejections there are, and each site then counts once per day.
-    side, span = 2.0 * (radius_m + 1), 2 * days + 1
-    day = F.unix_date("obs_date")
+    That is a bounded number of days however many rejections there are, and a site then counts once per day.
+    """
+    side, span, day = 2.0 * (radius_m + 1), 2 * days + 1, F.unix_date("obs_date")
     needs = (
         with_cells(rejected, side, radius_m + 1)
-        .select(*keys, "cell")
+        .select("species_code", "obs_date", "cell")
         .distinct()
         .withColumn("stretch", F.explode(F.sequence(F.floor((day - days) / span), F.floor((day + days) / span))))
     )
-    witnesses = (
-        sightings.where("accepted")
-        .withColumns({"cell": cell_of("place", side), "stretch": F.floor(day / span)})
+    return (
+        accepted.withColumns({"cell": cell_of("place", side), "stretch": F.floor(day / span)})
         .withColumnRenamed("obs_date", "seen_on")
         .join(needs, ["species_code", "cell", "stretch"])
         .where(F.abs(F.datediff("seen_on", "obs_date")) <= days)
-        .select(*keys, "name", "place")
+        .select(*rejected.columns)
         .distinct()
     )
-    counts = count_within(rejected, materialize(witnesses, "witnesses"), keys, radius_m)
+
+
+def corroborate_rejections(birds: DataFrame, radius_m: int = 50_000, days: int = 7) -> DataFrame:
+    """Count for each rejected sighting the other sites nearby that had the species accepted within `days`."""
+    keys, points = ["species_code", "obs_date"], site_points(birds)
+
+    def sightings(verdict: Column) -> DataFrame:
+        rows = birds.where(verdict).select(F.col("loc_id").alias("name"), "species_code", real_date().alias("obs_date"))
+        return rows.dropna().join(points, "name")
+
+    rejected = materialize(sightings(~F.expr(IS_ACCEPTED)).distinct(), "rejected-sightings")
+    witnesses = materialize(_witnesses(sightings(F.expr(IS_ACCEPTED)), rejected, radius_m, days), "witnesses")
+    counts = count_within(rejected, witnesses, keys, radius_m)
     return counts.select(F.col("name").alias("loc_id"), *keys, F.col("num_points").alias("n_witnesses"), "nearest_m")

@@ -40,7 +40,8 @@ def frequent_hashtags(posts: DataFrame, one_in: int = 200) -> DataFrame:
 def species_mentions(species: DataFrame, posts: DataFrame, observations: DataFrame) -> DataFrame:
     """Set the number of posts that name each bird beside the number of its individuals counted."""
     names = species.select(F.col("american_english_name").alias("bird_name")).dropna().distinct()
-    mentions = phrase_matches(posts.select("post_id", "content"), "content", names.withColumn("phrase", F.trim("bird_name")), "phrase")
+    phrases = names.withColumn("phrase", F.trim("bird_name"))
+    mentions = phrase_matches(posts.select("post_id", "content"), "content", phrases, "phrase")
     named = mentions.groupBy("bird_name").agg(F.count_distinct("post_id").alias("n_posts"))
     counted = observations.groupBy("bird_name").agg(F.sum("species_count").alias("total_count"))
     return names.join(named, "bird_name", "left").join(counted, "bird_name", "left").fillna({"n_posts": 0})

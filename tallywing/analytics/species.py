@@ -25,7 +25,9 @@ def year_over_year(observations: DataFrame) -> DataFrame:
         yearly_totals(observations)
         .where(F.col("year").isNotNull())
         .withColumn("count_rank", F.when(count.isNotNull(), rank.cast("long")))
-        .withColumns({"previous_count": _year_before("species_count", *bird), "previous_rank": _year_before("count_rank", *bird)})
+        .withColumns(
+            {"previous_count": _year_before("species_count", *bird), "previous_rank": _year_before("count_rank", *bird)}
+        )
         .withColumn("growth", F.try_divide(count - F.col("previous_count"), "previous_count"))
     )
 
@@ -72,7 +74,12 @@ def arrival_dates(observations: DataFrame) -> DataFrame:
     return (
         cumulative_counts(arrivals, group, "arrival", last_seen)
         .groupBy(*group)
-        .agg(F.sum("weight").alias("n_sites"), F.min("arrival").alias("first_arrival"), percentile("arrival", 50).alias("median_arrival"), last_seen)
+        .agg(
+            F.sum("weight").alias("n_sites"),
+            F.min("arrival").alias("first_arrival"),
+            percentile("arrival", 50).alias("median_arrival"),
+            last_seen,
+        )
     )
 
 

@@ -12,7 +12,8 @@ _SKETCH_BITS = 14
 
 def _estimate_distinct(column: str) -> Column:
     # A theta sketch keeps the smallest hashes, so repeats and row order can't move it. It would skip empty text.
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS))
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_BITS))
 
 
 def approximate_yearly_counts(observations: DataFrame) -> DataFrame:
@@ -35,7 +36,11 @@ def monthly_site_sketches(observations: DataFrame) -> DataFrame:
 
 def site_reach(sketches: DataFrame) -> DataFrame:
     """Estimate from `monthly_site_sketches` alone how many sites report a species per month, per year and ever."""
-    periods = F.array(F.format_string("%04d-%02d", F.year("month"), F.month("month")), F.format_string("%04d", F.year("month")), F.lit("all"))
+    periods = F.array(
+        F.format_string("%04d-%02d", F.year("month"), F.month("month")),
+        F.format_string("%04d", F.year("month")),
+        F.lit("all"),
+    )
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("species_code", "period")
@@ -52,5 +57,10 @@ def flock_size_quantiles(observations: DataFrame) -> DataFrame:
     return (
         cumulative_counts(observations, ["species_code"], "species_count")
         .groupBy("species_code")
-        .agg(F.sum("weight").alias("num_rows"), F.min("species_count").alias("min_count"), F.max("species_count").alias("max_count"), *quantiles)
+        .agg(
+            F.sum("weight").alias("num_rows"),
+            F.min("species_count").alias("min_count"),
+            F.max("species_count").alias("max_count"),
+            *quantiles,
+        )
     )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallywing.sources.warehouse import Warehouse
 
 
-def append_new_rows(warehouse: Warehouse, name: str, source: DataFrame, key: str = "id", cursor: str = "stored_at") -> None:
+def append_new_rows(
+    warehouse: Warehouse, name: str, source: DataFrame, key: str = "id", cursor: str = "stored_at"
+) -> None:
     """Append the rows of `source` that table `name` lacks, marked with the number of this run in `load_run`.
 
     `cursor` is set by the source when it stores a row and never falls. Both sides are read only from the last

@@ -28,7 +28,8 @@ def birds_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_birds_incremental(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Store the yearly totals, and adjust them batch by batch for the corrections."""
-    totals = YearlyTotals(Warehouse.scratch(spark, "totals"), *read_tables(spark, data_dir, "birds", "sites", "species"))
+    sources = read_tables(spark, data_dir, "birds", "sites", "species")
+    totals = YearlyTotals(Warehouse.scratch(spark, "totals"), *sources)
     totals.start()
     for batch in in_batches(read_table(spark, data_dir, "bird_updates"), "update_id", batches):
         totals.apply(batch)
@@ -52,5 +53,6 @@ def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history of each ticket's status."""
     warehouse = Warehouse.scratch(spark, "history")
-    warehouse.replace("ticket_status_history", tickets.status_history(*read_tables(spark, data_dir, "tickets", "ticket_changes")))
+    snapshot, changes = read_tables(spark, data_dir, "tickets", "ticket_changes")
+    warehouse.replace("ticket_status_history", tickets.status_history(snapshot, changes))
     return warehouse.read("ticket_status_history")

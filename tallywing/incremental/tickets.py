@@ -14,7 +14,9 @@ _VERSION_ORDER = ["updated_at", "change_id"]
 
 
 def _snapshot_versions(tickets: DataFrame) -> DataFrame:
-    return tickets.select(*TICKET_COLUMNS, F.lit(None).cast("long").alias("change_id"), F.lit(False).alias("is_deleted"))
+    return tickets.select(
+        *TICKET_COLUMNS, F.lit(None).cast("long").alias("change_id"), F.lit(False).alias("is_deleted")
+    )
 
 
 def _change_versions(changes: DataFrame) -> DataFrame:

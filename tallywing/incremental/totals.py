@@ -44,14 +44,17 @@ class YearlyTotals:
     def apply(self, updates: DataFrame) -> None:
         """Bring the totals up to date with one more batch of updates, which may be late or repeated."""
         step = self.warehouse.notes(_UPDATE_LOG).get("step", 0) + 1
-        logged = updates.where(F.col("obs_id").isNotNull()).select(*UPDATE_ORDER, *OBSERVATION_COLUMNS, F.lit(step).alias("step"))
+        logged = updates.where(F.col("obs_id").isNotNull()).select(
+            *UPDATE_ORDER, *OBSERVATION_COLUMNS, F.lit(step).alias("step")
+        )
         self.warehouse.append(_UPDATE_LOG, logged, step=step)
         changes = self._signed_changes(self.warehouse.notes(_TOTALS)["step"])
         self.warehouse.append(_TOTALS, self._tally(changes), step=step)
 
     def compact(self) -> None:
         """Fold the adjustments so far into one row per group."""
-        self.warehouse.replace(_TOTALS, _add_up(self.warehouse.read(_TOTALS)), step=self.warehouse.notes(_TOTALS)["step"])
+        step = self.warehouse.notes(_TOTALS)["step"]
+        self.warehouse.replace(_TOTALS, _add_up(self.warehouse.read(_TOTALS)), step=step)
 
     def read(self) -> DataFrame:
         """Return the current totals."""
@@ -64,10 +67,11 @@ class YearlyTotals:
         counted = F.col("step") <= counted_step
         touched = log.where(~counted).select("obs_id")
         row, order = F.struct(*OBSERVATION_COLUMNS), F.struct(*UPDATE_ORDER)
+        before, after = F.max_by(row, F.when(counted, order)), F.max_by(row, order)
         winners = (
             log.join(touched, "obs_id", "left_semi")
             .groupBy("obs_id")
-            .agg(F.create_map(F.lit(-1), F.max_by(row, F.when(counted, order)), F.lit(1), F.max_by(row, order)).alias("rows"))
+            .agg(F.create_map(F.lit(-1), before, F.lit(1), after).alias("rows"))
             .select(F.explode("rows").alias("sign", "row"))
             .where(F.col("row").isNotNull())
             .select("row.*", "sign")

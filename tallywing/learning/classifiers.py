@@ -12,8 +12,9 @@ from tallywing.plans.models import IS_ACCEPTED, SPECIES_COUNT
 from tallywing.plans.reports import FEATURED_BIRD
 
 _REJECTION_FEATURES = ["rarity", "excess", "flock", "rarity_and_excess"]
-_CHECKLIST_TRAITS = ["obs_date", "latitude", "longitude", "country", "region", "nearby_feeders", "population_city", "survey_site_size"]
-_PRESENCE_FEATURES = ["area", "wide_cell", "narrow_cell", "month", "nearby_feeders", "population_city", "survey_site_size"]
+_SITE_DESCRIPTION = ["nearby_feeders", "population_city", "survey_site_size"]
+_CHECKLIST_TRAITS = ["obs_date", "latitude", "longitude", "country", "region", *_SITE_DESCRIPTION]
+_PRESENCE_FEATURES = ["area", "wide_cell", "narrow_cell", "month", *_SITE_DESCRIPTION]
 
 
 def _log_count() -> Column:
@@ -24,16 +25,21 @@ def _usual_sightings(history: DataFrame) -> DataFrame:
     """Count the accepted rows per species and region, with the sums that give each species' usual flock."""
     accepted = history.where(IS_ACCEPTED).withColumn("log_count", _log_count())
     return accepted.groupBy("species_code", "subnational1_code").agg(
-        F.count("*").alias("local_rows"), F.sum("log_count").alias("log_counts"), F.count("log_count").alias("counted_rows")
+        F.count("*").alias("local_rows"),
+        F.sum("log_count").alias("log_counts"),
+        F.count("log_count").alias("counted_rows"),
     )
 
 
 def _rejection_features(birds: DataFrame, usual: DataFrame, own_rows: Column) -> DataFrame:
     """Grade how rare each row's species is in its region, and how far its count exceeds the species' usual one."""
-    flocks = usual.groupBy("species_code").agg(F.try_divide(F.sum("log_counts"), F.sum("counted_rows")).alias("usual_flock"))
+    flocks = usual.groupBy("species_code").agg(
+        F.try_divide(F.sum("log_counts"), F.sum("counted_rows")).alias("usual_flock")
+    )
     regions = usual.groupBy("subnational1_code").agg(F.sum("local_rows").alias("region_rows"))
-    for lookup, keys in ((usual, ["species_code", "subnational1_code"]), (flocks, ["species_code"]), (regions, ["subnational1_code"])):
-        birds = join_groups(birds, lookup, keys, "left")
+    birds = join_groups(birds, usual, ["species_code", "subnational1_code"], "left")
+    birds = join_groups(birds, flocks, ["species_code"], "left")
+    birds = join_groups(birds, regions, ["subnational1_code"], "left")
     share = (F.coalesce("local_rows", F.lit(0)) - own_rows + 0.5) / (F.coalesce("region_rows", F.lit(0)) + 100)
     return (
         birds.withColumn("log_count", _log_count())
@@ -62,11 +68,12 @@ def score_rejections(birds: DataFrame, folder: str) -> DataFrame:
     """Add `reject_score`, the stored model's chance of rejection. It doesn't look at `valid` or `reviewed`."""
     usual = birds.sparkSession.read.parquet(f"{folder}/usual_sightings")
     cases = _rejection_features(birds, usual, own_rows=F.lit(0))
-    return with_chance(cases, _REJECTION_FEATURES, f"{folder}/classifier", "reject_score").select(*birds.columns, "reject_score")
+    scored = with_chance(cases, _REJECTION_FEATURES, f"{folder}/classifier", "reject_score")
+    return scored.select(*birds.columns, "reject_score")
 
 
 def checklist_presence(observations: DataFrame, bird_name: str = FEATURED_BIRD) -> DataFrame:
-    """Give each dated checklist the date, place and site description of its earliest row, and whether the bird is `present`."""
+    """Describe each dated checklist by the date, place and site of its earliest row, and the bird as `present`."""
     present = F.bool_or("present").alias("present")
     earliest = F.min(nulls_last_key(**{name: F.col(name) for name in _CHECKLIST_TRAITS}))
     return (
@@ -83,7 +90,12 @@ def checklist_presence(observations: DataFrame, bird_name: str = FEATURED_BIRD)
 def _presence_features(checklists: DataFrame) -> DataFrame:
     """Describe the place at several scales; where a narrow cell has little history, the wider ones decide."""
     return checklists.withColumns(
-        {"area": F.struct("country", "region"), "wide_cell": degree_cell(8), "narrow_cell": degree_cell(2), "month": F.month("obs_date")}
+        {
+            "area": F.struct("country", "region"),
+            "wide_cell": degree_cell(8),
+            "narrow_cell": degree_cell(2),
+            "month": F.month("obs_date"),
+        }
     )
 
 
@@ -94,4 +106,5 @@ def fit_presence(checklists: DataFrame, path: str) -> None:
 
 def score_presence(checklists: DataFrame, path: str) -> DataFrame:
     """Add the stored model's `probability` that each checklist reports the bird."""
-    return with_chance(_presence_features(checklists), _PRESENCE_FEATURES, path, "probability").select(*checklists.columns, "probability")
+    scored = with_chance(_presence_features(checklists), _PRESENCE_FEATURES, path, "probability")
+    return scored.select(*checklists.columns, "probability")

@@ -56,8 +56,8 @@ def cluster_sites(observations: DataFrame, warehouse: Warehouse, num_clusters: i
     share, mean_share = F.col("share"), F.col("mean_share")
     counts = checklists_per_species(observations, ["loc_id"]).where(F.col("species_code").isNotNull())
     shares = materialize(counts.withColumn("share", F.col("n_reporting") / F.col("n_checklists")), "site-shares")
-    codes = shares.agg(F.sort_array(F.collect_set("species_code")).alias("codes"))
-    numbered, num_species = materialize_counted(codes.select(F.posexplode("codes").alias("place", "species_code")), "species")
+    codes = shares.select(F.posexplode(F.sort_array(F.collect_set("species_code"))).alias("place", "species_code"))
+    numbered, num_species = materialize_counted(codes, "numbered-species")
     if num_species:
         clusters = _assign(_profile_vectors(shares, numbered, num_species), num_clusters, seed)
     else:

@@ -31,10 +31,17 @@ def forecast_tickets(tickets: DataFrame, start: date, days: int = 28, history_da
     past_total, same_weekday = F.when(age > 0, F.coalesce("total", F.lit(0))), Window.partitionBy(F.pmod(age, 7))
     ordinary = F.greatest(F.median(past_total).over(same_weekday), F.lit(0.5))
     pattern = calendar.join(totals, "age", "left").select(
-        "age", ordinary.alias("ordinary"), F.least(_SPIKE_FACTOR * (ordinary + 1) / F.col("total"), F.lit(1.0)).alias("damping")
+        "age",
+        ordinary.alias("ordinary"),
+        F.least(_SPIKE_FACTOR * (ordinary + 1) / F.col("total"), F.lit(1.0)).alias("damping"),
     )
 
-    channel_days = daily.where(age > 0).select("channel").distinct().withColumn("age", F.explode(F.sequence(F.lit(1 - days), F.lit(span))))
+    channel_days = (
+        daily.where(age > 0)
+        .select("channel")
+        .distinct()
+        .withColumn("age", F.explode(F.sequence(F.lit(1 - days), F.lit(span))))
+    )
     cases = join_groups(channel_days, daily, ["channel", "age"], "left").fillna({"num_tickets": 0}).join(pattern, "age")
 
     def past_sum(value: Column) -> Column:

@@ -27,7 +27,11 @@ def fit_classifier(rows: DataFrame, features: Sequence[str], label: str, path: s
 
     Rows with equal features are counted first, so the optimizer iterates over their combinations, not the data.
     """
-    cases = rows.groupBy(*features, label).count().select(_terms(features).alias("_terms"), F.col(label).cast("long").alias("label"), "count")
+    cases = (
+        rows.groupBy(*features, label)
+        .count()
+        .select(_terms(features).alias("_terms"), F.col(label).cast("long").alias("label"), "count")
+    )
     # One featureless case of each outcome keeps the fit defined when the history lacks one of them.
     prior = rows.sparkSession.range(0, 2, 1, 1).select(F.array().cast("array<string>"), "id", F.lit(1))
     regression = LogisticRegression(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.analytics.checklists import checklists_per_species, dated_checklist_rows
+from tallywing.operators.joins import join_groups
 from tallywing.sources.scratch import materialize, materialize_measured
 from tallywing.sources.tasks import shipped
 
@@ -30,7 +31,10 @@ def _quotient(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
 
 def _fit_in_task(iterations: int, patterns: pa.Table) -> pa.Table:
     """Fit the year effects of one species from all of its effort patterns."""
-    effort, totals = (patterns[name].combine_chunks().flatten().to_numpy().reshape(len(patterns), -1).astype(float) for name in ("effort", "totals"))
+    effort, totals = (
+        patterns[name].combine_chunks().flatten().to_numpy().reshape(len(patterns), -1).astype(float)
+        for name in ("effort", "totals")
+    )
     site_totals, year_totals, effects = totals.sum(axis=1), totals.sum(axis=0), np.ones(effort.shape[1])
     for _ in range(iterations):
         effects = _quotient(year_totals, _quotient(site_totals, effort @ effects) @ effort)
@@ -40,54 +44,82 @@ def _fit_in_task(iterations: int, patterns: pa.Table) -> pa.Table:
 def _fit_across_tasks(patterns: DataFrame, num_years: int, iterations: int) -> DataFrame:
     """Do what `_fit_in_task` does with one Spark job per iteration, for species of any size."""
     effects = patterns.select("species_code").distinct().withColumn("effects", F.array_repeat(F.lit(1.0), num_years))
-    site_effect = _ratio(_sum_of(F.col("totals")), _sum_of(F.zip_with("effort", "effects", lambda effort, effect: effort * effect)))
-    year_effects = F.array(*(_ratio(F.sum(F.col("totals")[at]), F.sum(F.col("effort")[at] * F.col("site_effect"))) for at in range(num_years)))
+    site_exposure = _sum_of(F.zip_with("effort", "effects", lambda effort, effect: effort * effect))
+    year_effects = [
+        _ratio(F.sum(F.col("totals")[at]), F.sum(F.col("effort")[at] * F.col("site_effect"))) for at in range(num_years)
+    ]
     for _ in range(iterations):
-        sites = patterns.join(effects, "species_code").withColumn("site_effect", site_effect)
-        effects = materialize(sites.groupBy("species_code").agg(year_effects.alias("effects")), "year-effects")
+        improved = (
+            patterns.join(effects, "species_code")
+            .withColumn("site_effect", _ratio(_sum_of(F.col("totals")), site_exposure))
+            .groupBy("species_code")
+            .agg(F.array(*year_effects).alias("effects"))
+        )
+        effects = materialize(improved, "year-effects")
     return effects
 
 
-def abundance_index(observations: DataFrame, iterations: int = 20, max_values_per_task: int = 4_000_000) -> DataFrame:
-    """Estimate each species' yearly trend, corrected for which sites took part and how often they reported.
+def _whole_numbers(values: Iterable[Column]) -> Column:
+    return F.array(*values).cast("array<bigint>")
 
-    Fits count = checklists x site effect x year effect by iterative proportional fitting; the index is the year
-    effect over its mean. Sites with the same number of checklists in every year act as one, so the fit needs a row
-    per such effort pattern only. A species whose patterns are checked to fit in a task is fitted there.
-    """
-    rows = dated_checklist_rows(observations)
+
+def _summed_totals(num_years: int) -> Column:
+    return _whole_numbers(F.sum(F.col("totals")[at]) for at in range(num_years)).alias("totals")
+
+
+def _effort_patterns(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Store each species' yearly `totals` at the sites that share one yearly `effort`; also return the years."""
     visits = rows.groupBy("loc_id", "year").agg(F.count_distinct("checklist_id").alias("visits"))
     visits, measured = materialize_measured(visits, "site-effort", years=F.sort_array(F.collect_set("year")))
     years = list(measured["years"])
 
-    def numbers(values: Iterable[Column]) -> Column:
-        return F.array(*values).cast("array<bigint>")
+    def per_year(column: str, name: str) -> Column:
+        sums = (F.sum(F.when(F.col("year") == year, F.col(column)).otherwise(0)) for year in years)
+        return _whole_numbers(sums).alias(name)
+
+    patterns = (
+        rows.where(F.col("species_count") > 0)
+        .groupBy("species_code", "loc_id")
+        .agg(per_year("species_count", "totals"))
+        .join(visits.groupBy("loc_id").agg(per_year("visits", "effort")), "loc_id")
+        .groupBy("species_code", "effort")
+        .agg(_summed_totals(len(years)))
+    )
+    return materialize(patterns, "effort-patterns"), years
+
 
-    def per_year(column: str) -> Column:
-        return numbers(F.sum(F.when(F.col("year") == year, F.col(column)).otherwise(0)) for year in years)
+def _year_effects(patterns: DataFrame, num_years: int, iterations: int, max_values_per_task: int) -> DataFrame:
+    """Fit each species in one task if its patterns are counted to be few enough, and across tasks if not."""
 
-    effort = visits.groupBy("loc_id").agg(per_year("visits").alias("effort"))
-    seen = rows.where(F.col("species_count") > 0).groupBy("species_code", "loc_id").agg(per_year("species_count").alias("totals"))
-    summed_totals = numbers(F.sum(F.col("totals")[at]) for at in range(len(years))).alias("totals")
-    patterns = materialize(seen.join(effort, "loc_id").groupBy("species_code", "effort").agg(summed_totals), "effort-patterns")
-    species = patterns.groupBy("species_code").agg(summed_totals, (F.count("*") * len(years)).alias("values"))
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        fit = shipped(lambda species_patterns: _fit_in_task(iterations, species_patterns))
+        return rows.groupBy("species_code").applyInArrow(fit, "species_code string, effects array<double>")
 
-    large = species.where(F.col("values") > max_values_per_task)
-    has_large = not large.isEmpty()
-    small = patterns.join(large, "species_code", "left_anti") if has_large else patterns
+    large = patterns.groupBy("species_code").count().where(F.col("count") * num_years > max_values_per_task)
+    if large.isEmpty():
+        return in_tasks(patterns)
+    of_small = join_groups(patterns, large, ["species_code"], "left_anti")
+    of_large = materialize(join_groups(patterns, large, ["species_code"], "left_semi"), "effort-patterns")
+    return in_tasks(of_small).union(_fit_across_tasks(of_large, num_years, iterations))
 
-    def fit(species_patterns: pa.Table) -> pa.Table:
-        return _fit_in_task(iterations, species_patterns)
 
-    effects = small.groupBy("species_code").applyInArrow(shipped(fit), "species_code string, effects array<double>")
-    if has_large:
-        effects = effects.union(_fit_across_tasks(materialize(patterns.join(large, "species_code", "left_semi"), "effort-patterns"), len(years), iterations))
-    yearly = F.arrays_zip(numbers(map(F.lit, years)), "totals", "effects")
+def abundance_index(observations: DataFrame, iterations: int = 20, max_values_per_task: int = 4_000_000) -> DataFrame:
+    """Estimate each species' yearly trend, corrected for which sites took part and how often they reported.
+
+    Fits count = checklists x site effect x year effect by iterative proportional fitting; the index is the year
+    effect over its mean. Sites with the same number of checklists in every year act as one, so the fit needs only
+    a row per such effort pattern.
+    """
+    patterns, years = _effort_patterns(dated_checklist_rows(observations))
+    yearly = F.arrays_zip(_whole_numbers(map(F.lit, years)), "totals", "effects")
     return (
-        species.join(effects, "species_code")
+        patterns.groupBy("species_code")
+        .agg(_summed_totals(len(years)))
+        .join(_year_effects(patterns, len(years), iterations, max_values_per_task), "species_code")
         .withColumn("mean_effect", _sum_of(F.col("effects")) / F.size("effects"))
         .select("species_code", "mean_effect", F.inline(yearly).alias("year", "total_count", "effect"))
-        .select("species_code", "year", "total_count", _ratio(F.col("effect"), F.col("mean_effect")).alias("abundance_index"))
+        .withColumn("abundance_index", _ratio(F.col("effect"), F.col("mean_effect")))
+        .drop("effect", "mean_effect")
     )
 
 

@@ -48,7 +48,8 @@ def quail_presence_model(spark: SparkSession, data_dir: str, first_scored_year:
     is_history = F.year("obs_date") < first_scored_year
     model = scratch_folder(spark, "presence-model")
     classifiers.fit_presence(checklists.where(is_history), model)
-    return classifiers.score_presence(checklists.where(~is_history), model).select("checklist_id", "present", "probability")
+    scored = classifiers.score_presence(checklists.where(~is_history), model)
+    return scored.select("checklist_id", "present", "probability")
 
 
 def site_community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,9 @@ def site_community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_sites(read_all_birds(spark, data_dir), Warehouse.scratch(spark, "communities"))
 
 
-def site_species_suggestions(spark: SparkSession, data_dir: str, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
+def site_species_suggestions(
+    spark: SparkSession, data_dir: str, first_scored_year: int = FIRST_SCORED_YEAR
+) -> DataFrame:
     """Suggest to each site five species that it had not reported before `first_scored_year`."""
     return suggest_species(read_all_birds(spark, data_dir).where(F.year("obs_date") < first_scored_year))
 

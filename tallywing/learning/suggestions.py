@@ -1,15 +1,31 @@
 """Which species a site is likely to add to its list next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.functions.geo import degree_cell
 from tallywing.operators.joins import join_groups
 from tallywing.sources.scratch import materialize
 
-_CELL_DEGREES = 2
-_REACH_CELLS = 6
-_BANDWIDTH_CELLS = 2.5
+_CELL_DEGREES = 4
+_REACH_CELLS = 2
+_BANDWIDTH_CELLS = 1.25
+
+
+def _neighbourhoods(cells: DataFrame) -> DataFrame:
+    """Pair each `home` cell with the cells around it, and give each a Gaussian `weight`."""
+    steps = F.explode(F.sequence(F.lit(-_REACH_CELLS), F.lit(_REACH_CELLS)))
+    north, east = F.col("north"), F.col("east")
+    row, column = F.col("cell.row") + north, F.pmod(F.col("cell.column") + east, 360 // _CELL_DEGREES)
+    return (
+        cells.withColumn("north", steps)
+        .withColumn("east", steps)
+        .select(
+            F.col("cell").alias("home"),
+            F.struct(row.alias("row"), column.alias("column")).alias("cell"),
+            F.exp(-(north * north + east * east) / (2 * _BANDWIDTH_CELLS**2)).alias("weight"),
+        )
+    )
 
 
 def suggest_species(history: DataFrame, count: int = 5) -> DataFrame:
@@ -18,26 +34,32 @@ def suggest_species(history: DataFrame, count: int = 5) -> DataFrame:
     Sites vote from their map cell, with a weight that falls with distance; species without votes follow by their
     number of sites anywhere. Species are ranked once per cell, so no site is ever paired with every species.
     """
-    sightings = history.groupBy("loc_id", "species_code", degree_cell(_CELL_DEGREES).alias("cell")).count()
+    sightings = history.groupBy("loc_id", "species_code", "latitude", "longitude").count()
     usual_cell = F.max_by("cell", F.when(F.col("cell").isNotNull(), F.struct("count", "cell")))
-    sites = materialize(sightings.groupBy("loc_id").agg(F.collect_set("species_code").alias("seen"), usual_cell.alias("cell")), "site-lists")
-    voters = sites.select("cell", F.explode("seen").alias("species_code")).groupBy("cell", "species_code").agg(F.count("*").alias("votes"))
-
-    # A Gaussian kernel is separable: spread the votes north and south first, then east and west.
-    votes = voters.where(F.col("cell").isNotNull()).select("cell.*", "species_code", "votes")
-    for axis, moved in (("row", F.col("row") + F.col("step")), ("column", F.pmod(F.col("column") + F.col("step"), 360 // _CELL_DEGREES))):
-        weight = F.exp(-F.pow(F.col("step") / _BANDWIDTH_CELLS, 2) / 2)
-        spread = votes.withColumn("step", F.explode(F.sequence(F.lit(-_REACH_CELLS), F.lit(_REACH_CELLS)))).withColumn(axis, moved)
-        wanted = spread.join(sites.select("cell.*").distinct(), ["row"] if axis == "row" else ["row", "column"], "left_semi")
-        votes = wanted.groupBy("row", "column", "species_code").agg(F.sum(F.col("votes") * weight).alias("votes"))
-
-    best_first = F.sort_array(F.collect_list(F.struct(-F.round("votes", 9), "species_code")))["species_code"]
-    nearby = votes.groupBy(F.struct("row", "column").alias("cell")).agg(best_first.alias("nearby"))
-    anywhere = voters.groupBy("species_code").agg(F.sum("votes").alias("votes")).agg(best_first).scalar()
-    candidates = F.array_except(F.concat(F.coalesce("nearby", F.array()), anywhere), "seen")
+    lists = (
+        sightings.withColumn("cell", degree_cell(_CELL_DEGREES))
+        .groupBy("loc_id")
+        .agg(F.collect_set("species_code").alias("seen"), usual_cell.alias("cell"))
+    )
+    sites = materialize(lists, "site-lists")
+    voters = sites.select("cell", F.explode("seen").alias("species_code")).groupBy("cell", "species_code").count()
+
+    # Rounding keeps the order of a floating-point sum from deciding ties.
+    best_first = F.sort_array(F.collect_list(F.struct(-F.round("votes", 6), "species_code")))["species_code"]
+    nearby = (
+        voters.join(_neighbourhoods(sites.select("cell").dropna().distinct()), "cell")
+        .groupBy("home", "species_code")
+        .agg(F.sum(F.col("count") * F.col("weight")).alias("votes"))
+        .groupBy(F.col("home").alias("cell"))
+        .agg(best_first.alias("nearby"))
+    )
+    anywhere = voters.groupBy("species_code").agg(F.sum("count").alias("votes")).agg(best_first).scalar()
+    # However many of the best a site has seen, this many of a ranking leave enough.
+    enough = F.size("seen") + count
+    ranking = F.concat(F.slice(F.coalesce("nearby", F.array()), 1, enough), F.slice(anywhere, 1, enough))
     return (
         join_groups(sites, nearby, ["cell"], "left")
-        .select("loc_id", F.slice(candidates, 1, count).alias("best"))
+        .select("loc_id", F.slice(F.array_except(ranking, "seen"), 1, count).alias("best"))
         .select("loc_id", F.posexplode("best").alias("offset", "species_code"))
         .select("loc_id", (F.col("offset") + 1).alias("suggestion_rank"), "species_code")
     )

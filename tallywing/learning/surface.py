@@ -32,7 +32,8 @@ class _Grid(NamedTuple):
 
 def _dense(ticks: list[np.ndarray], cells: pa.Table, value: str) -> np.ndarray:
     values = np.zeros([len(axis) for axis in ticks])
-    values[tuple(np.searchsorted(axis, cells[name].to_numpy()) for axis, name in zip(ticks, _AXES))] = cells[value].to_numpy()
+    places = tuple(np.searchsorted(axis, cells[name].to_numpy()) for axis, name in zip(ticks, _AXES))
+    values[places] = cells[value].to_numpy()
     return values
 
 
@@ -69,7 +70,9 @@ def _species_map(grid: _Grid, counts: pa.Table) -> np.ndarray:
     return in_season * (birds + _PRIOR_CHECKLISTS * prior) / (effort + _PRIOR_CHECKLISTS)
 
 
-def abundance_surface(observations: DataFrame, cell_degrees: float = 3, bandwidth: float = 1.0, min_abundance: float = 0.01) -> DataFrame:
+def abundance_surface(
+    observations: DataFrame, cell_degrees: float = 3, bandwidth: float = 1.0, min_abundance: float = 0.01
+) -> DataFrame:
     """Map each species' expected individuals per checklist, for every counted week of the year and every grid cell.
 
     A row gives the cell's centre and whether it `has_sites`. The maps are sparse: within two cells of a site, a
@@ -80,7 +83,12 @@ def abundance_surface(observations: DataFrame, cell_degrees: float = 3, bandwidt
     if not np.isclose(num_rows * cell_degrees, 180) or 2 * num_rows**2 * _WEEKS > _MAX_GRID_VALUES:
         raise ValueError("The cell size must divide 180 degrees and be at least half a degree.")
     week = F.least(F.floor((F.dayofyear("obs_date") - 1) / 7), F.lit(_WEEKS - 1))
-    rows = dated_checklist_rows(observations).withColumn("cell", degree_cell(cell_degrees)).dropna(subset="cell").select("*", "cell.*", week.alias("week"))
+    rows = (
+        dated_checklist_rows(observations)
+        .withColumn("cell", degree_cell(cell_degrees))
+        .dropna(subset="cell")
+        .select("*", "cell.*", week.alias("week"))
+    )
     effort = rows.groupBy(*_AXES).agg(F.count_distinct("checklist_id").alias("checklists")).toArrow()
     shared_grid = observations.sparkSession.sparkContext.broadcast(tuple(_effort_grid(effort, num_rows, bandwidth)))
 
@@ -99,6 +107,10 @@ def abundance_surface(observations: DataFrame, cell_degrees: float = 3, bandwidt
             }
         )
 
-    counts = rows.where(F.col("species_count") > 0).groupBy("species_code", *_AXES).agg(F.sum("species_count").alias("individuals"))
+    counts = (
+        rows.where(F.col("species_count") > 0)
+        .groupBy("species_code", *_AXES)
+        .agg(F.sum("species_count").alias("individuals"))
+    )
     cores = observations.sparkSession.sparkContext.defaultParallelism
     return counts.repartition(cores, "species_code").groupBy("species_code").applyInArrow(shipped(draw), _MAP_SCHEMA)

@@ -19,7 +19,11 @@ def _subtotal_cells(dimensions: Sequence[str], cell: Column) -> Column:
 
 
 def cube(
-    rows: DataFrame, keys: Sequence[str], dimensions: Sequence[str], distinct: Mapping[str, str], sums: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    dimensions: Sequence[str],
+    distinct: Mapping[str, str],
+    sums: Mapping[str, str],
 ) -> DataFrame:
     """Aggregate per `keys` and every subset of `dimensions`; `distinct` and `sums` map result names to columns.
 
@@ -29,7 +33,7 @@ def cube(
     """
     cell = F.struct(*dimensions)
     parts = [
-        rows.groupBy(*keys, column)
+        rows.groupBy(column, *keys)
         .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
         .groupBy(*keys, "cells")
         .agg(F.count(column).alias(name))

@@ -71,7 +71,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def find(node: object) -> object:
         while leaders.setdefault(node, node) != node:
-            leaders[node] = node = leaders[leaders[node]]
+            leaders[node] = leaders[leaders[node]]
+            node = leaders[node]
         return node
 
     for batch in batches:

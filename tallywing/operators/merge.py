@@ -39,7 +39,8 @@ def merge_into(
         kept = join_groups(rows, changed_keys, keys, "left_anti")
         if not order:
             return kept.union(changes)
-        return kept.union(newest_per_key(join_groups(rows, changed_keys, keys, "left_semi").union(changes), keys, order))
+        versions = join_groups(rows, changed_keys, keys, "left_semi").union(changes)
+        return kept.union(newest_per_key(versions, keys, order))
 
     if len(touched) > room:
         warehouse.replace(name, merged(stored), **notes)

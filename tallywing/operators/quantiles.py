@@ -19,7 +19,9 @@ def cumulative_counts(
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("weight"), *aggregates)
     group = Window.partitionBy(*keys)
     if band is None:
-        return counts.withColumns({"at_or_below": F.sum("weight").over(group.orderBy(value)), "group_size": F.sum("weight").over(group)})
+        return counts.withColumns(
+            {"at_or_below": F.sum("weight").over(group.orderBy(value)), "group_size": F.sum("weight").over(group)}
+        )
 
     counts = counts.withColumn("band", band)
     below = F.sum("weight").over(group.orderBy("band")) - F.col("weight")
@@ -29,7 +31,11 @@ def cumulative_counts(
         .select(*keys, "band", below.alias("below"), F.sum("weight").over(group).alias("group_size"))
     )
     in_band = counts.withColumn("at_or_below", F.sum("weight").over(Window.partitionBy(*keys, "band").orderBy(value)))
-    return join_groups(in_band, bands, [*keys, "band"]).withColumn("at_or_below", F.col("below") + F.col("at_or_below")).drop("band", "below")
+    return (
+        join_groups(in_band, bands, [*keys, "band"])
+        .withColumn("at_or_below", F.col("below") + F.col("at_or_below"))
+        .drop("band", "below")
+    )
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -14,7 +14,8 @@ def sample_strata(units: DataFrame, unit: str, stratum: str, one_in: int, seed:
     The units with the smallest seeded hashes are drawn, so row order and task retries can't change the draw.
     A stratum is never ranked whole: it is counted in buckets of the hash, and only its first buckets are ranked.
     """
-    hashed = units.withColumn("_hash", F.xxhash64(F.lit(seed), unit)).withColumn("_bucket", F.shiftright("_hash", 64 - _BUCKET_BITS))
+    lot = F.xxhash64(F.lit(seed), unit)
+    hashed = units.withColumns({"_hash": lot, "_bucket": F.shiftright(lot, 64 - _BUCKET_BITS)})
     buckets = Window.partitionBy(stratum)
     before = F.sum("count").over(buckets.orderBy("_bucket")) - F.col("count")
     first_buckets = (

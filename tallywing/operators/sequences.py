@@ -48,7 +48,11 @@ def condense_runs(
     earlier_pieces = F.sum("pieces").over(chunks.rowsBetween(Window.unboundedPreceding, -1))
     offsets = (
         pieces.groupBy(*keys, "chunk")
-        .agg(F.max("piece").alias("pieces"), F.min_by("state", "piece").alias("opens"), F.max_by("state", "piece").alias("closes"))
+        .agg(
+            F.max("piece").alias("pieces"),
+            F.min_by("state", "piece").alias("opens"),
+            F.max_by("state", "piece").alias("closes"),
+        )
         .withColumn("continues", F.col("opens").eqNullSafe(F.lag("closes").over(chunks)))
         .select(*keys, "chunk", (earlier_pieces - F.count_if("continues").over(chunks)).alias("offset"))
         .where(F.col("offset").isNotNull())
@@ -73,7 +77,9 @@ def condense_runs(
     )
 
 
-def prior_events(moments: DataFrame, events: DataFrame, lookback: timedelta, num_chunks: int | None = None) -> DataFrame:
+def prior_events(
+    moments: DataFrame, events: DataFrame, lookback: timedelta, num_chunks: int | None = None
+) -> DataFrame:
     """As-of join: look back from each moment (`id`, `key`, `time`) over the events (`id`, `key`, `time`, ...).
 
     Returns per moment its `id`, the whole `latest` event of its key at or before its time, with ties going to
@@ -84,7 +90,9 @@ def prior_events(moments: DataFrame, events: DataFrame, lookback: timedelta, num
         return rows.select("key", time.alias("time"), F.lit(side).alias("side"), "id")
 
     # A moment is marked twice on its key's timeline; the events between the two marks are the recent ones.
-    happened = events.dropna(subset=["key", "time"]).select("key", "time", F.lit(0).alias("side"), "id", F.struct("*").alias("event"))
+    happened = events.dropna(subset=["key", "time"]).select(
+        "key", "time", F.lit(0).alias("side"), "id", F.struct("*").alias("event")
+    )
     asked = marks(moments, F.col("time") - F.lit(lookback), -1).union(marks(moments, F.col("time"), 1))
     order = ["time", "side", "id"]
     timeline = in_ordered_chunks(happened.unionByName(asked, allowMissingColumns=True), ["key", *order], num_chunks)
@@ -94,7 +102,12 @@ def prior_events(moments: DataFrame, events: DataFrame, lookback: timedelta, num
     carry = (
         timeline.groupBy("key", "chunk")
         .agg(F.count("event").alias("events"), last_event.alias("event"))
-        .select("key", "chunk", F.sum("events").over(earlier).alias("carried"), F.last("event", True).over(earlier).alias("carried_event"))
+        .select(
+            "key",
+            "chunk",
+            F.sum("events").over(earlier).alias("carried"),
+            F.last("event", True).over(earlier).alias("carried_event"),
+        )
         .where(F.col("carried") > 0)
     )
     so_far = Window.partitionBy("key", "chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -1,5 +1,6 @@
 """Loading CSV files into a table, stacked by position, with detected or declared column types."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,6 +18,8 @@ from tallywing.sources.datasets import column_types
 from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def _stage_text(files: DataFrame, slots: Sequence[str]) -> DataFrame:
     """Parse the files once into a columnar scratch table, from which types are detected and then applied."""
@@ -71,10 +74,15 @@ def load_csv(
     text = _stage_text(files, slots)
 
     widened = Observation()
-    common_types = F.array(*(narrowest_type(f"bit_and({slot})") for slot in slots))
+    overall = [
+        F.array(*(narrowest_type(f"bit_and({slot})") for slot in slots)).alias("types"),
+        F.count_if("accepted").alias("num_files"),
+        F.count_if(~F.col("accepted")).alias("num_rejected"),
+        F.sum("num_malformed").alias("num_malformed"),
+    ]
     described = (
         _describe_files(text, slots, sample_size)
-        .observe(widened, F.count_if("accepted").alias("num_files"), common_types.alias("types"))
+        .observe(widened, *overall)
         .withColumn("types", F.array(*map(narrowest_type, slots)))
         .drop(*slots)
     )
@@ -83,9 +91,13 @@ def load_csv(
         partial(warehouse.replace, f"{name}_files", described),
         partial(warehouse.replace, f"{name}_malformed", malformed_records(text)),
     )
+    found = widened.get
+    if found["num_rejected"] or found["num_malformed"]:
+        _log.warning(
+            "Table %s leaves out %d files and %d records.", name, found["num_rejected"], found["num_malformed"]
+        )
 
     records = text.where(is_kind("record") & F.col("accepted")).select(*slots).toDF(*columns)
-    found = widened.get
     typed = [
         F.col(quoted(column)).cast(spark_type(kind)) if sample_size is None else require_type(column, kind)
         for column, kind in zip(columns, found["types"])

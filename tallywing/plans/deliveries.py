@@ -1,13 +1,14 @@
 """The zipped CSV deliveries of the bird count, and the tables that are loaded from them."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallywing.functions.csv_types import read_as
 from tallywing.plans.csv_loads import load_csv, load_declared_csv
-from tallywing.sources.archives import csv_files, extract_archives, list_archives, rejected_archives
+from tallywing.sources.archives import csv_files, extract_archives, fetch_archives, list_archives, rejected_archives
 from tallywing.sources.datasets import SCHEMAS, column_types
 from tallywing.sources.warehouse import Warehouse
 
@@ -50,7 +51,9 @@ BIRDS = Delivery(
     "Observations of all checklist deliveries",
 )
 DELIVERIES = (SPECIES, SITES, BIRDS)
-ENTRIES = "archive_entries"
+FETCHED, ENTRIES = "fetched_archives", "archive_entries"
+
+_log = logging.getLogger(__name__)
 
 
 def target_table() -> Column:
@@ -58,12 +61,26 @@ def target_table() -> Column:
     return F.coalesce(*(F.when(delivery.is_source, delivery.table) for delivery in DELIVERIES), "dataset")
 
 
+def raw_folder(warehouse: Warehouse) -> str:
+    """Return where a warehouse keeps the files extracted from archives."""
+    return f"{warehouse.root}/raw-files"
+
+
+def fetch(warehouse: Warehouse, manifest: DataFrame) -> None:
+    """Download a manifest's archives into the warehouse's landing folder, and report it in `fetched_archives`."""
+    warehouse.replace(FETCHED, fetch_archives(manifest, f"{warehouse.root}/landed-archives"))
+
+
 def extract(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Unpack archives into the warehouse's raw folder, and store and return the table `archive_entries`.
 
     That table also reports every rejected archive with its status and the reason.
     """
-    warehouse.replace(ENTRIES, extract_archives(archives, f"{warehouse.root}/raw-files"))
+    outcome = Observation()
+    entries = extract_archives(archives, raw_folder(warehouse))
+    warehouse.replace(ENTRIES, entries.observe(outcome, F.count_if(F.col("status") != "sound").alias("rejected")))
+    if rejected := outcome.get["rejected"]:
+        _log.warning("Rejected %d archives; see table %s.", rejected, ENTRIES)
     return warehouse.read(ENTRIES)
 
 
@@ -77,7 +94,8 @@ def load_extracted(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     text = load_csv(warehouse, delivery.table, files, list(delivery.columns), description=delivery.description)
     stored = warehouse.read(delivery.table)
     rows = stored if all(kind in ("string", delivery.columns[name]) for name, kind in stored.dtypes) else text
-    return rows.withColumns({name: read_as(name, delivery.columns[name]) for name, kind in rows.dtypes if kind == "string"})
+    still_text = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: read_as(name, delivery.columns[name]) for name in still_text})
 
 
 def load_delivery(warehouse: Warehouse, archives: DataFrame, delivery: Delivery) -> DataFrame:

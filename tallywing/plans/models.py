@@ -24,7 +24,8 @@ IS_ACCEPTED = as_boolean("valid")
 SPECIES_COUNT = as_integer("how_many")
 COUNTRY = "left(subnational1_code, 2)"
 REGION = "right(subnational1_code, 2)"
-POPULATION_CITY = decoded(as_decimal("population_atleast"), POPULATION_LABELS)
+POPULATION_CODE = as_decimal("population_atleast")
+POPULATION_CITY = decoded(POPULATION_CODE, POPULATION_LABELS)
 SITE_SIZE = decoded("count_area_size_sq_m_atleast", SITE_SIZE_LABELS)
 
 SOURCE_COLUMNS = {
@@ -35,15 +36,6 @@ SOURCE_COLUMNS = {
 }
 MODEL_MEASURES = {"all_birds": "species_count", "top_birds_by_year": "species_count", "daily_tickets": "num_tickets"}
 
-# Codes are decoded before the join: once per site instead of once per observation.
-_SITE_COLUMNS = [
-    "loc_id AS site_id",
-    "proj_period_id AS site_period",
-    "loc_id IS NOT NULL AS has_site",
-    "nearby_feeders",
-    f"{POPULATION_CITY} AS population_city",
-    f"{SITE_SIZE} AS survey_site_size",
-]
 _SPECIES_COLUMNS = [
     "species_code AS listed_code",
     "species_code IS NOT NULL AS has_species",
@@ -77,18 +69,38 @@ _ALL_BIRDS_COLUMNS = [
 ]
 
 
-def all_birds(birds: DataFrame, sites: DataFrame, species: DataFrame, *carried: str) -> DataFrame:
+def _site_columns(population_labels: Mapping[int, str] = POPULATION_LABELS) -> list[str]:
+    """Decode the site codes before the join: once per site instead of once per observation."""
+    return [
+        "loc_id AS site_id",
+        "proj_period_id AS site_period",
+        "loc_id IS NOT NULL AS has_site",
+        "nearby_feeders",
+        f"{decoded(POPULATION_CODE, population_labels)} AS population_city",
+        f"{SITE_SIZE} AS survey_site_size",
+    ]
+
+
+def all_birds(
+    birds: DataFrame,
+    sites: DataFrame,
+    species: DataFrame,
+    *carried: str,
+    population_labels: Mapping[int, str] = POPULATION_LABELS,
+) -> DataFrame:
     """Enrich every accepted observation with its site, species name, region, date and cleaned count.
 
-    Observations without a site or species drop out, and repeated keys multiply them. `birds` may be a stream,
-    and its `carried` columns follow the model's own.
-    Spark broadcasts `sites` and `species` while they are small, and otherwise splits the busiest sites' rows.
+    Observations without a site or species drop out, and repeated keys multiply them. `birds` may be a stream, and
+    its `carried` columns follow the model's own.
+
+    Spark broadcasts either lookup only while it finds it small. The sites grow with the data, so that join comes
+    last, when a filter on the bird's name has done its work; once it shuffles, the busiest sites' rows are split.
     """
     return (
         birds.select(*OBSERVATION_COLUMNS, *carried)
         .where(IS_ACCEPTED)
-        .join(sites.selectExpr(*_SITE_COLUMNS), F.expr(_SAME_SITE))
         .join(species.selectExpr(*_SPECIES_COLUMNS), F.expr(_SAME_SPECIES))
+        .join(sites.selectExpr(*_site_columns(population_labels)), F.expr(_SAME_SITE))
         .selectExpr(*_ALL_BIRDS_COLUMNS, *carried)
     )
 
@@ -126,8 +138,8 @@ def _view_definitions(names: Mapping[str, str]) -> dict[str, str]:
         "all_birds": f"""
             SELECT {", ".join(_ALL_BIRDS_COLUMNS)}
             FROM (SELECT {", ".join(OBSERVATION_COLUMNS)} FROM {names["birds"]} WHERE {IS_ACCEPTED})
-            JOIN (SELECT {", ".join(_SITE_COLUMNS)} FROM {names["sites"]}) ON {_SAME_SITE}
-            JOIN (SELECT {", ".join(_SPECIES_COLUMNS)} FROM {names["species"]}) ON {_SAME_SPECIES}""",
+            JOIN (SELECT {", ".join(_SPECIES_COLUMNS)} FROM {names["species"]}) ON {_SAME_SPECIES}
+            JOIN (SELECT {", ".join(_site_columns())} FROM {names["sites"]}) ON {_SAME_SITE}""",
         "top_birds_by_year": f"""
             SELECT CAST(year(obs_date) AS BIGINT) AS year, bird_name, country, region,
                    sum(species_count) AS species_count
@@ -162,6 +174,16 @@ def publish_models(warehouse: Warehouse) -> None:
         warehouse.publish_view(model, select)
 
 
+def publish_in_session(spark: SparkSession, sources: Mapping[str, DataFrame]) -> None:
+    """Give the four sources and the three models their plain names as temporary views, for questions in SQL."""
+    for name, rows in sources.items():
+        rows.createOrReplaceTempView(name)
+    names = {name: name for name in (*SOURCE_COLUMNS, *MODEL_MEASURES)}
+    _check_sources(spark, names)
+    for model, select in _view_definitions(names).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {model} AS {select}")
+
+
 def models_over(spark: SparkSession, data_dir: str) -> Warehouse:
     """Register the four sources of a data folder where they lie, in a new database, and publish the models."""
     warehouse = Warehouse.scratch(spark, "models", in_catalog=True)

@@ -101,7 +101,7 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three models as views, and read each back by name."""
     warehouse = models.models_over(spark, data_dir)
-    views = {name: spark.table(warehouse.catalog_name(name)) for name in models.MODEL_MEASURES}
+    views = {name: warehouse.by_name(name) for name in models.MODEL_MEASURES}
     return read_back(views, models.MODEL_MEASURES).withColumnRenamed("name", "model_name")
 
 
@@ -124,8 +124,7 @@ def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report's six datasets, and read each back."""
     posts = read_table(spark, data_dir, "posts")
     report = reports.build_report(read_all_birds(spark, data_dir), posts, scratch_folder(spark, "report"))
-    figures = read_back({name: report.read(name) for name in reports.DATASET_MEASURES}, reports.DATASET_MEASURES)
-    return figures.withColumnRenamed("name", "dataset").drop("column_count")
+    return reports.describe_report(report)
 
 
 def birds_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ SITE_SIZE_RULE = """
 REAL_DATE_RULE = "CASE WHEN year BETWEEN 1 AND 9999 THEN TRY(make_date(year, month, day)) END"
 
 
-def all_birds_sql(birds: str = "birds", sites: str = "sites", accepted: str = "valid <> 0", count: str = COUNT_RULE) -> str:
+def all_birds_sql(
+    birds: str = "birds", sites: str = "sites", accepted: str = "valid <> 0", count: str = COUNT_RULE
+) -> str:
     """State the main model over the given relations and rules."""
     return f"""
     SELECT b.sub_id AS checklist_id, b.obs_id AS observation_id, b.loc_id, b.latitude, b.longitude,

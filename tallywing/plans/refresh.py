@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.plans.deliveries import DELIVERIES, ENTRIES, extract, load_extracted
+from tallywing.plans.deliveries import DELIVERIES, ENTRIES, FETCHED, extract, fetch, load_extracted
 from tallywing.plans.models import MODEL_MEASURES, publish_models
 from tallywing.plans.replication import TableReader, replica_name, replicate_table
 from tallywing.plans.tables import copy_table, read_back
@@ -61,14 +61,20 @@ class _Progress:
 def refresh(archives: DataFrame, read_database: TableReader, warehouse: Warehouse) -> DataFrame:
     """Rebuild every table and model in `warehouse`, and return the row and column count of each.
 
+    `archives` has `archive_id`, `dataset` and either the `content`, its `path`, or an `address` to fetch it from.
     After a stop, the same call builds only what the stopped run had not finished. Rejected archives, files and
     records don't stop it: they are listed in `archive_entries`, `<table>_files` and `<table>_malformed`.
     """
     spark, progress = warehouse.spark, _Progress(warehouse)
 
     def load_archives() -> None:
-        progress.build_once(ENTRIES, extract, warehouse, archives)
-        side_by_side(spark, *(partial(progress.build_once, each.table, load_extracted, warehouse, each) for each in DELIVERIES))
+        at_hand = archives
+        if "address" in archives.columns:
+            progress.build_once(FETCHED, fetch, warehouse, archives)
+            at_hand = warehouse.read(FETCHED).select(*archives.columns, "path")
+        progress.build_once(ENTRIES, extract, warehouse, at_hand)
+        loads = (partial(progress.build_once, each.table, load_extracted, warehouse, each) for each in DELIVERIES)
+        side_by_side(spark, *loads)
 
     def replicate_and_copy(table: str, copy: str) -> None:
         progress.build_once(replica_name(table), replicate_table, read_database, table, warehouse)
@@ -78,7 +84,8 @@ def refresh(archives: DataFrame, read_database: TableReader, warehouse: Warehous
     publish_models(warehouse)
     progress.close()
 
-    built = [*(each.table for each in DELIVERIES), *map(replica_name, COPIES), *COPIES.values(), *MODEL_MEASURES]
-    kind = F.when(F.col("name").isin(*MODEL_MEASURES), "model").otherwise("table")
-    figures = read_back({name: spark.table(warehouse.catalog_name(name)) for name in built})
+    tables = [*(each.table for each in DELIVERIES), *map(replica_name, COPIES), *COPIES.values()]
+    views = {name: warehouse.by_name(name) for name in MODEL_MEASURES}
+    figures = read_back({name: warehouse.read(name) for name in tables} | views)
+    kind = F.when(F.col("name").isin(*views), "model").otherwise("table")
     return figures.select(F.col("name").alias("table_name"), kind.alias("kind"), "num_rows", "column_count")

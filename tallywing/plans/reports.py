@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.text import hashtags, lower_case
 from tallywing.operators.ranking import largest_first, top_per_group, top_rows
+from tallywing.plans.tables import read_back
 from tallywing.session import side_by_side
 from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
@@ -111,12 +112,21 @@ def build_report(observations: DataFrame, posts: DataFrame, folder: str) -> Ware
         side_by_side(spark, *(partial(report.replace, name, rows) for name, rows in datasets.items()))
 
     def write_totals() -> None:
-        by_month = observations.groupBy(F.trunc("obs_date", "month").alias("obs_date"), "country", "region", "bird_name")
+        month = F.trunc("obs_date", "month").alias("obs_date")
+        by_month = observations.groupBy(month, "country", "region", "bird_name")
         totals = materialize(by_month.agg(F.sum("species_count").alias("species_count")), "monthly-totals")
         write(quail=monthly_trend(totals), top_states=top_states(totals), regional_birds=regional_birds(totals))
 
     def write_others() -> None:
-        write(birds_preview=preview(observations), count_birds=yearly_counts(observations), top_toots=top_hashtags(posts))
+        write(
+            birds_preview=preview(observations), count_birds=yearly_counts(observations), top_toots=top_hashtags(posts)
+        )
 
     side_by_side(spark, write_totals, write_others)
     return report
+
+
+def describe_report(report: Warehouse) -> DataFrame:
+    """Read each written dataset back, and give its number of rows and the total of its measure."""
+    figures = read_back({name: report.read(name) for name in DATASET_MEASURES}, DATASET_MEASURES)
+    return figures.select(F.col("name").alias("dataset"), "num_rows", "total")

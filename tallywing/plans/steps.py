@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywing.functions.casts import as_decimal
 from tallywing.functions.dates import calendar_year, real_date
 from tallywing.operators.ranking import largest_first, top_per_group, top_rows
 from tallywing.operators.union import union_by_position
@@ -25,11 +24,6 @@ from tallywing.sources.scratch import scratch_folder
 from tallywing.sources.warehouse import Warehouse
 
 
-def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    """Answer a Spark SQL query that names the models and their four sources plainly, as the report's queries do."""
-    return models.models_over(spark, data_dir).sql(query)
-
-
 def _load_by_header(spark: SparkSession, data_dir: str, delivery: deliveries.Delivery) -> DataFrame:
     warehouse = Warehouse.scratch(spark, delivery.table)
     entries = deliveries.extract(warehouse, read_table(spark, data_dir, "zip_archives").where(delivery.is_source))
@@ -52,7 +46,7 @@ def _per_period(spark: SparkSession, data_dir: str, period: Column) -> DataFrame
 
 def tickets_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the ticket source through the catalog, as the models do."""
-    return spark.table(models.models_over(spark, data_dir).catalog_name("tickets"))
+    return models.models_over(spark, data_dir).by_name("tickets")
 
 
 def species_as_detected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +61,7 @@ def birds_as_detected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the models, and read the ticket counts through their view."""
-    return run_sql(spark, data_dir, "SELECT created_at, channel, num_tickets FROM daily_tickets")
+    return models.models_over(spark, data_dir).by_name("daily_tickets")
 
 
 def replica_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +239,7 @@ def cleaned_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_population_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the decimal that each site's town size code is read as."""
-    return _per_site(spark, data_dir, "population_atleast", as_decimal("population_atleast"), "population_code")
+    return _per_site(spark, data_dir, "population_atleast", models.POPULATION_CODE, "population_code")
 
 
 def town_size_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ OBSERVATIONS_WITH_SITES_SQL = """
 SELECT b.loc_id, b.proj_period_id, b.obs_id, s.* EXCLUDE (loc_id, proj_period_id)
 FROM birds b JOIN sites s ON s.loc_id = b.loc_id AND s.proj_period_id = b.proj_period_id"""
 OBSERVATIONS_WITH_NAMES_SQL = """
-SELECT b.species_code, b.obs_id, n.american_english_name FROM birds b JOIN species n ON n.species_code = b.species_code"""
+SELECT b.species_code, b.obs_id, n.american_english_name
+FROM birds b JOIN species n ON n.species_code = b.species_code"""
 
 OBSERVATION_TOTAL_SQL = "SELECT count(*) AS num_rows FROM birds"
 TICKETS_PER_CHANNEL_SQL = "SELECT channel, count(*) AS num_tickets FROM tickets GROUP BY channel"

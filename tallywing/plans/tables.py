@@ -24,7 +24,12 @@ _LOAD_RECORD = pa.schema(
 
 
 def load_table(
-    warehouse: Warehouse, name: str, rows: DataFrame, source: str, description: str = "", num_source_files: int | None = None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    source: str,
+    description: str = "",
+    num_source_files: int | None = None,
 ) -> None:
     """Replace a table whole, and record in the same step what was loaded and from where."""
     warehouse.replace(
@@ -46,8 +51,9 @@ def copy_table(warehouse: Warehouse, source: str, name: str, description: str =
 
 
 def load_records(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
-    """Return what `load_table` recorded for each of the tables."""
-    return warehouse.spark.createDataFrame(pa.Table.from_pylist([warehouse.notes(name) for name in names], _LOAD_RECORD))
+    """Return what `load_table` recorded for each table. `estimated_size` is in rows, and here always exact."""
+    records = pa.Table.from_pylist([warehouse.notes(name) for name in names], _LOAD_RECORD)
+    return warehouse.spark.createDataFrame(records).withColumn("estimated_size", F.col("num_rows"))
 
 
 def read_back(tables: Mapping[str, DataFrame], measures: Mapping[str, str | None] | None = None) -> DataFrame:

@@ -21,7 +21,11 @@ def one_row_per_observation(birds: DataFrame) -> DataFrame:
     """Keep for each obs_id its most reviewed row, the smallest among equals, and add its `num_copies`."""
     # Inverting the bits reverses the order and, unlike negating, can't overflow.
     preference = nulls_last_key(unreviewed=F.bitwise_not("reviewed"), **{name: F.col(name) for name in birds.columns})
-    kept = birds.where(F.col("obs_id").isNotNull()).groupBy("obs_id").agg(F.min(preference).alias("kept"), F.count("*").alias("num_copies"))
+    kept = (
+        birds.where(F.col("obs_id").isNotNull())
+        .groupBy("obs_id")
+        .agg(F.min(preference).alias("kept"), F.count("*").alias("num_copies"))
+    )
     return kept.select(*(F.col("kept")[name].alias(name) for name in birds.columns), "num_copies")
 
 
@@ -48,7 +52,9 @@ def duplicate_checklists(birds: DataFrame) -> DataFrame:
     )
     checklists, content = materialize(fingerprints, "checklist-fingerprints"), ["num_entries", *LANES]
     groups = checklists.groupBy(*content).agg(F.min("sub_id").alias("first_sub_id"), F.count("*").alias("group_size"))
-    return join_groups(checklists, groups.where(F.col("group_size") > 1), content).select("sub_id", "first_sub_id", "group_size", "num_entries")
+    return join_groups(checklists, groups.where(F.col("group_size") > 1), content).select(
+        "sub_id", "first_sub_id", "group_size", "num_entries"
+    )
 
 
 def checklist_conflicts(birds: DataFrame) -> DataFrame:

@@ -10,28 +10,32 @@ from pyspark.sql import functions as F
 from tallywing.functions.names import quoted
 
 
-def _profile_table(name: str, table: DataFrame) -> DataFrame:
-    """Profile all columns in one scan: count each column's distinct values, then summarise those counts."""
-    # Cells keep their type, in one slot per type, so numbers compare by value and are never formatted as text.
-    slots = {kind: f"slot_{place}" for place, kind in enumerate(dict.fromkeys(["string", *dict(table.dtypes).values()]))}
+def _value_counts(table: DataFrame) -> DataFrame:
+    """Count in one scan the distinct values of every column, which is given by its `place`.
+
+    A value stays in a column named for its type, so numbers compare by value and are never formatted as text.
+    """
+    kinds = list(dict.fromkeys(["string", *(kind for _, kind in table.dtypes)]))
 
     def cell(place: int, column: str, kind: str) -> Column:
-        values = (F.col(quoted(column)) if kind == each else F.lit(None).cast(each) for each in slots)
-        return F.struct(F.lit(place).alias("place"), *(value.alias(slot) for value, slot in zip(values, slots.values())))
+        slots = ((F.col(quoted(column)) if each == kind else F.lit(None).cast(each)).alias(each) for each in kinds)
+        return F.struct(F.lit(place).alias("place"), *slots)
 
-    counts = table.select(F.inline(F.array(*(cell(place, *column) for place, column in enumerate(table.dtypes))))).groupBy("place", *slots.values()).count()
+    cells = table.select(F.inline(F.array(*(cell(place, *column) for place, column in enumerate(table.dtypes)))))
     # A count of zero for every column keeps the columns of an empty table in the result.
-    placeholders = table.sparkSession.range(0, len(table.columns), 1, 1).select(F.col("id").cast("int").alias("place"), F.lit(0).alias("count"))
+    placeholders = table.sparkSession.range(0, len(table.columns), 1, 1).selectExpr("int(id) AS place", "0L AS count")
+    return cells.groupBy(*map(quoted, cells.columns)).count().unionByName(placeholders, allowMissingColumns=True)
 
+
+def _profile_table(name: str, table: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    text = F.col(slots["string"])
-    is_null = reduce(operator.and_, (F.col(slot).isNull() for slot in slots.values()))
+    counts, text = _value_counts(table), F.col("string")
+    is_null = reduce(operator.and_, (F.col(quoted(kind)).isNull() for kind in counts.drop("place", "count").columns))
     is_text = F.get(F.lit([kind == "string" for _, kind in table.dtypes]), "place")
     return (
-        counts.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("place")
+        counts.groupBy("place")
         .agg(
             F.lit(name).alias("table_name"),
             F.get(F.lit(table.columns), "place").alias("column_name"),

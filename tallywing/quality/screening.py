@@ -51,7 +51,9 @@ def _has_null(keys: Sequence[str]) -> Column:
     return reduce(operator.or_, (F.col(key).isNull() for key in keys))
 
 
-def _key_failures(name: str, table: DataFrame, keys: Sequence[str], birds: DataFrame | None = None, orphans: str = "") -> DataFrame:
+def _key_failures(
+    name: str, table: DataFrame, keys: Sequence[str], birds: DataFrame | None = None, orphans: str = ""
+) -> DataFrame:
     """Count null keys, repeated keys and, as test `orphans`, the `birds` rows whose key is not in `table`."""
     rows = table.select(*keys, F.lit(True).alias("own"))
     if birds is not None:
@@ -74,8 +76,8 @@ def check_sources(birds: DataFrame, sites: DataFrame, species: DataFrame, ticket
         _key_failures("species", species, ["species_code"], birds, "birds_without_species"),
         tickets.agg(F.count_if(F.col("created_at").isNull()).alias("tickets_created_at_null")),
     ]
-    tests = reduce(DataFrame.union, (result.unpivot([], result.columns, "test_name", "num_failures") for result in results))
-    return tests.fillna(0).withColumn("passed", F.col("num_failures") == 0)
+    tests = (result.unpivot([], result.columns, "test_name", "num_failures") for result in results)
+    return reduce(DataFrame.union, tests).fillna(0).withColumn("passed", F.col("num_failures") == 0)
 
 
 def _audit_column(table: DataFrame, column: str, rule: str) -> DataFrame:

@@ -15,7 +15,10 @@ def count_outliers(observations: DataFrame, percent: int = 99) -> DataFrame:
     limits = (
         cumulative_counts(observations, ["species_code"], "species_count")
         .groupBy("species_code")
-        .agg(percentile("species_count", 50).alias("median_count"), percentile("species_count", percent).alias("count_limit"))
+        .agg(
+            percentile("species_count", 50).alias("median_count"),
+            percentile("species_count", percent).alias("count_limit"),
+        )
     )
     # Stored, the limits have a known size, so Spark can broadcast them before it starts to shuffle the observations.
     limits = materialize(limits, "count-limits")

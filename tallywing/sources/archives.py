@@ -28,7 +28,16 @@ _EXTRACTED = (
     "num_bytes bigint, sha256 string, path string"
 )
 # What damaged, encrypted or oddly compressed archives raise. Storage errors are left to Spark's task retries.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError, OverflowError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    RuntimeError,
+    ValueError,
+    OverflowError,
+)
 
 
 def _copy(source: BinaryIO, target: BinaryIO | None) -> dict:

@@ -128,7 +128,9 @@ def _read_blocks(files: DataFrame, block_size: int) -> DataFrame:
     if (largest or 0) > block_size:
         blocks = blocks.union(_cut_into_blocks(files.where(is_large), block_size, tasks))
     arguments = ["path", "start", "end"]
-    return expand_rows(blocks.repartition(tasks), _read_block, arguments, "header string, text string", ["start", "end"])
+    return expand_rows(
+        blocks.repartition(tasks), _read_block, arguments, "header string, text string", ["start", "end"]
+    )
 
 
 def read_records(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

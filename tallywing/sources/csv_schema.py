@@ -89,7 +89,9 @@ def reconcile_schemas(columns: DataFrame, target: Column, file_order: list[str])
     """
     columns = materialize(columns.withColumn("target", target), "csv-columns")
     files = columns.groupBy("target", *file_order).agg(F.max("column_index").alias("width"))
-    targets = files.groupBy("target").agg(F.min(F.struct(*file_order, "width")).alias("first"), F.count("*").alias("all_files"))
+    targets = files.groupBy("target").agg(
+        F.min(F.struct(*file_order, "width")).alias("first"), F.count("*").alias("all_files")
+    )
     first_columns = columns.join(targets.select("target", "first.*", "all_files"), ["target", *file_order]).select(
         "target", "width", "column_index", F.col("column_name").alias("first_name"), "all_files"
     )

@@ -142,15 +142,9 @@ class Warehouse:
         """Create or replace a view that follows the rows and the column types of its inputs."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} WITH SCHEMA EVOLUTION AS {select}")
 
-    def sql(self, query: str) -> DataFrame:
-        """Run a query in which plain table names mean those of this warehouse's database."""
-        catalog = self.spark.catalog
-        current = catalog.currentDatabase()
-        catalog.setCurrentDatabase(quoted(self.database))
-        try:
-            return self.spark.sql(query)
-        finally:
-            catalog.setCurrentDatabase(current)
+    def by_name(self, name: str) -> DataFrame:
+        """Read a table or view through the catalog, as any SQL user would."""
+        return self.spark.table(self.catalog_name(name))
 
     def _folder(self, name: str) -> str:
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):

@@ -1,83 +1,22 @@
-"""The streaming jobs. None drops a row for being late, and each resumes where it stopped."""
+"""Models and counts kept current from streams. None drops a row for being late, and each resumes where it stopped."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tallywing.functions.csv_fields import field_columns
-from tallywing.functions.csv_types import read_as
 from tallywing.functions.dates import real_date
 from tallywing.functions.ordering import nulls_last_key
 from tallywing.incremental.tickets import current_tickets, merge_changes, store_snapshot
-from tallywing.plans.deliveries import BIRDS
 from tallywing.plans.models import IS_ACCEPTED, all_birds, tickets_per_day
 from tallywing.plans.reports import HEADLINE_METRICS, obs_year, tag_uses
-from tallywing.session import side_by_side
-from tallywing.sources.archives import csv_files, extract_archives
-from tallywing.sources.csv_reader import FILE_KEY, is_kind, read_records
-from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
-from tallywing.streaming.sinks import BatchTable, start_stream
+from tallywing.streaming.sinks import BatchTable, StreamJob
 from tallywing.streaming.state import batch_stamp, first_seen
 
 
-@dataclass(frozen=True)
-class StreamJob:
-    """A stream, what is done with each of its batches, and how to `read` the stored result at any time."""
-
-    warehouse: Warehouse
-    name: str
-    stream: DataFrame
-    write_batch: Callable[[DataFrame, int], None]
-    read: Callable[[], DataFrame]
-    mode: str = "append"
-
-    @classmethod
-    def into(cls, table: BatchTable, stream: DataFrame, mode: str = "append") -> "StreamJob":
-        """Make the job that adds each batch of `stream` to `table`."""
-        return cls(table.warehouse, table.name, stream, table.add, table.read, mode)
-
-    def start(self, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
-        """Start or resume the job in the background; see `sinks.start_stream`."""
-        return start_stream(self.stream, self.warehouse, self.name, self.write_batch, self.mode, trigger)
-
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, and return the stored result."""
-        self.start().awaitTermination()
-        return self.read()
-
-
-def ingest_archives(archives: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Append the records of arriving checklist archives to `birds`; the result says what each archive gave.
-
-    Rejected archives, files and records go to `ingest_rejections`, with the reason.
-    """
-    loaded = BatchTable(warehouse, "loaded_archives")
-    accepted = F.col("num_columns") == len(BIRDS.columns)
-    fields = [read_as(name, kind) for name, kind in BIRDS.columns.items()]
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(extract_archives(batch, f"{warehouse.root}/raw-files"), "archive-entries")
-        records = read_records(csv_files(entries)).select("*", *field_columns(BIRDS.columns))
-        records = records.select(*FILE_KEY, "member", "kind", "num_columns", "raw_text", *fields)
-        records = materialize(records, "csv-records")
-
-        reason = F.when(is_kind("malformed"), "The record is not as wide as its header.").when(is_kind("header") & ~accepted, "The file has another number of columns.")
-        rejections = records.select(*FILE_KEY, "member", reason.alias("reason"), "raw_text").unionByName(entries.select("archive_id", "reason"), allowMissingColumns=True)
-        counts = records.where(accepted).groupBy("archive_id").agg(F.count_if(is_kind("header")).alias("files_loaded"), F.count_if(is_kind("record")).alias("rows_loaded"))
-        outcomes = entries.select("archive_id", "status").distinct().join(counts, "archive_id", "left").fillna(0)
-        side_by_side(
-            batch.sparkSession,
-            partial(BatchTable(warehouse, BIRDS.table).add, records.where(accepted & is_kind("record")).select(*BIRDS.columns), batch_id),
-            partial(BatchTable(warehouse, "ingest_rejections").add, rejections.dropna(subset="reason"), batch_id),
-            partial(loaded.add, outcomes, batch_id),
-        )
-
-    return StreamJob(warehouse, loaded.name, archives.where(BIRDS.is_source).select("archive_id", "content"), write_batch, loaded.read)
+def _adding_up(keys: Sequence[str], measures: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda parts: parts.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in measures))
 
 
 def enrich_observations(birds: DataFrame, sites: DataFrame, species: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -88,78 +27,80 @@ def enrich_observations(birds: DataFrame, sites: DataFrame, species: DataFrame,
         # Joined as a batch, a busy site's rows can be split by adaptive execution.
         table.add(all_birds(batch, sites, species), batch_id)
 
-    return StreamJob(warehouse, table.name, birds, write_batch, table.read)
+    return StreamJob(birds, table, write_batch=write_batch)
 
 
 def count_observations(observations: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the exact yearly numbers of checklists, observations and individuals of the streamed main model."""
-    # Individuals are keyed by their batch, so that each batch's sum is new exactly once too.
-    ids = dict(zip(HEADLINE_METRICS, (F.col("checklist_id"), F.col("observation_id"), batch_stamp().cast("string"))))
-    keyed = observations.select(obs_year(), "species_count", *(column.alias(metric) for metric, column in ids.items()))
-    marks = keyed.unpivot(["obs_year", "species_count"], list(ids), "metric", "id").dropna(subset="id")
-    increments = first_seen(marks, ["obs_year", "metric", "id"], F.sum("species_count").alias("individuals")).select(
+    ids = observations.select(
+        obs_year(),
+        "species_count",
+        F.col("checklist_id").alias("checklist"),
+        F.col("observation_id").alias("observation"),
+        # Individuals are keyed by their batch, so that each batch's sum is new exactly once too.
+        batch_stamp().cast("string").alias("batch"),
+    )
+    marks = ids.unpivot(["obs_year", "species_count"], None, "kind", "id").dropna(subset="id")
+    increments = first_seen(marks, ["obs_year", "kind", "id"], F.sum("species_count").alias("individuals")).select(
         "obs_year",
-        (F.col("metric") == "n_checklists").cast("long").alias("n_checklists"),
-        (F.col("metric") == "n_observations").cast("long").alias("n_observations"),
-        F.when(F.col("metric") == "total_species", F.col("individuals")).alias("total_species"),
+        (F.col("kind") == "checklist").cast("long").alias("n_checklists"),
+        (F.col("kind") == "observation").cast("long").alias("n_observations"),
+        F.when(F.col("kind") == "batch", F.col("individuals")).alias("total_species"),
     )
+    counts = BatchTable(warehouse, "count_birds", _adding_up(["obs_year"], HEADLINE_METRICS), max_parts=1)
+    return StreamJob(increments, counts, "update")
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("obs_year").agg(*(F.sum(metric).alias(metric) for metric in HEADLINE_METRICS))
 
-    return StreamJob.into(BatchTable(warehouse, "count_birds", add_up, max_parts=1), increments, "update")
+def _merge_sightings(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("loc_id", "species_code").agg(
+        F.min("first_date").alias("first_date"),
+        F.min(nulls_last_key(date=F.col("first_date"), id=F.col("first_obs_id")))["id"].alias("first_obs_id"),
+        F.max("last_date").alias("last_date"),
+        F.sum("num_rows").alias("num_rows"),
+    )
 
 
 def track_first_sightings(birds: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each site's species list, with the first and the latest accepted sighting of every species."""
-    sightings = (
-        birds.where(IS_ACCEPTED)
-        .withColumn("first_date", real_date())
-        .dropna(subset=["loc_id", "species_code", "first_date"])
-        .select("loc_id", "species_code", "first_date", F.col("obs_id").alias("first_obs_id"), F.col("first_date").alias("last_date"), F.lit(1).cast("long").alias("num_rows"))
+    dated = birds.where(IS_ACCEPTED).withColumn("date", real_date()).dropna(subset=["loc_id", "species_code", "date"])
+    sightings = dated.selectExpr(
+        "loc_id", "species_code", "date AS first_date", "obs_id AS first_obs_id", "date AS last_date", "1L AS num_rows"
     )
-
-    def merge(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("loc_id", "species_code").agg(
-            F.min("first_date").alias("first_date"),
-            F.min(nulls_last_key(date=F.col("first_date"), id=F.col("first_obs_id")))["id"].alias("first_obs_id"),
-            F.max("last_date").alias("last_date"),
-            F.sum("num_rows").alias("num_rows"),
-        )
-
-    return StreamJob.into(BatchTable(warehouse, "first_sightings", merge), sightings)
+    return StreamJob(sightings, BatchTable(warehouse, "first_sightings", _merge_sightings))
 
 
 def count_tickets(tickets: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the number of tickets per calendar day and channel."""
-    name = "tickets_per_day"
-    return StreamJob(warehouse, name, tickets_per_day(tickets), lambda counts, _: warehouse.replace(name, counts), partial(warehouse.read, name), "complete")
+    table = BatchTable(warehouse, "tickets_per_day")
+
+    def write_batch(counts: DataFrame, _: int) -> None:
+        warehouse.replace(table.name, counts)
+
+    return StreamJob(tickets_per_day(tickets), table, "complete", write_batch)
 
 
 def track_backlog(tickets: DataFrame, changes: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Merge the streamed change feed into the ticket snapshot, and keep the tickets per channel and status."""
-    name = "ticket_backlog"
+    table = BatchTable(warehouse, "ticket_backlog")
 
-    def count() -> None:
+    def recount() -> None:
         groups = current_tickets(warehouse).groupBy("channel", "status")
-        warehouse.replace(name, groups.agg(F.count("*").alias("num_tickets"), F.min("created_at").alias("oldest_created_at")))
+        counts = groups.agg(F.count("*").alias("num_tickets"), F.min("created_at").alias("oldest_created_at"))
+        warehouse.replace(table.name, counts)
 
     def write_batch(batch: DataFrame, _: int) -> None:
         merge_changes(warehouse, batch)
-        count()
+        recount()
 
-    if not warehouse.exists(name):
+    if not warehouse.exists(table.name):
         store_snapshot(warehouse, tickets)
-        count()
-    return StreamJob(warehouse, name, changes, write_batch, partial(warehouse.read, name))
+        recount()
+    return StreamJob(changes, table, write_batch=write_batch)
 
 
-def count_hashtags(posts: DataFrame, warehouse: Warehouse, length: str = "24 hours", slide: str = "6 hours") -> StreamJob:
+def count_hashtags(posts: DataFrame, warehouse: Warehouse, length: str = "1 day", slide: str = "6 hours") -> StreamJob:
     """Keep the number of distinct posts per hashtag and sliding window."""
-    uses = tag_uses(posts).select(F.window("created_at", length, slide)["start"].alias("window_start"), "hashtag", "post_id")
-    increments = first_seen(uses, uses.columns).select("window_start", "hashtag", F.lit(1).cast("long").alias("n_posts"))
-
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("window_start", "hashtag").agg(F.sum("n_posts").alias("n_posts"))
-
-    return StreamJob.into(BatchTable(warehouse, "hashtag_windows", add_up), increments, "update")
+    keys = ["window_start", "hashtag"]
+    uses = tag_uses(posts).withColumn("window_start", F.window("created_at", length, slide)["start"])
+    increments = first_seen(uses, [*keys, "post_id"]).selectExpr(*keys, "1L AS n_posts")
+    return StreamJob(increments, BatchTable(warehouse, "hashtag_windows", _adding_up(keys, ["n_posts"])), "update")

@@ -6,13 +6,14 @@ from tallywing.plans.models import all_birds
 from tallywing.sources.datasets import read_table, read_tables
 from tallywing.sources.warehouse import Warehouse
 from tallywing.streaming import jobs
+from tallywing.streaming.ingest import ingest_archives
 from tallywing.streaming.replay import replay_table
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load checklist archives as they arrive, and report what each gave."""
     archives = replay_table(spark, data_dir, "zip_archives")
-    return jobs.ingest_archives(archives, Warehouse.scratch(spark, "stream")).catch_up()
+    return ingest_archives(archives, Warehouse.scratch(spark, "stream")).catch_up()
 
 
 def stream_all_birds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ STREAM_COUNT_BIRDS_SQL = COUNT_BIRDS_SQL
 
 STREAM_FIRST_SIGHTINGS_SQL = f"""
 SELECT loc_id, species_code, min(seen_on) AS first_date,
-       first(obs_id ORDER BY seen_on, obs_id NULLS LAST) AS first_obs_id, max(seen_on) AS last_date, count(*) AS num_rows
+       first(obs_id ORDER BY seen_on, obs_id NULLS LAST) AS first_obs_id,
+       max(seen_on) AS last_date, count(*) AS num_rows
 FROM (SELECT *, {REAL_DATE_RULE} AS seen_on FROM birds WHERE valid <> 0)
 WHERE loc_id IS NOT NULL AND species_code IS NOT NULL AND seen_on IS NOT NULL GROUP BY 1, 2"""
 

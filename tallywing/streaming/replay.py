@@ -1,23 +1,30 @@
 """Reading a source table as a stream."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.sources.datasets import read_table, table_path
 from tallywing.sources.files import visible_names
 from tallywing.sources.scratch import scratch_folder
 
+_ROWS_WORTH_A_TASK = 25_000
+_MAX_FILES_PER_CORE = 4
+
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of a source table in about `batches` batches.
+    """Stream all rows of a source table in `batches` batches, or in more where those would be too large.
 
     A table of enough files is streamed where it lies, and files added to it later follow. One of fewer files is
     first cut into smaller ones, in the shared working space.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    num_files = len(table.inputFiles())
+    num_files, cores = len(table.inputFiles()), spark.sparkContext.defaultParallelism
     if num_files < max(batches, 2):
-        folder = scratch_folder(spark, f"{name}-arrivals")
-        table.write.option("maxRecordsPerFile", -(-table.count() // batches)).parquet(folder)
+        folder, rows_per_batch = scratch_folder(spark, f"{name}-arrivals"), ceil(table.count() / batches)
+        tasks_per_batch = max(min(rows_per_batch // _ROWS_WORTH_A_TASK, cores), 1)
+        table.write.option("maxRecordsPerFile", ceil(rows_per_batch / tasks_per_batch)).parquet(folder)
         num_files = len(visible_names(folder))
-    files_per_batch = max(round(num_files / batches), 1)
+    leaving_one_for_the_last = (num_files - 1) // (batches - 1) if batches > 1 else num_files
+    files_per_batch = max(min(ceil(num_files / batches), leaving_one_for_the_last, _MAX_FILES_PER_CORE * cores), 1)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -4,7 +4,8 @@ After a stop, Spark repeats the last unfinished batch under the same number. A t
 batch in the same step as that batch's rows, so it can tell a repeat.
 """
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,31 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywing.session import overridden
 from tallywing.sources.warehouse import Warehouse
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-
-def start_stream(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    write_batch: Callable[[DataFrame, int], None],
-    mode: str = "append",
-    trigger: Mapping[str, object] | None = None,
-) -> StreamingQuery:
-    """Start the stream `name`, or resume it from its checkpoint in the warehouse.
-
-    It ends once it has caught up, unless a `trigger` such as `{"processingTime": "1 minute"}` keeps it going.
-    Where the session doesn't say otherwise, state is kept off the heap, in one partition per core.
-    """
-    spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**(trigger or {"availableNow": True}))
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with overridden(spark, {key: spark.conf.get(key, None) or value for key, value in defaults.items()}):
-        return writer.start(checkpointLocation=f"{warehouse.root}/_checkpoints/{name}")
+# A stream copies the session's settings as it starts, so streams that override them start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -55,11 +39,13 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch, unless the table has it already."""
-        if self.warehouse.notes(self.name).get("batch_id", -1) >= batch_id:
+        stored = self.warehouse.version(self.name) if self.warehouse.exists(self.name) else None
+        if stored and stored.notes.get("batch_id", -1) >= batch_id:
             # A stream's state advances only when its batch is computed.
             rows.write.format("noop").mode("append").save()
-        elif self.fold and self.warehouse.exists(self.name) and len(self.warehouse.version(self.name).folders) >= self.max_parts:
-            self.warehouse.replace(self.name, self.fold(rows.unionByName(self.warehouse.read(self.name))), batch_id=batch_id)
+        elif stored and self.fold and len(stored.folders) >= self.max_parts:
+            merged = self.fold(rows.unionByName(self.warehouse.read(self.name)))
+            self.warehouse.replace(self.name, merged, batch_id=batch_id)
         else:
             self.warehouse.append(self.name, self._folded(rows), batch_id=batch_id)
 
@@ -69,3 +55,32 @@ class BatchTable:
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows) if self.fold else rows
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream and the table that holds its result. Batches are added to it, unless `write_batch` handles them."""
+
+    stream: DataFrame
+    result: BatchTable
+    mode: str = "append"
+    write_batch: Callable[[DataFrame, int], None] | None = None
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the job in the background, or resume it from its checkpoint in the warehouse.
+
+        `trigger` is that of `DataStreamWriter`, such as `processingTime="1 minute"`. Where the session doesn't say
+        otherwise, state is kept off the heap, in one partition per core.
+        """
+        spark = self.stream.sparkSession
+        writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self.write_batch or self.result.add)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _STARTING, overridden(spark, {key: spark.conf.get(key, None) or value for key, value in defaults.items()}):
+            return writer.start(checkpointLocation=f"{self.result.warehouse.root}/_checkpoints/{self.result.name}")
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, and return the stored result."""
+        self.start(availableNow=True).awaitTermination()
+        return self.result.read()

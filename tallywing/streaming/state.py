@@ -17,5 +17,9 @@ def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     `dropDuplicates` would send every copy of a key to one task; an aggregation merges them before the shuffle.
     Update mode emits the keys that a batch touched, and those that no other batch has touched are new.
     """
-    seen = stream.withColumn("_stamp", batch_stamp()).groupBy(*keys).agg((F.min("_stamp") == F.max("_stamp")).alias("_new"), *aggregates)
+    seen = (
+        stream.withColumn("_stamp", batch_stamp())
+        .groupBy(*keys)
+        .agg((F.min("_stamp") == F.max("_stamp")).alias("_new"), *aggregates)
+    )
     return seen.where("_new").drop("_new")

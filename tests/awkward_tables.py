@@ -63,7 +63,9 @@ def _observations(pick):
                 "reviewed": pick([0, 1, -(2**63), None]),
             }
             if row["valid"] == 0:
-                row |= pick([{}] * 9 + [{"month": 2, "day": 30}, {"year": 0}, {"year": 2**40}, {"month": 13}, {"day": -1}])
+                row |= pick(
+                    [{}] * 9 + [{"month": 2, "day": 30}, {"year": 0}, {"year": 2**40}, {"month": 13}, {"day": -1}]
+                )
             yield from [row] * pick([1] * 8 + [2])
             if checklist % 20 == 0:
                 yield row | {"sub_id": f"again{checklist}"}

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,7 +55,9 @@ _DEFAULTS = {
 def frame(spark, schema, records):
     """Build a DataFrame from tuples or dicts."""
     fields = StructType.fromDDL(schema)
-    records = [record if isinstance(record, dict) else dict(zip(fields.names, record, strict=True)) for record in records]
+    records = [
+        record if isinstance(record, dict) else dict(zip(fields.names, record, strict=True)) for record in records
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
@@ -89,7 +92,10 @@ def rows_of(result):
 
 def _sort_key(row):
     exact = repr([value for value in row if not isinstance(value, float)])
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) if isinstance(value, float) else () for value in row]
+    return (
+        exact,
+        [(math.isnan(value), 0 if math.isnan(value) else value) if isinstance(value, float) else () for value in row],
+    )
 
 
 def _same(a, b):
@@ -110,12 +116,15 @@ def run_duckdb(data_dir, sql):
     """Run SQL over the source tables of a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+            # DuckDB's own Parquet reader lets NaN through range tests, since the file statistics leave it out.
+            connection.register(name, pq.read_table(table_path(data_dir, name)))
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result, data_dir, sql):
     """Assert that a DataFrame has the column names, types and rows of the SQL's result."""
     actual, expected = result.toArrow(), run_duckdb(data_dir, sql)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     assert_rows(actual, expected)

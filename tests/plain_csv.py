@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 import pyarrow.parquet as pq
 
+from tallywing.plans.deliveries import DELIVERIES
 from tallywing.sources.datasets import table_path
+from tests.awkward_tables import write_tables
 
 
 class CsvFile(NamedTuple):
@@ -104,3 +106,15 @@ def delivered_rows(data_dir, datasets, kinds):
     """Return the well-formed records of the datasets' files of the right width, converted to `kinds`."""
     files = (file for file in csv_files(data_dir) if file.dataset in datasets and len(file.header) == len(kinds))
     return [tuple(map(convert, record, kinds)) for file in files for record in file.records]
+
+
+def write_delivered_tables(data_dir, folder):
+    """Write a data folder of what the archives hold, with the text flag `valid` read as the models read it."""
+    tables = {}
+    for each in DELIVERIES:
+        rows = delivered_rows(data_dir, each.datasets, each.columns.values())
+        tables[each.table] = [dict(zip(each.columns, row)) for row in rows]
+    assert narrowest_type([row["valid"] for row in tables["birds"] if row["valid"]]) == "string"
+    for row in tables["birds"]:
+        row["valid"] = int((row["valid"] or "").lower() in ("1", "t", "true", "y", "yes"))
+    return write_tables(folder, tables)

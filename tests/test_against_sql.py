@@ -1,35 +1,40 @@
 """Every job that has a statement in DuckDB SQL returns what that statement returns."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.helpers import assert_matches_sql
 
-_MODULES = ["plans.queries", "plans.steps", "quality.queries", "incremental.queries", "analytics.queries", "streaming.queries"]
 
-
-def _cases(modules):
+def _stated_jobs(*modules):
     for module in modules:
-        for name, sql in vars(import_module(f"tallywing.{module}_sql")).items():
-            job = getattr(import_module(f"tallywing.{module}"), name.removesuffix("_SQL").lower(), None)
-            if name.endswith("_SQL") and job:
-                yield pytest.param(job, sql, id=job.__name__)
+        jobs, statements = import_module(f"tallywing.{module}"), import_module(f"tallywing.{module}_sql")
+        for name, job in inspect.getmembers(jobs, inspect.isfunction):
+            if job.__module__ == jobs.__name__ and (sql := getattr(statements, f"{name.upper()}_SQL", None)):
+                yield name, (job, sql)
 
 
-_MAIN_JOBS = list(_cases(module for module in _MODULES if module != "plans.steps"))
+_PACKAGES = ("plans", "quality", "incremental", "analytics", "streaming")
+CASES = dict(_stated_jobs(*(f"{package}.queries" for package in _PACKAGES), "plans.steps"))
 
 
-@pytest.mark.parametrize(("job", "sql"), list(_cases(_MODULES)))
-def test_on_the_sample_tables(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+@pytest.fixture(scope="module", params=["data_dir", "awkward_data_dir", "empty_data_dir"])
+def comparisons(request, spark):
+    """Run the selected comparisons for one data folder a few at a time; singly they would leave most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(job, sql):
+        assert_matches_sql(job(spark, folder), folder, sql)
 
-@pytest.mark.parametrize(("job", "sql"), _MAIN_JOBS)
-def test_on_awkward_rows(spark, awkward_data_dir, job, sql):
-    assert_matches_sql(job(spark, awkward_data_dir), awkward_data_dir, sql)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, *case) for name, case in CASES.items() if name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), _MAIN_JOBS)
-def test_on_empty_tables(spark, empty_data_dir, job, sql):
-    assert_matches_sql(job(spark, empty_data_dir), empty_data_dir, sql)
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

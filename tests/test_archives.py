@@ -19,7 +19,9 @@ def files_below(folder):
 
 
 def extract(spark, folder, *contents):
-    rows = table(spark, "zip_archives", *({"archive_id": key, "content": content} for key, content in enumerate(contents)))
+    rows = table(
+        spark, "zip_archives", *({"archive_id": key, "content": content} for key, content in enumerate(contents))
+    )
     return materialize(archives.extract_archives(rows, str(folder)), "test")
 
 
@@ -47,14 +49,24 @@ def test_only_sound_archives_leave_files(spark, tmp_path):
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_entries_never_overwrite_each_other_and_a_rerun_changes_nothing(spark, tmp_path):
-    members = [("a", b"1"), ("a", b"2"), ("a/b", b"3"), ("..dots", b"4"), ("é [x]*.csv", b"5"), ("n" * 400, b"6"), ("e", b"")]
+    members = [
+        ("a", b"1"),
+        ("a", b"2"),
+        ("a/b", b"3"),
+        ("..dots", b"4"),
+        ("é [x]*.csv", b"5"),
+        ("n" * 400, b"6"),
+        ("e", b""),
+    ]
     contents = zipped(*members, ("d/", b"")), zipped(("a", b"other"))
 
     entries = extract(spark, tmp_path, *contents).orderBy("archive_id", "position").collect()
 
     stored = [(entry.member, Path(entry.path).read_bytes()) for entry in entries if not entry.is_dir]
     assert stored == [*members, ("a", b"other")]
-    assert [(Path(entry.path).is_dir(), entry.num_bytes, entry.sha256) for entry in entries if entry.is_dir] == [(True, 0, None)]
+    assert [
+        (Path(entry.path).is_dir(), entry.num_bytes, entry.sha256) for entry in entries if entry.is_dir
+    ] == [(True, 0, None)]
     before = files_below(tmp_path)
     extract(spark, tmp_path, *contents)
     assert files_below(tmp_path) == before
@@ -69,13 +81,20 @@ def test_a_storage_error_fails_the_job_instead_of_blaming_the_archive(spark, tmp
 def test_summary_keeps_entry_order_and_tells_empty_from_rejected(spark, tmp_path):
     entries = extract(spark, tmp_path, zipped(("z", ""), ("d/", ""), ("a", "")), zipped(), None)
     summary = archives.summarize_archives(entries)
-    assert_rows(summary.drop("elapsed_time"), [(0, "sound", 3, "z|d/|a"), (1, "sound", 0, ""), (2, "unreadable", None, None)])
+    assert_rows(
+        summary.drop("elapsed_time"), [(0, "sound", 3, "z|d/|a"), (1, "sound", 0, ""), (2, "unreadable", None, None)]
+    )
     assert summary.where("elapsed_time >= 0").count() == 3
 
 
 def test_fetch_lands_each_file_and_reports_the_missing(spark, tmp_path):
     (tmp_path / "remote").write_bytes(b"not judged")
-    addresses = [(1, str(tmp_path / "remote")), (2, (tmp_path / "remote").as_uri()), (3, str(tmp_path / "gone")), (4, None)]
+    addresses = [
+        (1, str(tmp_path / "remote")),
+        (2, (tmp_path / "remote").as_uri()),
+        (3, str(tmp_path / "gone")),
+        (4, None),
+    ]
     manifest = frame(spark, "archive_id bigint, address string", addresses)
     fetched = ("fetched", 10, hashlib.sha256(b"not judged").hexdigest())
     for _ in range(2):

@@ -30,8 +30,26 @@ def listed(spark, tmp_path_factory):
 def test_any_text_parses_as_it_does_one_character_at_a_time(listed, block_size):
     generator = random.Random(block_size)
     # Made-up garbage: separators, quotes and broken UTF-8 in random order.
-    pieces = [b'"', b'"', b'""', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"a", b" ", b"\\", b"\0", "é😀".encode(), b"\xe2\x82"]
-    contents = [generator.choice([b"", b"\xef\xbb\xbf"]) + b"".join(generator.choices(pieces, k=size)) for size in range(1, 150)]
+    pieces = [
+        b'"',
+        b'"',
+        b'""',
+        b",",
+        b",",
+        b"\n",
+        b"\n",
+        b"\r\n",
+        b"\r",
+        b"a",
+        b" ",
+        b"\\",
+        b"\0",
+        "é😀".encode(),
+        b"\xe2\x82",
+    ]
+    contents = [
+        generator.choice([b"", b"\xef\xbb\xbf"]) + b"".join(generator.choices(pieces, k=size)) for size in range(1, 150)
+    ]
     contents += [b"\xef\xbb\xbf", b"\n\r\n\n", b'"h\n\n\n1",h2\n1,2', b'a,b\n1,"never closed\n2,3\n']
 
     parsed = defaultdict(list)
@@ -51,21 +69,32 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(listed):
     records = csv_reader.read_records(listed(content), 10_000).where(csv_reader.is_kind("record"))
     rows = rows_of(records.select(F.spark_partition_id(), F.col("fields")[0], F.col("fields")[1]))
     assert len({row[0] for row in rows}) > 1
-    assert_rows((row[1:] for row in rows), [(str(number), f"a\nb,{number}") for number in range(20_000)] + [("-1", long_note)])
+    assert_rows(
+        (row[1:] for row in rows), [(str(number), f"a\nb,{number}") for number in range(20_000)] + [("-1", long_note)]
+    )
 
 
 def test_the_sample_is_the_first_well_formed_records_across_blocks(listed):
     content = "a,b,c\n" + "bad\n1,,2020-01-01\n" * 3 + "2.5,x,2020-01-01 10:00:00\nNA,y,\nNA,z,\n"
     columns = csv_schema.detect_from_sample(csv_reader.read_records(listed(content), 16), sample_size=3)
-    assert_rows(columns.drop("archive_id", "position"), [(1, "a", "bigint", 3), (2, "b", "string", 0), (3, "c", "date", 1)])
+    assert_rows(
+        columns.drop("archive_id", "position"), [(1, "a", "bigint", 3), (2, "b", "string", 0), (3, "c", "date", 1)]
+    )
 
 
 def test_reconciling_widens_types_and_reports_drift(listed):
-    files = listed("n,d,,e\n1,2020-01-01,yes,\n", "N,day,,e\n1.5,2020-01-01 10:00:00,1,\n", "n,d,x,e\n,,,\n", "n\n1\n", "\n")
+    files = listed(
+        "n,d,,e\n1,2020-01-01,yes,\n", "N,day,,e\n1.5,2020-01-01 10:00:00,1,\n", "n,d,x,e\n,,,\n", "n\n1\n", "\n"
+    )
     columns = csv_schema.detect_columns(csv_reader.read_records(files))
     assert_rows(
         csv_schema.reconcile_schemas(columns, F.lit("t"), csv_reader.FILE_KEY).drop("target"),
-        [(1, "n", "double", 3, 1, 0), (2, "d", "timestamp", 3, 1, 1), (3, None, "string", 3, 1, 1), (4, "e", "string", 3, 1, 0)],
+        [
+            (1, "n", "double", 3, 1, 0),
+            (2, "d", "timestamp", 3, 1, 1),
+            (3, None, "string", 3, 1, 1),
+            (4, "e", "string", 3, 1, 0),
+        ],
     )
 
 
@@ -79,14 +108,33 @@ def test_a_load_stacks_by_position_and_widens(warehouse, listed):
     load_csv(warehouse, "stacked", files, description="A test")
 
     stored = warehouse.read("stacked")
-    assert stored.dtypes == [("count", "string"), ("a.b", "string"), ("column_3", "boolean"), ("COUNT_4", "double"), ("seen", "date")]
-    assert_rows(stored, [("1", "007", True, 1.0, date(2020, 1, 1)), ("2", "8", False, 1.5, date(2020, 1, 2)), ("NA", "9", None, None, None)])
-    report = warehouse.read("stacked_files").select("position", "accepted", "num_records", "num_malformed", F.get("types", 0))
-    assert_rows(report.where("accepted"), [(1, True, 1, 1, "bigint"), (2, True, 2, 0, "string"), (4, True, 0, 0, "string")])
+    assert stored.dtypes == [
+        ("count", "string"),
+        ("a.b", "string"),
+        ("column_3", "boolean"),
+        ("COUNT_4", "double"),
+        ("seen", "date"),
+    ]
+    assert_rows(
+        stored,
+        [
+            ("1", "007", True, 1.0, date(2020, 1, 1)),
+            ("2", "8", False, 1.5, date(2020, 1, 2)),
+            ("NA", "9", None, None, None),
+        ],
+    )
+    report = warehouse.read("stacked_files").select(
+        "position", "accepted", "num_records", "num_malformed", F.get("types", 0)
+    )
+    assert_rows(
+        report.where("accepted"), [(1, True, 1, 1, "bigint"), (2, True, 2, 0, "string"), (4, True, 0, 0, "string")]
+    )
     assert_rows(report.where("NOT accepted").select("position"), [(3,)])
     assert_rows(warehouse.read("stacked_malformed").select("position", "raw_text"), [(1, "short")])
     record = warehouse.notes("stacked")
-    assert (record["num_rows"], record["column_count"], record["num_source_files"], record["description"]) == (3, 5, 3, "A test")
+    assert (
+        record["num_rows"], record["column_count"], record["num_source_files"], record["description"]
+    ) == (3, 5, 3, "A test")
 
 
 def test_a_value_that_contradicts_the_sample_fails_and_keeps_the_old_table(warehouse, listed):
@@ -96,7 +144,9 @@ def test_a_value_that_contradicts_the_sample_fails_and_keeps_the_old_table(wareh
     assert_rows(warehouse.read("counts"), [(1,), (2,), (3,)])
 
 
-@pytest.mark.parametrize(("content", "message"), [("a,b\n1.5,x\n", "holds: 1.5"), ("a,b\n1\n", "has 2 columns"), ("a\n1\n", "has 2 columns")])
+@pytest.mark.parametrize(
+    ("content", "message"), [("a,b\n1.5,x\n", "holds: 1.5"), ("a,b\n1\n", "has 2 columns"), ("a\n1\n", "has 2 columns")]
+)
 def test_a_declared_load_refuses_what_contradicts_its_schema(warehouse, listed, content, message):
     with pytest.raises(Exception, match=message):
         load_declared_csv(warehouse, "strict", listed(content), "a bigint, b string")
@@ -128,7 +178,13 @@ def test_a_reload_reads_zip_files_from_folders_and_refuses_to_lose_one(warehouse
 
 def test_record_counts_of_the_sample_archives(spark, data_dir):
     expected = [
-        (*file[:3], len(file.header), len(file.records), len(file.malformed), sum(row.count(None) for row in file.records))
+        (
+            *file[:3],
+            len(file.header),
+            len(file.records),
+            len(file.malformed),
+            sum(row.count(None) for row in file.records),
+        )
         for file in plain_csv.csv_files(data_dir)
     ]
     assert_rows(queries.csv_record_check(spark, data_dir), expected)
@@ -141,7 +197,9 @@ def test_column_types_of_the_sample_archives(spark, data_dir):
             values = file.values(index)
             full.append((*file[:2], index + 1, name, plain_csv.narrowest_type(values), len(values)))
             kind = plain_csv.narrowest_type(file._replace(records=file.records[:100]).values(index))
-            sampled.append((*file[:2], index + 1, name, kind, sum(plain_csv.convert(value, kind) is None for value in values)))
+            sampled.append(
+                (*file[:2], index + 1, name, kind, sum(plain_csv.convert(value, kind) is None for value in values))
+            )
     assert_rows(queries.csv_scan_full(spark, data_dir), full)
     assert_rows(queries.csv_scan_sampled(spark, data_dir), sampled)
 
@@ -161,7 +219,11 @@ def test_common_schemas_of_the_sample_archives(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("job", "delivery"),
-    [(queries.species_load, deliveries.SPECIES), (queries.sites_load, deliveries.SITES), (queries.birds_combine, deliveries.BIRDS)],
+    [
+        (queries.species_load, deliveries.SPECIES),
+        (queries.sites_load, deliveries.SITES),
+        (queries.birds_combine, deliveries.BIRDS),
+    ],
 )
 def test_loads_of_the_sample_archives(spark, data_dir, job, delivery):
     assert_rows(job(spark, data_dir), plain_csv.delivered_rows(data_dir, delivery.datasets, delivery.columns.values()))

@@ -22,12 +22,29 @@ def check(spark, kind, expected, expression):
 def test_text_counts_go_half_away_from_zero(spark):
     readable = {"7": 7, " 4\t": 4, "+2": 2, "2.5": 3, "-2.5": -3, "2.4999999999999999999": 2, "1e2": 100, "5.": 5}
     extremes = {"2147483647.4": 2147483647, "-2147483648": -2147483648, "1e-999999999": 0, "0e99": 0, "0" * 50 + "1": 1}
-    unreadable = ["NA", "", ".", "1e", "12+", "1,200", "1_000", "0x10", "١٢", "2d", "inf", "2147483647.5", "1e999999", None]
+    unreadable = [
+        "NA",
+        "",
+        ".",
+        "1e",
+        "12+",
+        "1,200",
+        "1_000",
+        "0x10",
+        "١٢",
+        "2d",
+        "inf",
+        "2147483647.5",
+        "1e999999",
+        None,
+    ]
     check(spark, "string", readable | extremes | dict.fromkeys(unreadable), casts.as_integer("value"))
 
 
 def test_numeric_counts(spark):
-    check(spark, "double", {2.5: 2, 3.5: 4, -0.4: 0, 3e9: None, float("inf"): None, None: None}, casts.as_integer("value"))
+    check(
+        spark, "double", {2.5: 2, 3.5: 4, -0.4: 0, 3e9: None, float("inf"): None, None: None}, casts.as_integer("value")
+    )
     check(spark, "bigint", {5: 5, -(2**31): -(2**31), 2**31: None, 2**63 - 1: None}, casts.as_integer("value"))
     check(spark, "decimal(5, 1)", {Decimal("2.5"): 3}, casts.as_integer("value"))
     assert evaluate(spark, "double", [float("nan")], casts.as_integer("value")) == [None]
@@ -45,7 +62,10 @@ def test_codes_are_read_to_three_decimals(spark):
         ("bigint", {1: True, 2: True, -1: True, 0: False, None: None}),
         ("double", {1.0: True, 0.5: True, 0.0: False}),
         ("boolean", {True: True, False: False}),
-        ("string", {"1": True, "TRUE": True, "y": True, "No": False, "2": None, "1.0": None, " yes": None, "1\n": None}),
+        (
+            "string",
+            {"1": True, "TRUE": True, "y": True, "No": False, "2": None, "1.0": None, " yes": None, "1\n": None},
+        ),
     ],
 )
 def test_flags(spark, kind, expected):
@@ -66,7 +86,12 @@ def test_seasons_and_weeks(spark):
 
 
 def test_hashtags(spark):
-    expected = {"#a#b ##c (#d_1)": ["a", "c", "d_1"], "x#a /#a &#39; # 𝒜#a": [], "😀#птаха\n#鳥": ["птаха", "鳥"], None: None}
+    expected = {
+        "#a#b ##c (#d_1)": ["a", "c", "d_1"],
+        "x#a /#a &#39; # 𝒜#a": [],
+        "😀#птаха\n#鳥": ["птаха", "鳥"],
+        None: None,
+    }
     check(spark, "string", expected, text.hashtags(F.col("value")))
 
 

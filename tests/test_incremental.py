@@ -46,11 +46,17 @@ def test_an_older_change_never_revives_a_deleted_ticket(spark, warehouse):
 
 def test_events_land_once_despite_ties_and_a_stop(spark, warehouse, monkeypatch):
     minutes = {1: 0, 2: 5, 3: 5, 4: 6, 5: 6}
-    events = table(spark, "app_events", *({"id": key, "stored_at": datetime(2023, 3, 12, 2, at)} for key, at in minutes.items()))
+    events = table(
+        spark, "app_events", *({"id": key, "stored_at": datetime(2023, 3, 12, 2, at)} for key, at in minutes.items())
+    )
     append_new_rows(warehouse, "events", events.where("id <= 2"))
     first_files = set(warehouse.read("events").inputFiles())
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(warehouse, "journal", lambda name: type("Stopping", (Journal,), {"add": stop})(Warehouse.journal(warehouse, name).folder))
+        patched.setattr(
+            warehouse,
+            "journal",
+            lambda name: type("Stopping", (Journal,), {"add": stop})(Warehouse.journal(warehouse, name).folder),
+        )
         append_new_rows(warehouse, "events", events.where("id <= 4"))
     for visible in (4, 5, 5):
         append_new_rows(warehouse, "events", events.where(F.col("id") <= visible))
@@ -89,7 +95,9 @@ def test_a_group_disappears_or_loses_its_count(spark, warehouse):
     birds = table(spark, "birds", *({"obs_id": f"o{year}", "year": year} for year in (2019, 2020, 2021)))
     totals = YearlyTotals(warehouse, birds, table(spark, "sites", {}), table(spark, "species", {}))
     totals.start()
-    withdrawn, unreadable = {"update_id": 1, "obs_id": "o2019", "valid": 0}, {"update_id": 2, "obs_id": "o2020", "how_many": "NA"}
+    withdrawn, unreadable = (
+        {"update_id": 1, "obs_id": "o2019", "valid": 0}, {"update_id": 2, "obs_id": "o2020", "how_many": "NA"}
+    )
     totals.apply(table(spark, "bird_updates", withdrawn, unreadable))
     assert_rows(totals.read().select("year", "species_count"), [(2020, None), (2021, 1)])
 
@@ -99,4 +107,6 @@ def test_a_rebuilt_year_may_become_empty(spark, warehouse):
     birds = table(spark, "birds", {"year": 2022}, {"year": 2023}, {"year": 2023, "day": None})
     observations.store_by_year(warehouse, birds, *lookups)
     observations.rebuild_year(warehouse, 2023, birds.where("day IS NULL"), *lookups)
-    assert_rows(observations.summarize_years(warehouse.read("all_birds")).select("year", "num_rows"), [(2022, 1), (None, 1)])
+    assert_rows(
+        observations.summarize_years(warehouse.read("all_birds")).select("year", "num_rows"), [(2022, 1), (None, 1)]
+    )

@@ -21,7 +21,9 @@ DATED = "checklist_id IS NOT NULL AND obs_date IS NOT NULL"
 
 
 def model_rows(data_dir, condition):
-    return run_duckdb(data_dir, f"WITH {MODEL} SELECT *, year(obs_date) AS year FROM model WHERE {condition}").to_pandas()
+    return run_duckdb(
+        data_dir, f"WITH {MODEL} SELECT *, year(obs_date) AS year FROM model WHERE {condition}"
+    ).to_pandas()
 
 
 def area_under_curve(outcomes, scores):
@@ -64,7 +66,9 @@ def test_occupancy(spark, any_data_dir):
             detections = seen.groupby("loc_id").checklist_id.nunique().reindex(visits.index, fill_value=0).to_numpy()
             occupancy = detection = 0.5
             for _ in range(25):
-                weights, missed = np.ones(len(visits)), occupancy * (1 - detection) ** visits.to_numpy()[detections == 0]
+                weights, missed = (
+                    np.ones(len(visits)), occupancy * (1 - detection) ** visits.to_numpy()[detections == 0]
+                )
                 weights[detections == 0] = missed / (missed + 1 - occupancy)
                 occupancy, detection = weights.mean(), detections.sum() / (weights @ visits.to_numpy())
             expected.append((int(year), code, len(visits), int((detections > 0).sum()), occupancy, detection))
@@ -83,7 +87,9 @@ def test_rejections_are_predicted_for_later_years(spark, large_data_dir):
 def test_rejection_scores_ignore_the_verdict_and_exist_for_odd_rows(spark, awkward_data_dir, tmp_path):
     birds, model = read_table(spark, awkward_data_dir, "birds"), str(tmp_path / "model")
     classifiers.fit_rejections(birds.where("year <= 2021"), model)
-    later = birds.union(table(spark, "birds", dict.fromkeys(birds.columns), {"species_code": "new", "subnational1_code": "new"}))
+    later = birds.union(
+        table(spark, "birds", dict.fromkeys(birds.columns), {"species_code": "new", "subnational1_code": "new"})
+    )
     scores = classifiers.score_rejections(later, model).drop("valid", "reviewed")
     assert scores.where("reject_score BETWEEN 0 AND 1").count() == later.count()
     assert_rows(classifiers.score_rejections(later.drop("valid", "reviewed"), model), scores)
@@ -101,17 +107,24 @@ def test_presence_is_predicted_for_later_checklists(spark, data_dir):
 
 
 def test_site_clusters_explain_part_of_the_variation(spark, data_dir, warehouse):
-    sites = cluster_sites(read_all_birds(spark, data_dir), warehouse).toArrow().to_pandas().set_index("loc_id").sort_index()
+    sites = (
+        cluster_sites(read_all_birds(spark, data_dir), warehouse).toArrow().to_pandas().set_index("loc_id").sort_index()
+    )
     rows = model_rows(data_dir, "checklist_id IS NOT NULL")
     checklists = rows.groupby("loc_id").checklist_id.nunique()
-    profiles = rows.groupby(["loc_id", "species_code"]).checklist_id.nunique().unstack(fill_value=0).div(checklists, axis=0)
+    profiles = (
+        rows.groupby(["loc_id", "species_code"]).checklist_id.nunique().unstack(fill_value=0).div(checklists, axis=0)
+    )
     assert sites.n_checklists.to_dict() == checklists.to_dict()
     assert set(sites.cluster) == set(range(6))
     gaps = profiles - profiles.groupby(sites.cluster).transform("mean")
     assert np.allclose(sites.distance, np.linalg.norm(gaps, axis=1), rtol=0, atol=1e-6)
     assert (sites.distance**2).sum() <= 0.9 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
     means = profiles.groupby(sites.cluster).mean().stack()
-    assert_rows(warehouse.read("community_profiles"), [(int(cluster), code, share) for (cluster, code), share in means.items() if share])
+    assert_rows(
+        warehouse.read("community_profiles"),
+        [(int(cluster), code, share) for (cluster, code), share in means.items() if share],
+    )
 
 
 def suggestions_and_baseline(spark, data_dir):
@@ -148,7 +161,9 @@ def test_the_forecast_beats_the_recent_mean(spark, large_data_dir):
     days = [start + timedelta(offset) for offset in range(28)]
     expected = [(day, channel, daily[day, channel]) for day in days for channel in channels]
     assert_rows(forecast.drop(columns="forecast").itertuples(index=False), expected)
-    baseline = forecast.channel.map({channel: np.mean([daily[day - timedelta(28), channel] for day in days]) for channel in channels})
+    baseline = forecast.channel.map(
+        {channel: np.mean([daily[day - timedelta(28), channel] for day in days]) for channel in channels}
+    )
     assert (forecast.forecast - forecast.actual).abs().sum() <= 0.8 * (baseline - forecast.actual).abs().sum()
 
 
@@ -162,7 +177,9 @@ def test_the_forecast_ignores_later_tickets_and_copes_with_little_history(spark,
 
 def test_maps_reach_across_longitude_180_and_keep_a_constant_level(spark):
     days = [datetime(2020, 1, 1) + timedelta(weeks=week) for week in range(4)]
-    visits = ({"sub_id": str(day), "day": day.day, "latitude": 52.0, "longitude": 179.0, "how_many": "3"} for day in days)
+    visits = (
+        {"sub_id": str(day), "day": day.day, "latitude": 52.0, "longitude": 179.0, "how_many": "3"} for day in days
+    )
     observations = all_birds(table(spark, "birds", *visits), table(spark, "sites", {}), table(spark, "species", {}))
     maps = abundance_surface(observations, cell_degrees=2).toArrow().to_pandas()
     assert set(maps.longitude) == {175, 177, 179, -179, -177} and set(maps.week) == {1, 2, 3, 4}

@@ -41,7 +41,9 @@ def sources(spark):
         "birds": table(spark, "birds", *(dict(zip(fields, row)) for row in birds)),
         "sites": table(spark, "sites", *(dict(zip(site_fields, row)) for row in sites)),
         "species": table(spark, "species", {}, {"species_code": "j", "american_english_name": JAY}),
-        "tickets": table(spark, "tickets", *({"channel": name, "created_at": datetime(2023, 1, 2, hour)} for name, hour in tickets)),
+        "tickets": table(
+            spark, "tickets", *({"channel": name, "created_at": datetime(2023, 1, 2, hour)} for name, hour in tickets)
+        ),
     }
 
 
@@ -90,7 +92,9 @@ def test_yearly_totals_in_order(observations):
 
 def test_tickets_per_creation_value_and_per_day(sources):
     assert_rows(models.daily_tickets(sources["tickets"]).drop("created_at"), [("email", 2), ("email", 1), (None, 1)])
-    assert_rows(models.tickets_per_day(sources["tickets"]), [(date(2023, 1, 2), "email", 3), (date(2023, 1, 2), None, 1)])
+    assert_rows(
+        models.tickets_per_day(sources["tickets"]), [(date(2023, 1, 2), "email", 3), (date(2023, 1, 2), None, 1)]
+    )
 
 
 def test_yearly_counts_newest_first(observations):
@@ -112,7 +116,9 @@ def test_search_is_literal_and_within_one_cell(observations, term, found):
 
 def test_a_report_replaces_the_one_before(spark, observations, tmp_path):
     reports.build_report(observations.limit(1), table(spark, "posts"), str(tmp_path))
-    report = reports.build_report(observations, table(spark, "posts", {"post_id": 1, "content": "#A #a"}), str(tmp_path))
+    report = reports.build_report(
+        observations, table(spark, "posts", {"post_id": 1, "content": "#A #a"}), str(tmp_path)
+    )
     assert_rows(report.read("top_toots"), [("a", 1)])
     assert_rows(report.read("birds_preview"), observations)
     assert_rows(report.read("count_birds"), reports.yearly_counts(observations))
@@ -125,17 +131,17 @@ def test_published_models_follow_replaced_sources_even_with_other_types(sources,
     for name, rows in sources.items():
         warehouse.replace(name, rows)
     models.publish_models(warehouse)
-    assert_rows(warehouse.sql("TABLE all_birds"), observations)
-    assert rows_of(warehouse.sql("TABLE top_birds_by_year")) == rows_of(models.top_birds_by_year(observations))
-    assert_rows(warehouse.sql("TABLE daily_tickets"), models.daily_tickets(sources["tickets"]))
+    assert_rows(warehouse.by_name("all_birds"), observations)
+    assert rows_of(warehouse.by_name("top_birds_by_year")) == rows_of(models.top_birds_by_year(observations))
+    assert_rows(warehouse.by_name("daily_tickets"), models.daily_tickets(sources["tickets"]))
 
     size = "count_area_size_sq_m_atleast"
     retyped = {"how_many": F.col("how_many").cast("double"), "valid": F.lit("Yes")}
     warehouse.replace("birds", sources["birds"].where("obs_id = 'o8'").withColumns(retyped))
     warehouse.replace("sites", sources["sites"].withColumn(size, F.col(size).cast("double")))
-    current = warehouse.sql("SELECT species_count, is_valid, survey_site_size FROM all_birds")
+    current = warehouse.by_name("all_birds").select("species_count", "is_valid", "survey_site_size")
     assert_rows(current, [(2, "Yes", "b. 1 - 100 sq. m")])
-    assert_rows(warehouse.sql("TABLE top_birds_by_year"), [(2021, QUAIL, "ES", "CA", 2)])
+    assert_rows(warehouse.by_name("top_birds_by_year"), [(2021, QUAIL, "ES", "CA", 2)])
 
 
 def test_publishing_names_what_is_missing(sources, warehouse):

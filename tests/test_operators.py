@@ -39,7 +39,9 @@ def test_union_widens_by_position(spark):
 @pytest.mark.parametrize("num_chunks", [1, 5, 40])
 def test_runs_continue_across_chunks(spark, pick, num_chunks):
     rows = [("long", place, "same") for place in range(100)]
-    rows += [(pick(["hot", "hot", "hot", "a", "b", None]), place, pick(["x", "x", "x", "y", None])) for place in range(300)]
+    rows += [
+        (pick(["hot", "hot", "hot", "a", "b", None]), place, pick(["x", "x", "x", "y", None])) for place in range(300)
+    ]
     expected = []
     for key in {row[0] for row in rows}:
         runs = [list(run) for _, run in groupby((row for row in rows if row[0] == key), lambda row: row[2])]
@@ -59,7 +61,9 @@ def test_prior_events_look_back_across_chunks(spark, pick, num_chunks):
     moments, events, expected = rows(200), rows(40), []
     for key, user, time in moments:
         before = [(at, event) for event, owner, at in events if user and owner == user and time and at and at <= time]
-        expected.append((key, max(before)[1] if before else None, sum(time - at <= timedelta(hours=1) for at, _ in before)))
+        expected.append(
+            (key, max(before)[1] if before else None, sum(time - at <= timedelta(hours=1) for at, _ in before))
+        )
 
     schema = "id bigint, key bigint, time timestamp_ntz"
     found = prior_events(frame(spark, schema, moments), frame(spark, schema, events), timedelta(hours=1), num_chunks)
@@ -68,10 +72,15 @@ def test_prior_events_look_back_across_chunks(spark, pick, num_chunks):
 
 @pytest.mark.parametrize("banded", [False, True])
 def test_exact_percentiles(spark, pick, banded):
-    groups = {key: sorted(pick(range(-40, 40)) for _ in range(size)) for key, size in (("a", 1), ("b", 100), (None, 301))}
+    groups = {
+        key: sorted(pick(range(-40, 40)) for _ in range(size)) for key, size in (("a", 1), ("b", 100), (None, 301))
+    }
     rows = frame(spark, "key string, n int", [(key, n) for key, values in groups.items() for n in [*values, None]])
     counts = cumulative_counts(rows, ["key"], "n", band=F.floor(F.col("n") / 7) if banded else None)
-    expected = [(key, *(values[-(-len(values) * percent // 100) - 1] for percent in (1, 50, 99))) for key, values in groups.items()]
+    expected = [
+        (key, *(values[-(-len(values) * percent // 100) - 1] for percent in (1, 50, 99)))
+        for key, values in groups.items()
+    ]
     assert_rows(counts.groupBy("key").agg(*(percentile("n", percent) for percent in (1, 50, 99))), expected)
 
 
@@ -86,7 +95,12 @@ def test_differences_count_repeats_and_nulls(spark):
     schema = "key string, n int"
     old = frame(spark, schema, [("same", None), ("gone", 1), ("shifted", 1), ("shifted", 1), ("shifted", 2), (None, 1)])
     new = frame(spark, schema, [("same", None), ("new", 1), ("shifted", 1), ("shifted", 2), ("shifted", 2), (None, 2)])
-    expected = [("gone", "removed", 1, 0), ("new", "added", 0, 1), ("shifted", "changed", 3, 3), (None, "changed", 1, 1)]
+    expected = [
+        ("gone", "removed", 1, 0),
+        ("new", "added", 0, 1),
+        ("shifted", "changed", 3, 3),
+        (None, "changed", 1, 1),
+    ]
     assert_rows(differing_keys(old, new, ["key"]), expected)
 
 
@@ -101,8 +115,16 @@ def test_a_sample_has_exact_sizes_is_fair_and_repeats(spark):
 
 
 def test_phrases_match_whole_words_and_may_overlap(spark):
-    texts = frame(spark, "id int, text string", [(1, "Blue JAY"), (2, "blue jays, a jay!"), (3, "blue  jay"), (4, "x(a) (a)"), (5, ""), (6, None)])
-    phrases = frame(spark, "name string, phrase string", [(phrase, phrase) for phrase in ("blue jay", "Jay", "(a)", "", "blue jay too")])
+    texts = frame(
+        spark,
+        "id int, text string",
+        [(1, "Blue JAY"), (2, "blue jays, a jay!"), (3, "blue  jay"), (4, "x(a) (a)"), (5, ""), (6, None)],
+    )
+    phrases = frame(
+        spark,
+        "name string, phrase string",
+        [(phrase, phrase) for phrase in ("blue jay", "Jay", "(a)", "", "blue jay too")],
+    )
     expected = [(1, "blue jay"), (1, "Jay"), (2, "Jay"), (3, "Jay"), (4, "(a)")]
     assert_rows(phrase_matches(texts, "text", phrases, "phrase"), expected)
 
@@ -136,7 +158,9 @@ def test_roots_of_long_chains_and_cycles(spark):
     chain = [(node, node - 1) for node in range(3000)]
     cycle_with_tail = [(5000, 5002), *((node, node - 1) for node in range(5001, 5100)), (6000, 6000)]
     links = frame(spark, "node bigint, parent bigint", [*chain, *cycle_with_tail, (7000, None)])
-    expected = [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in cycle_with_tail] + [(7000, 7000, 0)]
+    expected = (
+        [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in cycle_with_tail] + [(7000, 7000, 0)]
+    )
     assert_rows(find_roots(links), expected)
 
 

@@ -45,7 +45,10 @@ def test_yearly_estimates_are_within_five_percent(spark, large_data_dir):
 
 def test_repeats_and_partitioning_do_not_move_the_estimates(spark):
     rows = spark.range(0, 200_000, 1, 1).selectExpr(
-        "DATE '2020-01-01' AS obs_date", "string(id DIV 9) AS checklist_id", "string(id) AS observation_id", "1 AS species_count"
+        "DATE '2020-01-01' AS obs_date",
+        "string(id DIV 9) AS checklist_id",
+        "string(id) AS observation_id",
+        "1 AS species_count",
     )
     once, repeated = (summaries.approximate_yearly_counts(each) for each in (rows, rows.union(rows).repartition(7)))
     assert_rows(repeated.drop("total_species"), once.drop("total_species"))

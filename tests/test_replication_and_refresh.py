@@ -5,14 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallywing.plans import deliveries, queries, replication
+from tallywing.plans import queries, replication
 from tallywing.plans.queries_sql import ALL_BIRDS_SQL, DAILY_TICKETS_SQL, TOP_BIRDS_BY_YEAR_SQL
 from tallywing.plans.refresh import refresh
 from tallywing.sources.datasets import OBSERVATION_COLUMNS
 from tallywing.sources.jdbc import JdbcDatabase
 from tallywing.sources.warehouse import Warehouse
 from tests import plain_csv
-from tests.awkward_tables import write_tables
 from tests.helpers import assert_rows, failing, run_duckdb, table, zipped
 
 
@@ -82,8 +81,14 @@ def small_sources(spark):
         "sites": "a,b,c,d,e,f,g,h,i,j\nL1,P1,1,1,0.01,yes,1,2020-01-01,01,\n",
         "checklist_2023": ",".join(OBSERVATION_COLUMNS) + "\nc,o,L1,P1,1.5,2.5,US-CA,2021,1,2,q,3,2,0\nshort\n",
     }
-    archives = [{"archive_id": key, "dataset": name, "content": zipped(("a.csv", text))} for key, (name, text) in enumerate(files.items())]
-    database = {"public.tickets": table(spark, "tickets", {"id": 1}), "public.events": table(spark, "app_events", {"id": 1})}
+    archives = [
+        {"archive_id": key, "dataset": name, "content": zipped(("a.csv", text))}
+        for key, (name, text) in enumerate(files.items())
+    ]
+    database = {
+        "public.tickets": table(spark, "tickets", {"id": 1}),
+        "public.events": table(spark, "app_events", {"id": 1}),
+    }
     return table(spark, "zip_archives", *archives, {"archive_id": 9, "content": None}), database.get
 
 
@@ -99,7 +104,7 @@ def test_a_restart_builds_only_what_is_unfinished(warehouse, small_sources, stop
     figures = refresh(*small_sources, restarted).collect()
 
     assert {row.num_rows for row in figures} == {1} and len(figures) == 10
-    assert_rows(restarted.sql("TABLE top_birds_by_year"), [(2021, "Quail", "US", "CA", 3)])
+    assert_rows(restarted.by_name("top_birds_by_year"), [(2021, "Quail", "US", "CA", 3)])
     assert {name for name in restarted.writes if name in stopped.writes and not name.startswith(stop_at)} == set()
 
 
@@ -117,18 +122,13 @@ def test_a_step_is_tried_again_three_times_and_a_second_refresh_rebuilds_everyth
 
 
 def test_a_refresh_of_the_sample_tables(spark, data_dir, tmp_path):
-    loaded = {
-        each.table: [dict(zip(each.columns, row)) for row in plain_csv.delivered_rows(data_dir, each.datasets, each.columns.values())]
-        for each in deliveries.DELIVERIES
-    }
-    assert plain_csv.narrowest_type([row["valid"] for row in loaded["birds"] if row["valid"]]) == "string"
-    for row in loaded["birds"]:
-        row["valid"] = int((row["valid"] or "").lower() in ("1", "t", "true", "y", "yes"))
-    loaded_dir = write_tables(tmp_path, loaded)
-
-    expected = [(each.table, "table", len(loaded[each.table]), len(each.columns)) for each in deliveries.DELIVERIES]
+    loaded_dir = plain_csv.write_delivered_tables(data_dir, tmp_path)
+    widths = {"species": 4, "sites": 10, "birds": 14}
+    expected = [(name, "table", len(run_duckdb(loaded_dir, f"FROM {name}")), width) for name, width in widths.items()]
     for name, source in (("tickets", "tickets"), ("events", "app_events")):
-        expected += [(prefix + name, "table", *run_duckdb(data_dir, f"FROM {source}").shape) for prefix in ("", "public_")]
+        expected += [
+            (prefix + name, "table", *run_duckdb(data_dir, f"FROM {source}").shape) for prefix in ("", "public_")
+        ]
     expected += [
         ("all_birds", "model", *run_duckdb(loaded_dir, ALL_BIRDS_SQL).shape),
         ("top_birds_by_year", "model", *run_duckdb(loaded_dir, TOP_BIRDS_BY_YEAR_SQL).shape),

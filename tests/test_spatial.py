@@ -38,13 +38,17 @@ def positions():
 def metres(positions):
     latitude, longitude = np.radians(positions).T
     cosines = np.outer(np.cos(latitude), np.cos(latitude))
-    haversine = np.sin((latitude[:, None] - latitude) / 2) ** 2 + cosines * np.sin((longitude[:, None] - longitude) / 2) ** 2
+    haversine = (
+        np.sin((latitude[:, None] - latitude) / 2) ** 2 + cosines * np.sin((longitude[:, None] - longitude) / 2) ** 2
+    )
     return np.floor(2 * 6_371_000 * np.arcsin(np.sqrt(haversine.clip(0, 1))) + 0.5).astype(int)
 
 
 @pytest.fixture(scope="module")
 def points(spark, positions):
-    rows = frame(spark, "name int, latitude double, longitude double", [(name, *at) for name, at in enumerate(positions)])
+    rows = frame(
+        spark, "name int, latitude double, longitude double", [(name, *at) for name, at in enumerate(positions)]
+    )
     return rows.select("name", to_place("latitude", "longitude").alias("place"))
 
 
@@ -52,7 +56,9 @@ def points(spark, positions):
 def test_nearest_neighbours(points, metres, count, radius_m):
     expected = []
     for name, row in enumerate(metres):
-        nearest = sorted((distance, other) for other, distance in enumerate(row.tolist()) if other != name and distance <= radius_m)
+        nearest = sorted(
+            (distance, other) for other, distance in enumerate(row.tolist()) if other != name and distance <= radius_m
+        )
         expected += [(name, rank, other, distance) for rank, (distance, other) in enumerate(nearest[:count], start=1)]
     assert_rows(nearest_neighbours(points, count, radius_m), expected)
 
@@ -62,7 +68,9 @@ def test_count_within(points, metres, leaf_size):
     grouped = points.withColumn("group", F.col("name") % 2)
     expected = []
     for name in range(300):
-        near = [metres[name, other].item() for other in range(100, len(metres)) if other != name and (other - name) % 2 == 0]
+        near = [
+            metres[name, other].item() for other in range(100, len(metres)) if other != name and (other - name) % 2 == 0
+        ]
         near = [distance for distance in near if distance <= 50_000]
         expected.append((name % 2, name, len(near), min(near, default=None)))
     counts = count_within(grouped.where("name < 300"), grouped.where("name >= 100"), ["group"], 50_000, leaf_size)

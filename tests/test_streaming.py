@@ -10,6 +10,7 @@ from tallywing.plans.models import all_birds
 from tallywing.sources.datasets import read_table, read_tables
 from tallywing.sources.warehouse import Warehouse
 from tallywing.streaming import jobs, queries_sql
+from tallywing.streaming.ingest import ingest_archives
 from tallywing.streaming.replay import replay_table
 from tallywing.streaming.sinks import BatchTable
 from tests import plain_csv
@@ -22,10 +23,10 @@ def warehouse(spark):
 
 
 def stop_and_resume(job):
-    batches = []
+    write_batch, batches = job.write_batch or job.result.add, []
 
     def write_then_stop_once(batch, batch_id):
-        job.write_batch(batch, batch_id)
+        write_batch(batch, batch_id)
         batches.append(batch_id)
         if batches == [0, 1]:
             raise InterruptedError
@@ -39,19 +40,25 @@ def stop_and_resume(job):
 
 
 def test_enrichment(spark, awkward_data_dir, warehouse):
-    birds, lookups = replay_table(spark, awkward_data_dir, "birds"), read_tables(spark, awkward_data_dir, "sites", "species")
+    birds, lookups = (
+        replay_table(spark, awkward_data_dir, "birds"), read_tables(spark, awkward_data_dir, "sites", "species")
+    )
     result = stop_and_resume(jobs.enrich_observations(birds, *lookups, warehouse))
     assert_matches_sql(result, awkward_data_dir, queries_sql.STREAM_ALL_BIRDS_SQL)
 
 
 def test_yearly_counts(spark, awkward_data_dir, warehouse):
-    birds, lookups = replay_table(spark, awkward_data_dir, "birds"), read_tables(spark, awkward_data_dir, "sites", "species")
+    birds, lookups = (
+        replay_table(spark, awkward_data_dir, "birds"), read_tables(spark, awkward_data_dir, "sites", "species")
+    )
     result = stop_and_resume(jobs.count_observations(all_birds(birds, *lookups), warehouse))
     assert_matches_sql(result, awkward_data_dir, queries_sql.STREAM_COUNT_BIRDS_SQL)
 
 
 def test_backlog(spark, awkward_data_dir, warehouse):
-    tickets, changes = read_table(spark, awkward_data_dir, "tickets"), replay_table(spark, awkward_data_dir, "ticket_changes")
+    tickets, changes = (
+        read_table(spark, awkward_data_dir, "tickets"), replay_table(spark, awkward_data_dir, "ticket_changes")
+    )
     result = stop_and_resume(jobs.track_backlog(tickets, changes, warehouse))
     assert_matches_sql(result, awkward_data_dir, queries_sql.STREAM_TICKET_BACKLOG_SQL)
 
@@ -70,17 +77,22 @@ def test_jobs_with_one_source(spark, awkward_data_dir, warehouse, source, job, s
 
 
 def test_archive_ingest(spark, data_dir, warehouse):
-    report = stop_and_resume(jobs.ingest_archives(replay_table(spark, data_dir, "zip_archives"), warehouse))
+    report = stop_and_resume(ingest_archives(replay_table(spark, data_dir, "zip_archives"), warehouse))
 
     files = [file for file in plain_csv.csv_files(data_dir) if file.dataset in BIRDS.datasets]
     expected = []
     for archive in plain_csv.archives(data_dir):
-        sizes = [len(file.records) for file in files if file.archive_id == archive["archive_id"] and len(file.header) == 14]
+        sizes = [
+            len(file.records) for file in files if file.archive_id == archive["archive_id"] and len(file.header) == 14
+        ]
         if archive["dataset"] in BIRDS.datasets:
             expected.append((archive["archive_id"], plain_csv.unzip(archive["content"])[0], len(sizes), sum(sizes)))
     assert_rows(report, expected)
     assert_rows(warehouse.read("birds"), plain_csv.delivered_rows(data_dir, BIRDS.datasets, BIRDS.columns.values()))
-    rejected = sum(row[1] != "sound" for row in expected) + sum(len(file.malformed) + (len(file.header) != 14) for file in files)
+    rejected = (
+        sum(row[1] != "sound" for row in expected)
+        + sum(len(file.malformed) + (len(file.header) != 14) for file in files)
+    )
     assert warehouse.read("ingest_rejections").count() == rejected
 
 

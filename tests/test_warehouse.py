@@ -15,7 +15,7 @@ from tests.helpers import assert_rows, failing, frame
 def assert_stored(warehouse, name, expected):
     """A table reads the same directly, by its catalog name, and from a warehouse opened afresh."""
     assert_rows(warehouse.read(name), expected)
-    assert_rows(warehouse.sql(f"SELECT * FROM {name}"), expected)
+    assert_rows(warehouse.by_name(name), expected)
     assert_rows(Warehouse(warehouse.spark, warehouse.root).read(name), expected)
 
 
@@ -80,7 +80,10 @@ def test_a_copy_is_independent_and_recorded(spark, warehouse):
     warehouse.replace("source", spark.range(0))
     assert_stored(warehouse, "source", [])
     assert_stored(warehouse, "copy", [(0,), (1,)])
-    assert_rows(load_records(warehouse, ["copy"]), [("copy", "spark_catalog", warehouse.database, 2, 1, "A copy", "source", None)])
+    assert_rows(
+        load_records(warehouse, ["copy"]),
+        [("copy", "spark_catalog", warehouse.database, 2, 1, "A copy", "source", None, 2)],
+    )
 
 
 def test_working_space_lies_in_the_checkpoint_folder(spark):

@@ -18,7 +18,8 @@ _PRESENCE_FEATURES = ["area", "wide_cell", "narrow_cell", "month", *_SITE_DESCRI
 
 
 def _log_count() -> Column:
-    return F.log2(F.expr(SPECIES_COUNT).cast("double") + 1)
+    """Return the count in thousandths of a doubling: whole numbers, whose sums don't depend on the row order."""
+    return F.floor(1000 * F.log2(F.expr(SPECIES_COUNT).cast("double") + 1) + 0.5)
 
 
 def _usual_sightings(history: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def _rejection_features(birds: DataFrame, usual: DataFrame, own_rows: Column) ->
         .withColumns(
             {
                 "rarity": F.floor(-F.log2(share)),
-                "excess": F.floor(2 * (F.col("log_count") - F.col("usual_flock"))),
-                "flock": F.floor("log_count"),
+                "excess": F.floor((F.col("log_count") - F.col("usual_flock")) / 500),
+                "flock": F.floor(F.col("log_count") / 1000),
             }
         )
         .withColumn("rarity_and_excess", F.struct(F.shiftright("rarity", 1), F.shiftright("excess", 1)))

@@ -45,7 +45,8 @@ def fit_classifier(rows: DataFrame, features: Sequence[str], label: str, path: s
         maxIter=30,
         tol=1e-4,
     )
-    regression.fit(_hashed(materialize(cases.union(prior), "training-cases"))).save(path)
+    in_order = materialize(cases.union(prior).sortWithinPartitions("_terms", "label"), "training-cases")
+    regression.fit(_hashed(in_order)).save(path)
 
 
 def with_chance(rows: DataFrame, features: Sequence[str], path: str, name: str) -> DataFrame:

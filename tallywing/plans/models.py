@@ -4,9 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallywing.functions.casts import as_boolean, as_decimal, as_integer, decoded
 from tallywing.functions.dates import calendar_year
+from tallywing.sources.catalog import CatalogDatabase
 from tallywing.sources.datasets import OBSERVATION_COLUMNS, SCHEMAS, SITE_KEY, read_tables, table_path
 from tallywing.sources.warehouse import Warehouse
 
@@ -162,16 +164,16 @@ def _check_sources(spark: SparkSession, names: Mapping[str, str]) -> None:
             raise LookupError(f"The source table {names[source]} lacks the columns {', '.join(missing)}.")
 
 
-def publish_models(warehouse: Warehouse) -> None:
+def publish_models(database: CatalogDatabase) -> None:
     """Publish the models as views over the tables birds, sites, species and tickets of the same database.
 
     A view made from a DataFrame would stay tied to the files of today. These are stored as SQL, so they show
     the current rows of a source that is replaced later, even with other column types.
     """
-    names = {name: warehouse.catalog_name(name) for name in (*SOURCE_COLUMNS, *MODEL_MEASURES)}
-    _check_sources(warehouse.spark, names)
+    names = {name: database.full_name(name) for name in (*SOURCE_COLUMNS, *MODEL_MEASURES)}
+    _check_sources(database.spark, names)
     for model, select in _view_definitions(names).items():
-        warehouse.publish_view(model, select)
+        database.define_view(model, select)
 
 
 def publish_in_session(spark: SparkSession, sources: Mapping[str, DataFrame]) -> None:
@@ -184,10 +186,10 @@ def publish_in_session(spark: SparkSession, sources: Mapping[str, DataFrame]) ->
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {model} AS {select}")
 
 
-def models_over(spark: SparkSession, data_dir: str) -> Warehouse:
+def models_over(spark: SparkSession, data_dir: str) -> CatalogDatabase:
     """Register the four sources of a data folder where they lie, in a new database, and publish the models."""
-    warehouse = Warehouse.scratch(spark, "models", in_catalog=True)
+    database = Warehouse.scratch(spark, "models", in_catalog=True).catalog
     for source in SOURCE_COLUMNS:
-        warehouse.attach(source, table_path(data_dir, source), SCHEMAS[source])
-    publish_models(warehouse)
-    return warehouse
+        database.point_table(source, table_path(data_dir, source), StructType.fromDDL(SCHEMAS[source]))
+    publish_models(database)
+    return database

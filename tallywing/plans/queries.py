@@ -100,8 +100,8 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three models as views, and read each back by name."""
-    warehouse = models.models_over(spark, data_dir)
-    views = {name: warehouse.by_name(name) for name in models.MODEL_MEASURES}
+    database = models.models_over(spark, data_dir)
+    views = {name: database.read(name) for name in models.MODEL_MEASURES}
     return read_back(views, models.MODEL_MEASURES).withColumnRenamed("name", "model_name")
 
 

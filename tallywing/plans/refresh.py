@@ -81,11 +81,11 @@ def refresh(archives: DataFrame, read_database: TableReader, warehouse: Warehous
         progress.build_once(copy, copy_table, warehouse, replica_name(table), copy, f"Copy of the replicated {table}")
 
     side_by_side(spark, load_archives, *(partial(replicate_and_copy, *names) for names in COPIES.items()))
-    publish_models(warehouse)
+    publish_models(warehouse.catalog)
     progress.close()
 
     tables = [*(each.table for each in DELIVERIES), *map(replica_name, COPIES), *COPIES.values()]
-    views = {name: warehouse.by_name(name) for name in MODEL_MEASURES}
+    views = {name: warehouse.catalog.read(name) for name in MODEL_MEASURES}
     figures = read_back({name: warehouse.read(name) for name in tables} | views)
     kind = F.when(F.col("name").isin(*views), "model").otherwise("table")
     return figures.select(F.col("name").alias("table_name"), kind.alias("kind"), "num_rows", "column_count")

@@ -46,7 +46,7 @@ def _per_period(spark: SparkSession, data_dir: str, period: Column) -> DataFrame
 
 def tickets_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the ticket source through the catalog, as the models do."""
-    return models.models_over(spark, data_dir).by_name("tickets")
+    return models.models_over(spark, data_dir).read("tickets")
 
 
 def species_as_detected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def birds_as_detected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the models, and read the ticket counts through their view."""
-    return models.models_over(spark, data_dir).by_name("daily_tickets")
+    return models.models_over(spark, data_dir).read("daily_tickets")
 
 
 def replica_load_records(spark: SparkSession, data_dir: str) -> DataFrame:

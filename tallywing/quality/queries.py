@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.incremental.observations import with_updates
 from tallywing.operators.diff import differing_keys
+from tallywing.plans.deliveries import extract
 from tallywing.plans.models import SOURCE_COLUMNS, all_birds, read_all_birds
-from tallywing.quality import duplicates, screening, spot_checks
+from tallywing.quality import arrivals, duplicates, screening, spot_checks
 from tallywing.quality.profiling import profile_columns
 from tallywing.sources.datasets import read_table, read_tables
 from tallywing.sources.warehouse import Warehouse
@@ -68,3 +69,14 @@ def count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def checklist_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random tenth of each region's checklists."""
     return spot_checks.sample_checklists(read_table(spark, data_dir, "birds"), Warehouse.scratch(spark, "sample"))
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the CSV files that were delivered more than once."""
+    entries = extract(Warehouse.scratch(spark, "archives"), read_table(spark, data_dir, "zip_archives"))
+    return arrivals.repeated_files(entries)
+
+
+def event_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day how late its events reached the support database."""
+    return arrivals.event_delays(read_table(spark, data_dir, "app_events"))

@@ -104,3 +104,10 @@ SELECT observation_id, loc_id, obs_date, species_code, species_count, median_cou
 FROM model JOIN (SELECT species_code, counts[(len(counts) + 1) // 2] AS median_count,
                         counts[(len(counts) * 99 + 99) // 100] AS count_limit FROM limits) USING (species_code)
 WHERE species_count > count_limit"""
+
+EVENT_DELAYS_SQL = """
+SELECT event_day, n AS num_events, minutes[(n + 1) // 2] AS median_minutes,
+       minutes[(n * 99 + 99) // 100] AS p99_minutes, minutes[n] AS max_minutes
+FROM (SELECT occurred_at::DATE AS event_day, count(*) AS n,
+             list_sort(list((epoch_us(stored_at) - epoch_us(occurred_at)) // 60000000)) AS minutes
+      FROM app_events WHERE occurred_at IS NOT NULL GROUP BY 1)"""

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Observations compress to about ten bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A refresh compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

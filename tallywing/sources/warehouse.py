@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywing.functions.names import quoted
+from tallywing.sources.catalog import CatalogDatabase
 from tallywing.sources.files import Journal, qualified, visible_names
 from tallywing.sources.scratch import scratch_folder
 
@@ -43,8 +44,7 @@ class Warehouse:
         self.spark = spark
         self.root = qualified(spark, root)
         self.database = database
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{self.root}/_catalog'")
+        self._catalog = CatalogDatabase(spark, database, f"{self.root}/_catalog") if database else None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, in_catalog: bool = False) -> "Warehouse":
@@ -52,11 +52,12 @@ class Warehouse:
         root = scratch_folder(spark, label)
         return cls(spark, root, re.sub(r"\W", "_", root.rpartition("/")[2]) if in_catalog else None)
 
-    def catalog_name(self, name: str) -> str:
-        """Return the name under which SQL finds a table or view of this warehouse."""
-        if not self.database:
+    @property
+    def catalog(self) -> CatalogDatabase:
+        """The database in which SQL users find these tables."""
+        if self._catalog is None:
             raise ValueError(f"The warehouse at {self.root} was opened without a database.")
-        return f"{quoted(self.database)}.{quoted(name)}"
+        return self._catalog
 
     def journal(self, name: str) -> Journal:
         """Open a record of progress that lives as long as the warehouse."""
@@ -128,23 +129,12 @@ class Warehouse:
 
     def publish(self, name: str) -> None:
         """Point the catalog at the table's current files. Every write does this by itself."""
-        version = self.version(name)
-        files = quoted(f"{self._folder(name)}/{{{','.join(version.folders)}}}")
-        condition = f" WHERE NOT {in_files(version.retired)}" if version.retired else ""
-        self.publish_view(name, f"SELECT * FROM parquet.{files}{condition}")
-
-    def attach(self, name: str, path: str, schema: str) -> None:
-        """Register Parquet files that lie elsewhere as a table of this database, without copying them."""
-        location = qualified(self.spark, path)
-        self.spark.catalog.createTable(self.catalog_name(name), location, "parquet", StructType.fromDDL(schema))
-
-    def publish_view(self, name: str, select: str) -> None:
-        """Create or replace a view that follows the rows and the column types of its inputs."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} WITH SCHEMA EVOLUTION AS {select}")
-
-    def by_name(self, name: str) -> DataFrame:
-        """Read a table or view through the catalog, as any SQL user would."""
-        return self.spark.table(self.catalog_name(name))
+        version, folder = self.version(name), self._folder(name)
+        if len(version.folders) == 1 and not version.retired:
+            self.catalog.point_table(name, f"{folder}/{version.folders[0]}", StructType.fromJson(version.schema))
+        else:
+            files = quoted(f"{folder}/{{{','.join(version.folders)}}}")
+            self.catalog.define_view(name, f"SELECT * FROM parquet.{files} WHERE NOT {in_files(version.retired)}")
 
     def _folder(self, name: str) -> str:
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallywing.plans import queries
+from tallywing.quality.arrivals import repeated_files
 from tallywing.sources import archives
 from tallywing.sources.scratch import materialize
 from tests import plain_csv
@@ -87,6 +88,11 @@ def test_summary_keeps_entry_order_and_tells_empty_from_rejected(spark, tmp_path
     assert summary.where("elapsed_time >= 0").count() == 3
 
 
+def test_a_file_is_repeated_whatever_its_name_or_archive(spark, tmp_path):
+    first, second = zipped(("a.csv", "x"), ("b.csv", "y")), zipped(("y.txt", "y"), ("c.CSV", "y"), ("d.csv", "z"))
+    assert_rows(repeated_files(extract(spark, tmp_path, first, second)), [(1, 2, "c.CSV", 1, 0, 2)])
+
+
 def test_fetch_lands_each_file_and_reports_the_missing(spark, tmp_path):
     (tmp_path / "remote").write_bytes(b"not judged")
     addresses = [

@@ -130,26 +130,26 @@ def test_a_report_replaces_the_one_before(spark, observations, tmp_path):
 def test_published_models_follow_replaced_sources_even_with_other_types(sources, observations, warehouse):
     for name, rows in sources.items():
         warehouse.replace(name, rows)
-    models.publish_models(warehouse)
-    assert_rows(warehouse.by_name("all_birds"), observations)
-    assert rows_of(warehouse.by_name("top_birds_by_year")) == rows_of(models.top_birds_by_year(observations))
-    assert_rows(warehouse.by_name("daily_tickets"), models.daily_tickets(sources["tickets"]))
+    models.publish_models(warehouse.catalog)
+    assert_rows(warehouse.catalog.read("all_birds"), observations)
+    assert rows_of(warehouse.catalog.read("top_birds_by_year")) == rows_of(models.top_birds_by_year(observations))
+    assert_rows(warehouse.catalog.read("daily_tickets"), models.daily_tickets(sources["tickets"]))
 
     size = "count_area_size_sq_m_atleast"
     retyped = {"how_many": F.col("how_many").cast("double"), "valid": F.lit("Yes")}
     warehouse.replace("birds", sources["birds"].where("obs_id = 'o8'").withColumns(retyped))
     warehouse.replace("sites", sources["sites"].withColumn(size, F.col(size).cast("double")))
-    current = warehouse.by_name("all_birds").select("species_count", "is_valid", "survey_site_size")
+    current = warehouse.catalog.read("all_birds").select("species_count", "is_valid", "survey_site_size")
     assert_rows(current, [(2, "Yes", "b. 1 - 100 sq. m")])
-    assert_rows(warehouse.by_name("top_birds_by_year"), [(2021, QUAIL, "ES", "CA", 2)])
+    assert_rows(warehouse.catalog.read("top_birds_by_year"), [(2021, QUAIL, "ES", "CA", 2)])
 
 
 def test_publishing_names_what_is_missing(sources, warehouse):
     with pytest.raises(LookupError, match="source table .*birds"):
-        models.publish_models(warehouse)
+        models.publish_models(warehouse.catalog)
     warehouse.replace("birds", sources["birds"].drop("how_many"))
     with pytest.raises(LookupError, match="lacks the columns how_many"):
-        models.publish_models(warehouse)
+        models.publish_models(warehouse.catalog)
 
 
 def test_previews_are_part_of_their_table(spark, data_dir):

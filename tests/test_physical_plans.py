@@ -10,6 +10,8 @@ from tallywing.operators.joins import join_groups
 from tallywing.plans import models, queries, reports
 from tallywing.quality import queries as quality
 from tallywing.session import overridden
+from tallywing.streaming.jobs import enrich_observations
+from tallywing.streaming.sinks import BatchTable
 from tests.helpers import table
 
 # With these, a few thousand rows are planned the way that billions would be.
@@ -41,19 +43,40 @@ def skewed(spark):
     )
 
 
-def test_the_main_model_splits_a_busy_site(spark, skewed, plan_of):
+@pytest.fixture
+def busy_sources(spark, skewed):
     def like_plain_row(name, rows):
         plain = table(spark, name, {}).first().asDict()
         return rows.withColumns({column: F.lit(value) for column, value in plain.items() if column not in rows.columns})
 
     birds = like_plain_row("birds", skewed.toDF("loc_id", "how_many"))
     sites = like_plain_row("sites", spark.range(500).select(F.col("id").cast("string").alias("loc_id")))
+    return birds, sites, table(spark, "species", {})
+
+
+def test_the_main_model_splits_a_busy_site(spark, busy_sources, plan_of):
     with overridden(spark, AS_IF_LARGE):
-        result = reports.top_states(models.all_birds(birds, sites, table(spark, "species", {})))
+        result = reports.top_states(models.all_birds(*busy_sources))
         result.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
+def test_a_streamed_batch_splits_a_busy_site_too(spark, busy_sources, plan_of, warehouse, tmp_path, monkeypatch):
+    birds, *lookups = busy_sources
+    birds.write.parquet(str(tmp_path / "birds"))
+    results = []
+
+    def report_instead_of_storing(table, rows, batch_id):
+        results.append(reports.top_states(rows))
+        results[-1].collect()
+
+    monkeypatch.setattr(BatchTable, "add", report_instead_of_storing)
+    stream = spark.readStream.schema(birds.schema).parquet(str(tmp_path / "birds"))
+    with overridden(spark, AS_IF_LARGE):
+        enrich_observations(stream, *lookups, warehouse).start(availableNow=True).awaitTermination()
+    assert "SortMergeJoin(skew=true)" in plan_of(results[0])
+
+
 def test_joining_an_aggregate_back_splits_a_hot_key(spark, skewed, plan_of):
     with overridden(spark, AS_IF_LARGE):
         result = join_groups(skewed, skewed.groupBy("key").count(), ["key"]).agg(F.max("value"), F.max("count"))

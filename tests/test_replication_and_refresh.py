@@ -104,7 +104,7 @@ def test_a_restart_builds_only_what_is_unfinished(warehouse, small_sources, stop
     figures = refresh(*small_sources, restarted).collect()
 
     assert {row.num_rows for row in figures} == {1} and len(figures) == 10
-    assert_rows(restarted.by_name("top_birds_by_year"), [(2021, "Quail", "US", "CA", 3)])
+    assert_rows(restarted.catalog.read("top_birds_by_year"), [(2021, "Quail", "US", "CA", 3)])
     assert {name for name in restarted.writes if name in stopped.writes and not name.startswith(stop_at)} == set()
 
 

@@ -15,7 +15,7 @@ from tests.helpers import assert_rows, failing, frame
 def assert_stored(warehouse, name, expected):
     """A table reads the same directly, by its catalog name, and from a warehouse opened afresh."""
     assert_rows(warehouse.read(name), expected)
-    assert_rows(warehouse.by_name(name), expected)
+    assert_rows(warehouse.catalog.read(name), expected)
     assert_rows(Warehouse(warehouse.spark, warehouse.root).read(name), expected)
 
 
@@ -40,6 +40,13 @@ def test_a_failed_write_raises_and_changes_nothing(spark, warehouse, write):
     assert warehouse.notes("numbers")["step"] == 1
 
 
+def test_somebody_elses_managed_table_is_never_dropped(spark, warehouse):
+    spark.range(2).write.saveAsTable(warehouse.catalog.full_name("theirs"))
+    with pytest.raises(Exception, match="already exists"):
+        warehouse.replace("theirs", spark.range(1))
+    assert_rows(warehouse.catalog.read("theirs"), [(0,), (1,)])
+
+
 def test_mistakes_are_named(spark, warehouse):
     with pytest.raises(LookupError, match="no table absent"):
         warehouse.read("absent")

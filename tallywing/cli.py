@@ -56,7 +56,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         read_database = JdbcDatabase(spark, options.jdbc_url, credentials).read
     else:
         read_database = support_snapshot(spark, options.data)
-    return refresh(archives, read_database, Warehouse(spark, options.warehouse, options.database))
+    warehouse = Warehouse(spark, options.warehouse, options.database)
+    return refresh(archives, read_database, warehouse, resume=not options.start_over)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -97,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--manifest", help="a CSV file of archive_id, dataset, address and description")
     refreshing.add_argument("--jdbc-url", help=f"the support database; see {' and '.join(_CREDENTIALS.values())}")
     refreshing.add_argument("--data", help="a data folder, for whichever of the two is not given")
+    refreshing.add_argument("--start-over", action="store_true", help="ignore what a stopped refresh had finished")
 
     reporting = command("report", _report, "write the report's six datasets")
     reporting.add_argument("folder", help="the folder of the datasets")
@@ -118,8 +120,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
         return
     if options.command == "refresh" and not (options.data or (options.manifest and options.jdbc_url)):
         parser.error("refresh needs --manifest and --jdbc-url, or --data in place of either")

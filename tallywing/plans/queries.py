@@ -9,7 +9,7 @@ from tallywing.plans.refresh import refresh
 from tallywing.plans.replication import SUPPORT_TABLES, stage_and_load, support_snapshot
 from tallywing.plans.tables import read_back
 from tallywing.sources.archives import csv_files, extracted_entries, summarize_archives
-from tallywing.sources.csv_reader import FILE_KEY, count_records, malformed_records, read_records
+from tallywing.sources.csv_reader import FILE_KEY, count_records, malformed_records, read_records, tally_records
 from tallywing.sources.csv_schema import detect_columns, detect_from_sample, reconcile_schemas
 from tallywing.sources.datasets import read_table
 from tallywing.sources.scratch import materialize, scratch_folder
@@ -47,9 +47,9 @@ def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's records, and quarantine the malformed ones."""
     warehouse, entries = _extract(spark, data_dir)
-    records = materialize(read_records(csv_files(entries)), "csv-records")
-    warehouse.replace("malformed_records", malformed_records(records))
-    return count_records(records)
+    tallies = materialize(tally_records(read_records(csv_files(entries))), "csv-tallies")
+    warehouse.replace("malformed_records", malformed_records(tallies))
+    return count_records(tallies)
 
 
 def csv_scan_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,11 @@ def _with_retries(table: str, build: Callable[[], object]) -> None:
 class _Progress:
     """The tables that the current refresh has finished, kept in the warehouse so that a restart finds them."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, resume: bool):
         self._warehouse = warehouse
         self._journal = warehouse.journal("refresh")
-        self._finished = (self._journal.latest() or {}).get("finished", [])
+        self._finished = (self._journal.latest() or {}).get("finished", []) if resume else []
+        self._journal.add({"finished": self._finished})
         self._lock = threading.Lock()
 
     def build_once(self, table: str, build: Callable[..., object], *arguments) -> None:
@@ -58,14 +59,15 @@ class _Progress:
         self._journal.add({"finished": []})
 
 
-def refresh(archives: DataFrame, read_database: TableReader, warehouse: Warehouse) -> DataFrame:
+def refresh(archives: DataFrame, read_database: TableReader, warehouse: Warehouse, resume: bool = True) -> DataFrame:
     """Rebuild every table and model in `warehouse`, and return the row and column count of each.
 
     `archives` has `archive_id`, `dataset` and either the `content`, its `path`, or an `address` to fetch it from.
-    After a stop, the same call builds only what the stopped run had not finished. Rejected archives, files and
-    records don't stop it: they are listed in `archive_entries`, `<table>_files` and `<table>_malformed`.
+    After a stop, the same call builds only what the stopped run had not finished, unless `resume` is off.
+    Rejected archives, files and records don't stop it: they are listed in `archive_entries`, `<table>_files` and
+    `<table>_malformed`.
     """
-    spark, progress = warehouse.spark, _Progress(warehouse)
+    spark, progress = warehouse.spark, _Progress(warehouse, resume)
 
     def load_archives() -> None:
         at_hand = archives

@@ -49,9 +49,9 @@ def tickets_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.models_over(spark, data_dir).read("tickets")
 
 
-def species_as_detected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the species list with nothing declared: names come from its header and types from its values."""
-    return _load_by_header(spark, data_dir, deliveries.SPECIES)
+def sites_as_detected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the site descriptions with nothing declared: names come from the header and types from the values."""
+    return _load_by_header(spark, data_dir, deliveries.SITES)
 
 
 def birds_as_detected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def published_ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the support desk's tables, and show what each load recorded."""
-    warehouse = Warehouse.scratch(spark, "replicas", in_catalog=True)
+    warehouse = Warehouse.scratch(spark, "replicas")
     replicate(support_snapshot(spark, data_dir), list(SUPPORT_TABLES), warehouse)
     return load_records(warehouse, [replica_name(table) for table in SUPPORT_TABLES])
 

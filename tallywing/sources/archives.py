@@ -1,6 +1,5 @@
 """Fetching zip archives and unpacking them, each in a task, onto shared storage."""
 
-import hashlib
 import http.client
 import io
 import lzma
@@ -13,15 +12,13 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.sources.files import make_folder, open_file, qualified, writing_files
+from tallywing.sources.files import CHUNK_SIZE, make_folder, open_file, qualified, writing_files
 from tallywing.sources.tasks import expand_rows, spread
 
-_CHUNK_SIZE = 1 << 20
 _FETCHED = "status string, reason string, path string, num_bytes bigint, sha256 string"
 _EXTRACTED = (
     "status string, reason string, elapsed_time double, position int, member string, is_dir boolean, "
@@ -40,35 +37,22 @@ _DAMAGE = (
 )
 
 
-def _copy(source: BinaryIO, target: BinaryIO | None) -> dict:
-    digest, size = hashlib.sha256(), 0
-    while chunk := source.read(_CHUNK_SIZE):
-        digest.update(chunk)
-        size += len(chunk)
-        if target is not None:
-            target.write(chunk)
-    return {"num_bytes": size, "sha256": digest.hexdigest()}
-
-
-def _download(address: str, folder: str, name: str, timeout: float) -> dict:
+def _download(address: str, folder: str, archive_id: int, timeout: float) -> dict:
     over_http = address.startswith(("http://", "https://"))
-    with (
-        urllib.request.urlopen(address, timeout=timeout) if over_http else open_file(address) as source,
-        writing_files(folder) as pending,
-        pending.create(name) as target,
-    ):
-        copied = _copy(source, target)
+    source = urllib.request.urlopen(address, timeout=timeout) if over_http else open_file(address)
+    with source, writing_files(folder) as pending:
+        landed = pending.copy(source, f"{archive_id:d}-", ".zip")
         if over_http and source.length:
             raise ConnectionError(f"The connection closed {source.length} bytes early.")
-    return copied
+    return landed
 
 
 def _fetch(folder: str, attempts: int, timeout: float, archive_id: int, address: str | None) -> list[dict]:
-    name, reason = f"{archive_id:d}.zip", "There is no address."
+    reason = "There is no address."
     for attempt in range(attempts if address else 0):
         time.sleep(2**attempt - 1)
         try:
-            return [{"status": "fetched", "path": f"{folder}/{name}", **_download(address, folder, name, timeout)}]
+            return [{"status": "fetched", **_download(address, folder, archive_id, timeout)}]
         except (OSError, ValueError, http.client.HTTPException) as error:
             reason = repr(error)
             gone = isinstance(error, urllib.error.HTTPError) and error.code in (403, 404, 410)
@@ -95,32 +79,31 @@ def list_archives(spark: SparkSession, *folders: str) -> DataFrame:
     return reader.load(list(folders)).select(F.xxhash64("path").alias("archive_id"), "path")
 
 
-def _stored_name(position: int, member: str) -> str:
-    """Name an entry's file so that it can neither collide with another nor be mistaken for a pattern."""
-    return f"{position}-" + re.sub(r"[^A-Za-z0-9._-]+", "_", member.rstrip("/"))[-100:]
+def _verify(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
+    with archive.open(info) as source:
+        while source.read(CHUNK_SIZE):
+            pass
 
 
 def _unpack(archive: zipfile.ZipFile, folder: str) -> list[dict]:
     members = archive.infolist()
-    unsafe = [info.filename for info in members if re.search(r"^/|(^|/)\.\.(/|\Z)", info.filename)]
-    if unsafe:
+    if unsafe := [info.filename for info in members if re.search(r"^/|(^|/)\.\.(/|\Z)", info.filename)]:
         for info in members:
-            with archive.open(info) as source:
-                _copy(source, None)
+            _verify(archive, info)
         return [{"status": "unsafe", "reason": f"The entry {unsafe[0]!r} would leave the target folder."}]
 
     entries = []
     with writing_files(folder) as pending:
         for position, info in enumerate(members, start=1):
-            name, is_dir = _stored_name(position, info.filename), info.filename.endswith("/")
-            entry = {"position": position, "member": info.filename, "is_dir": is_dir, "path": f"{folder}/{name}"}
-            with archive.open(info) as source:
-                if is_dir:
-                    _copy(source, None)
-                    entries.append(entry | {"num_bytes": 0})
-                else:
-                    with pending.create(name) as target:
-                        entries.append(entry | _copy(source, target))
+            # Stored names are flat and plain, so that they can neither collide nor be mistaken for a pattern.
+            plain_name = re.sub(r"[^A-Za-z0-9._-]+", "_", info.filename.rstrip("/"))[-100:]
+            if is_dir := info.filename.endswith("/"):
+                _verify(archive, info)
+                stored = {"path": f"{folder}/{position}-{plain_name}", "num_bytes": 0}
+            else:
+                with archive.open(info) as source:
+                    stored = pending.copy(source, f"{position}-", f"-{plain_name}")
+            entries.append({"position": position, "member": info.filename, "is_dir": is_dir, **stored})
     for entry in entries:
         if entry["is_dir"]:
             make_folder(entry["path"])

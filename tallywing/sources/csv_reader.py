@@ -170,11 +170,23 @@ def malformed_records(records: DataFrame) -> DataFrame:
     return records.where(is_kind("malformed")).select(*FILE_KEY, "member", *RECORD_ORDER, "raw_text")
 
 
-def count_records(records: DataFrame) -> DataFrame:
-    """Count per file the well-formed records, the malformed ones and the empty fields of the former."""
+def tally_records(records: DataFrame) -> DataFrame:
+    """Shrink each file's well-formed records to one row of counts, while the malformed ones stay as they are."""
+    places = (F.when(is_kind("malformed"), F.col(name)).alias(name) for name in RECORD_ORDER)
     empty_fields = F.size("fields") - F.size(F.array_remove("fields", ""))
-    return records.groupBy(*FILE_KEY, "member", "num_columns").agg(
-        F.count_if(is_kind("record")).alias("num_records"),
-        F.count_if(is_kind("malformed")).alias("num_malformed"),
-        F.sum(F.when(is_kind("record"), empty_fields).otherwise(0)).alias("num_null_fields"),
+    return records.groupBy(*FILE_KEY, "member", "num_columns", "kind", *places, "raw_text").agg(
+        F.count("*").alias("records"), F.sum(empty_fields).alias("empty_fields")
+    )
+
+
+def count_records(tallies: DataFrame) -> DataFrame:
+    """Give from `tally_records` each file's well-formed records, malformed ones and empty fields in the former."""
+
+    def total(kind: str, column: str) -> Column:
+        return F.sum(F.when(is_kind(kind), F.col(column)).otherwise(0))
+
+    return tallies.groupBy(*FILE_KEY, "member", "num_columns").agg(
+        total("record", "records").alias("num_records"),
+        total("malformed", "records").alias("num_malformed"),
+        total("record", "empty_fields").alias("num_null_fields"),
     )

@@ -1,5 +1,6 @@
 """File access on shared storage, the same inside tasks and outside them."""
 
+import hashlib
 import json
 import os
 import re
@@ -11,6 +12,8 @@ from typing import BinaryIO
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+CHUNK_SIZE = 1 << 20
+
 _SCHEME = re.compile(r"([a-z][a-z0-9+.-]*):/")
 
 
@@ -37,12 +40,6 @@ def open_file(uri: str) -> BinaryIO:
     return system.open_input_file(path)
 
 
-def exists(uri: str) -> bool:
-    """Tell whether there is a file or folder at `uri`."""
-    system, path = _locate(uri)
-    return system.get_file_info(path).type != fs.FileType.NotFound
-
-
 def make_folder(uri: str) -> None:
     """Create a folder and its parents, if they are absent."""
     system, path = _locate(uri)
@@ -60,33 +57,53 @@ class PendingFiles:
     """Files being written under hidden names in `folder`; see `writing_files`."""
 
     def __init__(self, folder: str):
+        self._uri = folder
         self._system, self._folder = _locate(folder)
-        self._targets: dict[str, str] = {}
+        self._names: dict[str, str] = {}
 
     def create(self, name: str) -> BinaryIO:
-        """Open a new file that will be called `name`, a path inside the folder."""
-        self._system.create_dir(self._folder)
-        hidden = f"{self._folder}/.{uuid.uuid4().hex}.part"
-        stream = self._system.open_output_stream(hidden, compression=None)
-        self._targets[hidden] = f"{self._folder}/{name}"
-        return stream
+        """Open a new file that will be called `name`."""
+        return self._open(uuid.uuid4().hex, name)
+
+    def copy(self, source: BinaryIO, prefix: str, suffix: str) -> dict:
+        """Copy a stream, and return the file's `path`, `num_bytes` and `sha256`.
+
+        The name has part of the checksum between `prefix` and `suffix`, so other content gets another name.
+        """
+        key, digest, size = uuid.uuid4().hex, hashlib.sha256(), 0
+        with self._open(key, prefix + suffix) as target:
+            while chunk := source.read(CHUNK_SIZE):
+                digest.update(chunk)
+                size += target.write(chunk)
+        name = self._names[key] = prefix + digest.hexdigest()[:16] + suffix
+        return {"path": f"{self._uri}/{name}", "num_bytes": size, "sha256": digest.hexdigest()}
 
     def publish(self) -> None:
-        """Give every file its final name."""
-        for hidden, target in list(self._targets.items()):
-            self._system.create_dir(target.rpartition("/")[0])
-            self._system.move(hidden, target)
-            del self._targets[hidden]
+        """Give every file its name, unless an earlier attempt has put one there already."""
+        for key, name in list(self._names.items()):
+            target = f"{self._folder}/{name}"
+            if self._system.get_file_info(target).type == fs.FileType.NotFound:
+                self._system.move(self._hidden(key), target)
+                del self._names[key]
 
     def discard(self) -> None:
-        """Remove the hidden files that `create` made and that were not published."""
-        for hidden in self._targets:
-            self._system.delete_file(hidden)
+        """Remove the hidden files that this object made and did not publish."""
+        for key in self._names:
+            self._system.delete_file(self._hidden(key))
+
+    def _hidden(self, key: str) -> str:
+        return f"{self._folder}/.{key}.part"
+
+    def _open(self, key: str, name: str) -> BinaryIO:
+        self._system.create_dir(self._folder)
+        stream = self._system.open_output_stream(self._hidden(key), compression=None)
+        self._names[key] = name
+        return stream
 
 
 @contextmanager
 def writing_files(folder: str) -> Iterator[PendingFiles]:
-    """Write files that appear whole, and only if the block succeeds. A retried task can repeat this."""
+    """Write files that appear whole, and only if the block succeeds. None replaces an existing file."""
     pending = PendingFiles(folder)
     try:
         yield pending
@@ -104,14 +121,18 @@ class Journal:
     def latest(self) -> dict | None:
         """Return the last entry, or None before the first."""
         names = visible_names(self.folder)
-        if not names:
-            return None
-        with open_file(f"{self.folder}/{names[-1]}") as stream:
-            return json.loads(stream.read())
+        return json.loads(self._read(names[-1])) if names else None
 
     def add(self, entry: dict) -> None:
         """Make `entry` the last one, in one step."""
-        names = visible_names(self.folder)
+        names, content = visible_names(self.folder), json.dumps(entry).encode()
         number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        with writing_files(self.folder) as pending, pending.create(f"{number:012d}.json") as stream:
-            stream.write(json.dumps(entry).encode())
+        name = f"{number:012d}.json"
+        with writing_files(self.folder) as pending, pending.create(name) as stream:
+            stream.write(content)
+        if self._read(name) != content:
+            raise RuntimeError(f"Another writer added to {self.folder} at the same moment.")
+
+    def _read(self, name: str) -> bytes:
+        with open_file(f"{self.folder}/{name}") as stream:
+            return stream.read()

@@ -73,6 +73,11 @@ def test_entries_never_overwrite_each_other_and_a_rerun_changes_nothing(spark, t
     assert files_below(tmp_path) == before
 
 
+def test_a_changed_archive_leaves_the_earlier_extraction_intact(spark, tmp_path):
+    before, after = (extract(spark, tmp_path, zipped(("a.csv", text))).first() for text in ("old", "new"))
+    assert (Path(before.path).read_text(), Path(after.path).read_text()) == ("old", "new")
+
+
 def test_a_storage_error_fails_the_job_instead_of_blaming_the_archive(spark, tmp_path):
     (tmp_path / "raw").write_text("a file where the folder should be")
     with pytest.raises(Exception, match="Cannot create directory"):
@@ -107,7 +112,8 @@ def test_fetch_lands_each_file_and_reports_the_missing(spark, tmp_path):
         report = archives.fetch_archives(manifest, str(tmp_path / "landing"))
         expected = [(1, *fetched), (2, *fetched), (3, "missing", None, None), (4, "missing", None, None)]
         assert_rows(report.select("archive_id", "status", "num_bytes", "sha256"), expected)
-        assert files_below(tmp_path / "landing") == {tmp_path / f"landing/{key}.zip": b"not judged" for key in (1, 2)}
+        landed = {tmp_path / f"landing/{key}-{fetched[2][:16]}.zip": b"not judged" for key in (1, 2)}
+        assert files_below(tmp_path / "landing") == landed
 
 
 class _Response(io.BytesIO):
@@ -128,7 +134,7 @@ def test_a_cut_download_is_retried_and_a_missing_one_is_not(tmp_path, monkeypatc
     monkeypatch.setattr("time.sleep", lambda seconds: None)
     outcomes = [archives._fetch(str(tmp_path), 3, 1, key, "https://example.invalid/a.zip")[0] for key in (1, 2)]
     assert [outcome["status"] for outcome in outcomes] == ["fetched", "missing"]
-    assert files_below(tmp_path) == {tmp_path / "1.zip": b"whole"}
+    assert files_below(tmp_path) == {Path(outcomes[0]["path"]): b"whole"}
 
 
 def test_the_sample_archives(spark, data_dir):

@@ -229,7 +229,13 @@ def test_loads_of_the_sample_archives(spark, data_dir, job, delivery):
     assert_rows(job(spark, data_dir), plain_csv.delivered_rows(data_dir, delivery.datasets, delivery.columns.values()))
 
 
-def test_a_load_with_nothing_declared(spark, data_dir):
-    loaded = steps.species_as_detected(spark, data_dir)
-    assert dict(loaded.dtypes) == deliveries.SPECIES.columns
-    assert_rows(loaded, plain_csv.delivered_rows(data_dir, ["species"], deliveries.SPECIES.columns.values()))
+@pytest.mark.parametrize(
+    ("job", "delivery"), [(steps.sites_as_detected, deliveries.SITES), (steps.birds_as_detected, deliveries.BIRDS)]
+)
+def test_loads_with_nothing_declared(spark, data_dir, job, delivery):
+    header = min(file for file in plain_csv.csv_files(data_dir) if file.dataset in delivery.datasets).header
+    text = plain_csv.delivered_rows(data_dir, delivery.datasets, ["string"] * len(header))
+    kinds = [plain_csv.narrowest_type([value for value in column if value]) for column in zip(*text)]
+    loaded = job(spark, data_dir)
+    assert loaded.columns == header
+    assert_rows(loaded, plain_csv.delivered_rows(data_dir, delivery.datasets, kinds))

@@ -108,6 +108,11 @@ def test_a_restart_builds_only_what_is_unfinished(warehouse, small_sources, stop
     assert {name for name in restarted.writes if name in stopped.writes and not name.startswith(stop_at)} == set()
 
 
+def test_starting_over_ignores_what_a_stopped_run_had_finished(warehouse, small_sources):
+    warehouse.journal("refresh").add({"finished": ["archive_entries", "birds"]})
+    assert {row.num_rows for row in refresh(*small_sources, warehouse, resume=False).collect()} == {1}
+
+
 def test_a_step_is_tried_again_three_times_and_a_second_refresh_rebuilds_everything(warehouse, small_sources):
     flaky = _Troubled(warehouse, warehouse.database, tickets=[OSError()] * 3)
     first = refresh(*small_sources, flaky).collect()

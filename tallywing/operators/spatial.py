@@ -95,9 +95,10 @@ def count_within(
 ) -> DataFrame:
     """Give each origin `num_points` and `nearest_m` of the other points that share its keys within `radius_m`.
 
-    Keys and name identify a row on both sides and are never null; both sides are read several times. An origin is
-    compared point by point only with cells of at most `leaf_size` points. A fuller cell is counted whole if it lies
-    inside the circle, and divided only if the circle cuts it or it may hold the nearest point.
+    Keys and name identify a row on both sides and are never null; both sides are read several times. Points and
+    origins are compared directly only in cells where one of the two numbers at most `leaf_size`, which keeps that
+    work linear. Any other cell is counted whole if it lies inside an origin's circle, and divided only if the
+    circle cuts it or it may hold the nearest point.
     """
     origin_key, cell_key, beyond = [*keys, "name"], [*keys, "cell"], geo.gap_beyond(radius_m)
 
@@ -113,8 +114,10 @@ def count_within(
     while True:
         points = points.withColumn("cell", geo.cell_of("place", side))
         cells = points.groupBy(*cell_key).agg(F.count("*").alias("size"), *geo.bounding_box("place"))
-        is_crowded = (F.col("size") > leaf_size) & F.lit(side > _SMALLEST_CELL_M)
-        crowded, num_crowded = materialize_counted(cells.where(is_crowded), "crowded-cells")
+        is_large = (F.col("size") > leaf_size) & F.lit(side > _SMALLEST_CELL_M)
+        much_visited = visits.groupBy(*cell_key).agg(F.count("*").alias("size")).where(is_large)
+        crowded = cells.where(is_large).join(much_visited, cell_key, "left_semi")
+        crowded, num_crowded = materialize_counted(crowded, "crowded-cells")
         scattered = points.join(crowded, cell_key, "left_anti") if num_crowded else points
         pairs = visits.join(scattered.selectExpr(*cell_key, "name AS neighbour", "place AS other"), cell_key)
         near_pairs = pairs.withColumn("gap", geo.gap("place", "other")).where(F.col("gap") < beyond)

@@ -53,6 +53,11 @@ def as_boolean(column: str) -> str:
     )
 
 
+def as_code(column: str) -> str:
+    """Spell a fractional code: text stays exactly as it is, and a number of any type gets its shortest form."""
+    return f"if(typeof({column}) = 'string', CAST({column} AS STRING), CAST(try_cast({column} AS DOUBLE) AS STRING))"
+
+
 def decoded(code: str, labels: Mapping[int | str, str]) -> str:
     """Give the label of a code, or null for a code without one."""
     branches = " ".join(f"WHEN {value!r} THEN {label!r}" for value, label in labels.items())

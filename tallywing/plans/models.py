@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywing.functions.casts import as_boolean, as_decimal, as_integer, decoded
+from tallywing.functions.casts import as_boolean, as_code, as_decimal, as_integer, decoded
 from tallywing.functions.dates import calendar_year
 from tallywing.sources.catalog import CatalogDatabase
 from tallywing.sources.datasets import OBSERVATION_COLUMNS, SCHEMAS, SITE_KEY, read_tables, table_path
 from tallywing.sources.warehouse import Warehouse
 
-# Labels of the town size and site size codes. Dashboards filter on this exact text, "5,0001" included.
+# Labels of the town size and site size codes. They are output values, so "5,0001" stays as it is.
 POPULATION_LABELS = {1: "a. <5,000", 2: "b. 5,0001 - 25,000", 3: "c. 25,000 - 100,000", 4: "d. >100,000"}
 SITE_SIZE_LABELS = {
     "0.01": "a. <1 sq. m",
@@ -28,7 +28,7 @@ COUNTRY = "left(subnational1_code, 2)"
 REGION = "right(subnational1_code, 2)"
 POPULATION_CODE = as_decimal("population_atleast")
 POPULATION_CITY = decoded(POPULATION_CODE, POPULATION_LABELS)
-SITE_SIZE = decoded("count_area_size_sq_m_atleast", SITE_SIZE_LABELS)
+SITE_SIZE = decoded(as_code("count_area_size_sq_m_atleast"), SITE_SIZE_LABELS)
 
 SOURCE_COLUMNS = {
     "birds": OBSERVATION_COLUMNS,
@@ -48,7 +48,7 @@ _SAME_SPECIES = "species_code = listed_code"
 # An impossible date is an error only in a row that the model keeps. Asking for a flag of each joined table stops
 # the optimizer from moving a filter on the date below the joins, where it would meet the unmatched rows too.
 _OBS_DATE = (
-    "CASE WHEN has_site AND has_species"
+    "CASE WHEN has_site AND has_species AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL"
     " THEN make_date(try_cast(year AS BIGINT), try_cast(month AS BIGINT), try_cast(day AS BIGINT)) END"
 )
 _ALL_BIRDS_COLUMNS = [

@@ -56,6 +56,13 @@ def test_codes_are_read_to_three_decimals(spark):
     check(spark, "double", {1.0004: Decimal(1), 1e-5: Decimal(0)}, casts.as_decimal("value"))
 
 
+def test_codes_compare_as_text_or_by_value(spark):
+    check(spark, "string", {"1.010": "1.010"}, casts.as_code("value"))
+    check(spark, "double", {1.010: "1.01", 0.01: "0.01"}, casts.as_code("value"))
+    check(spark, "decimal(6, 3)", {Decimal("375.010"): "375.01"}, casts.as_code("value"))
+    check(spark, "bigint", {375: None}, casts.decoded(casts.as_code("value"), {"375.01": "large"}))
+
+
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [

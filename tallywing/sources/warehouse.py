@@ -123,7 +123,7 @@ class Warehouse:
         self._switch(name, Version(current.schema, [*folders, self._write(name, rows, suffix)], retired, notes))
 
     def unused_folders(self, name: str) -> list[str]:
-        """List the folders of earlier and failed writes, which can go once their readers have finished."""
+        """List the folders that the table no longer uses. They can go once no reader or writer is running."""
         used = {folder.partition("/")[0] for folder in self.version(name).folders}
         return [f"{self._folder(name)}/{folder}" for folder in visible_names(self._folder(name)) if folder not in used]
 

@@ -1,6 +1,7 @@
 """Batches may come in any order, twice, or be cut short by a stop."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,6 @@ from tallywing.incremental.batches import in_batches
 from tallywing.incremental.events import append_new_rows
 from tallywing.incremental.totals import YearlyTotals
 from tallywing.sources.datasets import read_tables
-from tallywing.sources.files import Journal
-from tallywing.sources.warehouse import Warehouse
 from tests.helpers import assert_matches_sql, assert_rows, failing, table
 
 
@@ -51,12 +50,9 @@ def test_events_land_once_despite_ties_and_a_stop(spark, warehouse, monkeypatch)
     )
     append_new_rows(warehouse, "events", events.where("id <= 2"))
     first_files = set(warehouse.read("events").inputFiles())
+    stopping_journal = SimpleNamespace(latest=warehouse.journal("events").latest, add=stop)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(
-            warehouse,
-            "journal",
-            lambda name: type("Stopping", (Journal,), {"add": stop})(Warehouse.journal(warehouse, name).folder),
-        )
+        patched.setattr(warehouse, "journal", lambda name: stopping_journal)
         append_new_rows(warehouse, "events", events.where("id <= 4"))
     for visible in (4, 5, 5):
         append_new_rows(warehouse, "events", events.where(F.col("id") <= visible))

@@ -66,6 +66,11 @@ def test_main_model(observations):
     )
 
 
+def test_town_size_labels_can_be_replaced(sources):
+    model = models.all_birds(sources["birds"], sources["sites"], sources["species"], population_labels={4: "It's big"})
+    assert_rows(model.dropna(subset="population_city").select("loc_id", "population_city"), [("L4", "It's big")])
+
+
 def test_an_impossible_date_fails_only_in_a_kept_row_and_only_when_used(spark, sources, warehouse):
     impossible = {"month": 2, "day": 30}
     dropped = [impossible | change for change in ({"valid": 0}, {"loc_id": "unknown"}, {"species_code": "unknown"})]

@@ -3,16 +3,13 @@
 Every pass is written to the shared working space, so plans stay short and a lost executor costs one pass at most.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.operators.joins import join_groups, with_match_count
 from tallywing.sources.scratch import materialize, materialize_counted
-from tallywing.sources.tasks import shipped
 
 _JUMPS_PER_PASS = 3
 
@@ -49,57 +46,46 @@ def find_roots(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, finished, roots).drop("done").unionByName(stranded, allowMissingColumns=True)
 
 
-def _contract(edges: DataFrame, salt: int) -> tuple[DataFrame, DataFrame]:
-    """Let each node join the neighbour, or itself, with the smallest hash; returns its `leader` and the new edges."""
+def _leaders(edges: DataFrame, number: int) -> DataFrame:
+    """Let each node follow the first of its neighbours and itself, in the order of pass `number`.
+
+    Even passes order the nodes by value, which folds a star around its smallest node at once. Odd passes order them
+    by a fresh hash, which shrinks any graph by a constant share.
+    """
 
     def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node"))
+        lot = F.xxhash64(F.lit(number), end) if number % 2 else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("best"))
-    leaders = materialize(ends.groupBy("node").agg(F.min("best")["node"].alias("leader")), "leaders")
-    contracted = (
+    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    return (
         edges.join(leaders.toDF("a", "new_a"), "a")
         .join(leaders.toDF("b", "new_b"), "b")
         .where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
     )
-    return leaders, contracted.distinct()
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    leaders = {}
-
-    def find(node: object) -> object:
-        while leaders.setdefault(node, node) != node:
-            leaders[node] = leaders[leaders[node]]
-            node = leaders[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            leaders[find(a)] = find(b)
-    if leaders:
-        columns = {"node": list(leaders), "component": [find(node) for node in leaders]}
-        yield pa.record_batch({name: pa.array(values, node_type) for name, values in columns.items()})
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges (`a`, `b`) the same `component` as all nodes that it reaches.
 
-    Each pass contracts the graph, and fresh hashes shrink it by a constant share whatever its shape (Boegeholz,
-    Brand and Todor, "In-database connected component analysis", 2020). Once the edges that remain are counted to
-    be few, one task joins them up, which spares the last dozen passes.
+    Each pass merges nodes into a neighbour, until no edge is left (Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). The merges are then unwound from the last to the first.
     """
-    edges, num_edges = materialize_counted(edges.select("a", "b"), "edges")
-    contractions = []
-    while num_edges > max_edges_per_task:
-        leaders, contracted = _contract(edges, salt=len(contractions))
-        contractions.append(leaders)
-        edges, num_edges = materialize_counted(contracted, "edges")
-
-    components = edges.coalesce(1).mapInArrow(shipped(_union_find), edges.toDF("node", "component").schema)
-    for leaders in reversed(contractions):
+    edges, passes = materialize(edges.select("a", "b"), "edges"), []
+    while True:
+        passes.append(materialize(_leaders(edges, len(passes)), "leaders"))
+        edges, num_edges = materialize_counted(_contracted(edges, passes[-1]), "edges")
+        if not num_edges:
+            break
+
+    components = passes.pop().toDF("node", "component")
+    for leaders in reversed(passes):
         resolved = join_groups(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
         components = resolved.select("node", F.coalesce("component", "leader").alias("component"))
     return components

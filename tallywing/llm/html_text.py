@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,8 @@ class _Element:
     block: str = ""
     outer: "_Element | None" = None
     article: "_Element | None" = None
+    furniture: "_Element | None" = None
     unseen: bool = False
-    furniture: bool = False
     link: bool = False
     main: bool = False
     first: int = 0
@@ -89,12 +90,14 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         outer=parent if parent.tag in _CONTAINERS or parent.outer is None else parent.outer,
         article=parent.article,
         unseen=parent.unseen or hidden or tag in _UNSEEN or (furniture and tag == "span"),
-        furniture=parent.furniture or furniture,
+        furniture=parent.furniture,
         link=parent.link or (tag == "a" and "href" in attributes),
         main=parent.main or is_main,
     )
     if tag == "article" and parent.article is None:
         element.article = element
+    if furniture:
+        element.furniture = element
     return element
 
 
@@ -131,7 +134,7 @@ class _LineReader(HTMLParser):
         if element.unseen:
             return
         if not data.isspace():
-            if self._source is not None and self._source.furniture != element.furniture:
+            if self._source is not None and self._source.furniture is not element.furniture:
                 self._end_line()
             self._source = self._source or element
             self._linked += len(data.strip()) if element.link else 0
@@ -189,12 +192,32 @@ def _region_of(line: _Line, before: list[int]) -> _Element:
     return element
 
 
-def _content(lines: list[_Line]) -> list[_Line]:
-    possible = [not line.element.furniture for line in lines]
+def _may_be_content(lines: list[_Line]) -> list[bool]:
+    """Rule out the furniture, and where a page marks its main part or its articles, everything outside these."""
+    before = [0, *accumulate(len(line.text) - line.linked for line in lines)]
+    titles = [0, *accumulate(line.element.block == "h1" for line in lines)]
+
+    def wraps_page(element: _Element) -> bool:
+        # Whatever its name suggests, an element with a title and most of the text is no furniture.
+        has_most = 2 * (before[element.end] - before[element.first]) > before[-1]
+        return element.tag in (*_CONTAINERS, "form") and has_most and titles[element.end] > titles[element.first]
+
+    possible = [line.element.furniture is None or wraps_page(line.element.furniture) for line in lines]
     for is_marked in (lambda element: element.main, lambda element: element.article is not None):
         marked = [may and is_marked(line.element) for may, line in zip(possible, lines)]
         if any(may and not line.is_link for may, line in zip(marked, lines)):
             possible = marked
+    return possible
+
+
+def _continues(region: _Element, best: _Element) -> bool:
+    """An article may come in several sections of one kind."""
+    alike = (region.outer, region.tag, region.names) == (best.outer, best.tag, best.names)
+    return region is best or (alike and bool(region.names.strip() or region.tag == "section"))
+
+
+def _content(lines: list[_Line]) -> list[_Line]:
+    possible = _may_be_content(lines)
     # The text of links and of the page's furniture counts as markup.
     plain = np.array([may * max(len(line.text) - line.linked, 0) for may, line in zip(possible, lines)])
     if not plain.any():
@@ -207,11 +230,11 @@ def _content(lines: list[_Line]) -> list[_Line]:
         weights[_region_of(lines[number], before)] += plain[number]
     titles = [number for number, line in enumerate(lines) if plain[number] and line.element.block == "h1"][:1]
     best = max(weights, key=lambda at: weights[at] * (4 if any(at.first <= title < at.end for title in titles) else 1))
-    # An article may come in several sections of one kind, and its title may stand just before them.
     inside = np.zeros(len(lines), bool)
     for region in weights:
-        if (region.outer, region.tag, region.names) == (best.outer, best.tag, best.names):
+        if _continues(region, best):
             inside[region.first : region.end] = True
+    # The title may stand just before the body.
     for title in titles:
         if 0 < before[inside.argmax()] - before[title] <= 3:
             inside[title : inside.argmax()] = True

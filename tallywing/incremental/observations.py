@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.functions.dates import calendar_year
-from tallywing.operators.merge import merge_into, newest_per_key
+from tallywing.operators.joins import join_groups
+from tallywing.operators.merge import MergedTable, newest_per_key
 from tallywing.plans.models import all_birds
 from tallywing.session import side_by_side
 from tallywing.sources.datasets import OBSERVATION_COLUMNS
-from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
 
 UPDATE_ORDER = ["edited_at", "update_id"]
@@ -23,18 +23,22 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def with_updates(birds: DataFrame, updates: DataFrame) -> DataFrame:
     """Return `birds` with each winning update as the only row of its obs_id."""
-    untouched = birds.join(updates.select("obs_id"), "obs_id", "left_anti")
+    untouched = join_groups(birds, updates.select("obs_id").dropna().distinct(), ["obs_id"], "left_anti")
     return untouched.select(*OBSERVATION_COLUMNS).union(winning_updates(updates).select(*OBSERVATION_COLUMNS))
 
 
-def upsert_birds(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Merge updates into the stored table `birds` as `with_updates` does; the rest go to `rejected_updates`."""
-    winners, _ = side_by_side(
+def upsert_birds(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Merge updates into the stored table `birds` as `with_updates` does, and return the merged table.
+
+    Updates without an obs_id go to `rejected_updates`.
+    """
+    birds = MergedTable(warehouse, "birds", ["obs_id"])
+    side_by_side(
         warehouse.spark,
-        partial(materialize, winning_updates(updates), "winning-updates"),
+        partial(birds.merge, winning_updates(updates)),
         partial(warehouse.replace, "rejected_updates", updates.where(F.col("obs_id").isNull())),
     )
-    merge_into(warehouse, "birds", winners, ["obs_id"])
+    return birds.read()
 
 
 def store_by_year(warehouse: Warehouse, birds: DataFrame, sites: DataFrame, species: DataFrame) -> None:

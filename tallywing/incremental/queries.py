@@ -22,8 +22,7 @@ def birds_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations, and merge the corrected and late ones into them."""
     warehouse = Warehouse.scratch(spark, "birds")
     warehouse.replace("birds", read_table(spark, data_dir, "birds"))
-    observations.upsert_birds(warehouse, read_table(spark, data_dir, "bird_updates"))
-    return warehouse.read("birds")
+    return observations.upsert_birds(warehouse, read_table(spark, data_dir, "bird_updates"))
 
 
 def top_birds_incremental(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.operators.merge import merge_into
+from tallywing.operators.merge import MergedTable
 from tallywing.operators.sequences import condense_runs
 from tallywing.sources.datasets import TICKET_COLUMNS
 from tallywing.sources.warehouse import Warehouse
@@ -23,6 +23,10 @@ def _change_versions(changes: DataFrame) -> DataFrame:
     return changes.select(*TICKET_COLUMNS, "change_id", (F.col("change_kind") == "delete").alias("is_deleted"))
 
 
+def _versions(warehouse: Warehouse) -> MergedTable:
+    return MergedTable(warehouse, TABLE, ["id"], _VERSION_ORDER)
+
+
 def store_snapshot(warehouse: Warehouse, tickets: DataFrame) -> None:
     """Start the stored ticket table from a snapshot, unless it has been started before."""
     if not warehouse.exists(TABLE):
@@ -35,12 +39,12 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     A deleted ticket stays as a marker with the time of its deletion. So batches may come in any order or twice,
     and an older change never revives it.
     """
-    merge_into(warehouse, TABLE, _change_versions(changes), ["id"], _VERSION_ORDER)
+    _versions(warehouse).merge(_change_versions(changes))
 
 
 def current_tickets(warehouse: Warehouse) -> DataFrame:
     """Read the tickets that exist after all batches so far."""
-    return warehouse.read(TABLE).where(~F.col("is_deleted")).select(*TICKET_COLUMNS)
+    return _versions(warehouse).read().where(~F.col("is_deleted")).select(*TICKET_COLUMNS)
 
 
 def status_history(tickets: DataFrame, changes: DataFrame) -> DataFrame:

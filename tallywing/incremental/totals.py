@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.functions.dates import calendar_year
-from tallywing.incremental.observations import UPDATE_ORDER
+from tallywing.incremental.observations import UPDATE_ORDER, winning_updates
+from tallywing.operators.joins import join_groups
 from tallywing.plans.models import all_birds
 from tallywing.sources.datasets import OBSERVATION_COLUMNS
 from tallywing.sources.warehouse import Warehouse
@@ -44,17 +45,10 @@ class YearlyTotals:
     def apply(self, updates: DataFrame) -> None:
         """Bring the totals up to date with one more batch of updates, which may be late or repeated."""
         step = self.warehouse.notes(_UPDATE_LOG).get("step", 0) + 1
-        logged = updates.where(F.col("obs_id").isNotNull()).select(
-            *UPDATE_ORDER, *OBSERVATION_COLUMNS, F.lit(step).alias("step")
-        )
+        logged = winning_updates(updates).select(*UPDATE_ORDER, *OBSERVATION_COLUMNS, F.lit(step).alias("step"))
         self.warehouse.append(_UPDATE_LOG, logged, step=step)
         changes = self._signed_changes(self.warehouse.notes(_TOTALS)["step"])
-        self.warehouse.append(_TOTALS, self._tally(changes), step=step)
-
-    def compact(self) -> None:
-        """Fold the adjustments so far into one row per group."""
-        step = self.warehouse.notes(_TOTALS)["step"]
-        self.warehouse.replace(_TOTALS, _add_up(self.warehouse.read(_TOTALS)), step=step)
+        self.warehouse.append(_TOTALS, self._tally(changes), _add_up, step=step)
 
     def read(self) -> DataFrame:
         """Return the current totals."""
@@ -65,7 +59,7 @@ class YearlyTotals:
         """Return what the log after `counted_step` takes out (`sign` -1) and brings in (`sign` 1)."""
         log = self.warehouse.read(_UPDATE_LOG)
         counted = F.col("step") <= counted_step
-        touched = log.where(~counted).select("obs_id")
+        touched = log.where(~counted).select("obs_id").distinct()
         row, order = F.struct(*OBSERVATION_COLUMNS), F.struct(*UPDATE_ORDER)
         before, after = F.max_by(row, F.when(counted, order)), F.max_by(row, order)
         winners = (
@@ -76,8 +70,8 @@ class YearlyTotals:
             .where(F.col("row").isNotNull())
             .select("row.*", "sign")
         )
-        first_touched = touched.join(log.where(counted), "obs_id", "left_anti")
-        originals = self.birds.join(first_touched, "obs_id", "left_semi")
+        first_touched = touched.join(log.where(counted).select("obs_id").distinct(), "obs_id", "left_anti")
+        originals = join_groups(self.birds, first_touched, ["obs_id"], "left_semi")
         return winners.union(originals.select(*OBSERVATION_COLUMNS, F.lit(-1)))
 
     def _tally(self, signed_birds: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
 """Picking the newest version of each key, and merging such versions into a stored table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.operators.joins import join_groups
-from tallywing.sources.warehouse import FILE_OF_ROW, Warehouse, in_files
-
-# A table's pointer lists the files that merges have replaced. Past this many, a merge writes it afresh.
-MAX_RETIRED_FILES = 20_000
+from tallywing.functions.names import quoted
+from tallywing.sources.warehouse import Warehouse
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -19,30 +17,59 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
-def merge_into(
-    warehouse: Warehouse, name: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **notes
-) -> None:
-    """Merge `changes`, which have the table's columns, into a stored table: wholly or not at all.
+@dataclass(frozen=True)
+class MergedTable:
+    """A stored table together with the changes to it, which `read` and the catalog view `current_<name>` apply.
+
+    A merge only appends its batch to the table `<name>_changes`, so it costs what the batch costs. Once the changes
+    outnumber the stored rows, they are folded into these.
 
-    Without `order`, they replace all stored rows of their keys. With it, each of these keys keeps its newest row,
-    whether stored or changed. Only the files that hold one of the keys are rewritten; they are found by a scan of
-    the key columns alone. `changes` is read more than once.
+    Of all versions of a changed key, the last in `order` wins, and among equals the one merged last. It replaces all
+    stored rows of that key. Rows of other keys stay as they are, repeats included.
     """
-    stored = warehouse.read(name)
-    changes, changed_keys = changes.select(*stored.columns), changes.select(*keys).distinct()
-    places = stored.select(*keys, F.expr(FILE_OF_ROW).alias("file"))
-    room = max(MAX_RETIRED_FILES - len(warehouse.version(name).retired), 0)
-    touched_files = join_groups(places, changed_keys, keys, "left_semi").select("file").distinct()
-    touched = [row.file for row in touched_files.orderBy("file").limit(room + 1).collect()]
-
-    def merged(rows: DataFrame) -> DataFrame:
-        kept = join_groups(rows, changed_keys, keys, "left_anti")
-        if not order:
-            return kept.union(changes)
-        versions = join_groups(rows, changed_keys, keys, "left_semi").union(changes)
-        return kept.union(newest_per_key(versions, keys, order))
-
-    if len(touched) > room:
-        warehouse.replace(name, merged(stored), **notes)
-    else:
-        warehouse.append(name, merged(stored.where(in_files(touched))), retire=touched, **notes)
+
+    warehouse: Warehouse
+    name: str
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+
+    @property
+    def _log(self) -> str:
+        return f"{self.name}_changes"
+
+    def merge(self, changes: DataFrame) -> None:
+        """Merge a batch with the table's columns, wholly or not at all. Merging it again changes nothing."""
+        warehouse = self.warehouse
+        step = warehouse.notes(self._log).get("step", 0) + 1
+        batch = changes.select(*warehouse.read(self.name).columns, F.lit(step).alias("_step"))
+        warehouse.append(self._log, newest_per_key(batch, self.keys, [*self.order, "_step"]), step=step)
+        if warehouse.notes(self._log)["num_rows"] > warehouse.notes(self.name).get("num_rows", 0):
+            # After a stop between these two writes, the changes apply once more, to the same effect.
+            warehouse.replace(self.name, self.read())
+            warehouse.replace(self._log, batch.limit(0), step=step)
+        if warehouse.database:
+            tables = map(warehouse.catalog.full_name, (self.name, self._log))
+            warehouse.catalog.define_view(f"current_{self.name}", self._select(*tables))
+
+    def read(self) -> DataFrame:
+        """Return the rows after all merges so far."""
+        stored = self.warehouse.read(self.name)
+        if not self.warehouse.exists(self._log):
+            return stored
+        select = self._select("{stored}", "{changes}")
+        return self.warehouse.spark.sql(select, stored=stored, changes=self.warehouse.read(self._log))
+
+    def _select(self, stored: str, changes: str) -> str:
+        columns, keys, order = (
+            ", ".join(map(quoted, names))
+            for names in (self.warehouse.read(self.name).columns, self.keys, [*self.order, "_step"])
+        )
+        same_key = " AND ".join(f"stored.{key} <=> changed.{key}" for key in map(quoted, self.keys))
+        changed = f"JOIN (SELECT DISTINCT {keys} FROM {changes}) changed ON {same_key}"
+        rivals = f"UNION ALL SELECT *, 0 FROM {stored} stored SEMI {changed}" if self.order else ""
+        return f"""
+            SELECT * FROM {stored} stored ANTI {changed}
+            UNION ALL
+            SELECT newest.* FROM (
+                SELECT max_by(struct({columns}), struct({order})) AS newest
+                FROM (SELECT * FROM {changes} {rivals}) GROUP BY {keys})"""

@@ -1,5 +1,6 @@
 """Session settings, and running independent Spark jobs side by side."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each overridden setting of a session, its own value and then those of the open blocks.
+_OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_OVERRIDING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or get a session with the library's defaults, overridden by `settings`."""
@@ -32,18 +37,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` to the session inside the block, and restore the earlier values after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+    """Apply `settings` to the session inside the block, and restore the earlier values after it.
+
+    The blocks of several threads may end in any order.
+    """
+    block = object()
+
+    def apply(key: str) -> None:
+        *_, value = _OVERRIDES[spark, key].values()
+        if value is None:
+            spark.conf.unset(key)
+        else:
             spark.conf.set(key, value)
+
+    try:
+        with _OVERRIDING:
+            for key, value in settings.items():
+                _OVERRIDES.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+            for key in settings:
+                apply(key)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _OVERRIDING:
+            for key in settings:
+                del _OVERRIDES[spark, key][block]
+                apply(key)
+                if len(_OVERRIDES[spark, key]) == 1:
+                    del _OVERRIDES[spark, key]
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

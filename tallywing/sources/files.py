@@ -5,6 +5,7 @@ import json
 import os
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 
 CHUNK_SIZE = 1 << 20
 
+_ENTRY_NAME = "{:012d}.json"
 _SCHEME = re.compile(r"([a-z][a-z0-9+.-]*):/")
 
 
@@ -120,19 +122,29 @@ class Journal:
 
     def latest(self) -> dict | None:
         """Return the last entry, or None before the first."""
-        names = visible_names(self.folder)
-        return json.loads(self._read(names[-1])) if names else None
+        count = self._count()
+        return json.loads(self._read(count)) if count else None
 
     def add(self, entry: dict) -> None:
         """Make `entry` the last one, in one step."""
-        names, content = visible_names(self.folder), json.dumps(entry).encode()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        name = f"{number:012d}.json"
-        with writing_files(self.folder) as pending, pending.create(name) as stream:
+        number, content = self._count() + 1, json.dumps(entry).encode()
+        with writing_files(self.folder) as pending, pending.create(_ENTRY_NAME.format(number)) as stream:
             stream.write(content)
-        if self._read(name) != content:
+        if self._read(number) != content:
             raise RuntimeError(f"Another writer added to {self.folder} at the same moment.")
 
-    def _read(self, name: str) -> bytes:
-        with open_file(f"{self.folder}/{name}") as stream:
+    def _count(self) -> int:
+        """Find the last number by bisection; listing the folder would take longer with every entry."""
+        system, folder = _locate(self.folder)
+
+        def is_free(number: int) -> bool:
+            return system.get_file_info(f"{folder}/{_ENTRY_NAME.format(number)}").type == fs.FileType.NotFound
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
+
+    def _read(self, number: int) -> bytes:
+        with open_file(f"{self.folder}/{_ENTRY_NAME.format(number)}") as stream:
             return stream.read()

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,21 @@ from tallywing.sources.files import qualified
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
+    is_local = re.fullmatch(r"local(\[.*\])?", context.master)
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not folder and not is_local:
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallywing-"))
-    return context.getCheckpointDir()
+    if not folder:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallywing-"))
+    folder = qualified(spark, folder or context.getCheckpointDir())
+    if folder.startswith("/") and not is_local:
+        warnings.warn(f"{folder} must be mounted on every machine. If it is, write it as file://{folder}.", stacklevel=1)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`. Only a local session may leave that setting unset."""
-    return f"{qualified(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:16]}"
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:

@@ -7,7 +7,7 @@ make up the table. Readers see the old table or the new one, never a mix, and no
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,17 +19,17 @@ from tallywing.sources.catalog import CatalogDatabase
 from tallywing.sources.files import Journal, qualified, visible_names
 from tallywing.sources.scratch import scratch_folder
 
-# A row's file, as `folder/file`. Spark applies filters on it while it lists files, before reading any.
-FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -2)"
+# This many appended folders of one size are rewritten as one.
+_FAN_IN = 8
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the files of `folders` except those in `retired`, and its writer's `notes`."""
+    """One state of a table: its `folders`, the last of which come from `appends` appends, and its writer's `notes`."""
 
     schema: dict
     folders: list[str] = field(default_factory=list)
-    retired: list[str] = field(default_factory=list)
+    appends: int = 0
     notes: dict = field(default_factory=dict)
 
 
@@ -63,6 +63,10 @@ class Warehouse:
         """Open a record of progress that lives as long as the warehouse."""
         return Journal(f"{self.root}/_progress/{name}")
 
+    def checkpoint(self, name: str) -> str:
+        """Return the folder in which the stream `name` keeps its progress and state."""
+        return f"{self.root}/_checkpoints/{name}"
+
     def exists(self, name: str) -> bool:
         """Tell whether a write of the table has ever finished."""
         return self._versions(name).latest() is not None
@@ -81,9 +85,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """Read the table as it is now. Later writes don't change the result."""
         version = self.version(name)
-        folders = [f"{self._folder(name)}/{folder}" for folder in version.folders]
-        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
-        return rows.where(f"NOT {in_files(version.retired)}") if version.retired else rows
+        return self._read(name, version, version.folders)
 
     def replace(self, name: str, rows: DataFrame, **notes) -> None:
         """Create the table, or replace its schema and rows, which may be read from the table itself."""
@@ -91,20 +93,25 @@ class Warehouse:
         folder = self._write(name, rows.observe(written, F.count("*").alias("num_rows")))
         self._switch(name, Version(rows.schema.jsonValue(), [folder], notes={**notes, **written.get}))
 
-    def append(self, name: str, rows: DataFrame, retire: Collection[str] = (), **notes) -> None:
-        """Add rows without rewriting earlier ones. The files in `retire` leave the table in the same step."""
+    def append(self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None, **notes) -> None:
+        """Add rows as a new folder, and their number to the note `num_rows`.
+
+        Appended folders are merged like the digits of a counter, through `fold` if that is given. So their number,
+        and the number of times that a row is rewritten, grow only with the logarithm of the number of appends.
+        """
         if not self.exists(name):
             return self.replace(name, rows, **notes)
-        current = self._matching_version(name, rows)
-        folders, retired = [], {*current.retired, *retire}
-        for folder in current.folders:
-            leaf = folder.rpartition("/")[2]
-            gone = {file for file in retired if file.startswith(f"{leaf}/")}
-            if gone and len(gone) == len(visible_names(f"{self._folder(name)}/{folder}")):
-                retired -= gone
-            else:
-                folders.append(folder)
-        self._switch(name, Version(current.schema, [*folders, self._write(name, rows)], sorted(retired), notes))
+        current, carries = self._matching_version(name, rows), 0
+        while (current.appends + 1) % _FAN_IN ** (carries + 1) == 0:
+            carries += 1
+        kept, added = len(current.folders) - carries * (_FAN_IN - 1), Observation()
+        rows = rows.observe(added, F.count("*").alias("num_rows"))
+        if carries:
+            rows = rows.union(self._read(name, current, current.folders[kept:]))
+            rows = fold(rows) if fold else rows
+        folders = [*current.folders[:kept], self._write(name, rows)]
+        notes["num_rows"] = current.notes.get("num_rows", 0) + added.get["num_rows"]
+        self._switch(name, Version(current.schema, folders, current.appends + 1, notes))
 
     def replace_divided(self, name: str, rows: DataFrame, division: Column, **notes) -> None:
         """Like `replace`, with one folder for each value of `division`, a whole number or null."""
@@ -119,8 +126,7 @@ class Warehouse:
         current = self._matching_version(name, rows)
         suffix = f"/division={division}"
         folders = [folder for folder in current.folders if not folder.endswith(suffix)]
-        retired = [file for file in current.retired if not f"/{file}".startswith(f"{suffix}/")]
-        self._switch(name, Version(current.schema, [*folders, self._write(name, rows, suffix)], retired, notes))
+        self._switch(name, Version(current.schema, [*folders, self._write(name, rows, suffix)], notes=notes))
 
     def unused_folders(self, name: str) -> list[str]:
         """List the folders that the table no longer uses. They can go once no reader or writer is running."""
@@ -130,11 +136,11 @@ class Warehouse:
     def publish(self, name: str) -> None:
         """Point the catalog at the table's current files. Every write does this by itself."""
         version, folder = self.version(name), self._folder(name)
-        if len(version.folders) == 1 and not version.retired:
+        if len(version.folders) == 1:
             self.catalog.point_table(name, f"{folder}/{version.folders[0]}", StructType.fromJson(version.schema))
         else:
             files = quoted(f"{folder}/{{{','.join(version.folders)}}}")
-            self.catalog.define_view(name, f"SELECT * FROM parquet.{files} WHERE NOT {in_files(version.retired)}")
+            self.catalog.define_view(name, f"SELECT * FROM parquet.{files}")
 
     def _folder(self, name: str) -> str:
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
@@ -151,6 +157,10 @@ class Warehouse:
             raise ValueError(f"Table {name} holds {stored}, not {rows.schema.simpleString()}.")
         return current
 
+    def _read(self, name: str, version: Version, folders: list[str]) -> DataFrame:
+        paths = (f"{self._folder(name)}/{folder}" for folder in folders)
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
     def _write(self, name: str, rows: DataFrame, suffix: str = "") -> str:
         folder = uuid.uuid4().hex + suffix
         rows.write.parquet(f"{self._folder(name)}/{folder}")
@@ -160,8 +170,3 @@ class Warehouse:
         self._versions(name).add(asdict(version))
         if self.database:
             self.publish(name)
-
-
-def in_files(files: Collection[str]) -> str:
-    """Return the SQL condition that a stored row lies in one of `files`, given as `FILE_OF_ROW` gives them."""
-    return f"{FILE_OF_ROW} IN ({', '.join(map(repr, files))})" if files else "false"

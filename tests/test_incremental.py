@@ -64,12 +64,13 @@ def test_upserting_twice_changes_nothing_and_quarantines_updates_without_id(spar
     birds, updates = read_tables(spark, awkward_data_dir, "birds", "bird_updates")
     warehouse.replace("birds", birds.repartition(40))
     for _ in range(2):
-        observations.upsert_birds(warehouse, updates)
-    assert_matches_sql(warehouse.read("birds"), awkward_data_dir, queries_sql.BIRDS_UPSERT_SQL)
+        merged = observations.upsert_birds(warehouse, updates)
+    assert_matches_sql(merged, awkward_data_dir, queries_sql.BIRDS_UPSERT_SQL)
     assert_rows(warehouse.read("rejected_updates"), updates.where("obs_id IS NULL"))
 
 
 def test_totals_follow_late_repeated_and_interrupted_batches(spark, awkward_data_dir, warehouse, monkeypatch):
+    monkeypatch.setattr("tallywing.sources.warehouse._FAN_IN", 2)
     *sources, updates = read_tables(spark, awkward_data_dir, "birds", "sites", "species", "bird_updates")
     totals = YearlyTotals(warehouse, *sources)
     totals.start()
@@ -80,7 +81,6 @@ def test_totals_follow_late_repeated_and_interrupted_batches(spark, awkward_data
         totals.apply(second)
     totals.start()
     totals.apply(first)
-    totals.compact()
     stored_rows = warehouse.read("yearly_totals").count()
     totals.apply(second)
     assert warehouse.read("yearly_totals").count() == stored_rows

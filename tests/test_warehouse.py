@@ -1,10 +1,10 @@
-from pathlib import Path
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallywing.operators import merge
+from tallywing.operators.merge import MergedTable
 from tallywing.plans.tables import copy_table, load_records
 from tallywing.session import overridden, side_by_side
 from tallywing.sources.scratch import scratch_folder
@@ -68,16 +68,26 @@ def test_one_division_is_replaced_and_the_others_keep_their_files(spark, warehou
     assert len(others) == 2 and others <= set(warehouse.read("years").inputFiles())
 
 
-@pytest.mark.parametrize("max_retired", [0, 100])
-def test_a_merge_rewrites_only_the_files_with_its_keys(spark, warehouse, monkeypatch, max_retired):
-    monkeypatch.setattr(merge, "MAX_RETIRED_FILES", max_retired)
-    warehouse.replace("pairs", spark.range(0, 8, 1, 4).withColumn("text", F.lit("old")))
-    files = set(warehouse.read("pairs").inputFiles())
-    for text in ("first", "second"):
-        merge.merge_into(warehouse, "pairs", frame(spark, "id bigint, text string", [(1, text), (8, text)]), ["id"])
-    assert_stored(warehouse, "pairs", [(key, "second" if key in (1, 8) else "old") for key in range(9)])
-    in_use = {row[0] for row in warehouse.read("pairs").select("_metadata.file_name").collect()}
-    assert sum(Path(file).name in in_use for file in files) == (3 if max_retired else 0)
+def test_a_scattered_merge_leaves_the_old_files_alone_until_the_changes_outgrow_them(spark, warehouse):
+    warehouse.replace("pairs", spark.range(0, 10, 1, 5).withColumn("text", F.lit("old")))
+    files, pairs = warehouse.read("pairs").inputFiles(), MergedTable(warehouse, "pairs", ["id"])
+    for text, is_folded in [("first", False), ("second", False), ("third", True), ("fourth", True)]:
+        pairs.merge(spark.range(3, 12, 2).withColumn("text", F.lit(text)))
+        expected = [(key, text if key % 2 and key > 1 else "old") for key in [*range(10), 11]]
+        assert_rows(pairs.read(), expected)
+        assert_rows(warehouse.catalog.read("current_pairs"), expected)
+        assert (sorted(warehouse.read("pairs").inputFiles()) != sorted(files)) == is_folded
+
+
+def test_appended_folders_are_compacted_without_the_first(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallywing.sources.warehouse._FAN_IN", 3)
+    folders = []
+    for key in range(11):
+        warehouse.append("numbers", spark.range(key, key + 1, 1, 1))
+        folders.append(warehouse.version("numbers").folders)
+    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3] and folders[-1][0] == folders[0][0]
+    assert_stored(warehouse, "numbers", spark.range(11))
+    assert warehouse.notes("numbers")["num_rows"] == 11
 
 
 def test_a_copy_is_independent_and_recorded(spark, warehouse):
@@ -104,12 +114,28 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch_folder(cluster, "x")
 
 
+def test_a_cluster_is_warned_of_a_bare_local_path(spark):
+    context = SimpleNamespace(master="yarn", _jsc=spark.sparkContext._jsc)
+    with pytest.warns(UserWarning, match="file:///mnt/scratch"):
+        scratch_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/mnt/scratch"}, sparkContext=context), "x")
+
+
 def test_overridden_settings_come_back(spark):
     with overridden(spark, {"spark.sql.shuffle.partitions": "3", "tallywing.test": "on"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("tallywing.test", None)) == ("8", None)
 
 
+def test_overrides_may_end_in_the_order_they_began(spark):
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(overridden(spark, {"tallywing.test": "first"}))
+    second.enter_context(overridden(spark, {"tallywing.test": "second"}))
+    first.close()
+    assert spark.conf.get("tallywing.test") == "second"
+    second.close()
+    assert spark.conf.get("tallywing.test", None) is None
+
+
 def test_jobs_side_by_side_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -10,15 +10,36 @@ from tallywing.functions.ordering import nulls_last_key
 from tallywing.incremental.tickets import current_tickets, merge_changes, store_snapshot
 from tallywing.plans.models import IS_ACCEPTED, all_birds, tickets_per_day
 from tallywing.plans.reports import HEADLINE_METRICS, obs_year, tag_uses
+from tallywing.sources.files import make_folder
 from tallywing.sources.warehouse import Warehouse
-from tallywing.streaming.sinks import BatchTable, StreamJob
-from tallywing.streaming.state import batch_stamp, first_seen
+from tallywing.streaming.replay import stream_folder
+from tallywing.streaming.sinks import BatchTable, Relay, StreamJob
 
 
 def _adding_up(keys: Sequence[str], measures: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda parts: parts.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in measures))
 
 
+def _counting_once(
+    stream: DataFrame, marks: Callable[[DataFrame, int], DataFrame], identity: list[str], table: BatchTable
+) -> Relay:
+    """Add the `marks` of each numbered batch to `table`, but each `identity` only the first time that it comes.
+
+    The marks are made as a batch job, which splits hot keys and leaves one row for each. A second stream remembers
+    the identities in Spark's state store, so it also drops the marks of a batch that was written twice.
+    """
+    warehouse = table.warehouse
+    folder = f"{warehouse.root}/marks-{table.name}"
+    make_folder(folder)
+
+    def write_marks(batch: DataFrame, batch_id: int) -> None:
+        marks(batch, batch_id).write.mode("append").parquet(folder)
+
+    marking = StreamJob(stream, BatchTable(warehouse, f"{table.name}_marks"), write_batch=write_marks)
+    new_marks = stream_folder(warehouse.spark, folder, marks(stream, 0).schema).dropDuplicates(identity)
+    return Relay(marking, StreamJob(new_marks, table))
+
+
 def enrich_observations(birds: DataFrame, sites: DataFrame, species: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append arriving observations to a stored copy of the main model."""
     table = BatchTable(warehouse, "all_birds")
@@ -30,25 +51,31 @@ def enrich_observations(birds: DataFrame, sites: DataFrame, species: DataFrame,
     return StreamJob(birds, table, write_batch=write_batch)
 
 
-def count_observations(observations: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep the exact yearly numbers of checklists, observations and individuals of the streamed main model."""
+def yearly_marks(observations: DataFrame, batch_id: int) -> DataFrame:
+    """Reduce a batch of the main model to its distinct checklists and observations, and its own sum of individuals."""
     ids = observations.select(
         obs_year(),
         "species_count",
         F.col("checklist_id").alias("checklist"),
         F.col("observation_id").alias("observation"),
-        # Individuals are keyed by their batch, so that each batch's sum is new exactly once too.
-        batch_stamp().cast("string").alias("batch"),
+        F.lit(str(batch_id)).alias("batch"),
     )
     marks = ids.unpivot(["obs_year", "species_count"], None, "kind", "id").dropna(subset="id")
-    increments = first_seen(marks, ["obs_year", "kind", "id"], F.sum("species_count").alias("individuals")).select(
-        "obs_year",
+    return marks.groupBy("obs_year", "kind", "id").agg(
         (F.col("kind") == "checklist").cast("long").alias("n_checklists"),
         (F.col("kind") == "observation").cast("long").alias("n_observations"),
-        F.when(F.col("kind") == "batch", F.col("individuals")).alias("total_species"),
+        F.sum(F.when(F.col("kind") == "batch", F.col("species_count"))).alias("total_species"),
+    )
+
+
+def count_observations(birds: DataFrame, sites: DataFrame, species: DataFrame, warehouse: Warehouse) -> Relay:
+    """Keep the main model's exact yearly numbers of checklists, observations and individuals as `birds` arrive."""
+    return _counting_once(
+        birds,
+        lambda batch, batch_id: yearly_marks(all_birds(batch, sites, species), batch_id),
+        ["obs_year", "kind", "id"],
+        BatchTable(warehouse, "count_birds", _adding_up(["obs_year"], HEADLINE_METRICS)),
     )
-    counts = BatchTable(warehouse, "count_birds", _adding_up(["obs_year"], HEADLINE_METRICS), max_parts=1)
-    return StreamJob(increments, counts, "update")
 
 
 def _merge_sightings(parts: DataFrame) -> DataFrame:
@@ -98,9 +125,13 @@ def track_backlog(tickets: DataFrame, changes: DataFrame, warehouse: Warehouse)
     return StreamJob(changes, table, write_batch=write_batch)
 
 
-def count_hashtags(posts: DataFrame, warehouse: Warehouse, length: str = "1 day", slide: str = "6 hours") -> StreamJob:
+def count_hashtags(posts: DataFrame, warehouse: Warehouse, length: str = "1 day", slide: str = "6 hours") -> Relay:
     """Keep the number of distinct posts per hashtag and sliding window."""
     keys = ["window_start", "hashtag"]
-    uses = tag_uses(posts).withColumn("window_start", F.window("created_at", length, slide)["start"])
-    increments = first_seen(uses, [*keys, "post_id"]).selectExpr(*keys, "1L AS n_posts")
-    return StreamJob(increments, BatchTable(warehouse, "hashtag_windows", _adding_up(keys, ["n_posts"])), "update")
+
+    def marks(batch: DataFrame, _: int) -> DataFrame:
+        uses = tag_uses(batch).withColumn("window_start", F.window("created_at", length, slide)["start"])
+        return uses.selectExpr(*keys, "post_id", "1L AS n_posts").distinct()
+
+    table = BatchTable(warehouse, "hashtag_windows", _adding_up(keys, ["n_posts"]))
+    return _counting_once(posts, marks, [*keys, "post_id"], table)

@@ -1,8 +1,11 @@
-"""The streaming jobs over one data folder: each replays a table to its end and returns the stored result."""
+"""The streaming jobs over one data folder: each replays a table to its end and returns the stored result.
+
+Given the same `warehouse` again, a job resumes where it stopped and takes in the files that the table has gained.
+Without one it starts afresh in the shared working space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywing.plans.models import all_birds
 from tallywing.sources.datasets import read_table, read_tables
 from tallywing.sources.warehouse import Warehouse
 from tallywing.streaming import jobs
@@ -10,43 +13,44 @@ from tallywing.streaming.ingest import ingest_archives
 from tallywing.streaming.replay import replay_table
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None) -> tuple[DataFrame, Warehouse]:
+    warehouse = warehouse or Warehouse.scratch(spark, "stream")
+    return replay_table(warehouse, data_dir, name), warehouse
+
+
+def stream_archive_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load checklist archives as they arrive, and report what each gave."""
-    archives = replay_table(spark, data_dir, "zip_archives")
-    return ingest_archives(archives, Warehouse.scratch(spark, "stream")).catch_up()
+    return ingest_archives(*_replay(spark, data_dir, "zip_archives", warehouse)).catch_up()
 
 
-def stream_all_birds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_all_birds(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Enrich observations as they arrive."""
-    birds, lookups = replay_table(spark, data_dir, "birds"), read_tables(spark, data_dir, "sites", "species")
-    return jobs.enrich_observations(birds, *lookups, Warehouse.scratch(spark, "stream")).catch_up()
+    birds, warehouse = _replay(spark, data_dir, "birds", warehouse)
+    return jobs.enrich_observations(birds, *read_tables(spark, data_dir, "sites", "species"), warehouse).catch_up()
 
 
-def stream_count_birds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_birds(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the yearly checklist, observation and individual counts current."""
-    observations = all_birds(replay_table(spark, data_dir, "birds"), *read_tables(spark, data_dir, "sites", "species"))
-    return jobs.count_observations(observations, Warehouse.scratch(spark, "stream")).catch_up()
+    birds, warehouse = _replay(spark, data_dir, "birds", warehouse)
+    return jobs.count_observations(birds, *read_tables(spark, data_dir, "sites", "species"), warehouse).catch_up()
 
 
-def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_sightings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each site's species list current."""
-    birds = replay_table(spark, data_dir, "birds")
-    return jobs.track_first_sightings(birds, Warehouse.scratch(spark, "stream")).catch_up()
+    return jobs.track_first_sightings(*_replay(spark, data_dir, "birds", warehouse)).catch_up()
 
 
-def stream_daily_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_tickets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the ticket counts per day and channel current."""
-    tickets = replay_table(spark, data_dir, "tickets")
-    return jobs.count_tickets(tickets, Warehouse.scratch(spark, "stream")).catch_up()
+    return jobs.count_tickets(*_replay(spark, data_dir, "tickets", warehouse)).catch_up()
 
 
-def stream_ticket_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticket_backlog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the number of tickets per channel and status current from the change feed."""
-    tickets, changes = read_table(spark, data_dir, "tickets"), replay_table(spark, data_dir, "ticket_changes")
-    return jobs.track_backlog(tickets, changes, Warehouse.scratch(spark, "stream")).catch_up()
+    changes, warehouse = _replay(spark, data_dir, "ticket_changes", warehouse)
+    return jobs.track_backlog(read_table(spark, data_dir, "tickets"), changes, warehouse).catch_up()
 
 
-def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtag_windows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count hashtags over sliding one-day windows."""
-    posts = replay_table(spark, data_dir, "posts")
-    return jobs.count_hashtags(posts, Warehouse.scratch(spark, "stream")).catch_up()
+    return jobs.count_hashtags(*_replay(spark, data_dir, "posts", warehouse)).catch_up()

@@ -3,28 +3,34 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallywing.sources.datasets import read_table, table_path
-from tallywing.sources.files import visible_names
-from tallywing.sources.scratch import scratch_folder
+from tallywing.sources.warehouse import Warehouse
 
-_ROWS_WORTH_A_TASK = 25_000
 _MAX_FILES_PER_CORE = 4
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files at `path` where they lie, and those added later, however old their dates are."""
+    most = _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {"maxFilesPerTrigger": min(files_per_batch or most, most), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def replay_table(warehouse: Warehouse, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """Stream all rows of a source table in `batches` batches, or in more where those would be too large.
 
-    A table of enough files is streamed where it lies, and files added to it later follow. One of fewer files is
-    first cut into smaller ones, in the shared working space.
+    A batch is made of whole files, so the table's files are first delivered, in pieces, to an inbox in the warehouse.
+    Spark logs what it has delivered: another call delivers only the files that are new, and streams the same inbox.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    num_files, cores = len(table.inputFiles()), spark.sparkContext.defaultParallelism
-    if num_files < max(batches, 2):
-        folder, rows_per_batch = scratch_folder(spark, f"{name}-arrivals"), ceil(table.count() / batches)
-        tasks_per_batch = max(min(rows_per_batch // _ROWS_WORTH_A_TASK, cores), 1)
-        table.write.option("maxRecordsPerFile", ceil(rows_per_batch / tasks_per_batch)).parquet(folder)
-        num_files = len(visible_names(folder))
+    spark, inbox = warehouse.spark, f"{warehouse.root}/inbox-{name}"
+    table = read_table(spark, data_dir, name)
+    # As a pattern, the path may name a file as well as a folder.
+    source = stream_folder(spark, table_path(data_dir, f"{{{name}}}"), table.schema)
+    delivery = source.writeStream.trigger(availableNow=True).option("maxRecordsPerFile", ceil(table.count() / batches))
+    delivery.start(inbox, "parquet", checkpointLocation=warehouse.checkpoint(f"inbox-{name}")).awaitTermination()
+
+    num_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
     leaving_one_for_the_last = (num_files - 1) // (batches - 1) if batches > 1 else num_files
-    files_per_batch = max(min(ceil(num_files / batches), leaving_one_for_the_last, _MAX_FILES_PER_CORE * cores), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return stream_folder(spark, inbox, table.schema, max(min(ceil(num_files / batches), leaving_one_for_the_last), 1))

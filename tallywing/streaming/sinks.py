@@ -29,25 +29,20 @@ class BatchTable:
     """A stored table to which each batch adds its rows once.
 
     With a `fold`, the rows are partial results, such as counts, that `fold` merges into one row per key. A batch
-    then writes only its own part and `read` merges the parts; a table with `max_parts` of them is stored merged.
+    then writes only its own part, and the parts are merged when they are read or compacted.
     """
 
     warehouse: Warehouse
     name: str
     fold: Callable[[DataFrame], DataFrame] | None = None
-    max_parts: int = 16
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch, unless the table has it already."""
-        stored = self.warehouse.version(self.name) if self.warehouse.exists(self.name) else None
-        if stored and stored.notes.get("batch_id", -1) >= batch_id:
+        if self.warehouse.notes(self.name).get("batch_id", -1) < batch_id:
+            self.warehouse.append(self.name, self._folded(rows), self.fold, batch_id=batch_id)
+        else:
             # A stream's state advances only when its batch is computed.
             rows.write.format("noop").mode("append").save()
-        elif stored and self.fold and len(stored.folders) >= self.max_parts:
-            merged = self.fold(rows.unionByName(self.warehouse.read(self.name)))
-            self.warehouse.replace(self.name, merged, batch_id=batch_id)
-        else:
-            self.warehouse.append(self.name, self._folded(rows), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Return the result of all batches so far."""
@@ -78,9 +73,32 @@ class StreamJob:
             writer = writer.trigger(**trigger)
         defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         with _STARTING, overridden(spark, {key: spark.conf.get(key, None) or value for key, value in defaults.items()}):
-            return writer.start(checkpointLocation=f"{self.result.warehouse.root}/_checkpoints/{self.result.name}")
+            return writer.start(checkpointLocation=self.result.warehouse.checkpoint(self.result.name))
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
         return self.result.read()
+
+
+@dataclass(frozen=True)
+class Relay:
+    """Two jobs that run together, of which the second streams what the first has written."""
+
+    first: StreamJob
+    second: StreamJob
+
+    def start(self, **trigger) -> list[StreamingQuery]:
+        """Start or resume both jobs in the background; see `StreamJob.start`."""
+        return [self.first.start(**trigger), self.second.start(**trigger)]
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, and return the second job's stored result."""
+        following = self.second.start()
+        try:
+            self.first.start(availableNow=True).awaitTermination()
+        finally:
+            following.processAllAvailable()
+            following.stop()
+        # A listing that began just before the last write may have missed it.
+        return self.second.catch_up()

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywing.analytics import queries as analytics
+from tallywing.incremental.observations import with_updates
+from tallywing.incremental.totals import YearlyTotals
 from tallywing.operators.joins import join_groups
 from tallywing.plans import models, queries, reports
 from tallywing.quality import queries as quality
 from tallywing.session import overridden
-from tallywing.streaming.jobs import enrich_observations
+from tallywing.streaming.jobs import enrich_observations, yearly_marks
 from tallywing.streaming.sinks import BatchTable
 from tests.helpers import table
 
@@ -43,12 +45,13 @@ def skewed(spark):
     )
 
 
+def like_plain_row(name, rows):
+    plain = table(rows.sparkSession, name, {"update_id": 1}).first().asDict()
+    return rows.withColumns({column: F.lit(value) for column, value in plain.items() if column not in rows.columns})
+
+
 @pytest.fixture
 def busy_sources(spark, skewed):
-    def like_plain_row(name, rows):
-        plain = table(spark, name, {}).first().asDict()
-        return rows.withColumns({column: F.lit(value) for column, value in plain.items() if column not in rows.columns})
-
     birds = like_plain_row("birds", skewed.toDF("loc_id", "how_many"))
     sites = like_plain_row("sites", spark.range(500).select(F.col("id").cast("string").alias("loc_id")))
     return birds, sites, table(spark, "species", {})
@@ -77,6 +80,33 @@ def test_a_streamed_batch_splits_a_busy_site_too(spark, busy_sources, plan_of, w
     assert "SortMergeJoin(skew=true)" in plan_of(results[0])
 
 
+def test_the_marks_of_the_streamed_counts_split_a_busy_site(spark, busy_sources, plan_of):
+    with overridden(spark, AS_IF_LARGE):
+        result = yearly_marks(models.all_birds(*busy_sources), 0)
+        assert len(result.collect()) == 3
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
+def test_applying_updates_splits_a_hot_id_and_reduces_its_updates_first(spark, skewed, plan_of):
+    birds, updates = (like_plain_row(name, skewed.toDF("obs_id", "how_many")) for name in ("birds", "bird_updates"))
+    with overridden(spark, AS_IF_LARGE):
+        result = with_updates(birds, updates)
+        assert len(result.collect()) == 500
+    assert re.search(r"(?s)SortMergeJoin\(skew=true\) LeftAnti.*Functions: \[\]", plan_of(result))
+
+
+def test_the_stored_totals_split_a_hot_id_and_log_only_winners(spark, skewed, plan_of, warehouse):
+    birds, updates = (like_plain_row(name, skewed.toDF("obs_id", "how_many")) for name in ("birds", "bird_updates"))
+    totals = YearlyTotals(warehouse, birds, table(spark, "sites", {}), table(spark, "species", {}))
+    totals.start()
+    totals.apply(updates)
+    assert warehouse.read("update_log").count() == 500
+    with overridden(spark, AS_IF_LARGE):
+        result = totals._signed_changes(0).agg(F.sum("sign"), F.max("how_many"))
+        assert result.collect()[0][0] == 500 - 60_000
+    assert "SortMergeJoin(skew=true) LeftSemi" in plan_of(result)
+
+
 def test_joining_an_aggregate_back_splits_a_hot_key(spark, skewed, plan_of):
     with overridden(spark, AS_IF_LARGE):
         result = join_groups(skewed, skewed.groupBy("key").count(), ["key"]).agg(F.max("value"), F.max("count"))

@@ -1,83 +1,83 @@
-"""A stream that stops after writing a batch, but before Spark has noted that, ends with the right result."""
+"""A stream that stops after writing a batch, but before Spark has noted that, is built anew and ends up right."""
 
-from dataclasses import replace
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallywing import cli
 from tallywing.plans.deliveries import BIRDS
-from tallywing.plans.models import all_birds
-from tallywing.sources.datasets import read_table, read_tables
+from tallywing.sources.datasets import SCHEMAS, table_path
+from tallywing.sources.files import visible_names
 from tallywing.sources.warehouse import Warehouse
-from tallywing.streaming import jobs, queries_sql
-from tallywing.streaming.ingest import ingest_archives
-from tallywing.streaming.replay import replay_table
+from tallywing.streaming import jobs, queries, queries_sql
+from tallywing.streaming.replay import stream_folder
 from tallywing.streaming.sinks import BatchTable
 from tests import plain_csv
 from tests.helpers import assert_matches_sql, assert_rows, table
 
-
-@pytest.fixture
-def warehouse(spark):
-    return Warehouse.scratch(spark, "stream-test")
-
-
-def stop_and_resume(job):
-    write_batch, batches = job.write_batch or job.result.add, []
-
-    def write_then_stop_once(batch, batch_id):
-        write_batch(batch, batch_id)
-        batches.append(batch_id)
-        if batches == [0, 1]:
+# Each job with the table that holds its result, and the checkpoint of the stream that reads its source.
+JOBS = {
+    queries.stream_archive_ingest: ("loaded_archives", "loaded_archives"),
+    queries.stream_all_birds: ("all_birds", "all_birds"),
+    queries.stream_count_birds: ("count_birds", "count_birds_marks"),
+    queries.stream_first_sightings: ("first_sightings", "first_sightings"),
+    queries.stream_daily_tickets: ("tickets_per_day", "tickets_per_day"),
+    queries.stream_ticket_backlog: ("ticket_backlog", "ticket_backlog"),
+    queries.stream_hashtag_windows: ("hashtag_windows", "hashtag_windows_marks"),
+}
+
+
+class _Stopping(Warehouse):
+    """Fails as soon as the result of a job has been stored for the given time."""
+
+    def __init__(self, spark, root, name, writes):
+        super().__init__(spark, root)
+        self._name, self._writes_left = name, writes
+
+    def _switch(self, name, version):
+        super()._switch(name, version)
+        self._writes_left -= name == self._name
+        if name == self._name and not self._writes_left:
             raise InterruptedError
 
-    troubled = replace(job, write_batch=write_then_stop_once)
-    with pytest.raises(StreamingQueryException):
-        troubled.catch_up()
-    result = troubled.catch_up()
-    assert batches == [0, 1, 1, 2]
-    return result
-
-
-def test_enrichment(spark, awkward_data_dir, warehouse):
-    birds, lookups = (
-        replay_table(spark, awkward_data_dir, "birds"), read_tables(spark, awkward_data_dir, "sites", "species")
-    )
-    result = stop_and_resume(jobs.enrich_observations(birds, *lookups, warehouse))
-    assert_matches_sql(result, awkward_data_dir, queries_sql.STREAM_ALL_BIRDS_SQL)
-
 
-def test_yearly_counts(spark, awkward_data_dir, warehouse):
-    birds, lookups = (
-        replay_table(spark, awkward_data_dir, "birds"), read_tables(spark, awkward_data_dir, "sites", "species")
-    )
-    result = stop_and_resume(jobs.count_observations(all_birds(birds, *lookups), warehouse))
-    assert_matches_sql(result, awkward_data_dir, queries_sql.STREAM_COUNT_BIRDS_SQL)
+def stop_and_resume(spark, job, data_dir, root):
+    result_name, checkpoint = JOBS[job]
+    with pytest.raises(StreamingQueryException):
+        job(spark, data_dir, _Stopping(spark, root, result_name, 2 if result_name == checkpoint else 1))
+    warehouse = Warehouse(spark, root)
+    result = job(spark, data_dir, warehouse)
+    assert len(visible_names(f"{warehouse.checkpoint(checkpoint)}/commits")) >= 3
+    return warehouse, result
 
 
-def test_backlog(spark, awkward_data_dir, warehouse):
-    tickets, changes = (
-        read_table(spark, awkward_data_dir, "tickets"), replay_table(spark, awkward_data_dir, "ticket_changes")
-    )
-    result = stop_and_resume(jobs.track_backlog(tickets, changes, warehouse))
-    assert_matches_sql(result, awkward_data_dir, queries_sql.STREAM_TICKET_BACKLOG_SQL)
+@pytest.fixture(scope="module", params=["one file", "many files"])
+def resumed(request, spark, awkward_data_dir, data_dir, tmp_path_factory):
+    """Stop and resume every job, a few at a time."""
+    folder = tmp_path_factory.mktemp("streamed")
+    for name in SCHEMAS:
+        source = table_path(data_dir if name == "zip_archives" else awkward_data_dir, name)
+        if request.param == "one file":
+            shutil.copy(source, folder)
+        else:
+            size = -(-len(rows := pq.read_table(source)) // 5)
+            pq.write_to_dataset(rows, table_path(folder, name), max_rows_per_file=size, row_group_size=size)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(stop_and_resume, spark, job, str(folder), f"{folder}/{job.__name__}") for job in JOBS}
 
 
-@pytest.mark.parametrize(
-    ("source", "job", "sql"),
-    [
-        pytest.param("birds", jobs.track_first_sightings, queries_sql.STREAM_FIRST_SIGHTINGS_SQL, id="first_sightings"),
-        pytest.param("tickets", jobs.count_tickets, queries_sql.STREAM_DAILY_TICKETS_SQL, id="daily_tickets"),
-        pytest.param("posts", jobs.count_hashtags, queries_sql.STREAM_HASHTAG_WINDOWS_SQL, id="hashtag_windows"),
-    ],
-)
-def test_jobs_with_one_source(spark, awkward_data_dir, warehouse, source, job, sql):
-    result = stop_and_resume(job(replay_table(spark, awkward_data_dir, source), warehouse))
-    assert_matches_sql(result, awkward_data_dir, sql)
+@pytest.mark.parametrize("job", list(JOBS)[1:])
+def test_a_resumed_job_matches_its_statement(resumed, awkward_data_dir, job):
+    _, result = resumed[job].result()
+    assert_matches_sql(result, awkward_data_dir, getattr(queries_sql, f"{job.__name__.upper()}_SQL"))
 
 
-def test_archive_ingest(spark, data_dir, warehouse):
-    report = stop_and_resume(ingest_archives(replay_table(spark, data_dir, "zip_archives"), warehouse))
+def test_a_resumed_archive_ingest(resumed, data_dir):
+    warehouse, report = resumed[queries.stream_archive_ingest].result()
 
     files = [file for file in plain_csv.csv_files(data_dir) if file.dataset in BIRDS.datasets]
     expected = []
@@ -96,21 +96,37 @@ def test_archive_ingest(spark, data_dir, warehouse):
     assert warehouse.read("ingest_rejections").count() == rejected
 
 
+def arrive(spark, folder, name, *records):
+    table(spark, name, *records).coalesce(1).write.mode("append").parquet(table_path(folder, name))
+
+
 def test_a_folder_is_streamed_in_place_and_later_files_follow(spark, tmp_path, warehouse):
-    def arrive(key):
-        table(spark, "tickets", {"id": key}).write.mode("append").parquet(str(tmp_path / "tickets.parquet"))
+    for count in (1, 2):
+        arrive(spark, tmp_path, "tickets", {"id": count})
+        tickets = stream_folder(spark, table_path(tmp_path, "tickets"), SCHEMAS["tickets"])
+        assert_rows(jobs.count_tickets(tickets, warehouse).catch_up().select("num_tickets"), [(count,)])
+
+
+def test_the_command_line_takes_in_what_a_table_has_gained(spark, tmp_path):
+    for count in (1, 2):
+        arrive(spark, tmp_path, "tickets", {"id": count})
+        cli.main(["run", "stream_daily_tickets", "--data", str(tmp_path), "--warehouse", str(tmp_path / "tables")])
+        assert Warehouse(spark, str(tmp_path / "tables")).read("tickets_per_day").first().num_tickets == count
+    assert len(visible_names(str(tmp_path / "tables" / "inbox-tickets"))) == 2
+
 
-    for key in range(3):
-        arrive(key)
-    job = jobs.count_tickets(replay_table(spark, str(tmp_path), "tickets"), warehouse)
-    assert_rows(job.catch_up().select("num_tickets"), [(3,)])
-    arrive(3)
-    assert_rows(job.catch_up().select("num_tickets"), [(4,)])
+def test_marks_that_were_written_twice_count_once(spark, tmp_path, warehouse):
+    arrive(spark, tmp_path, "birds", {"how_many": "4"})
+    birds = stream_folder(spark, table_path(tmp_path, "birds"), SCHEMAS["birds"])
+    relay = jobs.count_observations(birds, table(spark, "sites", {}), table(spark, "species", {}), warehouse)
+    relay.first.write_batch(table(spark, "birds", {"how_many": "4"}), 0)
+    assert_rows(relay.catch_up().drop("obs_year"), [(1, 1, 4)])
 
 
-def test_partial_results_are_merged_from_time_to_time(spark, warehouse):
-    counts = BatchTable(warehouse, "counts", lambda parts: parts.groupBy("id").sum("n").toDF("id", "n"), max_parts=2)
+def test_partial_results_are_merged_from_time_to_time(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallywing.sources.warehouse._FAN_IN", 2)
+    counts = BatchTable(warehouse, "counts", lambda parts: parts.groupBy("id").agg(F.sum("n").alias("n")))
     for batch_id in (0, 1, 1, 2, 3, 4):
         counts.add(spark.range(2).selectExpr("id", "1L AS n"), batch_id)
-        assert len(warehouse.version("counts").folders) <= 2
+    assert len(warehouse.version("counts").folders) == 2 and warehouse.read("counts").count() == 4
     assert_rows(counts.read(), [(0, 5), (1, 5)])

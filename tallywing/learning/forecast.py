@@ -7,52 +7,59 @@ from pyspark.sql import functions as F
 
 from tallywing.operators.joins import join_groups
 from tallywing.plans.models import tickets_per_day
-from tallywing.sources.scratch import materialize_measured
+from tallywing.sources.scratch import materialize
 
 # An incident's day counts as at most this many ordinary ones.
 _SPIKE_FACTOR = 2
-_MIN_TREND_DAYS = 42
+# A trend counts half where the days that show it have this standard deviation, and nearly in full well beyond that.
+_TREND_DOUBT_DAYS = 10
 
 
-def forecast_tickets(tickets: DataFrame, start: date, days: int = 28, history_days: int = 140) -> DataFrame:
+def forecast_tickets(tickets: DataFrame, start: date, days: int = 28, memory_days: float = 90) -> DataFrame:
     """Forecast each known channel's tickets for the `days` from `start` on, beside the `actual` counts.
 
-    The forecast is a weekday pattern, which all channels share, times a straight trend per channel. The pattern is
-    made of medians and spikes are damped, so one bad day bends neither. Nothing from `start` on shapes the fit.
+    The forecast is a weekday pattern, which all channels share, times a straight trend per channel. Both are fitted
+    to all earlier tickets, with a weight that falls to a half at the age of `memory_days`. The pattern is a mean of
+    logarithms and spikes are damped, so one bad day bends neither. A week without any ticket counts as a closure.
     """
     age, volume = F.col("age"), F.col("num_tickets")
     daily = tickets_per_day(tickets).select(F.datediff(F.lit(start), "ticket_day").alias("age"), "channel", volume)
-    daily, measured = materialize_measured(daily, "daily-tickets", oldest=F.max("age"))
-    span = max(min(measured["oldest"] or 0, history_days), 0)
+    daily = materialize(daily, "daily-tickets")
+    history = daily.where(age > 0)
 
     # One row per day of the fit and of the forecast; `age` counts back from `start`.
-    calendar = tickets.sparkSession.range(1 - days, span + 1, 1, 1).select(F.col("id").cast("int").alias("age"))
-    totals = daily.where(age > 0).groupBy("age").agg(F.sum(volume).alias("total"))
-    past_total, same_weekday = F.when(age > 0, F.coalesce("total", F.lit(0))), Window.partitionBy(F.pmod(age, 7))
-    ordinary = F.greatest(F.median(past_total).over(same_weekday), F.lit(0.5))
-    pattern = calendar.join(totals, "age", "left").select(
-        "age",
-        ordinary.alias("ordinary"),
-        F.least(_SPIKE_FACTOR * (ordinary + 1) / F.col("total"), F.lit(1.0)).alias("damping"),
+    weeks = history.select((age - (age - 1) % 7).alias("age")).distinct()
+    calendar = weeks.select(F.explode(F.sequence(age, age + 6)).alias("age")).union(
+        tickets.sparkSession.range(1 - days, 1, 1, 1).select(F.col("id").cast("int"))
     )
-
-    channel_days = (
-        daily.where(age > 0)
-        .select("channel")
-        .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(1 - days), F.lit(span))))
+    total, same_weekday = F.coalesce("total", F.lit(0)), Window.partitionBy(F.pmod(age, 7))
+    recency = F.when(age > 0, 1 / (1 + (age / memory_days) ** 4))
+    typical = F.expm1(F.sum(recency * F.log1p(total)).over(same_weekday) / F.sum(recency).over(same_weekday))
+    pattern = (
+        calendar.join(history.groupBy("age").agg(F.sum(volume).alias("total")), "age", "left")
+        .withColumn("ordinary", F.greatest(typical, F.lit(0.5)))
+        .withColumn("damping", F.least(_SPIKE_FACTOR * (F.col("ordinary") + 1) / F.col("total"), F.lit(1.0)))
     )
-    cases = join_groups(channel_days, daily, ["channel", "age"], "left").fillna({"num_tickets": 0}).join(pattern, "age")
-
-    def past_sum(value: Column) -> Column:
-        return F.sum(F.when(age > 0, value)).over(Window.partitionBy("channel"))
 
     # Least squares of volume / ordinary on age, weighted by `ordinary` as suits counts.
-    weight, damped, offset = F.col("ordinary"), volume * F.col("damping"), F.col("offset")
-    slope = past_sum(damped * offset) / past_sum(weight * offset * offset) if span >= _MIN_TREND_DAYS else F.lit(0.0)
-    return (
-        cases.withColumn("offset", age - past_sum(weight * age) / past_sum(weight))
-        .withColumn("forecast", weight * F.greatest(past_sum(damped) / past_sum(weight) + slope * offset, F.lit(0.0)))
-        .where(age <= 0)
-        .select(F.date_sub(F.lit(start), age).alias("ticket_day"), "channel", volume.alias("actual"), "forecast")
+    def mean(value: Column) -> Column:
+        return F.sum(recency * F.col("ordinary") * value).over(Window.partitionBy()) / F.col("exposure")
+
+    pattern = (
+        pattern.withColumn("exposure", F.sum(recency * F.col("ordinary")).over(Window.partitionBy()))
+        .withColumn("offset", age - mean(age))
+        .withColumn("spread", mean(F.col("offset") ** 2) + _TREND_DOUBT_DAYS**2)
+    )
+    share = recency * volume * F.col("damping") / F.col("exposure")
+    trends = (
+        history.join(pattern, "age")
+        .groupBy("channel")
+        .agg(F.sum(share).alias("level"), F.sum(share * F.col("offset") / F.col("spread")).alias("slope"))
+    )
+    ahead = trends.withColumn("age", F.explode(F.sequence(F.lit(1 - days), F.lit(0)))).join(pattern, "age")
+    return join_groups(ahead, daily, ["channel", "age"], "left").select(
+        F.date_sub(F.lit(start), age).alias("ticket_day"),
+        "channel",
+        F.coalesce(volume, F.lit(0)).alias("actual"),
+        F.expr("ordinary * greatest(level + slope * offset, 0D) AS forecast"),
     )

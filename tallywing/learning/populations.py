@@ -25,24 +25,8 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def _quotient(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
-    return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator != 0)
-
-
-def _fit_in_task(iterations: int, patterns: pa.Table) -> pa.Table:
-    """Fit the year effects of one species from all of its effort patterns."""
-    effort, totals = (
-        patterns[name].combine_chunks().flatten().to_numpy().reshape(len(patterns), -1).astype(float)
-        for name in ("effort", "totals")
-    )
-    site_totals, year_totals, effects = totals.sum(axis=1), totals.sum(axis=0), np.ones(effort.shape[1])
-    for _ in range(iterations):
-        effects = _quotient(year_totals, _quotient(site_totals, effort @ effects) @ effort)
-    return pa.table({"species_code": patterns["species_code"][:1], "effects": [effects]})
-
-
-def _fit_across_tasks(patterns: DataFrame, num_years: int, iterations: int) -> DataFrame:
-    """Do what `_fit_in_task` does with one Spark job per iteration, for species of any size."""
+def _year_effects(patterns: DataFrame, num_years: int, iterations: int) -> DataFrame:
+    """Fit the year effects of all species together, with one Spark job per iteration."""
     effects = patterns.select("species_code").distinct().withColumn("effects", F.array_repeat(F.lit(1.0), num_years))
     site_exposure = _sum_of(F.zip_with("effort", "effects", lambda effort, effect: effort * effect))
     year_effects = [
@@ -88,22 +72,7 @@ def _effort_patterns(rows: DataFrame) -> tuple[DataFrame, list[int]]:
     return materialize(patterns, "effort-patterns"), years
 
 
-def _year_effects(patterns: DataFrame, num_years: int, iterations: int, max_values_per_task: int) -> DataFrame:
-    """Fit each species in one task if its patterns are counted to be few enough, and across tasks if not."""
-
-    def in_tasks(rows: DataFrame) -> DataFrame:
-        fit = shipped(lambda species_patterns: _fit_in_task(iterations, species_patterns))
-        return rows.groupBy("species_code").applyInArrow(fit, "species_code string, effects array<double>")
-
-    large = patterns.groupBy("species_code").count().where(F.col("count") * num_years > max_values_per_task)
-    if large.isEmpty():
-        return in_tasks(patterns)
-    of_small = join_groups(patterns, large, ["species_code"], "left_anti")
-    of_large = materialize(join_groups(patterns, large, ["species_code"], "left_semi"), "effort-patterns")
-    return in_tasks(of_small).union(_fit_across_tasks(of_large, num_years, iterations))
-
-
-def abundance_index(observations: DataFrame, iterations: int = 20, max_values_per_task: int = 4_000_000) -> DataFrame:
+def abundance_index(observations: DataFrame, iterations: int = 20) -> DataFrame:
     """Estimate each species' yearly trend, corrected for which sites took part and how often they reported.
 
     Fits count = checklists x site effect x year effect by iterative proportional fitting; the index is the year
@@ -115,7 +84,7 @@ def abundance_index(observations: DataFrame, iterations: int = 20, max_values_pe
     return (
         patterns.groupBy("species_code")
         .agg(_summed_totals(len(years)))
-        .join(_year_effects(patterns, len(years), iterations, max_values_per_task), "species_code")
+        .join(_year_effects(patterns, len(years), iterations), "species_code")
         .withColumn("mean_effect", _sum_of(F.col("effects")) / F.size("effects"))
         .select("species_code", "mean_effect", F.inline(yearly).alias("year", "total_count", "effect"))
         .withColumn("abundance_index", _ratio(F.col("effect"), F.col("mean_effect")))

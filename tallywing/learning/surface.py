@@ -70,13 +70,11 @@ def _species_map(grid: _Grid, counts: pa.Table) -> np.ndarray:
     return in_season * (birds + _PRIOR_CHECKLISTS * prior) / (effort + _PRIOR_CHECKLISTS)
 
 
-def abundance_surface(
-    observations: DataFrame, cell_degrees: float = 3, bandwidth: float = 1.0, min_abundance: float = 0.01
-) -> DataFrame:
+def abundance_surface(observations: DataFrame, cell_degrees: float = 3, bandwidth: float = 1.0) -> DataFrame:
     """Map each species' expected individuals per checklist, for every counted week of the year and every grid cell.
 
     A row gives the cell's centre and whether it `has_sites`. The maps are sparse: within two cells of a site, a
-    missing row means less than `min_abundance`. `bandwidth` is the kernel's width in cells and in weeks.
+    missing row means exactly zero. `bandwidth` is the kernel's width in cells and in weeks.
     Spark reduces the observations to the grid; its checked size bounds the shared effort and each species' task.
     """
     num_rows = round(180 / cell_degrees)
@@ -95,7 +93,7 @@ def abundance_surface(
     def draw(counts: pa.Table) -> pa.Table:
         grid = _Grid(*shared_grid.value)
         abundance = _species_map(grid, counts)
-        row, column, week = np.nonzero((abundance >= min_abundance) & (abundance > 0))
+        row, column, week = np.nonzero(abundance)
         return pa.table(
             {
                 "species_code": pa.repeat(counts["species_code"][0], len(row)),

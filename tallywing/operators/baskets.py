@@ -1,11 +1,10 @@
 """Which items occur together. A basket is an array of distinct text `items`, so the item list bounds its size.
 
-Baskets stay in their tasks, which count with NumPy in slabs of bounded size. Only the counts are shuffled, and no
-row is ever made for a pair or set within a basket.
+Pairs are counted where the baskets lie, with NumPy in slabs of bounded size. Only the counts are shuffled, and no
+row is ever made for a pair within a basket.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,6 @@ from tallywing.sources.scratch import materialize, materialize_counted
 from tallywing.sources.tasks import shipped
 
 _ITEMS_PER_SLAB = 1_000_000
-_WORDS_PER_STEP = 1 << 18
 
 
 def to_baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -74,62 +72,12 @@ def cooccurrence(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _count_sets(names: pa.Array, sets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the baskets that contain each of `sets`, rows of places in `names`, by intersecting bitmaps."""
-    counts = np.zeros(len(sets), np.int64)
-    for baskets in _slabs(batches):
-        codes = pc.index_in(baskets.flatten(), names)
-        holders = baskets.value_parent_indices().filter(codes.is_valid()).to_numpy().astype(np.uint64)
-        bitmaps = np.zeros((len(names), len(baskets) // 64 + 1), np.uint64)
-        np.bitwise_or.at(bitmaps, (codes.drop_null().to_numpy(), holders // 64), np.uint64(1) << holders % 64)
-        step = max(_WORDS_PER_STEP // bitmaps.shape[1], 1)
-        for start in range(0, len(sets), step):
-            common = reduce(np.bitwise_and, (bitmaps[column] for column in sets[start : start + step].T))
-            counts[start : start + step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-    present = sets[counts > 0]
-    items = pa.FixedSizeListArray.from_arrays(names.take(present.ravel()), sets.shape[1])
-    yield pa.record_batch({"items": items.cast(pa.list_(pa.string())), "freq": counts[counts > 0]})
-
-
-def _larger_sets(frequent: pa.Array, max_sets: int) -> tuple[pa.Array, np.ndarray | None]:
-    """Unite the frequent sets that differ only in their last item; None if that gives more than `max_sets`."""
-    names = frequent.flatten().unique().sort()
-    sets = np.unique(pc.index_in(frequent.flatten(), names).to_numpy().reshape(len(frequent), -1), axis=0)
-    family_ends = np.append(np.flatnonzero((sets[1:, :-1] != sets[:-1, :-1]).any(axis=1)) + 1, len(sets))
-    ends = np.repeat(family_ends, np.diff(family_ends, prepend=0))
-    later_siblings = ends - np.arange(len(sets)) - 1
-    if later_siblings.sum() > max_sets:
-        return names, None
-    return names, np.column_stack([sets.repeat(later_siblings, axis=0), sets[_ranges(ends, later_siblings), -1]])
-
-
-def _grown_itemsets(baskets: DataFrame, num_baskets: int, needed: int) -> DataFrame:
-    # Spark takes a share and multiplies it out again; half a basket less makes that land on `needed` exactly.
-    tasks = baskets.sparkSession.sparkContext.defaultParallelism
-    model = FPGrowth(minSupport=(needed - 0.5) / num_baskets, numPartitions=tasks).fit(baskets)
-    return model.freqItemsets.withColumn("items", F.sort_array("items"))
-
-
-def frequent_itemsets(baskets: DataFrame, min_percent: int, min_baskets: int, max_sets: int = 1_000_000) -> DataFrame:
-    """Return the sorted `items` and the `freq` of every set that enough baskets contain.
-
-    Sets grow by one item per pass, and each task counts all candidates (Agrawal and Shafer, "Parallel mining of
-    association rules", 1996). Their number depends on the threshold, not on the number of baskets. Should a pass
-    have more than `max_sets` to send to the tasks, Spark's FP-growth, which shuffles the baskets, takes over.
-    """
+def frequent_itemsets(baskets: DataFrame, min_percent: int, min_baskets: int) -> DataFrame:
+    """Return the sorted `items` and the `freq` of every set that enough baskets contain, by parallel FP-growth."""
     baskets, num_baskets = materialize_counted(baskets, "baskets")
-    needed = max(min_baskets, -(-num_baskets * min_percent // 100))
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    counts, found = singles.select(F.array("item").alias("items"), F.col("count").alias("freq")), []
-    while True:
-        frequent, num_frequent = materialize_counted(counts.where(F.col("freq") >= needed), "itemsets")
-        found.append(frequent)
-        if num_frequent < 2:
-            return reduce(DataFrame.union, found)
-        if num_frequent > max_sets:
-            return _grown_itemsets(baskets, num_baskets, needed)
-        names, sets = _larger_sets(frequent.toArrow()["items"].combine_chunks(), max_sets)
-        if sets is None:
-            return _grown_itemsets(baskets, num_baskets, needed)
-        counts = baskets.mapInArrow(shipped(partial(_count_sets, names, sets)), "items array<string>, freq bigint")
-        counts = counts.groupBy("items").agg(F.sum("freq").alias("freq"))
+    needed = max(min_baskets, -(-num_baskets * min_percent // 100), 1)
+    # Spark takes a share and multiplies it out again; half a basket less makes that land on `needed` exactly.
+    support = (needed - 0.5) / max(num_baskets, needed)
+    growth = FPGrowth(minSupport=support, numPartitions=baskets.sparkSession.sparkContext.defaultParallelism)
+    found = growth.fit(baskets.where(F.lit(num_baskets >= needed))).freqItemsets
+    return found.withColumn("items", F.sort_array("items"))

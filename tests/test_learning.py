@@ -53,8 +53,8 @@ def test_abundance_index(spark, any_data_dir):
     assert_rows(queries.abundance_index(spark, any_data_dir), expected_abundance_index(any_data_dir, 20))
 
 
-def test_species_too_large_for_one_task_get_the_same_index(spark, small_data_dir):
-    index = populations.abundance_index(read_all_birds(spark, small_data_dir), iterations=3, max_values_per_task=60)
+def test_the_index_after_few_iterations(spark, small_data_dir):
+    index = populations.abundance_index(read_all_birds(spark, small_data_dir), iterations=3)
     assert_rows(index, expected_abundance_index(small_data_dir, 3))
 
 
@@ -175,6 +175,23 @@ def test_the_forecast_ignores_later_tickets_and_copes_with_little_history(spark,
         assert_rows(forecast_tickets(tickets.where(F.to_date("created_at") < start), start).drop("actual"), forecast)
 
 
+def test_the_forecast_learns_from_old_tickets_too(spark):
+    def forecast(old_volume):
+        volumes = {age: old_volume if age > 200 else 2 for age in range(1, 281)}
+        days = (datetime(2023, 6, 3) - timedelta(age) for age, volume in volumes.items() for _ in range(volume))
+        tickets = table(spark, "tickets", *({"created_at": day} for day in days))
+        return forecast_tickets(tickets, date(2023, 6, 3)).agg(F.avg("forecast")).first()[0]
+
+    assert forecast(2) == pytest.approx(2) and 0 < forecast(4) < 1.99
+
+
+def test_a_species_seen_once_gets_its_map(spark):
+    birds = table(spark, "birds", *({"sub_id": str(n)} for n in range(500)), {"sub_id": "0", "species_code": "rare"})
+    species = table(spark, "species", {}, {"species_code": "rare"})
+    maps = abundance_surface(all_birds(birds, table(spark, "sites", {}), species))
+    assert_rows(maps.where("has_sites").select("species_code", "abundance"), [("q", 1.0), ("rare", 0.002)])
+
+
 def test_maps_reach_across_longitude_180_and_keep_a_constant_level(spark):
     days = [datetime(2020, 1, 1) + timedelta(weeks=week) for week in range(4)]
     visits = (

@@ -143,14 +143,11 @@ def test_cooccurrence(spark, random_baskets, monkeypatch):
     assert_rows(counts.select("a", "b", "n_both", "n_a", "n_b", "n_baskets"), expected)
 
 
-@pytest.mark.parametrize(
-    ("min_percent", "min_baskets", "max_sets", "needed"),
-    [(3, 1, 1000, 6), (1, 7, 1000, 7), (1, 201, 1000, 201), (3, 1, 20, 6), (1, 7, 2, 7)],
-)
-def test_frequent_itemsets(spark, random_baskets, min_percent, min_baskets, max_sets, needed):
+@pytest.mark.parametrize(("min_percent", "min_baskets", "needed"), [(3, 1, 6), (1, 7, 7), (1, 201, 201)])
+def test_frequent_itemsets(spark, random_baskets, min_percent, min_baskets, needed):
     sets = Counter(items for basket in random_baskets for size in range(1, 8) for items in combinations(basket, size))
     rows = frame(spark, "items array<string>", zip(random_baskets))
-    found = baskets.frequent_itemsets(rows, min_percent, min_baskets, max_sets)
+    found = baskets.frequent_itemsets(rows, min_percent, min_baskets)
     assert_rows(found, [(list(items), count) for items, count in sets.items() if count >= needed])
 
 

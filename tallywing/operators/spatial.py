@@ -19,6 +19,8 @@ from tallywing.operators.sequences import in_ordered_chunks
 from tallywing.sources.scratch import materialize, materialize_counted
 
 _SMALLEST_CELL_M = 0.001
+# The coordinates of a place are no finer than this.
+_FINEST_CELL_M = 1e-9
 _POINT, _BOX = ("place", "place"), ("low", "high")
 
 
@@ -45,11 +47,64 @@ def _z_order() -> Column:
     return 2 * spaced_bits(latitude) + spaced_bits(longitude)
 
 
-def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFrame:
+def _closest_in_cells(visits: DataFrame, points: DataFrame, count: int, leaf_size: int) -> DataFrame:
+    """Give each visiting `place` its first `count` points by `distance_m` and then name, from the cells it visits.
+
+    A cell's points are all compared with its visitors only if one of the two numbers at most `leaf_size`. A crowded
+    cell shows just its first few names and divides the rest among smaller cells. A visitor enters one of those only
+    if its box and its first name could still beat what the visitor has found.
+    """
+    key, order, best = ["side", "cell"], ["distance_m", "neighbour"], []
+
+    def large(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).count().where((F.col("count") > leaf_size) & (F.col("side") > _FINEST_CELL_M))
+
+    while True:
+        crowded, num_crowded = materialize_counted(large(points.join(large(visits), key, "left_semi")), "crowded-cells")
+        shown = points
+        if num_crowded:
+            leading = top_per_group(points.join(crowded, key, "left_semi"), key, ["neighbour"], 4 * count)
+            leading = materialize(leading.drop("rank"), "leading-points")
+            shown = points.join(crowded, key, "left_anti").unionByName(leading)
+        pairs = (
+            visits.join(shown, key)
+            .withColumn("gap", geo.gap("place", "other"))
+            .where("gap < (reach + 1) * (reach + 1)")
+            .select("place", geo.metres(F.col("gap")).alias("distance_m"), "neighbour")
+        )
+        closest = top_per_group(reduce(DataFrame.union, best, pairs), ["place"], order, count)
+        if not num_crowded:
+            return closest
+
+        closest = materialize(closest, "closest-points")
+        best = [closest.drop("rank")]
+        points = materialize(
+            points.join(crowded, key, "left_semi")
+            .join(leading, [*key, "neighbour"], "left_anti")
+            .select("neighbour", "other", F.struct(*key).alias("parent"), (F.col("side") / 4).alias("side"))
+            .withColumn("cell", geo.cell_of("other", "side")),
+            "crowded-points",
+        )
+        boxes = points.groupBy("parent", *key).agg(F.min("neighbour").alias("neighbour"), *geo.bounding_box("other"))
+        to_beat = closest.where(F.col("rank") == count).select("place", F.struct(*order).alias("to_beat"))
+        visits = materialize(
+            visits.select("place", "reach", F.struct(*key).alias("parent"))
+            .join(to_beat, "place", "left")
+            .join(boxes, "parent")
+            .withColumn("distance_m", geo.metres(geo.least_gap(_POINT, _BOX)))
+            .where(F.coalesce(F.struct(*order) < F.col("to_beat"), F.col("distance_m") <= F.col("reach")))
+            .select("place", "reach", *key),
+            "cell-visits",
+        )
+        points = points.drop("parent")
+
+
+def nearest_neighbours(points: DataFrame, count: int, radius_m: int, leaf_size: int = 512) -> DataFrame:
     """Return `name`, `rank`, `neighbour` and `distance_m` of each point's nearest others; ties go by name.
 
     A point's neighbours along a space-filling curve prove how far its search must reach. It then looks only in
-    cells of about that size, which hold few points. `points` is read twice.
+    cells of about that size. These hold few points, except where many lie within the same whole metres of each other;
+    see `_closest_in_cells`. `points` is read twice.
     """
     # Of the points at one place, only the first few by name can be anybody's neighbour, and one searches for all.
     contenders = top_per_group(points, ["place"], ["name"], count + 1)
@@ -69,15 +124,9 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFram
     indexed = contenders.select(
         F.col("name").alias("neighbour"), F.col("place").alias("other"), F.explode(F.lit(sides)).alias("side")
     ).withColumn("cell", geo.cell_of("other", "side"))
-    found = (
-        with_cells(materialize(searches, "searches"), "side", "reach + 1")
-        .join(indexed, ["side", "cell"])
-        .withColumn("gap", geo.gap("place", "other"))
-        .where("gap < (reach + 1) * (reach + 1)")
-        .withColumn("distance_m", geo.metres(F.col("gap")))
-    )
+    visits = with_cells(materialize(searches, "searches"), "side", "reach + 1")
     closest = (
-        top_per_group(found, ["place"], ["distance_m", "neighbour"], count + 1)
+        _closest_in_cells(visits, indexed, count + 1, leaf_size)
         .where(F.col("distance_m") <= radius_m)
         .groupBy("place")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("closest"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.geo import to_place
 from tallywing.operators.spatial import chained_clusters, count_within, nearest_neighbours
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -52,15 +52,32 @@ def points(spark, positions):
     return rows.select("name", to_place("latitude", "longitude").alias("place"))
 
 
-@pytest.mark.parametrize(("count", "radius_m"), [(5, 50_000), (2, 300)])
-def test_nearest_neighbours(points, metres, count, radius_m):
+@pytest.mark.parametrize(("count", "radius_m", "leaf_size"), [(5, 50_000, 512), (2, 300, 512), (1, 50_000, 6)])
+def test_nearest_neighbours(points, metres, count, radius_m, leaf_size):
     expected = []
     for name, row in enumerate(metres):
         nearest = sorted(
             (distance, other) for other, distance in enumerate(row.tolist()) if other != name and distance <= radius_m
         )
         expected += [(name, rank, other, distance) for rank, (distance, other) in enumerate(nearest[:count], start=1)]
-    assert_rows(nearest_neighbours(points, count, radius_m), expected)
+    assert_rows(nearest_neighbours(points, count, radius_m, leaf_size), expected)
+
+
+@pytest.mark.parametrize(("size", "names_follow_latitude"), [(50_000, False), (4_000, True)])
+def test_a_crowd_within_a_few_metres(spark, size, names_follow_latitude):
+    angles = np.random.default_rng(5).normal((41, -74), 0.000005, (size, 2))
+    angles = angles[np.argsort(angles[:, 0])] if names_follow_latitude else angles
+    rows = frame(spark, "name int, latitude double, longitude double", [(name, *at) for name, at in enumerate(angles)])
+    crowd = rows.select("name", to_place("latitude", "longitude").alias("place"))
+
+    places, expected = crowd.orderBy("name").select("place.*").toPandas().to_numpy(), []
+    for name in range(0, size, 25):
+        distances = np.floor(np.linalg.norm(places - places[name], axis=1) + 0.5).astype(int)
+        nearest = [other for other in np.argsort(distances, kind="stable")[:6].tolist() if other != name][:5]
+        expected += [(name, rank, other, distances[other].item()) for rank, other in enumerate(nearest, start=1)]
+    found = rows_of(nearest_neighbours(crowd, 5, 50_000))
+    assert len(found) == 5 * size
+    assert_rows([row for row in found if row[0] % 25 == 0], expected)
 
 
 @pytest.mark.parametrize("leaf_size", [12, 1000])

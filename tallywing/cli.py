@@ -4,12 +4,15 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywing.functions.csv_fields import Dialect
 from tallywing.plans import models, reports
-from tallywing.plans.refresh import refresh
+from tallywing.plans.deliveries import DELIVERIES, Delivery
+from tallywing.plans.refresh import COPIES, refresh
 from tallywing.plans.replication import support_snapshot
 from tallywing.session import build_session
 from tallywing.sources.datasets import SCHEMAS, read_table
@@ -57,7 +60,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     else:
         read_database = support_snapshot(spark, options.data)
     warehouse = Warehouse(spark, options.warehouse, options.database)
-    return refresh(archives, read_database, warehouse, resume=not options.start_over)
+    named = [Delivery(table, tuple(datasets.split(","))) for table, datasets in options.load]
+    dialect = Dialect(options.delimiter, header=not options.no_header)
+    deliveries = [replace(delivery, dialect=dialect) for delivery in named or DELIVERIES]
+    return refresh(archives, read_database, warehouse, not options.start_over, deliveries, dict(options.copy) or COPIES)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -73,7 +79,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return jobs()[options.job](spark, options.data)
+    lasting = {"warehouse": Warehouse(spark, options.warehouse)} if options.warehouse else {}
+    return jobs()[options.job](spark, options.data, **lasting)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,6 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--jdbc-url", help=f"the support database; see {' and '.join(_CREDENTIALS.values())}")
     refreshing.add_argument("--data", help="a data folder, for whichever of the two is not given")
     refreshing.add_argument("--start-over", action="store_true", help="ignore what a stopped refresh had finished")
+    listed = {"type": _assignment, "action": "append", "default": []}
+    refreshing.add_argument("--load", metavar="TABLE=DATASET,...", help="load only such tables, by header", **listed)
+    refreshing.add_argument("--copy", metavar="SCHEMA.TABLE=COPY", help="replicate only such tables", **listed)
+    refreshing.add_argument("--delimiter", default=",", help="the character between the fields of the delivered files")
+    refreshing.add_argument("--no-header", action="store_true", help="the delivered files start with data")
 
     reporting = command("report", _report, "write the report's six datasets")
     reporting.add_argument("folder", help="the folder of the datasets")
@@ -112,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     running = command("run", _run, "run one job over a data folder")
     running.add_argument("job", choices=jobs(), metavar="job")
     running.add_argument("--data", required=True, help="the data folder")
+    running.add_argument("--warehouse", help="a lasting folder for what the job stores; a stream resumes from it")
     return parser
 
 
@@ -124,6 +142,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "refresh" and not (options.data or (options.manifest and options.jdbc_url)):
         parser.error("refresh needs --manifest and --jdbc-url, or --data in place of either")
+    if options.command == "run" and options.warehouse:
+        if "warehouse" not in inspect.signature(jobs()[options.job]).parameters:
+            parser.error(f"{options.job} takes no --warehouse")
 
     result = options.action(SparkSession.getActiveSession() or build_session(), options)
     if options.out:

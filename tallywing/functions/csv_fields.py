@@ -1,25 +1,42 @@
-"""Cutting comma-separated text into records and fields.
+"""Cutting delimited text into records and fields.
 
 LF or CRLF ends a record and empty lines are skipped. A double quote opens a quoted part only at the start of a
-field. That part may hold commas, line breaks and doubled quotes, and runs to the end if it is never closed.
+field. That part may hold delimiters, line breaks and doubled quotes, and runs to the end if it is never closed.
 Backslashes are ordinary and nothing is trimmed.
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repetitions are possessive, so matching takes linear time and no stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|(?<![^,\n])"{_QUOTED_TEXT}"?|")++'
-_FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
 _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 
-def split_records(text: Column) -> Column:
+@dataclass(frozen=True)
+class Dialect:
+    """The character between fields, and whether a file's first record names the columns."""
+
+    delimiter: str = ","
+    header: bool = True
+
+    def __post_init__(self):
+        if len(self.delimiter.encode()) != 1 or self.delimiter in '"\r\n':
+            raise ValueError(f"The delimiter must be one ASCII character, and no quote or line end: {self.delimiter!r}")
+
+    @property
+    def pattern(self) -> str:
+        """The delimiter in a regular expression."""
+        return self.delimiter if self.delimiter.isalnum() else f"\\{self.delimiter}"
+
+
+def split_records(text: Column, dialect: Dialect = Dialect()) -> Column:
     """Return the records of a text that starts at the start of one."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    record = rf'(?:[^"\r\n]++|\r(?!\n)|(?<![^{dialect.pattern}\n])"{_QUOTED_TEXT}"?|")++'
+    return F.regexp_extract_all(text, F.lit(record), 0)
 
 
 def _unquoted(field: Column) -> Column:
@@ -27,10 +44,11 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, dialect: Dialect = Dialect()) -> Column:
     """Return the fields of a record without their quotes. Empty ones are empty text; see `field_value`."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
+    after_delimiter = rf'{dialect.pattern}((?:"{_QUOTED_TEXT}"?)?+[^{dialect.pattern}]*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(dialect.delimiter), record), F.lit(after_delimiter), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, dialect.pattern))
 
 
 def field_value(field: str) -> Column:

@@ -1,15 +1,16 @@
 """Loading CSV files into a table, stacked by position, with detected or declared column types."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallywing.functions.csv_fields import field_columns
+from tallywing.functions.csv_fields import Dialect, field_columns
 from tallywing.functions.csv_types import fitting_types, narrowest_type, require_type, spark_type
 from tallywing.functions.names import quoted
+from tallywing.operators.joins import join_groups
 from tallywing.plans.tables import load_table
 from tallywing.session import side_by_side
 from tallywing.sources.csv_reader import FILE_KEY, RECORD_ORDER, is_kind, malformed_records, read_records
@@ -21,16 +22,17 @@ from tallywing.sources.warehouse import Warehouse
 _log = logging.getLogger(__name__)
 
 
-def _stage_text(files: DataFrame, slots: Sequence[str]) -> DataFrame:
+def _stage_text(files: DataFrame, slots: Sequence[str], dialect: Dialect) -> DataFrame:
     """Parse the files once into a columnar scratch table, from which types are detected and then applied."""
-    records = read_records(files).select(
+    accepted = (F.col("num_columns") == len(slots)).alias("accepted")
+    records = read_records(files, dialect=dialect).select(
         *FILE_KEY,
         *RECORD_ORDER,
         "member",
         "kind",
         "raw_text",
-        (F.col("num_columns") == len(slots)).alias("accepted"),
-        F.when(is_kind("header"), F.struct("path", F.col("fields").alias("header"))).alias("file"),
+        accepted,
+        F.when(is_kind("header"), F.struct("member", "path", F.col("fields").alias("header"), accepted)).alias("file"),
         *field_columns(slots),
     )
     return materialize(records, "csv-text")
@@ -38,15 +40,20 @@ def _stage_text(files: DataFrame, slots: Sequence[str]) -> DataFrame:
 
 def _describe_files(text: DataFrame, slots: Sequence[str], sample_size: int | None) -> DataFrame:
     """Return a row per file with its header, its record counts and, per slot, the mask of the types that fit."""
-    judged = text.where(is_kind("record") & F.col("accepted"))
+    judged = is_kind("record") & F.col("accepted")
     if sample_size is not None:
-        judged = first_records(judged, sample_size)
-    per_file = judged.groupBy(*FILE_KEY).agg(*(F.bit_and(fitting_types(slot)).alias(slot) for slot in slots))
-    counts = text.groupBy(*FILE_KEY).agg(
-        F.count_if(is_kind("record")).alias("num_records"), F.count_if(is_kind("malformed")).alias("num_malformed")
+        place = F.struct(*RECORD_ORDER)
+        sample_ends = first_records(text, sample_size).groupBy(*FILE_KEY).agg(F.max(place).alias("sample_end"))
+        text, judged = join_groups(text, sample_ends, FILE_KEY, "left"), judged & (place <= F.col("sample_end"))
+    # Grouping by the header, which only one row of a file has, keeps the first aggregate to numbers of fixed width.
+    parts = text.groupBy(*FILE_KEY, "file").agg(
+        F.count_if(is_kind("record")).alias("num_records"),
+        F.count_if(is_kind("malformed")).alias("num_malformed"),
+        *(F.bit_and(F.when(judged, fitting_types(slot))).alias(slot) for slot in slots),
     )
-    headers = text.where(is_kind("header")).select(*FILE_KEY, "member", "file.*", "accepted")
-    return headers.join(counts, FILE_KEY).join(per_file, FILE_KEY, "left")
+    totals = ["max(file) AS file", "sum(num_records) AS num_records", "sum(num_malformed) AS num_malformed"]
+    files = parts.groupBy(*FILE_KEY).agg(*map(F.expr, [*totals, *(f"bit_and({slot}) AS {slot}" for slot in slots)]))
+    return files.select(*FILE_KEY, "file.*", "num_records", "num_malformed", *slots)
 
 
 def load_csv(
@@ -56,6 +63,8 @@ def load_csv(
     columns: Sequence[str] | None = None,
     sample_size: int | None = None,
     description: str = "",
+    dialect: Dialect = Dialect(),
+    codes: Collection[str] = (),
 ) -> DataFrame:
     """Replace table `name` by the well-formed records of `files`, and return those records as text.
 
@@ -63,15 +72,16 @@ def load_csv(
     rejected. Each file's types are detected from all its records and then widened across files, so one late `NA`
     makes a column text and loses no row. With a `sample_size`, only each file's first records are looked at, and
     a later value that contradicts them fails the load. A failed load leaves the old table as it was.
+    The columns in `codes`, given in lower case, stay text unless their type keeps every value's spelling.
 
     Table `<name>_files` lists every source file with its path, header, types and counts, and whether it was
     accepted. Table `<name>_malformed` holds the records that were set aside.
     """
-    columns = list(columns or header_names(files))
+    columns = list(columns or header_names(files, dialect))
     if not columns:
         raise ValueError(f"No file of table {name} has a header to take column names from.")
     slots = [f"field_{index}" for index in range(len(columns))]
-    text = _stage_text(files, slots)
+    text = _stage_text(files, slots, dialect)
 
     widened = Observation()
     overall = [
@@ -98,9 +108,13 @@ def load_csv(
         )
 
     records = text.where(is_kind("record") & F.col("accepted")).select(*slots).toDF(*columns)
+    kinds = [
+        "string" if column.lower() in codes and kind not in ("bigint", "date") else kind
+        for column, kind in zip(columns, found["types"])
+    ]
     typed = [
         F.col(quoted(column)).cast(spark_type(kind)) if sample_size is None else require_type(column, kind)
-        for column, kind in zip(columns, found["types"])
+        for column, kind in zip(columns, kinds)
     ]
     load_table(warehouse, name, records.select(*typed), f"{name}_files", description, found["num_files"])
     return records

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallywing.functions.csv_fields import Dialect
 from tallywing.functions.csv_types import read_as
 from tallywing.plans.csv_loads import load_csv, load_declared_csv
 from tallywing.sources.archives import csv_files, extract_archives, fetch_archives, list_archives, rejected_archives
@@ -15,12 +16,16 @@ from tallywing.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Delivery:
-    """A table, the datasets whose archives feed it, and its fields in file order with the types users expect."""
+    """A table, the datasets whose archives feed it, and its fields in file order with the types users expect.
+
+    Without `columns`, the files are taken as they come: the first one's header names the columns.
+    """
 
     table: str
     datasets: tuple[str, ...]
-    columns: dict[str, str]
-    description: str
+    columns: dict[str, str] | None = None
+    description: str = ""
+    dialect: Dialect = Dialect()
 
     @property
     def is_source(self) -> Column:
@@ -51,6 +56,8 @@ BIRDS = Delivery(
     "Observations of all checklist deliveries",
 )
 DELIVERIES = (SPECIES, SITES, BIRDS)
+# Columns that the models compare or show as text, even where they look like numbers.
+CODES = ("sub_id", "obs_id", "loc_id", "proj_period_id", "species_code", "subnational1_code", "nearby_feeders")
 FETCHED, ENTRIES = "fetched_archives", "archive_entries"
 
 _log = logging.getLogger(__name__)
@@ -71,6 +78,13 @@ def fetch(warehouse: Warehouse, manifest: DataFrame) -> None:
     warehouse.replace(FETCHED, fetch_archives(manifest, f"{warehouse.root}/landed-archives"))
 
 
+def fetch_all(warehouse: Warehouse, manifest: DataFrame) -> None:
+    """Like `fetch`, but fail if an archive is missing: a load without it would replace its table by too few rows."""
+    fetch(warehouse, manifest)
+    if missing := warehouse.read(FETCHED).where(F.col("status") == "missing").first():
+        raise ConnectionError(f"Archive {missing.archive_id} is missing ({missing.reason}); see table {FETCHED}.")
+
+
 def extract(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Unpack archives into the warehouse's raw folder, and store and return the table `archive_entries`.
 
@@ -88,12 +102,19 @@ def load_extracted(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Load one table from the last extraction, and return its rows with the types in `delivery.columns`.
 
     The stored types are the detected ones and may change from load to load. Where such a type has lost the
-    spelling of a text column (`1.010` stored as a number), the rows come from the parsed text instead.
+    spelling of a text column (`1.010` stored as a number), the text is stored too, as `<table>_text`, and the rows
+    come from there.
     """
-    files = csv_files(warehouse.read(ENTRIES).where(delivery.is_source))
-    text = load_csv(warehouse, delivery.table, files, list(delivery.columns), description=delivery.description)
-    stored = warehouse.read(delivery.table)
-    rows = stored if all(kind in ("string", delivery.columns[name]) for name, kind in stored.dtypes) else text
+    name, files = delivery.table, csv_files(warehouse.read(ENTRIES).where(delivery.is_source))
+    text = load_csv(
+        warehouse, name, files, delivery.columns, description=delivery.description, dialect=delivery.dialect, codes=CODES
+    )
+    rows = warehouse.read(name)
+    if delivery.columns is None:
+        return rows
+    if any(kind not in ("string", delivery.columns[column]) for column, kind in rows.dtypes):
+        warehouse.replace(f"{name}_text", text)
+        rows = warehouse.read(f"{name}_text")
     still_text = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: read_as(name, delivery.columns[name]) for name in still_text})
 

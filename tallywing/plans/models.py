@@ -38,13 +38,14 @@ SOURCE_COLUMNS = {
 }
 MODEL_MEASURES = {"all_birds": "species_count", "top_birds_by_year": "species_count", "daily_tickets": "num_tickets"}
 
+# Each load detects its own types, so keys are compared as text and the columns are cast to what the model promises.
 _SPECIES_COLUMNS = [
-    "species_code AS listed_code",
+    "string(species_code) AS listed_code",
     "species_code IS NOT NULL AS has_species",
-    "american_english_name AS bird_name",
+    "string(american_english_name) AS bird_name",
 ]
-_SAME_SITE = "loc_id = site_id AND proj_period_id = site_period"
-_SAME_SPECIES = "species_code = listed_code"
+_SAME_SITE = "string(loc_id) = site_id AND string(proj_period_id) = site_period"
+_SAME_SPECIES = "string(species_code) = listed_code"
 # An impossible date is an error only in a row that the model keeps. Asking for a flag of each joined table stops
 # the optimizer from moving a filter on the date below the joins, where it would meet the unmatched rows too.
 _OBS_DATE = (
@@ -52,18 +53,18 @@ _OBS_DATE = (
     " THEN make_date(try_cast(year AS BIGINT), try_cast(month AS BIGINT), try_cast(day AS BIGINT)) END"
 )
 _ALL_BIRDS_COLUMNS = [
-    "sub_id AS checklist_id",
-    "obs_id AS observation_id",
-    "loc_id",
-    "latitude",
-    "longitude",
+    "string(sub_id) AS checklist_id",
+    "string(obs_id) AS observation_id",
+    "string(loc_id) AS loc_id",
+    "try_cast(latitude AS DOUBLE) AS latitude",
+    "try_cast(longitude AS DOUBLE) AS longitude",
     f"{COUNTRY} AS country",
     f"{REGION} AS region",
     f"{_OBS_DATE} AS obs_date",
-    "species_code",
+    "string(species_code) AS species_code",
     f"{SPECIES_COUNT} AS species_count",
     "valid AS is_valid",
-    "reviewed AS is_reviewed",
+    "try_cast(reviewed AS BIGINT) AS is_reviewed",
     "bird_name",
     "nearby_feeders",
     "population_city",
@@ -74,10 +75,10 @@ _ALL_BIRDS_COLUMNS = [
 def _site_columns(population_labels: Mapping[int, str] = POPULATION_LABELS) -> list[str]:
     """Decode the site codes before the join: once per site instead of once per observation."""
     return [
-        "loc_id AS site_id",
-        "proj_period_id AS site_period",
+        "string(loc_id) AS site_id",
+        "string(proj_period_id) AS site_period",
         "loc_id IS NOT NULL AS has_site",
-        "nearby_feeders",
+        "string(nearby_feeders) AS nearby_feeders",
         f"{decoded(POPULATION_CODE, population_labels)} AS population_city",
         f"{SITE_SIZE} AS survey_site_size",
     ]

@@ -16,8 +16,8 @@ from tallywing.sources.scratch import materialize, scratch_folder
 from tallywing.sources.warehouse import Warehouse
 
 
-def _extract(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
-    warehouse = Warehouse.scratch(spark, "archives")
+def _extract(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> tuple[Warehouse, DataFrame]:
+    warehouse = warehouse or Warehouse.scratch(spark, "archives")
     return warehouse, deliveries.extract(warehouse, read_table(spark, data_dir, "zip_archives"))
 
 
@@ -44,9 +44,9 @@ def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("archive_summary")
 
 
-def csv_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's records, and quarantine the malformed ones."""
-    warehouse, entries = _extract(spark, data_dir)
+def csv_record_check(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Count each delivered file's records, and quarantine the malformed ones in the table `malformed_records`."""
+    warehouse, entries = _extract(spark, data_dir, warehouse)
     tallies = materialize(tally_records(read_records(csv_files(entries))), "csv-tallies")
     warehouse.replace("malformed_records", malformed_records(tallies))
     return count_records(tallies)

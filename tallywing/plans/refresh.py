@@ -3,14 +3,14 @@
 import logging
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.plans.deliveries import DELIVERIES, ENTRIES, FETCHED, extract, fetch, load_extracted
-from tallywing.plans.models import MODEL_MEASURES, publish_models
+from tallywing.plans.deliveries import DELIVERIES, ENTRIES, FETCHED, Delivery, extract, fetch_all, load_extracted
+from tallywing.plans.models import MODEL_MEASURES, SOURCE_COLUMNS, publish_models
 from tallywing.plans.replication import TableReader, replica_name, replicate_table
 from tallywing.plans.tables import copy_table, read_back
 from tallywing.session import side_by_side
@@ -24,8 +24,8 @@ _FIRST_PAUSE_SECONDS = 0.2
 _log = logging.getLogger(__name__)
 
 
-def _with_retries(table: str, build: Callable[[], object]) -> None:
-    for retry in range(RETRIES):
+def _with_retries(table: str, build: Callable[[], object], retries: int) -> None:
+    for retry in range(retries):
         try:
             build()
             return
@@ -45,12 +45,12 @@ class _Progress:
         self._journal.add({"finished": self._finished})
         self._lock = threading.Lock()
 
-    def build_once(self, table: str, build: Callable[..., object], *arguments) -> None:
+    def build_once(self, table: str, build: Callable[..., object], *arguments, retries: int = RETRIES) -> None:
         if table in self._finished:
             # The catalog may not have outlived the stopped session.
             self._warehouse.publish(table)
             return
-        _with_retries(table, partial(build, *arguments))
+        _with_retries(table, partial(build, *arguments), retries)
         with self._lock:
             self._finished.append(table)
             self._journal.add({"finished": self._finished})
@@ -59,35 +59,48 @@ class _Progress:
         self._journal.add({"finished": []})
 
 
-def refresh(archives: DataFrame, read_database: TableReader, warehouse: Warehouse, resume: bool = True) -> DataFrame:
-    """Rebuild every table and model in `warehouse`, and return the row and column count of each.
+def refresh(
+    archives: DataFrame,
+    read_database: TableReader,
+    warehouse: Warehouse,
+    resume: bool = True,
+    deliveries: Sequence[Delivery] = DELIVERIES,
+    copies: Mapping[str, str] = COPIES,
+) -> DataFrame:
+    """Load `deliveries`, replicate and copy the tables of `copies`, and publish the models if their sources exist.
+
+    Returns the row and column count of everything built.
 
     `archives` has `archive_id`, `dataset` and either the `content`, its `path`, or an `address` to fetch it from.
     After a stop, the same call builds only what the stopped run had not finished, unless `resume` is off.
     Rejected archives, files and records don't stop it: they are listed in `archive_entries`, `<table>_files` and
-    `<table>_malformed`.
+    `<table>_malformed`. A failed download does stop it, before any delivery's table is replaced.
     """
     spark, progress = warehouse.spark, _Progress(warehouse, resume)
 
     def load_archives() -> None:
         at_hand = archives
         if "address" in archives.columns:
-            progress.build_once(FETCHED, fetch, warehouse, archives)
+            # Each download has its own retries.
+            progress.build_once(FETCHED, fetch_all, warehouse, archives, retries=0)
             at_hand = warehouse.read(FETCHED).select(*archives.columns, "path")
         progress.build_once(ENTRIES, extract, warehouse, at_hand)
-        loads = (partial(progress.build_once, each.table, load_extracted, warehouse, each) for each in DELIVERIES)
+        loads = (partial(progress.build_once, each.table, load_extracted, warehouse, each) for each in deliveries)
         side_by_side(spark, *loads)
 
     def replicate_and_copy(table: str, copy: str) -> None:
         progress.build_once(replica_name(table), replicate_table, read_database, table, warehouse)
         progress.build_once(copy, copy_table, warehouse, replica_name(table), copy, f"Copy of the replicated {table}")
 
-    side_by_side(spark, load_archives, *(partial(replicate_and_copy, *names) for names in COPIES.items()))
-    publish_models(warehouse.catalog)
+    side_by_side(spark, load_archives, *(partial(replicate_and_copy, *names) for names in copies.items()))
+    tables, views = [*(each.table for each in deliveries), *map(replica_name, copies), *copies.values()], {}
+    if all(map(warehouse.exists, SOURCE_COLUMNS)):
+        for name in SOURCE_COLUMNS.keys() - tables:
+            warehouse.publish(name)
+        publish_models(warehouse.catalog)
+        views = {name: warehouse.catalog.read(name) for name in MODEL_MEASURES}
     progress.close()
 
-    tables = [*(each.table for each in DELIVERIES), *map(replica_name, COPIES), *COPIES.values()]
-    views = {name: warehouse.catalog.read(name) for name in MODEL_MEASURES}
     figures = read_back({name: warehouse.read(name) for name in tables} | views)
     kind = F.when(F.col("name").isin(*views), "model").otherwise("table")
     return figures.select(F.col("name").alias("table_name"), kind.alias("kind"), "num_rows", "column_count")

@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywing.functions.csv_fields import split_fields, split_records
+from tallywing.functions.csv_fields import Dialect, split_fields, split_records
 from tallywing.sources.files import open_file
 from tallywing.sources.tasks import expand_rows
 
@@ -23,10 +23,8 @@ RECORD_ORDER = ["block", "record_no"]
 BLOCK_SIZE = 4 << 20
 
 _BYTES_PER_TASK = 128 << 20
-# A quote either opens a field and is closed again, or stands inside an unquoted field.
-_SETTLED_QUOTE = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
-_ONE_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _SETTLED_QUOTE)
-_UP_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|%s)*+' % _SETTLED_QUOTE)
+# Every task reads its file's header, so one whose quote is never closed must end somewhere.
+_MAX_HEADER_SIZE = 4 << 20
 
 
 def list_csv_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
@@ -45,28 +43,36 @@ def list_csv_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
     )
 
 
-def _ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
+def _settled_quote(dialect: Dialect) -> bytes:
+    """A quote either opens a field and is closed again, or stands inside an unquoted field."""
+    return rf'(?<![^{dialect.pattern}\n])"(?:[^"]++|"")*+"|(?<=[^{dialect.pattern}\n])"'.encode()
+
+
+def _ends_in_quotes(lines: bytes, dialect: Dialect, starts_in_quotes: bool) -> bool:
     if b'"' not in lines:
         return starts_in_quotes
     lines = b'"' + lines if starts_in_quotes else lines
-    return _UP_TO_OPEN_QUOTE.match(lines).end() < len(lines)
+    return re.match(rb'(?:[^"]++|%s)*+' % _settled_quote(dialect), lines).end() < len(lines)
 
 
-def _read_header(stream: io.BufferedReader) -> bytes:
-    """Read the first record, and leave the stream just after it."""
+def _read_header(stream: io.BufferedReader, dialect: Dialect) -> bytes:
+    """Read the first record, and leave the stream where the data starts."""
     line = stream.readline().removeprefix(codecs.BOM_UTF8)
     while line in (b"\n", b"\r\n"):
         line = stream.readline()
     lines = [line]
-    while lines[-1] and _ends_in_quotes(lines[-1], starts_in_quotes=len(lines) > 1):
-        lines.append(stream.readline())
-    return b"".join(lines)
+    while lines[-1] and _ends_in_quotes(lines[-1], dialect, starts_in_quotes=len(lines) > 1):
+        lines.append(stream.readline() if stream.tell() < _MAX_HEADER_SIZE else b"")
+    header = b"".join(lines)
+    if not dialect.header:
+        stream.seek(stream.tell() - len(header))
+    return header
 
 
-def _probe_block(block_size: int, path: str, block: int) -> Iterator[dict]:
+def _probe_block(dialect: Dialect, block_size: int, path: str, block: int) -> Iterator[dict]:
     """Describe the lines that start in one block, both for entering it outside quotes and inside them."""
     with io.BufferedReader(open_file(path)) as stream:
-        _read_header(stream)
+        _read_header(stream, dialect)
         if block * block_size > stream.tell():
             stream.seek(block * block_size - 1)
             stream.readline()
@@ -74,24 +80,25 @@ def _probe_block(block_size: int, path: str, block: int) -> Iterator[dict]:
         lines = stream.read(max((block + 1) * block_size - start, 0))
         if lines and not lines.endswith(b"\n"):
             lines += stream.readline()
-    rest_of_record = _ONE_RECORD.match(b'"' + lines) if b'"' in lines else None
+    one_record = rb'(?:[^"\n]++|%s)*+\n' % _settled_quote(dialect)
+    rest_of_record = re.match(one_record, b'"' + lines) if b'"' in lines else None
     yield {
         "start_outside": start,
         "start_inside": start + rest_of_record.end() - 1 if rest_of_record else None,
-        "exit_outside": int(_ends_in_quotes(lines, starts_in_quotes=False)),
-        "exit_inside": int(_ends_in_quotes(lines, starts_in_quotes=True)),
+        "exit_outside": int(_ends_in_quotes(lines, dialect, starts_in_quotes=False)),
+        "exit_inside": int(_ends_in_quotes(lines, dialect, starts_in_quotes=True)),
     }
 
 
-def _read_block(path: str, start: int, end: int) -> Iterator[dict]:
+def _read_block(dialect: Dialect, path: str, start: int, end: int) -> Iterator[dict]:
     with io.BufferedReader(open_file(path)) as stream:
-        header = _read_header(stream)
+        header = _read_header(stream, dialect)
         start = stream.seek(max(start, stream.tell()))
         text = stream.read(max(end - start, 0))
     yield {"header": header.decode(errors="replace"), "text": text.decode(errors="replace")}
 
 
-def _cut_into_blocks(files: DataFrame, block_size: int, tasks: int) -> DataFrame:
+def _cut_into_blocks(files: DataFrame, dialect: Dialect, block_size: int, tasks: int) -> DataFrame:
     """Add `block`, `start` and `end`: byte ranges that cover each file and begin at the start of a record.
 
     Whether a block begins inside quotes depends on all bytes before it. So every block is probed, in parallel,
@@ -102,7 +109,7 @@ def _cut_into_blocks(files: DataFrame, block_size: int, tasks: int) -> DataFrame
     blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
     probes = expand_rows(
         blocks.repartition(tasks),
-        partial(_probe_block, block_size),
+        partial(_probe_block, dialect, block_size),
         ["path", "block"],
         "start_outside bigint, start_inside bigint, exit_outside int, exit_inside int",
     )
@@ -119,42 +126,40 @@ def _cut_into_blocks(files: DataFrame, block_size: int, tasks: int) -> DataFrame
     )
 
 
-def _read_blocks(files: DataFrame, block_size: int) -> DataFrame:
+def _read_blocks(files: DataFrame, dialect: Dialect, block_size: int) -> DataFrame:
     total, largest = files.agg(F.sum("num_bytes"), F.max("num_bytes")).first()
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, (total or 0) // _BYTES_PER_TASK)
     is_large = F.col("num_bytes") > block_size
     zero = F.lit(0).cast("long")
     blocks = files.where(~is_large).withColumns({"block": zero, "start": zero, "end": F.col("num_bytes")})
     if (largest or 0) > block_size:
-        blocks = blocks.union(_cut_into_blocks(files.where(is_large), block_size, tasks))
-    arguments = ["path", "start", "end"]
-    return expand_rows(
-        blocks.repartition(tasks), _read_block, arguments, "header string, text string", ["start", "end"]
-    )
+        blocks = blocks.union(_cut_into_blocks(files.where(is_large), dialect, block_size, tasks))
+    read, arguments = partial(_read_block, dialect), ["path", "start", "end"]
+    return expand_rows(blocks.repartition(tasks), read, arguments, "header string, text string", ["start", "end"])
 
 
-def read_records(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def read_records(files: DataFrame, block_size: int = BLOCK_SIZE, dialect: Dialect = Dialect()) -> DataFrame:
     """Parse UTF-8 CSV files, listed with `archive_id`, `position`, `path` and `num_bytes`, into one row per record.
 
     Beside the listing's columns, a row has:
 
     - `kind`: 'header' once for every file, even an empty one; 'record' if it is as wide as the header; else
-      'malformed'.
+      'malformed'. In a `dialect` without headers, the first record stands in for one and is a record as well.
     - `block` and `record_no`, which order the records of a file.
     - `num_columns`, the width of the header, `fields`, and `raw_text` for malformed records.
     """
-    header = F.get(split_records(F.col("header")), 0)
+    header = F.get(split_records(F.col("header"), dialect), 0)
     # A file's first block passes its header on as record 0; in the others that place is dropped.
-    records = F.concat(F.array("header"), split_records(F.col("text")))
+    records = F.concat(F.array("header"), split_records(F.col("text"), dialect))
     is_header = F.col("record_no") == 0
     kind = F.when(is_header, "header").when(F.size("fields") == F.col("num_columns"), "record").otherwise("malformed")
     return (
-        _read_blocks(files, block_size)
+        _read_blocks(files, dialect, block_size)
         .withColumn("header", header)
-        .withColumn("num_columns", F.coalesce(F.array_size(split_fields(F.col("header"))), F.lit(0)))
+        .withColumn("num_columns", F.coalesce(F.array_size(split_fields(F.col("header"), dialect)), F.lit(0)))
         .select(*files.columns, "num_columns", "block", F.posexplode(records).alias("record_no", "raw_text"))
         .where(~is_header | (F.col("block") == 0))
-        .withColumn("fields", split_fields(F.col("raw_text")))
+        .withColumn("fields", split_fields(F.col("raw_text"), dialect))
         .withColumn("kind", kind)
         .withColumn("raw_text", F.when(is_kind("malformed"), F.col("raw_text")))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.functions.csv_fields import field_value
+from tallywing.functions.csv_fields import Dialect, field_value
 from tallywing.functions.csv_types import fitting_types, narrowest_type
 from tallywing.functions.text import lower_case
 from tallywing.operators.joins import join_groups
@@ -16,13 +16,14 @@ from tallywing.sources.scratch import materialize
 _COLUMN_KEY = [*FILE_KEY, "column_index"]
 
 
-def header_names(files: DataFrame) -> list[str]:
+def header_names(files: DataFrame, dialect: Dialect = Dialect()) -> list[str]:
     """Take column names from the first file that has a header; blank and repeated ones get their place added."""
     # A header is read whatever a file's listed size, so a size of zero reads nothing else.
-    headers = read_records(files.withColumn("num_bytes", F.lit(0).cast("long"))).where(F.col("num_columns") > 0)
-    first = headers.orderBy(*FILE_KEY).first()
+    headers = read_records(files.withColumn("num_bytes", F.lit(0).cast("long")), dialect=dialect)
+    first = headers.where(F.col("num_columns") > 0).orderBy(*FILE_KEY).first()
     names = []
     for place, name in enumerate(first.fields if first else [], start=1):
+        name = name if dialect.header else ""
         while not name or name.lower() in map(str.lower, names):
             name = f"{name or 'column'}_{place}"
         names.append(name)

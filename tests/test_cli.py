@@ -29,8 +29,7 @@ def test_from_a_manifest_to_the_report(spark, small_data_dir, tmp_path):
     lines = ["archive_id,dataset,address,description"]
     for archive in plain_csv.archives(small_data_dir):
         address = tmp_path / f"{archive['archive_id']}.zip"
-        if archive["content"] is not None:
-            address.write_bytes(archive["content"])
+        address.write_bytes(archive["content"] or b"")
         lines.append(f"{archive['archive_id']},{archive['dataset']},{address},")
     (tmp_path / "manifest.csv").write_text("\n".join(lines))
     manifest, warehouse, report, answer = (

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallywing.functions.csv_fields import Dialect
 from tallywing.plans import deliveries, queries, steps
 from tallywing.plans.csv_loads import load_csv, load_declared_csv
 from tallywing.sources import csv_reader, csv_schema
@@ -26,8 +27,11 @@ def listed(spark, tmp_path_factory):
     return write
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 40, csv_reader.BLOCK_SIZE])
-def test_any_text_parses_as_it_does_one_character_at_a_time(listed, block_size):
+@pytest.mark.parametrize(
+    ("block_size", "dialect"),
+    [*((size, Dialect()) for size in (1, 7, 40, csv_reader.BLOCK_SIZE)), (9, Dialect("|", header=False))],
+)
+def test_any_text_parses_as_it_does_one_character_at_a_time(listed, block_size, dialect):
     generator = random.Random(block_size)
     # Made-up garbage: separators, quotes and broken UTF-8 in random order.
     pieces = [
@@ -52,12 +56,14 @@ def test_any_text_parses_as_it_does_one_character_at_a_time(listed, block_size):
     ]
     contents += [b"\xef\xbb\xbf", b"\n\r\n\n", b'"h\n\n\n1",h2\n1,2', b'a,b\n1,"never closed\n2,3\n']
 
-    parsed = defaultdict(list)
-    for row in csv_reader.read_records(listed(*contents), block_size).orderBy(*csv_reader.RECORD_ORDER).collect():
-        parsed[row.position].append((row.kind, [field or None for field in row.fields or []]))
+    parsed, files = defaultdict(list), listed(*(text.replace(b",", dialect.delimiter.encode()) for text in contents))
+    for row in csv_reader.read_records(files, block_size, dialect).orderBy(*csv_reader.RECORD_ORDER).collect():
+        fields = [field.replace(dialect.delimiter, ",") or None for field in row.fields or []]
+        parsed[row.position].append((row.kind, fields))
 
     for position, content in enumerate(contents, start=1):
         header, *body = plain_csv.parse(content) or [[]]
+        body = body if dialect.header else plain_csv.parse(content)
         kinds = ["record" if len(record) == len(header) else "malformed" for record in body]
         assert parsed[position] == [("header", header), *zip(kinds, body)], content
 
@@ -176,7 +182,7 @@ def test_a_reload_reads_zip_files_from_folders_and_refuses_to_lose_one(warehouse
     assert_rows(warehouse.read("birds"), expected)
 
 
-def test_record_counts_of_the_sample_archives(spark, data_dir):
+def test_record_counts_of_the_sample_archives(spark, data_dir, warehouse):
     expected = [
         (
             *file[:3],
@@ -187,7 +193,11 @@ def test_record_counts_of_the_sample_archives(spark, data_dir):
         )
         for file in plain_csv.csv_files(data_dir)
     ]
-    assert_rows(queries.csv_record_check(spark, data_dir), expected)
+    assert_rows(queries.csv_record_check(spark, data_dir, warehouse), expected)
+    quarantined = rows_of(warehouse.read("malformed_records").select("archive_id", "position", "raw_text"))
+    malformed = [(*file[:2], record) for file in plain_csv.csv_files(data_dir) for record in file.malformed]
+    assert_rows([(*place, *plain_csv.parse(text.encode())) for *place, text in quarantined], malformed)
+    assert malformed
 
 
 def test_column_types_of_the_sample_archives(spark, data_dir):

@@ -1,18 +1,21 @@
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallywing.plans import queries, replication
+from tallywing.functions.csv_fields import Dialect
+from tallywing.plans import models, queries, replication, steps
+from tallywing.plans.deliveries import BIRDS, SPECIES, Delivery
 from tallywing.plans.queries_sql import ALL_BIRDS_SQL, DAILY_TICKETS_SQL, TOP_BIRDS_BY_YEAR_SQL
 from tallywing.plans.refresh import refresh
 from tallywing.sources.datasets import OBSERVATION_COLUMNS
 from tallywing.sources.jdbc import JdbcDatabase
 from tallywing.sources.warehouse import Warehouse
 from tests import plain_csv
-from tests.helpers import assert_rows, failing, run_duckdb, table, zipped
+from tests.helpers import assert_rows, failing, frame, run_duckdb, table, zipped
 
 
 @pytest.fixture
@@ -44,6 +47,24 @@ def test_a_full_refresh_forgets_deleted_rows(spark, database_url, warehouse):
         assert_rows(warehouse.read("shop_items"), spark.range(size))
 
 
+@pytest.mark.parametrize(("key", "tasks"), [("code", 5), (None, 1)])
+def test_a_table_with_a_text_key_or_none_is_read_whole(spark, database_url, key, tasks):
+    items = frame(spark, "code string, n int", [(None, 0), *((f"it's {number % 39}", number) for number in range(47))])
+    items.dropna().write.option("createTableColumnTypes", "code VARCHAR(20)").jdbc(database_url, '"shop"."items"')
+    items.where("code IS NULL").select("n").write.jdbc(database_url, '"shop"."items"', mode="append")
+    source = JdbcDatabase(spark, database_url, keys={"shop.items": key}, rows_per_task=10)
+    assert len(source.predicates("shop.items")) == tasks
+    assert_rows(source.read("shop.items"), items)
+
+
+def test_the_load_records_of_the_replicas(spark, small_data_dir):
+    records = {row.table_name: row for row in steps.replica_load_records(spark, small_data_dir).collect()}
+    for source, name in replication.SUPPORT_TABLES.items():
+        record, (height, width) = records[source.replace(".", "_")], run_duckdb(small_data_dir, f"FROM {name}").shape
+        assert (record.source, record.num_rows, record.estimated_size, record.column_count) == (source, height, height, width)
+        assert spark.table(f"{record.database_name}.{record.schema_name}.{record.table_name}").count() == height
+
+
 def test_credentials_stay_out_of_logs(spark):
     # A made-up password.
     assert "hunter2" not in repr(JdbcDatabase(spark, "jdbc:x://host?password=hunter2", {"password": "hunter2"}))
@@ -74,13 +95,20 @@ class _Troubled(Warehouse):
         super().replace(name, rows, **notes)
 
 
+SITES_HEADER, BIRDS_HEADER = "a,b,c,d,e,f,g,h,i,j\n", ",".join(OBSERVATION_COLUMNS) + "\n"
+FILES = {
+    "species": "a,b,c,d\nq,Quail,Callipepla,1\n",
+    "sites": SITES_HEADER + "L1,P1,1,1,0.01,yes,1,2020-01-01,01,\n",
+    "checklist_2023": BIRDS_HEADER + "c,o,L1,P1,1.5,2.5,US-CA,2021,1,2,q,3,2,0\nshort\n",
+}
+
+
 @pytest.fixture(scope="module")
 def small_sources(spark):
-    files = {
-        "species": "a,b,c,d\nq,Quail,Callipepla,1\n",
-        "sites": "a,b,c,d,e,f,g,h,i,j\nL1,P1,1,1,0.01,yes,1,2020-01-01,01,\n",
-        "checklist_2023": ",".join(OBSERVATION_COLUMNS) + "\nc,o,L1,P1,1.5,2.5,US-CA,2021,1,2,q,3,2,0\nshort\n",
-    }
+    return sources_of(spark, FILES)
+
+
+def sources_of(spark, files):
     archives = [
         {"archive_id": key, "dataset": name, "content": zipped(("a.csv", text))}
         for key, (name, text) in enumerate(files.items())
@@ -126,6 +154,58 @@ def test_a_step_is_tried_again_three_times_and_a_second_refresh_rebuilds_everyth
     assert_rows(refresh(*small_sources, warehouse), first)
 
 
+@pytest.mark.parametrize(
+    ("site", "strays"),
+    [("7", ["007,2020,5", "NA,2020,5", "7,NA,5", "7,2020,NA", "7,2020,05"]), ("1.10", ["1.1,2020,5"]), ("7", [])],
+)
+def test_the_main_model_survives_drifting_types(spark, warehouse, site, strays):
+    keys = (key.split(",") for key in [f"{site},2020,5", *strays])
+    birds = "".join(f"1,2,{loc},{season},NA,2,US-CA,2021,1,2,{code},3,1,NA\n" for loc, season, code in keys)
+    files = {
+        "species": "a,b,c,d\n5,Quail,Callipepla,1\n",
+        "sites": f"{SITES_HEADER}{site},2020,1,1,0.01,yes,1,2020-01-01,01,\n",
+        "checklist_2023": BIRDS_HEADER + birds,
+    }
+    refresh(*sources_of(spark, files), warehouse)
+    model = warehouse.catalog.read("all_birds")
+    assert model.dtypes == models.all_birds(*(table(spark, name) for name in ("birds", "sites", "species"))).dtypes
+    shown = model.select("checklist_id", "loc_id", "latitude", "longitude", "species_code", "nearby_feeders")
+    assert_rows(shown, [("1", site, None, 2.0, "5", "1")])
+
+
+def test_a_failed_download_keeps_the_old_tables_and_a_restart_fetches_again(spark, warehouse, small_sources, tmp_path):
+    def deliver(edition, *names):
+        for name in names:
+            (tmp_path / f"{edition}-{name}.zip").write_bytes(zipped(("a.csv", FILES[name].replace("Quail", edition))))
+        addresses = [(key, name, str(tmp_path / f"{edition}-{name}.zip")) for key, name in enumerate(FILES)]
+        refresh(frame(spark, "archive_id bigint, dataset string, address string", addresses), small_sources[1], warehouse)
+
+    deliver("Old", *FILES)
+    with pytest.raises(ConnectionError, match="Archive 1 is missing"):
+        deliver("New", "species", "checklist_2023")
+    assert_rows(warehouse.catalog.read("all_birds").select("bird_name"), [("Old",)])
+    deliver("New", "sites")
+    assert_rows(warehouse.catalog.read("all_birds").select("bird_name"), [("New",)])
+
+
+def test_deliveries_may_come_by_header_and_in_other_dialects(spark, warehouse):
+    files = FILES | {
+        "sites": "New;PROJ_PERIOD_ID;count_area_size_sq_m_atleast;population_atleast;nearby_feeders;LOC_ID\n"
+        '"a;b";P1;1.01;4;0,5;L1\n',
+        "species": "q\tQuail, Valley\tCallipepla\t1\n",
+    }
+    by_header = Delivery("sites", ("sites",), dialect=Dialect(";"))
+    deliveries = [BIRDS, by_header, replace(SPECIES, dialect=Dialect("\t", header=False))]
+    refresh(*sources_of(spark, files), warehouse, deliveries=deliveries, copies={"public.tickets": "tickets"})
+    shown = warehouse.catalog.read("all_birds").select("bird_name", "nearby_feeders", "population_city")
+    assert_rows(shown, [("Quail, Valley", "0,5", "d. >100,000")])
+    assert warehouse.read("sites").first().New == "a;b" and not warehouse.exists("events")
+
+
+def test_a_refresh_of_one_table_publishes_no_model(warehouse, small_sources):
+    assert_rows(refresh(*small_sources, warehouse, deliveries=[SPECIES], copies={}), [("species", "table", 1, 4)])
+
+
 def test_a_refresh_of_the_sample_tables(spark, data_dir, tmp_path):
     loaded_dir = plain_csv.write_delivered_tables(data_dir, tmp_path)
     widths = {"species": 4, "sites": 10, "birds": 14}

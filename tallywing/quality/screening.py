@@ -12,6 +12,7 @@ from tallywing.operators.joins import with_match_count
 from tallywing.plans import models
 from tallywing.session import side_by_side
 from tallywing.sources.datasets import SITE_KEY
+from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
 
 FAULTS = ("not_valid", "no_site", "no_species", "bad_date", "bad_count")
@@ -37,12 +38,12 @@ def with_faults(birds: DataFrame, sites: DataFrame, species: DataFrame) -> DataF
 
 def screen_observations(birds: DataFrame, sites: DataFrame, species: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Divide the observations between the tables `birds_clean` and `birds_quarantine`, and return the latter."""
-    flagged = with_faults(birds, sites, species)
     faulty = reduce(operator.or_, map(F.col, FAULTS))
+    flagged = materialize(with_faults(birds, sites, species).withColumn("faulty", faulty), "screened", "faulty")
     side_by_side(
         warehouse.spark,
-        partial(warehouse.replace, "birds_quarantine", flagged.where(faulty)),
-        partial(warehouse.replace, "birds_clean", flagged.where(~faulty).drop(*FAULTS)),
+        partial(warehouse.replace, "birds_quarantine", flagged.where("faulty").drop("faulty")),
+        partial(warehouse.replace, "birds_clean", flagged.where("NOT faulty").drop("faulty", *FAULTS)),
     )
     return warehouse.read("birds_quarantine")
 

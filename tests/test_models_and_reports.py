@@ -161,3 +161,16 @@ def test_previews_are_part_of_their_table(spark, data_dir):
     preview = spark.createDataFrame(queries.birds_preview(spark, data_dir).toArrow())
     assert preview.count() == steps.raw_preview(spark, data_dir).count() == 600
     assert preview.exceptAll(queries.all_birds(spark, data_dir)).isEmpty()
+
+
+def test_season_totals_come_by_season_and_then_largest_first(spark, data_dir):
+    keys = [
+        (row.proj_period_id is None, row.proj_period_id or "", row.total_count is None, -(row.total_count or 0))
+        for row in steps.season_totals_in_order(spark, data_dir).collect()
+    ]
+    assert keys == sorted(keys) and len(set(keys)) > 100
+
+
+def test_channels_come_busiest_first(spark, data_dir):
+    counts = [row[1] for row in steps.busiest_channels(spark, data_dir).collect()]
+    assert counts == sorted(counts, reverse=True) and len(set(counts)) > 5

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from tallywing.analytics import queries, summaries
 from tallywing.plans.queries_sql import COUNT_BIRDS_SQL, MODEL
 from tallywing.quality import duplicates, screening, spot_checks
+from tallywing.quality.queries import repeated_deliveries
 from tallywing.sources.datasets import read_table, read_tables
+from tests import plain_csv
 from tests.helpers import assert_rows, rows_of, run_duckdb
 
 
@@ -15,6 +17,17 @@ def test_clean_and_quarantined_rows_together_are_all_rows(spark, awkward_data_di
     assert_rows(quarantine.drop(*screening.FAULTS).union(warehouse.read("birds_clean")), birds)
 
 
+def test_files_delivered_again_point_to_their_first_delivery(spark, data_dir):
+    firsts, expected = {}, []
+    for archive in sorted(plain_csv.archives(data_dir), key=lambda archive: archive["archive_id"]):
+        for position, (name, content) in enumerate(plain_csv.unzip(archive["content"])[1], start=1):
+            place = (archive["archive_id"], position)
+            if name.lower().endswith(".csv") and firsts.setdefault(content, place) != place:
+                expected.append((*place, name, len(content), *firsts[content]))
+    assert expected
+    assert_rows(repeated_deliveries(spark, data_dir), expected)
+
+
 def test_deduplicating_accounts_for_every_row_and_is_stable(spark, awkward_data_dir, warehouse):
     birds = read_table(spark, awkward_data_dir, "birds")
     kept = duplicates.deduplicate(birds, warehouse)

@@ -44,12 +44,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Say where each piece of each document goes, with a checksum in place of its token ids."""
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Say where each piece of each document goes. It has a checksum of its token ids, and on request the `ids` too."""
     examples = packing.document_examples(documents, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir))
-    pieces = packing.cut_examples(examples).withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_spans")
+    carried = ["ids"] if with_ids else []
+    pieces = packing.cut_examples(examples).select(
+        "example_id", "example_tokens", "start", "length", "loss_tokens", F.crc32("ids").alias("ids_crc32"), *carried
+    )
     placed = packing.place_pieces(pieces).withColumnsRenamed({"example_id": "doc_id", "example_tokens": "doc_tokens"})
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *carried)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -41,8 +41,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of at most 4,096, and return one row for each piece of a document."""
-    return packing_plan(docs)
+    """Place every token in a sequence of at most 4,096, and return each piece of a document with its token `ids`."""
+    return packing_plan(docs, with_ids=True)
 
 
 STAGES = [

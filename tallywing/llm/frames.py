@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywing.operators.sequences import in_ordered_chunks
+from tallywing.sources.scratch import scratch_folder
+
+_MAX_BUCKETS = 100_000
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -16,6 +19,18 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Store rows in buckets of `key`, so that later groupings and joins on that key shuffle only their other side."""
+    spark = rows.sparkSession
+    folder, buckets = scratch_folder(spark, label), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = folder.rpartition("/")[2].replace("-", "_")
+    rows.write.bucketBy(min(buckets, _MAX_BUCKETS), key).saveAsTable(name, "parquet", path=folder)
+    # Only the catalog can declare buckets. The DataFrame remembers them, and the files outlive the entry.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def with_total_before(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
     """Add the sum of `amount` over all earlier rows, by `order` with nulls first.
 

@@ -24,14 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import SPACED_WORD, chained_hash, list_array, readable, split_words, text_slices
-from tallywing.llm.key_totals import PARCELS, look_up, parcels, sum_by_key, unpacked
+from tallywing.llm.frames import materialize_bucketed
+from tallywing.llm.key_totals import PARCELS, look_up, packed, parcels, sum_by_key, unpacked
 from tallywing.session import overridden
-from tallywing.sources.scratch import materialize_measured
 from tallywing.sources.tasks import shipped
 
 # Counts above this are taken as reliable, and are not discounted.
 _RELIABLE_COUNT = 5
-_START, _END = np.uint64(xxhash.xxh3_64_intdigest(" start")), np.uint64(xxhash.xxh3_64_intdigest(" end"))
+# The token after each text, which also stands for the history of its first word.
+_END = np.uint64(xxhash.xxh3_64_intdigest(" end"))
 
 _BLOCKS = "block long, size long, doc_ids array<long>, learns array<boolean>, bounds binary, words binary, codes binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
@@ -40,7 +41,9 @@ _SETTINGS = {
     # Every step ends in a stored table, after which its shuffle files are of no more use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # Rows hold megabytes each.
+    "parquet.enable.dictionary": "false",
     "spark.sql.parquet.enableVectorizedReader": "false",
     "parquet.page.size.row.check.min": "1",
 }
@@ -101,29 +104,37 @@ class _Block:
         self.number, self._answers = row["block"][0].as_py(), answers
         self.doc_ids, self.bounds = row["doc_ids"][0].values, unpacked(row["bounds"], np.int64)
         self.learns = np.repeat(row["learns"][0].values.to_numpy(zero_copy_only=False), np.diff(self.bounds))
-        self._tokens = unpacked(row["words"], np.uint64)[unpacked(row["codes"], np.int32)]
+        self._words, self._codes = unpacked(row["words"], np.uint64), unpacked(row["codes"], np.int32).astype(np.intp)
 
     def keys(self, table: str) -> tuple[np.ndarray, np.ndarray]:
         """Return the block's distinct keys into a table, ascending, and each token's place among them."""
+        if table == "counts-1":
+            return self._words, self._codes
+        if table == "histories-2":
+            return self._words, np.roll(self._codes, 1)
         kind, order = table.split("-")
-        grams = histories = self._tokens
+        grams = tokens = self._words[self._codes]
         for _ in range(1, int(order)):
             histories = np.roll(grams, 1)
-            histories[self.bounds[:-1]] = _START
-            grams = chained_hash(histories, self._tokens)
+            histories[self.bounds[:-1]] = _END
+            grams = chained_hash(histories, tokens)
         return np.unique(grams if kind == "counts" else histories, return_inverse=True)
 
     def send(self, table: str, shard_count: int, *amounts: np.ndarray) -> pa.Table:
-        """Return the parcels for a table, with the `amounts` of the training tokens summed by key."""
+        """Return the parcels for a table: by key, the number of training tokens and the sums of their `amounts`."""
         keys, places = self.keys(table)
-        sums = np.array([np.bincount(places, amount * self.learns) for amount in amounts]).reshape(-1, len(keys))
-        return parcels(self.number, keys, sums.T, shard_count)
+        sums = np.column_stack([np.bincount(places, amount * self.learns) for amount in (1.0, *amounts)])
+        return parcels(self.number, keys, sums, shard_count)
 
     def values(self, table: str) -> np.ndarray:
         """Return a table's columns, with one entry for each token."""
-        keys, places = self.keys(table)
         own = self._answers.filter(pc.equal(self._answers["table"], table)).sort_by("shard")
-        return unpacked(own["values"], np.float64).reshape(len(keys), -1).T.take(places, axis=1)
+        columns = unpacked(own["values"], np.float64, _width(table)).reshape(-1, _width(table)).T
+        return columns.take(self.keys(table)[1], axis=1)
+
+
+def _width(table: str) -> int:
+    return 1 if table.startswith("counts") else 2
 
 
 def _discounts(counts: np.ndarray, summary: Summary, order: int) -> np.ndarray:
@@ -150,7 +161,7 @@ def _history_parcels(block: _Block, summary: Summary, order: int) -> pa.Table:
     shorter = _probabilities(block, summary, order - 1)
     (counts,) = block.values(f"counts-{order}")
     freed, covered = 1 - _discounts(counts, summary, order), shorter / np.maximum(counts, 1)
-    return block.send(f"histories-{order}", summary.shard_count, block.learns, freed, covered)
+    return block.send(f"histories-{order}", summary.shard_count, freed, covered)
 
 
 def _total_and_backoff(sums: np.ndarray) -> np.ndarray:
@@ -173,16 +184,17 @@ def _coded_block(number: int, documents: pa.RecordBatch) -> pa.RecordBatch:
     words, bounds = split_words(documents["text"], SPACED_WORD)
     coded = words.dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    codes = np.insert(coded.indices.to_numpy(), bounds[1:], len(hashes))
+    hashes, places = np.unique(np.append(hashes, _END), return_inverse=True)
+    codes = np.insert(places.astype(np.int32).take(coded.indices), bounds[1:], places[-1])
     return pa.record_batch(
         {
             "block": [number],
             "size": [len(codes)],
             "doc_ids": list_array(documents["doc_id"], [0, len(documents)]),
             "learns": list_array(documents["learns"], [0, len(documents)]),
-            "bounds": [(bounds + np.arange(len(bounds))).tobytes()],
-            "words": [np.append(hashes, _END).tobytes()],
-            "codes": [codes.tobytes()],
+            "bounds": packed(bounds + np.arange(len(bounds))),
+            "words": packed(hashes),
+            "codes": packed(codes),
         }
     )
 
@@ -198,23 +210,26 @@ def _stored_blocks(documents: DataFrame, learns: Column, block_bytes: int) -> tu
     texts = documents.select(
         F.col("doc_id").cast("long"), readable("text").alias("text"), learns.eqNullSafe(True).alias("learns")
     )
-    blocks, measured = materialize_measured(texts.mapInArrow(shipped(encode), _BLOCKS), "blocks", size=F.sum("size"))
-    return blocks, measured["size"] or 0
+    blocks = materialize_bucketed(texts.mapInArrow(shipped(encode), _BLOCKS), "blocks", "block")
+    return blocks, blocks.agg(F.sum("size")).first()[0] or 0
 
 
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.withColumn("table", F.lit(name)) for name, rows in tables.items()))
 
 
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (pa.table(batch.slice(index, 1)) for batch in batches for index in range(len(batch)))
+
+
 def _per_block(
     blocks: DataFrame, answers: dict[str, DataFrame], schema: str, function: Callable[..., pa.Table], *arguments: object
 ) -> DataFrame:
-    """Call `function(block, *arguments)` for every block. Blocks are shuffled only to meet their `answers`."""
+    """Call `function(block, *arguments)` for every block. The `answers` come to the blocks, which stay put."""
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(len(batch)):
-                yield from function(_Block(pa.table(batch.slice(index, 1))), *arguments).to_batches()
+        for row in _single_rows(batches):
+            yield from function(_Block(row), *arguments).to_batches()
 
     def answered(row: pa.Table, received: pa.Table) -> pa.Table:
         return function(_Block(row, received), *arguments)
@@ -228,8 +243,8 @@ def _times_seen(counts: DataFrame) -> tuple[dict[int, int], int]:
     """Count a table's n-grams by their count, with all the large counts as one, and sum their counts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["values"]):
-            values = np.frombuffer(shard.as_py(), np.float64)
+        for shard in _single_rows(batches):
+            values = unpacked(shard["values"], np.float64)
             classes = np.minimum(values, _RELIABLE_COUNT + 2).astype(np.int64)
             grams, tokens = np.bincount(classes), np.bincount(classes, values).astype(np.int64)
             yield pa.record_batch({"count": np.arange(len(grams)), "grams": grams, "tokens": tokens})
@@ -239,10 +254,6 @@ def _times_seen(counts: DataFrame) -> tuple[dict[int, int], int]:
     return {count: grams for count, grams, _ in rows}, sum(tokens for _, _, tokens in rows)
 
 
-def _count_parcels(block: _Block, table: str, shard_count: int) -> pa.Table:
-    return block.send(table, shard_count, block.learns)
-
-
 def fit_and_score(
     documents: DataFrame,
     learn_from: Column | None = None,
@@ -263,8 +274,8 @@ def fit_and_score(
         summary, tables, answers = Summary(shard_count=size // shard_tokens + 1), {}, {}
         for n in range(1, order + 1):
             name = f"counts-{n}"
-            sent = _per_block(blocks, {}, PARCELS, _count_parcels, name, summary.shard_count)
-            tables[name], answers[name] = sum_by_key(sent, name)
+            sent = _per_block(blocks, {}, PARCELS, _Block.send, name, summary.shard_count)
+            tables[name], answers[name] = sum_by_key(sent, 1, name)
             times_seen, tokens = _times_seen(tables[name])
             discounts = good_turing_discounts(times_seen)
             summary = summary._replace(discounts=(*summary.discounts, discounts))
@@ -275,7 +286,7 @@ def fit_and_score(
             else:
                 name = f"histories-{n}"
                 sent = _per_block(blocks, answers, PARCELS, _history_parcels, summary, n)
-                tables[name], answers[name] = sum_by_key(sent, name, _total_and_backoff)
+                tables[name], answers[name] = sum_by_key(sent, 3, name, _total_and_backoff)
     return KatzModel(summary, tables), _per_block(blocks, answers, _SCORES, _document_scores, summary)
 
 
@@ -291,5 +302,5 @@ def score_documents(model: KatzModel, documents: DataFrame, block_bytes: int = 8
         answers = {}
         for name, table in model.tables.items():
             sent = _per_block(blocks, {}, PARCELS, _Block.send, name, model.summary.shard_count)
-            answers[name] = look_up(sent, table, 1 if name.startswith("counts") else 2, name)
+            answers[name] = look_up(sent, table, _width(name), name)
     return _per_block(blocks, answers, _SCORES, _document_scores, model.summary)

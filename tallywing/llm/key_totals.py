@@ -6,27 +6,47 @@ reduces its own keys, so a key that is everywhere costs one entry per block. It
 one row for each shard.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import binary_array, bytes_of, run_bounds
+from tallywing.llm.arrays import binary_array, bounds_of, bytes_of, run_bounds
 from tallywing.sources.scratch import materialize
 from tallywing.sources.tasks import shipped
 
 PARCELS = "block long, shard long, keys binary, values binary"
 
 
-def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """Return the packed arrays of a column as one array."""
-    return np.frombuffer(bytes_of(column.combine_chunks())[0].tobytes(), kind)
+def packed(values: np.ndarray, bounds: Sequence[int] | None = None) -> pa.Array:
+    """Pack each stretch of rows, by default all, into a binary value: the rows' first bytes, then their second, ...
+
+    Small numbers and sorted keys then form long runs, which Spark's shuffle and file compression remove.
+    """
+    bounds = [0, len(values)] if bounds is None else bounds
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    planes = np.frombuffer(values.tobytes(), np.uint8).reshape(len(values), row_bytes).T
+    nothing = pa.scalar(b"", pa.large_binary())
+    return pc.binary_join_element_wise(*(binary_array(plane, bounds) for plane in planes), nothing).cast("binary")
+
+
+def unpacked(column: pa.ChunkedArray, kind: type, width: int = 1) -> np.ndarray:
+    """Return the numbers of a column of `packed` rows, with `width` in each row, as one flat array."""
+    data, bounds = bytes_of(column.combine_chunks())
+    row_bytes = width * np.dtype(kind).itemsize
+    planes = binary_array(data, bounds_of(np.repeat(np.diff(bounds) // row_bytes, row_bytes)))
+    rows = np.empty((len(data) // row_bytes, row_bytes), np.uint8)
+    for place in range(row_bytes):
+        rows[:, place] = bytes_of(planes.take(np.arange(place, len(planes), row_bytes)))[0]
+    return rows.reshape(-1).view(kind)
 
 
 def _rows(blocks: pa.Array, shards: pa.Array, keys: pa.Array, values: pa.Array) -> pa.Table:
-    return pa.table({"block": blocks, "shard": shards, "keys": keys.cast("binary"), "values": values.cast("binary")})
+    return pa.table({"block": blocks, "shard": shards, "keys": keys, "values": values})
 
 
 def parcels(block: int, keys: np.ndarray, values: np.ndarray, shard_count: int) -> pa.Table:
@@ -34,33 +54,30 @@ def parcels(block: int, keys: np.ndarray, values: np.ndarray, shard_count: int)
     shards = ((keys >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)).view(np.int64)
     bounds = run_bounds(shards)
     blocks = np.full(len(bounds) - 1, block)
-    return _rows(blocks, shards[bounds[:-1]], binary_array(keys, bounds), binary_array(values, bounds))
+    return _rows(blocks, shards[bounds[:-1]], packed(keys, bounds), packed(values, bounds))
 
 
 def _answers(asked: pa.Table, values: np.ndarray) -> pa.Table:
     """Answer each parcel with values in the order of its keys, which therefore need not travel back."""
     bounds = bytes_of(asked["keys"].combine_chunks())[1] // 8
-    return _rows(asked["block"], asked["shard"], pa.nulls(len(asked)), binary_array(values, bounds))
+    return _rows(asked["block"], asked["shard"], pa.nulls(len(asked), "binary"), packed(values, bounds))
 
 
 def sum_by_key(
-    sent: DataFrame, label: str, finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+    sent: DataFrame, width: int, label: str, finish: Callable[[np.ndarray], np.ndarray] = np.asarray
 ) -> tuple[DataFrame, DataFrame]:
-    """Sum the parcels' values by key, apply `finish` to the sums, and store the table and the parcels' answers.
+    """Sum the parcels' `width` values by key, apply `finish` to the sums, and store the table and the answers.
 
     The table leaves out the keys whose first sum is zero, and their answers are zeros.
     """
 
     def reduce_shard(asked: pa.Table) -> pa.Table:
         keys, places = np.unique(unpacked(asked["keys"], np.uint64), return_inverse=True)
-        values = unpacked(asked["values"], np.float64).reshape(len(places), -1)
+        values = unpacked(asked["values"], np.float64, width).reshape(-1, width)
         sums = np.column_stack([np.bincount(places, column) for column in values.T])
         kept = sums[:, 0] > 0
         results = finish(sums) * kept[:, None]
-        whole = [0, np.count_nonzero(kept)]
-        own = _rows(
-            pa.nulls(1, "int64"), asked["shard"][:1], binary_array(keys[kept], whole), binary_array(results[kept], whole)
-        )
+        own = _rows(pa.nulls(1, "int64"), asked["shard"][:1], packed(keys[kept]), packed(results[kept]))
         return pa.concat_tables([own, _answers(asked, results[places])])
 
     reduced = sent.groupBy("shard").applyInArrow(shipped(reduce_shard), PARCELS)
@@ -74,7 +91,7 @@ def look_up(sent: DataFrame, table: DataFrame, width: int, label: str) -> DataFr
 
     def search_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
         wanted, keys = unpacked(asked["keys"], np.uint64), unpacked(shard["keys"], np.uint64)
-        values = np.vstack([unpacked(shard["values"], np.float64).reshape(-1, width), np.zeros(width)])
+        values = np.vstack([unpacked(shard["values"], np.float64, width).reshape(-1, width), np.zeros(width)])
         places = np.searchsorted(keys, wanted)
         places[np.append(keys, np.uint64(0))[places] != wanted] = len(keys)
         return _answers(asked, values[places])

@@ -62,8 +62,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.database)
     named = [Delivery(table, tuple(datasets.split(","))) for table, datasets in options.load]
     dialect = Dialect(options.delimiter, header=not options.no_header)
-    deliveries = [replace(delivery, dialect=dialect) for delivery in named or DELIVERIES]
-    return refresh(archives, read_database, warehouse, not options.start_over, deliveries, dict(options.copy) or COPIES)
+    deliveries = [replace(delivery, dialect=dialect, by_name=options.by_header) for delivery in named or DELIVERIES]
+    copies = dict(options.copy) or COPIES
+    return refresh(archives, read_database, warehouse, not options.start_over, deliveries, copies, options.only)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,8 +113,10 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--data", help="a data folder, for whichever of the two is not given")
     refreshing.add_argument("--start-over", action="store_true", help="ignore what a stopped refresh had finished")
     listed = {"type": _assignment, "action": "append", "default": []}
-    refreshing.add_argument("--load", metavar="TABLE=DATASET,...", help="load only such tables, by header", **listed)
-    refreshing.add_argument("--copy", metavar="SCHEMA.TABLE=COPY", help="replicate only such tables", **listed)
+    refreshing.add_argument("--load", metavar="TABLE=DATASET,...", help="load these tables instead", **listed)
+    refreshing.add_argument("--copy", metavar="SCHEMA.TABLE=COPY", help="replicate these tables instead", **listed)
+    refreshing.add_argument("--only", nargs="+", help="rebuild only these tables or models, and what depends on them")
+    refreshing.add_argument("--by-header", action="store_true", help="stack files by column name, not by position")
     refreshing.add_argument("--delimiter", default=",", help="the character between the fields of the delivered files")
     refreshing.add_argument("--no-header", action="store_true", help="the delivered files start with data")
 

@@ -22,15 +22,15 @@ _PATTERNS = {
     "date": _DATE,
     "timestamp": rf"{_DATE}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
 }
-_NOT_FINITE = r"(?i:nan|-?inf|-?infinity)"
+_ONLY_IF_DECLARED = {"double": r"(?i:nan|-?inf|-?infinity)", "timestamp_ntz": rf"{_DATE} [0-9:]{{8}}\.[0-9]{{1,6}}"}
 
 
 def _matches(value: str, pattern: str) -> str:
     return rf"{value} RLIKE r'^{pattern}\z'"
 
 
-def _reading(value: str, kind: str) -> str:
-    pattern = _PATTERNS[kind.removesuffix("_ntz")]
+def _reading(value: str, kind: str, pattern: str | None = None) -> str:
+    pattern = pattern or _PATTERNS[kind.removesuffix("_ntz")]
     return f"CASE WHEN {_matches(value, pattern)} THEN try_cast({value} AS {spark_type(kind)}) END"
 
 
@@ -46,13 +46,16 @@ def read_as(column: str, kind: str) -> Column:
 
 
 def require_type(column: str, kind: str) -> Column:
-    """Convert like `read_as`, but fail the job on a value that doesn't fit. A double may be NaN or infinite."""
+    """Convert like `read_as`, but fail the job on a value that doesn't fit.
+
+    A double may also be NaN or infinite, and a timestamp may have microseconds.
+    """
     value = quoted(column)
     if kind == "string":
         return F.col(value)
     readings = [F.expr(_reading(value, kind))]
-    if kind == "double":
-        readings.append(F.expr(f"CASE WHEN {_matches(value, _NOT_FINITE)} THEN CAST({value} AS DOUBLE) END"))
+    if pattern := _ONLY_IF_DECLARED.get(spark_type(kind)):
+        readings.append(F.expr(_reading(value, kind, pattern)))
     failure = F.raise_error(F.concat(F.lit(f"Column {column} is of type {kind}, but holds: "), value))
     return F.when(F.col(value).isNotNull(), F.coalesce(*readings, failure)).alias(column)
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.analytics.checklists import checklists_per_species, dated_checklist_rows
-from tallywing.operators.joins import join_groups
 from tallywing.sources.scratch import materialize, materialize_measured
 from tallywing.sources.tasks import shipped
 

@@ -1,24 +1,27 @@
-"""Loading CSV files into a table, stacked by position, with detected or declared column types."""
+"""Loading CSV files into a table, stacked by position or by name, with detected or declared column types."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallywing.functions.csv_fields import Dialect, field_columns
-from tallywing.functions.csv_types import fitting_types, narrowest_type, require_type, spark_type
+from tallywing.functions.csv_fields import Dialect, field_columns, field_value
+from tallywing.functions.csv_types import fitting_types, narrowest_type, read_as, require_type, spark_type
 from tallywing.functions.names import quoted
+from tallywing.functions.text import lower_case
 from tallywing.operators.joins import join_groups
 from tallywing.plans.tables import load_table
 from tallywing.session import side_by_side
 from tallywing.sources.csv_reader import FILE_KEY, RECORD_ORDER, is_kind, malformed_records, read_records
-from tallywing.sources.csv_schema import first_records, header_names
+from tallywing.sources.csv_schema import first_records, header_names, names_by_header, read_headers
 from tallywing.sources.datasets import column_types
 from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
 
+MAX_COLUMNS = 5000
+
 _log = logging.getLogger(__name__)
 
 
@@ -120,17 +123,71 @@ def load_csv(
     return records
 
 
-def load_declared_csv(warehouse: Warehouse, name: str, files: DataFrame, schema: str, description: str = "") -> None:
-    """Replace table `name` by the records of `files` in one pass; anything that contradicts `schema` fails it."""
+def _without_malformed(warehouse: Warehouse, name: str, records: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """Parse `records` once, store the malformed ones as `<name>_malformed`, and return the others' `values`."""
+    row = F.when(is_kind("record"), F.struct(*values)).alias("row")
+    records = materialize(records.select(*FILE_KEY, *RECORD_ORDER, "member", "kind", "raw_text", row), "csv-text")
+    warehouse.replace(f"{name}_malformed", malformed_records(records))
+    if count := warehouse.notes(f"{name}_malformed")["num_rows"]:
+        _log.warning("Table %s leaves out %d records.", name, count)
+    return records.where(is_kind("record")).select("row.*")
+
+
+def _load_listed(warehouse: Warehouse, name: str, rows: DataFrame, description: str) -> None:
+    load_table(warehouse, name, rows, f"{name}_files", description, warehouse.notes(f"{name}_files")["num_rows"])
+
+
+def load_csv_by_name(
+    warehouse: Warehouse,
+    name: str,
+    files: DataFrame,
+    expected: Mapping[str, str],
+    description: str = "",
+    dialect: Dialect = Dialect(),
+) -> None:
+    """Replace table `name` by the well-formed records of `files`, stacked by the names of `names_by_header`.
+
+    The `expected` columns come first, with their types; a value that doesn't fit is null. All other columns of any
+    file follow as text. Table `<name>_files` lists each file with the expected names that its header is `lacking`.
+    """
+    wanted = F.lit(list(expected)).cast("array<string>")
+    lacking = F.array_except(wanted, F.transform("header", lambda field: lower_case(field)))
+    named = {"names": names_by_header(F.col("header"), expected), "lacking": lacking}
+    warehouse.replace(f"{name}_files", read_headers(files, dialect).withColumns(named))
+    listed = warehouse.read(f"{name}_files")
+    further = listed.select(F.explode(F.array_except("names", wanted))).distinct().limit(MAX_COLUMNS).collect()
+    columns = [*expected, *sorted(column for (column,) in further)]
+    if len(columns) >= MAX_COLUMNS:
+        raise ValueError(f"The files of table {name} have {MAX_COLUMNS} names or more; do they all have a header?")
+
+    places = F.transform(F.lit(columns), lambda column: F.array_position("names", column).cast("int") - 1)
+    records = read_records(listed.select(*files.columns, places.alias("places")), dialect=dialect)
+    values = [field_value(f"get(fields, places[{index}])").alias(column) for index, column in enumerate(columns)]
+    text = _without_malformed(warehouse, name, records, values)
+    _load_listed(warehouse, name, text.select(*(read_as(c, expected.get(c, "string")) for c in columns)), description)
+
+
+def load_declared_csv(
+    warehouse: Warehouse,
+    name: str,
+    files: DataFrame,
+    schema: str,
+    description: str = "",
+    dialect: Dialect = Dialect(),
+    quarantine: bool = False,
+) -> None:
+    """Replace table `name` by the records of `files` in one pass; anything that contradicts `schema` fails it.
+
+    With `quarantine`, records of another width go to `<name>_malformed` instead, at the price of a second pass.
+    """
     types = column_types(schema)
-    misfit = is_kind("malformed") | (F.col("num_columns") != len(types))
-    failure = F.raise_error(F.concat(F.lit(f"Table {name} has {len(types)} columns, unlike a record of "), "path"))
-    typed = (
-        read_records(files)
-        .where(F.col("record_no") > 0)
-        .select(F.when(misfit, failure).otherwise(F.col("fields")).alias("fields"))
-        .select(*field_columns(types))
-        .select(*(require_type(column, kind) for column, kind in types.items()))
-    )
     warehouse.replace(f"{name}_files", files)
-    load_table(warehouse, name, typed, f"{name}_files", description, warehouse.notes(f"{name}_files")["num_rows"])
+    records = read_records(files, dialect=dialect, width=len(types)).where(F.col("record_no") > 0)
+    fatal = (is_kind("malformed") & F.lit(not quarantine)) | (F.col("num_columns") != len(types))
+    failure = F.raise_error(F.concat(F.lit(f"Table {name} has {len(types)} columns, unlike a record of "), "path"))
+    records = records.withColumn("fields", F.when(fatal, failure).otherwise(F.col("fields")))
+    if quarantine:
+        text = _without_malformed(warehouse, name, records, field_columns(types))
+    else:
+        text = records.select(*field_columns(types))
+    _load_listed(warehouse, name, text.select(*(require_type(*column) for column in types.items())), description)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.csv_fields import Dialect
 from tallywing.functions.csv_types import read_as
-from tallywing.plans.csv_loads import load_csv, load_declared_csv
+from tallywing.plans.csv_loads import load_csv, load_csv_by_name, load_declared_csv
 from tallywing.sources.archives import csv_files, extract_archives, fetch_archives, list_archives, rejected_archives
 from tallywing.sources.datasets import SCHEMAS, column_types
 from tallywing.sources.warehouse import Warehouse
@@ -18,7 +18,8 @@ from tallywing.sources.warehouse import Warehouse
 class Delivery:
     """A table, the datasets whose archives feed it, and its fields in file order with the types users expect.
 
-    Without `columns`, the files are taken as they come: the first one's header names the columns.
+    Files are stacked by position, under `columns` or else the first file's header. With `by_name`, each file's own
+    header places its columns, and further ones are kept.
     """
 
     table: str
@@ -26,6 +27,7 @@ class Delivery:
     columns: dict[str, str] | None = None
     description: str = ""
     dialect: Dialect = Dialect()
+    by_name: bool = False
 
     @property
     def is_source(self) -> Column:
@@ -106,9 +108,10 @@ def load_extracted(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     come from there.
     """
     name, files = delivery.table, csv_files(warehouse.read(ENTRIES).where(delivery.is_source))
-    text = load_csv(
-        warehouse, name, files, delivery.columns, description=delivery.description, dialect=delivery.dialect, codes=CODES
-    )
+    if delivery.by_name:
+        load_csv_by_name(warehouse, name, files, delivery.columns or {}, delivery.description, delivery.dialect)
+        return warehouse.read(name)
+    text = load_csv(warehouse, name, files, delivery.columns, None, delivery.description, delivery.dialect, CODES)
     rows = warehouse.read(name)
     if delivery.columns is None:
         return rows

@@ -1,6 +1,6 @@
 """The three models that everything else builds on, as DataFrame functions and as published views."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,12 @@ SOURCE_COLUMNS = {
     "species": ["species_code", "american_english_name"],
     "tickets": ["created_at", "channel"],
 }
+# What each model reads, in an order in which they can be built.
+MODEL_INPUTS = {
+    "all_birds": ("birds", "sites", "species"),
+    "top_birds_by_year": ("all_birds",),
+    "daily_tickets": ("tickets",),
+}
 MODEL_MEASURES = {"all_birds": "species_count", "top_birds_by_year": "species_count", "daily_tickets": "num_tickets"}
 
 # Each load detects its own types, so keys are compared as text and the columns are cast to what the model promises.
@@ -156,8 +162,10 @@ def _view_definitions(names: Mapping[str, str]) -> dict[str, str]:
     }
 
 
-def _check_sources(spark: SparkSession, names: Mapping[str, str]) -> None:
+def _check_sources(spark: SparkSession, names: Mapping[str, str], models: Collection[str] = MODEL_INPUTS) -> None:
     for source, needed in SOURCE_COLUMNS.items():
+        if not any(source in MODEL_INPUTS[model] for model in models):
+            continue
         if not spark.catalog.tableExists(names[source]):
             raise LookupError(f"The models need the source table {names[source]}.")
         present = {column.lower() for column in spark.table(names[source]).columns}
@@ -165,16 +173,17 @@ def _check_sources(spark: SparkSession, names: Mapping[str, str]) -> None:
             raise LookupError(f"The source table {names[source]} lacks the columns {', '.join(missing)}.")
 
 
-def publish_models(database: CatalogDatabase) -> None:
-    """Publish the models as views over the tables birds, sites, species and tickets of the same database.
+def publish_models(database: CatalogDatabase, models: Collection[str] = MODEL_INPUTS) -> None:
+    """Publish `models` as views over the tables birds, sites, species and tickets of the same database.
 
     A view made from a DataFrame would stay tied to the files of today. These are stored as SQL, so they show
     the current rows of a source that is replaced later, even with other column types.
     """
     names = {name: database.full_name(name) for name in (*SOURCE_COLUMNS, *MODEL_MEASURES)}
-    _check_sources(database.spark, names)
+    _check_sources(database.spark, names, models)
     for model, select in _view_definitions(names).items():
-        database.define_view(model, select)
+        if model in models:
+            database.define_view(model, select)
 
 
 def publish_in_session(spark: SparkSession, sources: Mapping[str, DataFrame]) -> None:

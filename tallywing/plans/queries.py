@@ -1,5 +1,7 @@
 """The loads, models and reports as jobs over one data folder. What they store goes to the shared working space."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.operators.search import rows_containing
@@ -98,6 +100,14 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(read_table(spark, data_dir, "zip_archives"), support_snapshot(spark, data_dir), warehouse)
 
 
+def refresh_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries by their column names, however these are ordered, and return the main model over them."""
+    warehouse = Warehouse.scratch(spark, "refresh", in_catalog=True)
+    by_name = [replace(delivery, by_name=True) for delivery in deliveries.DELIVERIES]
+    refresh(read_table(spark, data_dir, "zip_archives"), None, warehouse, deliveries=by_name, copies={})
+    return warehouse.catalog.read("all_birds")
+
+
 def models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three models as views, and read each back by name."""
     database = models.models_over(spark, data_dir)

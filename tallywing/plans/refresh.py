@@ -3,14 +3,14 @@
 import logging
 import threading
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.plans.deliveries import DELIVERIES, ENTRIES, FETCHED, Delivery, extract, fetch_all, load_extracted
-from tallywing.plans.models import MODEL_MEASURES, SOURCE_COLUMNS, publish_models
+from tallywing.plans.models import MODEL_INPUTS, publish_models
 from tallywing.plans.replication import TableReader, replica_name, replicate_table
 from tallywing.plans.tables import copy_table, read_back
 from tallywing.session import side_by_side
@@ -38,11 +38,12 @@ def _with_retries(table: str, build: Callable[[], object], retries: int) -> None
 class _Progress:
     """The tables that the current refresh has finished, kept in the warehouse so that a restart finds them."""
 
-    def __init__(self, warehouse: Warehouse, resume: bool):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, due: list[str], resume: bool):
+        self._warehouse, self._due = warehouse, due
         self._journal = warehouse.journal("refresh")
-        self._finished = (self._journal.latest() or {}).get("finished", []) if resume else []
-        self._journal.add({"finished": self._finished})
+        stopped = self._journal.latest() or {}
+        self._finished = stopped["finished"] if resume and stopped.get("due") == due else []
+        self._record()
         self._lock = threading.Lock()
 
     def build_once(self, table: str, build: Callable[..., object], *arguments, retries: int = RETRIES) -> None:
@@ -53,54 +54,91 @@ class _Progress:
         _with_retries(table, partial(build, *arguments), retries)
         with self._lock:
             self._finished.append(table)
-            self._journal.add({"finished": self._finished})
+            self._record()
 
     def close(self) -> None:
-        self._journal.add({"finished": []})
+        self._finished = []
+        self._record()
+
+    def _record(self) -> None:
+        self._journal.add({"due": self._due, "finished": self._finished})
+
+
+def _due(inputs: Mapping[str, Sequence[str]], chosen: Collection[str] | None, warehouse: Warehouse) -> list[str]:
+    """Return the chosen names and all that depend on them, inputs first. Without a choice, all that can be built."""
+    if unknown := sorted(set(chosen or ()) - inputs.keys()):
+        raise LookupError(f"A refresh knows no table or model {', '.join(unknown)}.")
+    if chosen is not None and not chosen:
+        raise ValueError("Choose at least one table or model.")
+    due, available = [], set()
+    for name, sources in inputs.items():
+        is_ready = all(source in available or warehouse.exists(source) for source in sources)
+        if name in (chosen or ()) and not is_ready:
+            raise LookupError(f"{name} needs {', '.join(sources)}, which have not all been built or chosen.")
+        if is_ready and (chosen is None or name in chosen or any(source in due for source in sources)):
+            due.append(name)
+        if name in due or (is_ready and name in MODEL_INPUTS):
+            available.add(name)
+    return due
+
+
+def _publish(warehouse: Warehouse, name: str) -> None:
+    """Publish a table or model, after those of its inputs that the catalog of this session lacks."""
+    if name not in MODEL_INPUTS:
+        return warehouse.publish(name)
+    for source in MODEL_INPUTS[name]:
+        if not warehouse.spark.catalog.tableExists(warehouse.catalog.full_name(source)):
+            _publish(warehouse, source)
+    publish_models(warehouse.catalog, [name])
 
 
 def refresh(
     archives: DataFrame,
-    read_database: TableReader,
+    read_database: TableReader | None,
     warehouse: Warehouse,
     resume: bool = True,
     deliveries: Sequence[Delivery] = DELIVERIES,
     copies: Mapping[str, str] = COPIES,
+    chosen: Collection[str] | None = None,
 ) -> DataFrame:
-    """Load `deliveries`, replicate and copy the tables of `copies`, and publish the models if their sources exist.
+    """Load `deliveries`, replicate and copy the tables of `copies`, and publish the models whose sources exist.
 
-    Returns the row and column count of everything built.
+    With `chosen`, only those tables and models are rebuilt, and what depends on them. Returns the row and column
+    count of everything built.
 
     `archives` has `archive_id`, `dataset` and either the `content`, its `path`, or an `address` to fetch it from.
     After a stop, the same call builds only what the stopped run had not finished, unless `resume` is off.
     Rejected archives, files and records don't stop it: they are listed in `archive_entries`, `<table>_files` and
     `<table>_malformed`. A failed download does stop it, before any delivery's table is replaced.
     """
-    spark, progress = warehouse.spark, _Progress(warehouse, resume)
+    inputs = dict.fromkeys([*(each.table for each in deliveries), *map(replica_name, copies)], ())
+    inputs |= {copy: [replica_name(table)] for table, copy in copies.items()} | MODEL_INPUTS
+    due = _due(inputs, chosen, warehouse)
+    spark, progress = warehouse.spark, _Progress(warehouse, due, resume)
 
-    def load_archives() -> None:
-        at_hand = archives
+    def load_archives(loads: Sequence[Delivery]) -> None:
+        at_hand = archives.where(F.col("dataset").isin([dataset for each in loads for dataset in each.datasets]))
         if "address" in archives.columns:
             # Each download has its own retries.
-            progress.build_once(FETCHED, fetch_all, warehouse, archives, retries=0)
+            progress.build_once(FETCHED, fetch_all, warehouse, at_hand, retries=0)
             at_hand = warehouse.read(FETCHED).select(*archives.columns, "path")
         progress.build_once(ENTRIES, extract, warehouse, at_hand)
-        loads = (partial(progress.build_once, each.table, load_extracted, warehouse, each) for each in deliveries)
-        side_by_side(spark, *loads)
+        side_by_side(spark, *(partial(progress.build_once, one.table, load_extracted, warehouse, one) for one in loads))
 
     def replicate_and_copy(table: str, copy: str) -> None:
-        progress.build_once(replica_name(table), replicate_table, read_database, table, warehouse)
-        progress.build_once(copy, copy_table, warehouse, replica_name(table), copy, f"Copy of the replicated {table}")
-
-    side_by_side(spark, load_archives, *(partial(replicate_and_copy, *names) for names in copies.items()))
-    tables, views = [*(each.table for each in deliveries), *map(replica_name, copies), *copies.values()], {}
-    if all(map(warehouse.exists, SOURCE_COLUMNS)):
-        for name in SOURCE_COLUMNS.keys() - tables:
-            warehouse.publish(name)
-        publish_models(warehouse.catalog)
-        views = {name: warehouse.catalog.read(name) for name in MODEL_MEASURES}
+        if (replica := replica_name(table)) in due:
+            progress.build_once(replica, replicate_table, read_database, table, warehouse)
+        if copy in due:
+            progress.build_once(copy, copy_table, warehouse, replica, copy, f"Copy of the replicated {table}")
+
+    branches = [partial(replicate_and_copy, *names) for names in copies.items()]
+    if due_loads := [each for each in deliveries if each.table in due]:
+        branches.insert(0, partial(load_archives, due_loads))
+    side_by_side(spark, *branches)
+    for model in (name for name in due if name in MODEL_INPUTS):
+        _publish(warehouse, model)
     progress.close()
 
-    figures = read_back({name: warehouse.read(name) for name in tables} | views)
-    kind = F.when(F.col("name").isin(*views), "model").otherwise("table")
+    figures = read_back({name: (warehouse.catalog if name in MODEL_INPUTS else warehouse).read(name) for name in due})
+    kind = F.when(F.col("name").isin(*MODEL_INPUTS), "model").otherwise("table")
     return figures.select(F.col("name").alias("table_name"), kind.alias("kind"), "num_rows", "column_count")

@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.sources.files import CHUNK_SIZE, make_folder, open_file, qualified, writing_files
@@ -148,10 +148,14 @@ def rejected_archives(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("status") != "sound").select("archive_id", "status", "reason")
 
 
+def is_csv_file() -> Column:
+    """Tell whether an extracted entry is a CSV file."""
+    return F.col("member").rlike(r"(?i)\.csv\z")
+
+
 def csv_files(entries: DataFrame, *carried: str) -> DataFrame:
     """Pick the CSV files from an extraction, in the form that the CSV reader takes."""
-    is_csv = F.col("member").rlike(r"(?i)\.csv\z")
-    return entries.where(is_csv).select("archive_id", "position", "member", *carried, "path", "num_bytes")
+    return entries.where(is_csv_file()).select("archive_id", "position", "member", *carried, "path", "num_bytes")
 
 
 def summarize_archives(entries: DataFrame, *carried: str) -> DataFrame:

@@ -138,13 +138,16 @@ def _read_blocks(files: DataFrame, dialect: Dialect, block_size: int) -> DataFra
     return expand_rows(blocks.repartition(tasks), read, arguments, "header string, text string", ["start", "end"])
 
 
-def read_records(files: DataFrame, block_size: int = BLOCK_SIZE, dialect: Dialect = Dialect()) -> DataFrame:
+def read_records(
+    files: DataFrame, block_size: int = BLOCK_SIZE, dialect: Dialect = Dialect(), width: int | None = None
+) -> DataFrame:
     """Parse UTF-8 CSV files, listed with `archive_id`, `position`, `path` and `num_bytes`, into one row per record.
 
     Beside the listing's columns, a row has:
 
     - `kind`: 'header' once for every file, even an empty one; 'record' if it is as wide as the header; else
-      'malformed'. In a `dialect` without headers, the first record stands in for one and is a record as well.
+      'malformed'. In a `dialect` without headers, the first record stands in for one and is a record as well;
+      a known `width` then takes the place of the header's.
     - `block` and `record_no`, which order the records of a file.
     - `num_columns`, the width of the header, `fields`, and `raw_text` for malformed records.
     """
@@ -153,10 +156,11 @@ def read_records(files: DataFrame, block_size: int = BLOCK_SIZE, dialect: Dialec
     records = F.concat(F.array("header"), split_records(F.col("text"), dialect))
     is_header = F.col("record_no") == 0
     kind = F.when(is_header, "header").when(F.size("fields") == F.col("num_columns"), "record").otherwise("malformed")
+    header_width = F.coalesce(F.array_size(split_fields(F.col("header"), dialect)), F.lit(0))
     return (
         _read_blocks(files, dialect, block_size)
         .withColumn("header", header)
-        .withColumn("num_columns", F.coalesce(F.array_size(split_fields(F.col("header"), dialect)), F.lit(0)))
+        .withColumn("num_columns", header_width if dialect.header or width is None else F.lit(width))
         .select(*files.columns, "num_columns", "block", F.posexplode(records).alias("record_no", "raw_text"))
         .where(~is_header | (F.col("block") == 0))
         .withColumn("fields", split_fields(F.col("raw_text"), dialect))

@@ -16,13 +16,38 @@ from tallywing.sources.scratch import materialize
 _COLUMN_KEY = [*FILE_KEY, "column_index"]
 
 
+def read_headers(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """Add to a listing of files the fields of each one's `header`, and read nothing else."""
+    # A header is read whatever a file's listed size, so a size of zero reads nothing else.
+    headers = read_records(files.withColumns({"size": F.col("num_bytes"), "num_bytes": F.expr("0L")}), dialect=dialect)
+    header = F.coalesce("fields", F.array()).alias("header")
+    return headers.withColumn("num_bytes", F.col("size")).select(*files.columns, header)
+
+
+def names_by_header(header: Column, expected: Sequence[str]) -> Column:
+    """Name a file's columns by its header in lower case; blank and repeated names get their place added.
+
+    Where an `expected` name is absent, the column at its position takes it, unless that has an expected name itself.
+    """
+    given, wanted = F.transform(header, lambda name: lower_case(name)), F.lit(list(expected)).cast("array<string>")
+
+    def named(name: Column, index: Column) -> Column:
+        usual = F.get(wanted, index)
+        return (
+            F.when(~F.array_contains(given, usual) & ~F.array_contains(wanted, name), usual)
+            .when(name == "", F.concat(F.lit("column_"), index + 1))
+            .when(F.array_position(given, name) <= index, F.concat_ws("_", name, index + 1))
+            .otherwise(name)
+        )
+
+    return F.transform(given, named)
+
+
 def header_names(files: DataFrame, dialect: Dialect = Dialect()) -> list[str]:
     """Take column names from the first file that has a header; blank and repeated ones get their place added."""
-    # A header is read whatever a file's listed size, so a size of zero reads nothing else.
-    headers = read_records(files.withColumn("num_bytes", F.lit(0).cast("long")), dialect=dialect)
-    first = headers.where(F.col("num_columns") > 0).orderBy(*FILE_KEY).first()
+    first = read_headers(files, dialect).where(F.size("header") > 0).orderBy(*FILE_KEY).first()
     names = []
-    for place, name in enumerate(first.fields if first else [], start=1):
+    for place, name in enumerate(first.header if first else [], start=1):
         name = name if dialect.header else ""
         while not name or name.lower() in map(str.lower, names):
             name = f"{name or 'column'}_{place}"

@@ -11,6 +11,9 @@ _TICKET = (
     "id bigint, user_id bigint, created_at timestamp_ntz, updated_at timestamp_ntz, channel string, "
     "status string, subject string"
 )
+_EVENT = (
+    "id bigint, user_id bigint, occurred_at timestamp_ntz, stored_at timestamp_ntz, event_name string, payload string"
+)
 
 SCHEMAS = {
     "birds": _OBSERVATION,
@@ -23,10 +26,8 @@ SCHEMAS = {
     "zip_archives": "archive_id bigint, dataset string, source_url string, description string, content binary",
     "tickets": _TICKET,
     "ticket_changes": f"change_id bigint, change_kind string, {_TICKET}",
-    "app_events": (
-        "id bigint, user_id bigint, occurred_at timestamp_ntz, stored_at timestamp_ntz, event_name string, "
-        "payload string"
-    ),
+    "app_events": _EVENT,
+    "app_events_replica": _EVENT,
     "posts": "post_id bigint, account_id bigint, created_at timestamp_ntz, in_reply_to_id bigint, content string",
 }
 

@@ -21,7 +21,7 @@ def _shared_folder(spark: SparkSession) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallywing-"))
     folder = qualified(spark, folder or context.getCheckpointDir())
     if folder.startswith("/") and not is_local:
-        warnings.warn(f"{folder} must be mounted on every machine. If it is, write it as file://{folder}.", stacklevel=1)
+        warnings.warn(f"{folder} must be mounted on every machine. If so, write it as file://{folder}.", stacklevel=1)
     return folder
 
 

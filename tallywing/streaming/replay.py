@@ -11,7 +11,9 @@ from tallywing.sources.warehouse import Warehouse
 _MAX_FILES_PER_CORE = 4
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files at `path` where they lie, and those added later, however old their dates are."""
     most = _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     options = {"maxFilesPerTrigger": min(files_per_batch or most, most), "maxFileAge": "36500d"}

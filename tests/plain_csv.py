@@ -108,11 +108,22 @@ def delivered_rows(data_dir, datasets, kinds):
     return [tuple(map(convert, record, kinds)) for file in files for record in file.records]
 
 
-def write_delivered_tables(data_dir, folder):
+def rows_by_name(data_dir, datasets, expected):
+    """Return the `expected` columns of the datasets' well-formed records, found by name or else by position."""
+    for file in (file for file in csv_files(data_dir) if file.dataset in datasets):
+        header = [(name or "").lower() for name in file.header]
+        places = {name: at for at, (name, given) in enumerate(zip(expected, header)) if given not in expected}
+        places |= {name: header.index(name) for name in expected if name in header}
+        for record in file.records:
+            yield [convert(record[places[name]], kind) if name in places else None for name, kind in expected.items()]
+
+
+def write_delivered_tables(data_dir, folder, by_name=False):
     """Write a data folder of what the archives hold, with the text flag `valid` read as the models read it."""
     tables = {}
     for each in DELIVERIES:
         rows = delivered_rows(data_dir, each.datasets, each.columns.values())
+        rows = rows_by_name(data_dir, each.datasets, each.columns) if by_name else rows
         tables[each.table] = [dict(zip(each.columns, row)) for row in rows]
     assert narrowest_type([row["valid"] for row in tables["birds"] if row["valid"]]) == "string"
     for row in tables["birds"]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.csv_fields import Dialect
 from tallywing.plans import deliveries, queries, steps
-from tallywing.plans.csv_loads import load_csv, load_declared_csv
+from tallywing.plans.csv_loads import load_csv, load_csv_by_name, load_declared_csv
 from tallywing.sources import csv_reader, csv_schema
 from tallywing.sources.datasets import OBSERVATION_COLUMNS
 from tests import plain_csv
@@ -200,6 +200,23 @@ def test_record_counts_of_the_sample_archives(spark, data_dir, warehouse):
     assert malformed
 
 
+def test_files_are_stacked_by_name_with_all_their_columns(listed, warehouse):
+    files = listed("N,x.y,CODE\n1,a,007\nshort\n", "key,n,n,\n7,NA,3,b\n", "n\n5\n", "\n")
+    load_csv_by_name(warehouse, "t", files, {"code": "string", "n": "bigint"})
+    assert warehouse.read("t").columns == ["code", "n", "column_4", "n_3", "x.y"]
+    expected = [("007", 1, None, None, "a"), ("7", None, "b", "3", None), (None, 5, None, None, None)]
+    assert_rows(warehouse.catalog.read("t"), expected)
+    lacking = warehouse.read("t_files").select("position", "lacking")
+    assert_rows(lacking, [(1, []), (2, ["code"]), (3, ["code"]), (4, ["code", "n"])])
+
+
+def test_a_declared_load_without_header_sets_a_malformed_first_record_aside(listed, warehouse):
+    files = listed('oops\n" a\tb"\t2023-03-12 02:30:00.000001\n')
+    load_declared_csv(warehouse, "t", files, "text string, at timestamp_ntz", "", Dialect("\t", False), quarantine=True)
+    assert_rows(warehouse.read("t"), [(" a\tb", datetime(2023, 3, 12, 2, 30, 0, 1))])
+    assert_rows(warehouse.read("t_malformed").select("raw_text"), [("oops",)])
+
+
 def test_column_types_of_the_sample_archives(spark, data_dir):
     full, sampled = [], []
     for file in plain_csv.csv_files(data_dir):

@@ -61,7 +61,8 @@ def test_the_load_records_of_the_replicas(spark, small_data_dir):
     records = {row.table_name: row for row in steps.replica_load_records(spark, small_data_dir).collect()}
     for source, name in replication.SUPPORT_TABLES.items():
         record, (height, width) = records[source.replace(".", "_")], run_duckdb(small_data_dir, f"FROM {name}").shape
-        assert (record.source, record.num_rows, record.estimated_size, record.column_count) == (source, height, height, width)
+        assert (record.source, record.column_count) == (source, width)
+        assert record.num_rows == record.estimated_size == height
         assert spark.table(f"{record.database_name}.{record.schema_name}.{record.table_name}").count() == height
 
 
@@ -137,8 +138,24 @@ def test_a_restart_builds_only_what_is_unfinished(warehouse, small_sources, stop
 
 
 def test_starting_over_ignores_what_a_stopped_run_had_finished(warehouse, small_sources):
-    warehouse.journal("refresh").add({"finished": ["archive_entries", "birds"]})
-    assert {row.num_rows for row in refresh(*small_sources, warehouse, resume=False).collect()} == {1}
+    with pytest.raises(_Stop):
+        refresh(*small_sources, _Troubled(warehouse, warehouse.database, tickets=[_Stop()]))
+    restarted = _Troubled(warehouse, warehouse.database)
+    assert {row.num_rows for row in refresh(*small_sources, restarted, resume=False).collect()} == {1}
+    assert restarted.writes["archive_entries"] == restarted.writes["birds"] == 1
+
+
+def test_a_choice_rebuilds_its_dependants_and_nothing_else(warehouse, small_sources):
+    for chosen in (["birds", "nonsense"], ["birds", "tickets"]):
+        with pytest.raises(LookupError, match=chosen[1]):
+            refresh(*small_sources, warehouse, chosen=chosen)
+    assert not warehouse.exists("archive_entries")
+
+    refresh(*small_sources, warehouse)
+    later = _Troubled(warehouse, f"{warehouse.database}_again")
+    built = refresh(*small_sources, later, chosen=["public_events", "top_birds_by_year"])
+    assert_rows(built.select("table_name", "num_rows"), [("public_events", 1), ("events", 1), ("top_birds_by_year", 1)])
+    assert later.writes == {"public_events": 1, "events": 1}
 
 
 def test_a_step_is_tried_again_three_times_and_a_second_refresh_rebuilds_everything(warehouse, small_sources):
@@ -178,7 +195,8 @@ def test_a_failed_download_keeps_the_old_tables_and_a_restart_fetches_again(spar
         for name in names:
             (tmp_path / f"{edition}-{name}.zip").write_bytes(zipped(("a.csv", FILES[name].replace("Quail", edition))))
         addresses = [(key, name, str(tmp_path / f"{edition}-{name}.zip")) for key, name in enumerate(FILES)]
-        refresh(frame(spark, "archive_id bigint, dataset string, address string", addresses), small_sources[1], warehouse)
+        manifest = frame(spark, "archive_id bigint, dataset string, address string", addresses)
+        refresh(manifest, small_sources[1], warehouse)
 
     deliver("Old", *FILES)
     with pytest.raises(ConnectionError, match="Archive 1 is missing"):
@@ -202,6 +220,14 @@ def test_deliveries_may_come_by_header_and_in_other_dialects(spark, warehouse):
     assert warehouse.read("sites").first().New == "a;b" and not warehouse.exists("events")
 
 
+def test_a_refresh_by_header_of_the_sample_archives(spark, data_dir, tmp_path):
+    loaded_dir = plain_csv.write_delivered_tables(data_dir, tmp_path, by_name=True)
+    expected = run_duckdb(loaded_dir, ALL_BIRDS_SQL).drop_columns("is_valid")
+    model = queries.refresh_by_header(spark, data_dir)
+    assert dict(model.dtypes)["is_valid"] == "string" and len(expected) > 1000
+    assert_rows(model.drop("is_valid"), expected)
+
+
 def test_a_refresh_of_one_table_publishes_no_model(warehouse, small_sources):
     assert_rows(refresh(*small_sources, warehouse, deliveries=[SPECIES], copies={}), [("species", "table", 1, 4)])
 

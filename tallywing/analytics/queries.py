@@ -128,3 +128,8 @@ def ticket_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_prior_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each ticket what its user last did before opening it."""
     return support.ticket_prior_events(*read_tables(spark, data_dir, "tickets", "app_events"))
+
+
+def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each user's events into visits, with the errors met and the tickets opened in each."""
+    return support.event_sessions(*read_tables(spark, data_dir, "app_events", "tickets"))

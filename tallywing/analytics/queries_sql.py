@@ -231,3 +231,20 @@ SELECT t.id AS ticket_id, first(e.id ORDER BY e.occurred_at DESC, e.id DESC) AS
        count(*) FILTER (e.occurred_at >= t.created_at - INTERVAL 1 HOUR) AS events_last_hour
 FROM tickets t LEFT JOIN app_events e ON e.user_id = t.user_id AND e.occurred_at <= t.created_at
 GROUP BY t.id"""
+
+EVENT_SESSIONS_SQL = """
+WITH marked AS (
+    SELECT *, coalesce(occurred_at > lag(occurred_at) OVER w + INTERVAL 30 MINUTE, true) AS opens
+    FROM app_events WHERE user_id IS NOT NULL AND occurred_at IS NOT NULL
+    WINDOW w AS (PARTITION BY user_id ORDER BY occurred_at, id)),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY occurred_at, id) AS session_no FROM marked),
+sessions AS (
+    SELECT user_id, session_no, min(occurred_at) AS started_at, max(occurred_at) AS ended_at,
+           first(event_name ORDER BY occurred_at, id) AS first_event,
+           last(event_name ORDER BY occurred_at, id) AS last_event,
+           count(*) AS num_events, count(*) FILTER (event_name = 'error') AS num_errors
+    FROM numbered GROUP BY 1, 2)
+SELECT *, (SELECT count(*) FROM tickets t WHERE t.user_id = s.user_id
+           AND t.created_at BETWEEN s.started_at AND s.ended_at + INTERVAL 30 MINUTE) AS num_tickets
+FROM sessions s"""

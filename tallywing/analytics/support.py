@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywing.operators.joins import join_groups
 from tallywing.operators.sequences import prior_events
 from tallywing.plans.models import tickets_per_day
+from tallywing.sources.scratch import materialize
 
 
 def ticket_calendar(tickets: DataFrame) -> DataFrame:
@@ -37,3 +38,57 @@ def ticket_prior_events(tickets: DataFrame, events: DataFrame) -> DataFrame:
         F.col("latest.time").alias("last_event_at"),
         F.col("recent").alias("events_last_hour"),
     )
+
+
+def event_sessions(events: DataFrame, tickets: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Group each user's events into sessions, in which each comes at most `gap` after the one before.
+
+    A session also counts the user's tickets from its start until `gap` after its end. Events are first reduced to
+    time slots so short that each lies in one session, so even the busiest user has just one row for each slot.
+    """
+    reach = gap // timedelta(microseconds=1)
+
+    def timed(rows: DataFrame, time: str) -> DataFrame:
+        micros = F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
+        known = rows.dropna(subset=["user_id", time]).withColumn("time", micros)
+        return known.withColumn("slot", F.col("time") - F.pmod("time", F.lit(reach + 1)))
+
+    def edges(first: Column, last: Column) -> list[Column]:
+        return [F.min(first).alias("first"), F.max(last).alias("last")]
+
+    event, in_order = F.struct("time", "id", "occurred_at", "event_name"), Window.partitionBy("user_id").orderBy("slot")
+    counts = F.count("*").alias("events"), F.count_if(F.col("event_name") == "error").alias("errors")
+    slots = materialize(
+        timed(events, "occurred_at")
+        .groupBy("user_id", "slot")
+        .agg(*edges(event, event), *counts)
+        .withColumn("pause", F.col("first.time") - F.lag("last.time").over(in_order))
+        .withColumn("until", F.least(F.col("last.time") + reach, F.lead("first.time").over(in_order) - 1))
+        .withColumn("session_no", 1 + F.count_if(F.col("pause") > reach).over(in_order)),
+        "event-slots",
+    )
+    # A ticket follows the events of its own slot or of the one before.
+    opened = (
+        timed(tickets, "created_at")
+        .select("user_id", "time", F.explode(F.array("slot", F.col("slot") - reach - 1)).alias("slot"))
+        .join(slots, ["user_id", "slot"])
+        .where(F.col("time").between(F.col("first.time"), F.col("until")))
+        .groupBy("user_id", "session_no")
+        .agg(F.count("*").alias("tickets"))
+    )
+    return (
+        slots.groupBy("user_id", "session_no")
+        .agg(*edges(F.col("first"), F.col("last")), *(F.sum(name).alias(name) for name in ("events", "errors")))
+        .join(opened, ["user_id", "session_no"], "left")
+        .selectExpr(
+            "user_id",
+            "session_no",
+            "first.occurred_at AS started_at",
+            "last.occurred_at AS ended_at",
+            "first.event_name AS first_event",
+            "last.event_name AS last_event",
+            "events AS num_events",
+            "errors AS num_errors",
+            "coalesce(tickets, 0) AS num_tickets",
+        )
+    )

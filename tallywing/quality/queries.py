@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.incremental.observations import with_updates
 from tallywing.operators.diff import differing_keys
-from tallywing.plans.deliveries import extract
+from tallywing.plans.deliveries import SPECIES, extract, load_delivery
 from tallywing.plans.models import SOURCE_COLUMNS, all_birds, read_all_birds
-from tallywing.quality import arrivals, duplicates, screening, spot_checks
+from tallywing.quality import arrivals, deliveries, duplicates, replicas, screening, spot_checks
 from tallywing.quality.profiling import profile_columns
 from tallywing.sources.datasets import read_table, read_tables
 from tallywing.sources.warehouse import Warehouse
@@ -80,3 +80,24 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how late its events reached the support database."""
     return arrivals.event_delays(read_table(spark, data_dir, "app_events"))
+
+
+def delivery_rejections(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store and list every archive, file and record that a refresh leaves out, with the reason."""
+    warehouse = warehouse or Warehouse.scratch(spark, "rejections")
+    entries = extract(warehouse, read_table(spark, data_dir, "zip_archives"))
+    warehouse.replace("delivery_rejections", deliveries.rejections(entries))
+    return warehouse.read("delivery_rejections")
+
+
+def replica_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """List the events that their replica lacks, has in excess or has changed."""
+    tables = read_tables(spark, data_dir, "app_events", "app_events_replica")
+    return replicas.reconcile(*tables, warehouse or Warehouse.scratch(spark, "reconciliation"))
+
+
+def species_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which codes the delivered species list adds, drops or renames, and what that does to their totals."""
+    archives, species, birds, sites = read_tables(spark, data_dir, "zip_archives", "species", "birds", "sites")
+    delivered = load_delivery(Warehouse.scratch(spark, "species"), archives, SPECIES)
+    return deliveries.species_list_impact(species, delivered, birds, sites)

@@ -111,3 +111,21 @@ SELECT event_day, n AS num_events, minutes[(n + 1) // 2] AS median_minutes,
 FROM (SELECT occurred_at::DATE AS event_day, count(*) AS n,
              list_sort(list((epoch_us(stored_at) - epoch_us(occurred_at)) // 60000000)) AS minutes
       FROM app_events WHERE occurred_at IS NOT NULL GROUP BY 1)"""
+
+_CHANGED_COLUMNS = ", ".join(
+    f"max('{name}') FILTER (s.{name} IS DISTINCT FROM r.{name})"
+    for name in column_types(SCHEMAS["app_events"])
+    if name != "id"
+)
+REPLICA_RECONCILIATION_SQL = f"""
+WITH ids AS (
+    SELECT coalesce(s.id, r.id) AS id, count(DISTINCT s.id) AS source_rows, count(r.id) AS replica_rows,
+           concat_ws('|', {_CHANGED_COLUMNS}) AS changed
+    FROM app_events s FULL JOIN app_events_replica r ON s.id = r.id GROUP BY 1)
+SELECT id, CASE WHEN replica_rows = 0 THEN 'missing' WHEN source_rows = 0 THEN 'extra'
+                WHEN changed <> '' THEN 'changed' WHEN replica_rows > 1 THEN 'repeated' END AS difference,
+       replica_rows, CASE WHEN difference = 'changed' THEN changed END AS changed_columns,
+       ((id::HUGEINT - (id % 1000 + 1000) % 1000) // 1000)::BIGINT AS range_no,
+       (sum(source_rows) OVER (PARTITION BY range_no))::BIGINT AS range_source_rows,
+       (sum(replica_rows) OVER (PARTITION BY range_no))::BIGINT AS range_replica_rows
+FROM ids QUALIFY difference IS NOT NULL"""

@@ -91,6 +91,16 @@ def _tables(seed):
             "subject": pick(["", "it's \"odd\"\n😀", None]),
         }
 
+    def event(key):
+        return {
+            "id": key,
+            "user_id": pick([1, 1, 2, 4, None]),
+            "occurred_at": moment(),
+            "stored_at": moment(0),
+            "event_name": pick(["search", "error", None]),
+            "payload": pick(["", "{broken", None]),
+        }
+
     birds = list(_observations(pick))
     updates = [
         pick(birds) | {"update_id": key, "edited_at": moment(0), "obs_id": pick([f"O{pick(range(60))}"] * 9 + [None])}
@@ -121,17 +131,7 @@ def _tables(seed):
         ],
         "tickets": [ticket(key) for key in [*range(60), -5, 2**62]],
         "ticket_changes": generator.sample(changes + changes[::5], 240),
-        "app_events": [
-            {
-                "id": key,
-                "user_id": pick([1, 1, 2, 4, None]),
-                "occurred_at": moment(),
-                "stored_at": moment(0),
-                "event_name": pick(["search", "error", None]),
-                "payload": pick(["", "{broken", None]),
-            }
-            for key in range(150)
-        ],
+        "app_events": (events := list(map(event, range(150)))),
         "posts": [
             {
                 "post_id": pick(range(150)),
@@ -142,6 +142,7 @@ def _tables(seed):
             }
             for _ in range(400)
         ],
+        "app_events_replica": [*events[9:], *events[20::30], *map(event, [*range(4, 150, 11), -1, -1000, 2**62])],
     }
 
 

@@ -1,14 +1,20 @@
 """What the quality jobs store, and how close the estimates come."""
 
+from functools import partial
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallywing.analytics import queries, summaries
-from tallywing.plans.queries_sql import COUNT_BIRDS_SQL, MODEL
-from tallywing.quality import duplicates, screening, spot_checks
-from tallywing.quality.queries import repeated_deliveries
+from tallywing.plans.deliveries import DELIVERIES
+from tallywing.plans.queries_sql import ALL_BIRDS_SQL, COUNT_BIRDS_SQL, MODEL
+from tallywing.quality import deliveries, duplicates, replicas, screening, spot_checks
+from tallywing.quality.queries import delivery_rejections, repeated_deliveries, species_list_impact
+from tallywing.sources.csv_reader import read_records
 from tallywing.sources.datasets import read_table, read_tables
 from tests import plain_csv
-from tests.helpers import assert_rows, rows_of, run_duckdb
+from tests.awkward_tables import write_tables
+from tests.helpers import assert_rows, rows_of, run_duckdb, table
 
 
 def test_clean_and_quarantined_rows_together_are_all_rows(spark, awkward_data_dir, warehouse):
@@ -28,6 +34,71 @@ def test_files_delivered_again_point_to_their_first_delivery(spark, data_dir):
     assert_rows(repeated_deliveries(spark, data_dir), expected)
 
 
+def expected_rejections(archive):
+    widths = {dataset: len(delivery.columns) for delivery in DELIVERIES for dataset in delivery.datasets}
+    (status, entries), width = plain_csv.unzip(archive["content"]), widths.get(archive["dataset"])
+    if status != "sound" or not width:
+        yield "archive", None, None, None, status if status != "sound" else "unknown_dataset", None
+        return
+    for position, (name, content) in enumerate(entries, start=1):
+        header, *records = plain_csv.parse(content) or [[]]
+        if not name.lower().endswith(".csv"):
+            yield from [] if name.endswith("/") else [("file", position, name, None, "not_csv", None)]
+        elif len(header) != width:
+            yield "file", position, name, None, "wrong_width", len(header)
+        else:
+            for number, size in enumerate(map(len, records), start=1):
+                if size != width:
+                    yield "record", position, name, number, f"too_{'few' if size < width else 'many'}_fields", size
+
+
+def test_rejected_records_are_numbered_across_the_blocks_of_a_file(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "read_records", partial(read_records, block_size=3000))
+    archives = plain_csv.archives(data_dir)
+    archives += [archive | {"archive_id": -archive["archive_id"] - 1, "dataset": "Sites"} for archive in archives]
+    expected = [(each["archive_id"], each["dataset"], *row) for each in archives for row in expected_rejections(each)]
+    assert_rows(delivery_rejections(spark, write_tables(tmp_path, {"zip_archives": archives})), expected)
+    assert len({row[6] for row in expected}) == 7
+
+
+@pytest.mark.parametrize("range_width", [1, 7])
+def test_the_range_width_changes_only_the_summary_of_a_replica(spark, awkward_data_dir, warehouse, range_width):
+    source, replica = read_tables(spark, awkward_data_dir, "app_events", "app_events_replica")
+    assert replicas.reconcile(source, source, warehouse, range_width=range_width).isEmpty()
+    listed = replicas.reconcile(source, replica, warehouse, range_width=range_width).select("id")
+    assert_rows(listed, source.exceptAll(replica).union(replica.exceptAll(source)).select("id").distinct())
+    totals = warehouse.read("replica_ranges").groupBy().sum("range_source_rows", "range_replica_rows", "differing_keys")
+    assert_rows(totals, [(source.count(), replica.count(), listed.count())])
+
+
+def test_each_kind_of_difference_between_species_lists(spark):
+    def species(*rows):
+        return table(spark, "species", *({"species_code": code, "american_english_name": name} for code, name in rows))
+
+    old = species(("same", None), ("gone", "G"), ("q", "Q"), ("r", "B"), ("r", None), (None, "X"))
+    new = species(("same", None), ("new", "N"), ("q", "Q"), ("q", "Q"), ("r", "B"))
+    birds = table(spark, "birds", {"how_many": "3"}, {"species_code": "gone"}, {"species_code": "r", "how_many": "NA"})
+    expected = [
+        ("new", "added", None, "N", 0, 0, None, None),
+        ("gone", "removed", "G", None, 1, 0, 1, None),
+        ("r", "renamed", "B", "B", 2, 1, None, None),
+        ("q", "repeats", "Q", "Q", 1, 2, 3, 6),
+    ]
+    assert_rows(deliveries.species_list_impact(old, new, birds, table(spark, "sites", {})), expected)
+
+
+def test_the_impact_of_the_delivered_list_explains_the_whole_change_of_the_model(spark, data_dir, tmp_path):
+    tables = {name: run_duckdb(data_dir, f"FROM {name}").to_pylist() for name in ("birds", "sites")}
+    delivered = plain_csv.delivered_rows(data_dir, ["species"], ["string"] * 4)
+    tables["species"] = [{"species_code": row[0], "american_english_name": row[1]} for row in delivered]
+    totals = f"SELECT count(*), sum(species_count)::BIGINT FROM ({ALL_BIRDS_SQL})"
+    (old,), (new,) = (rows_of(run_duckdb(folder, totals)) for folder in (data_dir, write_tables(tmp_path, tables)))
+    impact = species_list_impact(spark, data_dir)
+    change = impact.selectExpr("sum(new_rows - old_rows)", "sum(new_count) - sum(old_count)")
+    assert old != new
+    assert_rows(change, [(new[0] - old[0], new[1] - old[1])])
+
+
 def test_deduplicating_accounts_for_every_row_and_is_stable(spark, awkward_data_dir, warehouse):
     birds = read_table(spark, awkward_data_dir, "birds")
     kept = duplicates.deduplicate(birds, warehouse)

@@ -19,7 +19,7 @@ from tallywing.llm.arrays import per_text
 
 # Elements by what they mean for a page's text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("script style title template noscript svg iframe object canvas select textarea button audio video".split())
+_UNSEEN = set("script style title template noscript svg iframe canvas select textarea button audio video".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("p li dd dt blockquote pre td th caption figcaption".split())
 _CONTAINERS = set("main article section div td center".split())
@@ -145,6 +145,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        # A tag or comment that is cut off by the end of the page is no text.
+        if re.match(r"<!--|<[A-Za-z!/?][^>]*\Z", self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         for element in self._open:

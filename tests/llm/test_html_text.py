@@ -32,7 +32,9 @@ PAGES = {
         <div class="part"><p>{B}</p><p>End.</p></div>""",
     "links in the article": f"<article>{STORY}{LINKS}<form><p>{OTHER}</p><button>Send</button></form></article>",
     "teasers": f'<article>{STORY}</article>{LINKS}<article><h2><a href="/">Next</a></h2><p>Read on</p></article>',
-    "hidden": f'<div>{STORY}<p hidden>{OTHER}</p><p style="display: none">{C}</p><script>"</p>"</script><!-- x --></div>',
+    "hidden": f'<div>{STORY}<p hidden>{OTHER}</p><p style="display: none">{C}</p></div>',
+    "scripts and remarks": f'<div>{STORY}<script>"</p>{C}"</script><style>p {{}}</style><!-- {C} --></div>',
+    "cut off": f'<div>{STORY}<a href="/next',
     "wrapped in a form": f'<form id="page"><div>{LINKS}</div><div>{STORY}</div></form>',
     "misleading names": f'<div class="layout-sidebar"><article class="tag-social">{STORY}</article>{LINKS}</div>',
 }
@@ -67,6 +69,11 @@ def test_huge_and_deep_pages_take_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("unit", ["<a ", "<!--"])
+def test_endless_unfinished_markup_takes_linear_time(unit):
+    assert extract("<p>word</p>" + unit * 100_000) == "word"
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(PAGES.values())) + ["x", " ", "&", "<", "<![", "<!--"])))
 def test_any_markup_gives_tidy_text(parts):

@@ -21,7 +21,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "digest": pa.int64(), "vec_id": pa.i
 
 
 class GraphIndex(NamedTuple):
-    """`nodes` has a row for each distinct vector of a shard: its number, the `vec_ids` that have it, and its `edges`."""
+    """`nodes` has a row for each distinct vector of a shard, with its number, its `vec_ids` and its `edges`."""
 
     nodes: DataFrame
     shard_count: int
@@ -109,7 +109,7 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, width: int) ->
         distances = np.sqrt(np.square(vectors[met] - targets[asking]).sum(axis=1))
         # Ties go to the smaller id, so only a node's first ids can win; one more stands in for the query's own.
         copies = np.minimum(np.diff(id_bounds)[met], count + 1)
-        asking, distances, met = np.repeat(asking, copies), np.repeat(distances, copies), ids[ranges(id_bounds[met], copies)]
+        asking, distances, met = asking.repeat(copies), distances.repeat(copies), ids[ranges(id_bounds[met], copies)]
         order = np.lexsort((met, distances, asking))
         order = order[met[order] != own_ids[asking[order]]]
         runs = run_bounds(asking[order])

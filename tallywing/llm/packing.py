@@ -59,8 +59,8 @@ def instruction_examples(pairs: DataFrame, tokenizer_path: str, end_id: int = EN
         token_ids(pairs.sparkSession, "prompt", tokenizer_path, None).alias("prompt"),
         token_ids(pairs.sparkSession, "response", tokenizer_path, end_id).alias("response"),
     )
-    answer = _span(token_count("prompt"), token_count("prompt") + token_count("response"))
-    return encoded.select("example_id", F.concat("prompt", "response").alias("ids"), F.array(answer).alias("loss_spans"))
+    spans = F.array(_span(token_count("prompt"), token_count("prompt") + token_count("response")))
+    return encoded.select("example_id", F.concat("prompt", "response").alias("ids"), spans.alias("loss_spans"))
 
 
 def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -121,7 +121,8 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
     Pieces with null or repeated ids are placed like any other. Sequence ids are unique but have gaps.
     """
     key, capacity = unused_name(pieces, "piece"), np.array(astuple(limits))
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()), "pieces")
+    numbered = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
+    stored = materialize(numbered, "pieces")
     sizes = stored.select(F.xxhash64("example_id", "start").alias("lot"), "length", "loss_tokens", key)
     ranked = with_total_before(sizes, sizes.columns, F.lit(1), "rank")
 

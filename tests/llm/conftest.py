@@ -8,7 +8,7 @@ def odd_corpus(spark, tmp_path_factory):
     vectors = [[1.0, 2.0], [1.0, 2.0], None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [3e38, -3e38], [1.0]]
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
-        documents=[(key, text, None if key == 4 else "aa", None, text and len(text) or None) for key, text in ODD_DOCUMENTS],
+        documents=[(key, text, None if key == 4 else "aa", None, len(text or "")) for key, text in ODD_DOCUMENTS],
         benchmark=[(10, PASSAGE), (10, PASSAGE), (9, PASSAGE), (2, "short ITEM"), (3, None), (4, "?"), (None, "one")],
         pages=[(1, "u", "<p>Text</p>"), (1, "u", "<p>Text</p>"), (None, None, None), (2, None, "")],
         embeddings=[*enumerate(vectors), (1, [1.0, 2.0]), (None, [1.0, 2.0]), (100, None), (200, [0.0, 2.0])],

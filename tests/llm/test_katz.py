@@ -37,7 +37,8 @@ def brute_force(texts, order):
     @cache
     def backoff(history):
         left = 1 - math.fsum(discounted(history).values())
-        return left / (1 - math.fsum(probability(word, history[1:]) for word in followers[history])) if history else left
+        covered = math.fsum(probability(word, history[1:]) for word in followers[history]) if history else 0
+        return left / (1 - covered)
 
     def probability(word, history):
         return discounted(history).get(word) or backoff(history) * (probability(word, history[1:]) if history else 1)

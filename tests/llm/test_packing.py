@@ -55,7 +55,8 @@ def test_instruction_data_keeps_all_three_limits_and_its_masks(spark):
     # The exchanges are made up.
     pairs = [(key, prose(key % 23, key), prose(key % 37, -key)) for key in range(150)] + [(150, None, None)]
     vocabulary, limits = vocabulary_path(queries.PACKING_VOCABULARY), Limits(96, 3, 48)
-    examples = instruction_examples(frame(spark, "example_id bigint, prompt string, response string", pairs), vocabulary)
+    exchanges = frame(spark, "example_id bigint, prompt string, response string", pairs)
+    examples = instruction_examples(exchanges, vocabulary)
 
     rebuilt = defaultdict(dict)
     for sequence in pack_sequences(examples, limits, pool_size=64).collect():
@@ -71,7 +72,8 @@ def test_instruction_data_keeps_all_three_limits_and_its_masks(spark):
 
 def test_ties_repeats_and_nulls_pack_the_same_however_rows_are_partitioned(spark):
     rows = [example(1, 5, 5)] * 30 + [example(None, 5, 5), (2, None, None), (3, b"", []), (4, b"\0\0\0\0", None)]
-    first, second = (pack_sequences(frame(spark, EXAMPLES, rows).repartition(n), Limits(16), 8).collect() for n in (1, 5))
+    examples = frame(spark, EXAMPLES, rows)
+    first, second = (pack_sequences(examples.repartition(count), Limits(16), 8).collect() for count in (1, 5))
     assert sorted(first) == sorted(second)
     assert sum(len(sequence.ids) // 4 for sequence in first) == 31 * 5 + 1
 

@@ -54,7 +54,8 @@ def test_trees_find_exactly_the_close_pairs_of_their_own_shard(values, monkeypat
 def test_groups_equal_brute_force_whether_or_not_shards_are_divided(spark, values, shard_size):
     table = frame(spark, "id bigint, fingerprint bigint", list(enumerate(values.view(np.int64).tolist())))
     grouped = simhash.fingerprint_groups(table, 4, shard_size)
-    assert_rows(grouped.selectExpr("id", "min(id) OVER (PARTITION BY group)"), enumerate(first_reachable(values).tolist()))
+    firsts = grouped.selectExpr("id", "min(id) OVER (PARTITION BY group)")
+    assert_rows(firsts, enumerate(first_reachable(values).tolist()))
 
 
 def test_no_shard_exceeds_its_size(spark, values):

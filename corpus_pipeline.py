@@ -5,7 +5,6 @@ Its result is stored as Parquet under `spark.checkpoint.dir`, so a lost executor
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywing.llm.decontamination import drop_contaminated
 from tallywing.llm.languages import fit_languages, keep_identified

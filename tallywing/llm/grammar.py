@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallywing.llm.arrays import binary_array, bounds_of, bytes_of
+from tallywing.llm.arrays import binary_array, bounds_of, bytes_of, chained_hash
 
 _MIN_RULE_ROOM = 1 << 12
 _MIN_GAIN = 0.02
@@ -52,11 +52,12 @@ def _renumbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _without_overlaps(ranks: np.ndarray, unranked: int) -> np.ndarray:
     """Choose places of ranked pairs, no two of them neighbours, with the better rank going first."""
     # In a run of one symbol all ranks are equal; every second place then wins.
-    priority = np.full(len(ranks) + 2, 2 * unranked, np.int32)
-    priority[1:-1] = 2 * ranks
-    priority[::2] += 1
-    beats_left, beats_right = priority[1:-1] < priority[:-2], priority[1:-1] < priority[2:]
-    free, chosen = priority < 2 * unranked, np.zeros(len(priority), bool)
+    beats_next = np.zeros(len(ranks) + 1, bool)
+    beats_next[1:-1] = ranks[:-1] < ranks[1:]
+    beats_next[1:-1:2] |= ranks[:-1:2] == ranks[1::2]
+    beats_left, beats_right = ~beats_next[:-1], beats_next[1:]
+    free, chosen = np.zeros((2, len(ranks) + 2), bool)
+    free[1:-1] = ranks < unranked
     for _ in range(3):
         chosen[1:-1] |= free[1:-1] & (beats_left | ~free[:-2]) & (beats_right | ~free[2:])
         free[1:-1] &= ~(chosen[:-2] | chosen[1:-1] | chosen[2:])
@@ -68,8 +69,10 @@ def _sweep(symbols: np.ndarray, next_symbol: int, max_rules: int, min_uses: int)
     bits, pair_type = 8 * symbols.itemsize, np.dtype(f"u{2 * symbols.itemsize}")
     neighbours = symbols[:-1].astype(pair_type) << bits | symbols[1:]
     pairs, counts = np.unique(neighbours, return_counts=True)
-    frequent = np.flatnonzero(counts >= min_uses)
-    pairs = pairs[frequent[np.argsort(-counts[frequent], kind="stable")[:max_rules]]]
+    pairs, counts = pairs[counts >= min_uses], counts[counts >= min_uses]
+    # The pairs of a repeated passage tie. In a hash's order, many of them outrank both neighbours.
+    lots = chained_hash(pairs.astype(np.uint64), np.uint64(0))
+    pairs = pairs[np.lexsort((lots, -counts))[:max_rules]]
 
     ranks = pc.index_in(neighbours, pa.array(pairs)).fill_null(len(pairs)).to_numpy()
     places = _without_overlaps(ranks, len(pairs))
@@ -82,7 +85,7 @@ def _sweep(symbols: np.ndarray, next_symbol: int, max_rules: int, min_uses: int)
     replaced[places] = (next_symbol + np.cumsum(worthwhile) - 1).astype(symbols.dtype)[ranks]
     stays[places + 1] = False
     rules = np.column_stack([pairs >> bits, pairs]).astype(symbols.dtype)
-    return np.compress(stays, replaced), rules[worthwhile]
+    return pa.array(replaced).filter(stays).to_numpy(), rules[worthwhile]
 
 
 def compress(tokens: np.ndarray, min_uses: int = 6) -> tuple[Grammar, np.ndarray]:

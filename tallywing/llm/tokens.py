@@ -1,6 +1,7 @@
 """Token ids from a vocabulary of the `tokenizers` library, as packed little-endian unsigned 32-bit integers."""
 
 import os
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallywing.llm.arrays import binary_array, bounds_of, bytes_matching, bytes_of, per_text, text_slices
 
@@ -17,6 +19,7 @@ END_ID = 2
 
 _CACHE_BYTES = 48 << 20
 _CALL_BYTES = 2 << 10
+_JOINED_WORDS = 128
 _PROBE = "It's one  (1), two.\n\nThree-four:\tfive_6 é.g. 'll!? \r\n end "
 
 
@@ -25,16 +28,32 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Find the bytes where a text starts, white space follows something else, or punctuation follows a word."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = bytes_matching(data[1:], r"[ \n]") & (data[:-1] > 0x20)
+def _word_breaks(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes where white space follows something else, or punctuation follows a letter or digit."""
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     # Every white space character beyond ASCII starts with one of these bytes.
-    cuts[2:-1] &= data[:-2] != 0xC2
-    cuts[3:-1] &= ~bytes_matching(data[:-3], r"[\xE1-\xE3]")
-    cuts[1:-1] |= bytes_matching(data[1:], r"[!-/:-@\[-`{-~]") & bytes_matching(data[:-1], r"[A-Za-z0-9]")
-    cuts[bounds] = True
-    return np.flatnonzero(cuts)
+    breaks[2:-1] &= data[:-2] != 0xC2
+    breaks[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    breaks[1:-1] |= bytes_matching(data[1:], r"[!-/:-@\[-`{-~]") & bytes_matching(data[:-1], r"[A-Za-z0-9]")
+    return breaks
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    starts = _word_breaks(data)
+    starts[bounds] = True
+    return np.flatnonzero(starts)
+
+
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Return how many bytes of a text each id stands for, if the tokenizer keeps every byte."""
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    adds_up = widths[tokenizer.encode(_PROBE, add_special_tokens=False).ids].sum() == len(_PROBE.encode())
+    return widths if adds_up and vocabulary.keys() >= set(ByteLevel.alphabet()) else None
 
 
 class _Encoder:
@@ -49,7 +68,7 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._keeps_words_apart()
+        self._by_word, self._widths = self._keeps_words_apart(), _token_widths(self._tokenizer)
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -85,16 +104,26 @@ class _Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         return self._ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A text costs more to set up than a word to encode, so words are joined where their ids can be told apart."""
+        if self._widths is None:
+            return self._encode_each(words)
+        data, bounds = bytes_of(words)
+        apart = ~_word_breaks(data)[bounds]
+        apart[::_JOINED_WORDS] = True
+        ids = bytes_of(self._encode_each(binary_array(data, bounds[apart])))[0].view(ID_TYPE)
+        return binary_array(ids, np.searchsorted(bounds_of(self._widths[ids]), bounds))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        texts, ids, lengths = texts.cast(pa.large_string()), [np.empty(0, ID_TYPE)], []
+        texts, ids, lengths = texts.cast(pa.large_string()), array("I"), []
         for rows in text_slices(texts, _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            ids.append(np.array([token for encoding in encodings for token in encoding.ids], ID_TYPE))
-            lengths += map(len, encodings)
-        return binary_array(np.concatenate(ids), bounds_of(np.array(lengths, np.int64)))
+            for encoding in self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return binary_array(np.array(ids, ID_TYPE), bounds_of(np.array(lengths, np.int64)))
 
 
 def text_encoder(spark: SparkSession, tokenizer_path: str, end_id: int | None) -> Callable[[pa.Array], pa.Array]:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import (
@@ -28,6 +28,7 @@ from tallywing.llm.arrays import (
     text_slices,
 )
 from tallywing.llm.crf import Chain
+from tallywing.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -37,6 +38,7 @@ _LONGEST_GRAM = 3
 _LONGEST_AFFIX = 4
 _MIN_LEXICON_COUNT = 3
 
+_OVERDRAW = 4
 _STEPS = 120
 _RUNS_PER_STEP = 400
 _MEAN_RUN = 16
@@ -144,29 +146,32 @@ def _fit(sample: pa.Table, seed: int) -> LanguageModel:
 def fit_languages(
     labelled: DataFrame, max_rows: int = 4000, passage_chars: int = 1000, max_languages: int = 200, seed: int = 0
 ) -> LanguageModel:
-    """Fit a model on a bounded sample of rows (`text`, `lang`).
+    """Fit a model on a bounded sample of rows (`doc_id`, `text`, `lang`).
 
-    The sample has at most `max_rows` rows, shared equally among the languages and chosen by a hash of their text, with
-    copies counting once. Each gives one passage of up to `passage_chars` characters, from anywhere in its text. Rows
-    without a label or a letter teach nothing; without any others, the model knows no language.
+    The sample has at most `max_rows` rows, shared equally among the languages and drawn by a hash of id and text. Each
+    gives one passage of up to `passage_chars` characters, from anywhere in its text. Rows without a label or a letter
+    teach nothing; without any others, the model knows no language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED))
-    count = usable.select("lang").distinct().count()
-    if count > max_languages:
-        raise ValueError(f"The rows have {count} languages, more than max_languages.")
-
-    start = F.pmod("lot", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
+    sizes = dict(usable.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"The rows have more than {max_languages} languages.")
+    share = max(1, max_rows // max(len(sizes), 1))
+
+    # Only a few times its share of a language's rows is drawn, so the ranking below is small at any corpus size.
+    size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair)).cast("map<string, long>")
+    is_drawn = F.pmod("lot", size[F.col("lang")]) < _OVERDRAW * share
+    start = F.pmod(F.xxhash64("lot"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
     passages = (
-        usable.select("lang", readable("text").alias("text"))
-        .withColumn("lot", F.xxhash64("text", F.lit(seed)))
-        .select("lang", "lot", F.substring("text", start, F.lit(passage_chars)).alias("passage"))
+        usable.select("lang", "text", F.xxhash64("doc_id", "text", F.lit(seed)).alias("lot"))
+        .where(is_drawn)
+        .select("lang", "lot", F.substring(readable("text"), start, F.lit(passage_chars)).alias("passage"))
         .where(F.col("passage").rlike(r"\p{L}"))
+        .groupBy("lang", "passage")
+        .agg(F.min("lot").alias("lot"))
     )
-    # Spark applies a limit on a rank before the shuffle only up to this size, which keeps a common language cheap.
-    share = min(max(1, max_rows // max(count, 1)), 1000)
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("lot"))
-    sample = passages.withColumn("rank", rank).where(F.col("rank") <= share).distinct()
-    return _fit(sample.toArrow().sort_by([("lang", "ascending"), ("lot", "ascending")]), seed)
+    sample = top_per_group(passages, ["lang"], ["lot"], share).toArrow()
+    return _fit(sample.sort_by([("lang", "ascending"), ("lot", "ascending")]), seed)
 
 
 def _label(texts: pa.Array, model: LanguageModel) -> pa.Array:

@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ _FURNITURE_NAME = re.compile(
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _HUGE_REFERENCE = re.compile(r"&#\d{1000,}")
 _SIGMA = 1.0
+# A title, with a byline and the like, may stand this many lines before the article's body.
+_LEAD_LINES = 3
 
 
 @dataclass(eq=False, slots=True)
@@ -195,8 +197,7 @@ def _region_of(line: _Line, before: list[int]) -> _Element:
     return element
 
 
-def _may_be_content(lines: list[_Line]) -> list[bool]:
-    """Rule out the furniture, and where a page marks its main part or its articles, everything outside these."""
+def _outside_furniture(lines: list[_Line]) -> np.ndarray:
     before = [0, *accumulate(len(line.text) - line.linked for line in lines)]
     titles = [0, *accumulate(line.element.block == "h1" for line in lines)]
 
@@ -205,49 +206,67 @@ def _may_be_content(lines: list[_Line]) -> list[bool]:
         has_most = 2 * (before[element.end] - before[element.first]) > before[-1]
         return element.tag in (*_CONTAINERS, "form") and has_most and titles[element.end] > titles[element.first]
 
-    possible = [line.element.furniture is None or wraps_page(line.element.furniture) for line in lines]
+    return np.array([line.element.furniture is None or wraps_page(line.element.furniture) for line in lines], bool)
+
+
+def _title(lines: list[_Line], possible: np.ndarray) -> int | None:
+    """Find the highest and first heading that leads into text rather than into a menu."""
+    found = [
+        (lines[number].element.block, number)
+        for number, following in pairwise(np.flatnonzero(possible))
+        if lines[number].element.block in ("h1", "h2") and not lines[following].is_link
+    ]
+    return min(found)[1] if found else None
+
+
+def _within_marks(lines: list[_Line], possible: np.ndarray, title: int | None) -> np.ndarray:
+    """Where a page marks its main part or its articles, rule out the rest, except a title's paragraphs."""
     for is_marked in (lambda element: element.main, lambda element: element.article is not None):
-        marked = [may and is_marked(line.element) for may, line in zip(possible, lines)]
-        if any(may and not line.is_link for may, line in zip(marked, lines)):
-            possible = marked
+        marked = possible & [is_marked(line.element) for line in lines]
+        if any(not lines[number].is_link for number in np.flatnonzero(marked)):
+            if title is not None and not any(lines[number].element.block == "h1" for number in np.flatnonzero(marked)):
+                led = takewhile(lambda at: not marked[at] and lines[at].element.block in _PROSE, range(title, len(lines)))
+                marked[list(led)] = True
+            possible = possible & marked
     return possible
 
 
-def _continues(region: _Element, best: _Element) -> bool:
-    """An article may come in several sections of one kind."""
-    alike = (region.outer, region.tag, region.names) == (best.outer, best.tag, best.names)
-    return region is best or (alike and bool(region.names.strip() or region.tag == "section"))
+def _in_best_region(lines: list[_Line], possible: np.ndarray, weights: np.ndarray, title: int | None) -> np.ndarray:
+    """Mark the region whose lines weigh most. The innermost one that the title leads counts fourfold."""
+    before, totals = [0, *np.cumsum(possible).tolist()], Counter()
+    for number in np.flatnonzero(weights):
+        totals[_region_of(lines[number], before)] += weights[number]
+
+    def has_title(region: _Element) -> bool:
+        return title is not None and title < region.end and before[region.first] - before[title] <= _LEAD_LINES
+
+    if titled := list(filter(has_title, totals)):
+        totals[min(titled, key=lambda region: region.end)] *= 4
+    best, inside = max(totals, key=totals.get), np.zeros(len(lines), bool)
+    inside[min(title, best.first) if has_title(best) else best.first : best.end] = True
+    # An article may come in several parts of one kind, if they are named or stand under a common title.
+    if best.names.strip() or best.tag == "section" or (title is not None and lines[title].element.outer is best.outer):
+        for region in totals:
+            if (region.outer, region.tag, region.names) == (best.outer, best.tag, best.names):
+                inside[min(title, region.first) if has_title(region) else region.first : region.end] = True
+    return inside & possible
 
 
 def _content(lines: list[_Line]) -> list[_Line]:
-    possible = _may_be_content(lines)
+    possible = _outside_furniture(lines)
+    if not possible.any():
+        return []
+    possible = _within_marks(lines, possible, _title(lines, possible))
     # The text of links and of the page's furniture counts as markup.
-    plain = np.array([may * max(len(line.text) - line.linked, 0) for may, line in zip(possible, lines)])
+    plain = possible * [max(len(line.text) - line.linked, 0) for line in lines]
     if not plain.any():
         return []
     dense = _high_cluster(plain / [line.tags for line in lines])
     dense[plain.argmax()] = True
 
-    before, weights = [0, *np.cumsum(possible).tolist()], Counter()
-    for number in np.flatnonzero(dense & (plain > 0)):
-        weights[_region_of(lines[number], before)] += plain[number]
-    titles = [number for number, line in enumerate(lines) if plain[number] and line.element.block == "h1"][:1]
-    best = max(weights, key=lambda at: weights[at] * (4 if any(at.first <= title < at.end for title in titles) else 1))
-    inside = np.zeros(len(lines), bool)
-    for region in weights:
-        if _continues(region, best):
-            inside[region.first : region.end] = True
-    # The title may stand just before the body.
-    for title in titles:
-        if 0 < before[inside.argmax()] - before[title] <= 3:
-            inside[title : inside.argmax()] = True
-
-    prose = _PROSE | {line.element.block for line, kept in zip(lines, dense & inside & (plain > 0)) if kept}
-    return [
-        line
-        for line, may, is_dense, is_inside in zip(lines, possible, dense, inside)
-        if may and is_inside and _belongs(line, is_dense, prose)
-    ]
+    inside = _in_best_region(lines, possible, dense * plain, _title(lines, possible))
+    prose = _PROSE | {lines[number].element.block for number in np.flatnonzero(inside * dense * plain)}
+    return [lines[number] for number in np.flatnonzero(inside) if _belongs(lines[number], dense[number], prose)]
 
 
 def _belongs(line: _Line, is_dense: bool, prose: set[str]) -> bool:

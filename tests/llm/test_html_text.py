@@ -35,6 +35,12 @@ PAGES = {
     "hidden": f'<div>{STORY}<p hidden>{OTHER}</p><p style="display: none">{C}</p></div>',
     "scripts and remarks": f'<div>{STORY}<script>"</p>{C}"</script><style>p {{}}</style><!-- {C} --></div>',
     "cut off": f'<div>{STORY}<a href="/next',
+    "comments as articles": f"<div>{STORY}</div><div><article><b>Ann</b><p>{OTHER}</p></article></div>",
+    "longer comments": f"<div>{STORY.replace('h1', 'h2')}</div>" + f"<div><b>Ann</b><p>{OTHER} {C} {C}</p></div>" * 3,
+    "title before the article": f"<h1>Title</h1><article>{STORY.removeprefix('<h1>Title</h1>')}</article><p>{C}</p>",
+    "site title": f"<div><h1>Site</h1></div><div>{OTHER} {C}</div><article>{STORY}</article>",
+    "unnamed parts": f"{LINKS}<div><h1>Title</h1><div><p>{A}<p>No.</div><div><p>{B}<p>End.</div></div><p>{C}</p>",
+    "long notices": f"<div>{OTHER} {C}</div><div>{STORY}</div><div>{OTHER} {C}</div>",
     "wrapped in a form": f'<form id="page"><div>{LINKS}</div><div>{STORY}</div></form>',
     "misleading names": f'<div class="layout-sidebar"><article class="tag-social">{STORY}</article>{LINKS}</div>',
 }

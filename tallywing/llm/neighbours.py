@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import bounds_of, list_array, ranges, run_bounds
@@ -17,6 +17,7 @@ from tallywing.sources.scratch import materialize, materialize_counted
 from tallywing.sources.tasks import shipped
 
 _QUERIES_AT_ONCE = 256
+_TASKS_PER_CORE = 64
 _FOUND = pa.schema({"query_id": pa.int64(), "digest": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 
 
@@ -82,14 +83,19 @@ def build_index(
     shard_count = max(1, -(-count // shard_size))
     embedding = rows.schema["embedding"].dataType.simpleString()
     schema = f"length int, shard int, embedding {embedding}, node int, vec_ids array<long>, edges array<int>"
-    shards = rows.withColumn("shard", _lot(shard_count)).repartition(_tasks(rows, shard_count), "length", "shard")
-    nodes = shards.groupBy("length", "shard").applyInArrow(shipped(build_shard), schema)
+    shards = _dealt(rows.withColumn("shard", _lot(shard_count)), F.col("shard"), shard_count)
+    nodes = shards.applyInArrow(shipped(build_shard), schema)
     return GraphIndex(materialize(nodes, "graph-index"), shard_count)
 
 
-def _tasks(rows: DataFrame, groups: int) -> int:
-    """Groups are small in bytes and large in work, so Spark must not merge their partitions by size."""
-    return min(2 * groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
+def _dealt(rows: DataFrame, number: Column, count: int) -> GroupedData:
+    """Group rows by vector length and one of `count` numbers, and deal the numbers evenly to the tasks.
+
+    Groups are small in bytes and large in work, so neither a hash nor a merge by size may put many in one task.
+    """
+    tasks = min(count, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    numbered = rows.withColumns({"group": number, "task": (number % tasks).cast("int")})
+    return numbered.repartitionById(tasks, "task").groupBy("task", "group", "length")
 
 
 def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, width: int) -> pa.Table:
@@ -129,15 +135,15 @@ def search_index(
     A task holds one shard and one block of about `block_size` queries.
     """
     queries, total = _usable(queries, "queries")
-    block_count, keys = max(1, -(-total // block_size)), ["length", "shard", "block"]
-    tasks = _tasks(queries, index.shard_count * block_count)
+    block_count = max(1, -(-total // block_size))
+    pair, pair_count = F.col("shard").cast("long") * block_count + F.col("block"), index.shard_count * block_count
     asked = queries.withColumn("block", _lot(block_count)).withColumn("shard", _each_lot(index.shard_count))
     nodes = index.nodes.withColumn("block", _each_lot(block_count))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, count, max(width, count + 1))
 
-    pairs = nodes.repartition(tasks, *keys).groupBy(*keys).cogroup(asked.repartition(tasks, *keys).groupBy(*keys))
+    pairs = _dealt(nodes, pair, pair_count).cogroup(_dealt(asked, pair, pair_count))
     found = pairs.applyInArrow(shipped(search), "query_id long, digest long, vec_id long, distance double")
     rank = F.row_number().over(Window.partitionBy("query_id", "digest").orderBy("distance", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= count)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import SPACED_WORD, chained_hash, list_array, readable, split_words, text_slices
 from tallywing.llm.frames import materialize_bucketed
-from tallywing.llm.key_totals import PARCELS, look_up, packed, parcels, sum_by_key, unpacked
+from tallywing.llm.key_totals import PARCELS, distinct_keys, look_up, packed, parcels, sum_by_key, unpacked
 from tallywing.session import overridden
 from tallywing.sources.tasks import shipped
 
@@ -118,7 +118,7 @@ class _Block:
             histories = np.roll(grams, 1)
             histories[self.bounds[:-1]] = _END
             grams = chained_hash(histories, tokens)
-        return np.unique(grams if kind == "counts" else histories, return_inverse=True)
+        return distinct_keys(grams if kind == "counts" else histories)
 
     def send(self, table: str, shard_count: int, *amounts: np.ndarray) -> pa.Table:
         """Return the parcels for a table: by key, the number of training tokens and the sums of their `amounts`."""
@@ -184,7 +184,7 @@ def _coded_block(number: int, documents: pa.RecordBatch) -> pa.RecordBatch:
     words, bounds = split_words(documents["text"], SPACED_WORD)
     coded = words.dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    hashes, places = np.unique(np.append(hashes, _END), return_inverse=True)
+    hashes, places = distinct_keys(np.append(hashes, _END))
     codes = np.insert(places.astype(np.int32).take(coded.indices), bounds[1:], places[-1])
     return pa.record_batch(
         {

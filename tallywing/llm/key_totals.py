@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import binary_array, bounds_of, bytes_of, run_bounds
+from tallywing.llm.arrays import binary_array, bounds_of, bytes_of, owners_of, run_bounds
 from tallywing.sources.scratch import materialize
 from tallywing.sources.tasks import shipped
 
@@ -45,6 +45,23 @@ def unpacked(column: pa.ChunkedArray, kind: type, width: int = 1) -> np.ndarray:
     return rows.reshape(-1).view(kind)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct keys, ascending, and each key's place among them.
+
+    Sorting plain numbers is several times faster than finding their order, so a key's lowest bits are replaced by
+    its position. The few keys that only those bits tell apart are put right afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    bounds, places = run_bounds(ordered), np.empty_like(order)
+    places[order] = owners_of(bounds)
+    return ordered[bounds[:-1]], places
+
+
 def _rows(blocks: pa.Array, shards: pa.Array, keys: pa.Array, values: pa.Array) -> pa.Table:
     return pa.table({"block": blocks, "shard": shards, "keys": keys, "values": values})
 
@@ -72,7 +89,7 @@ def sum_by_key(
     """
 
     def reduce_shard(asked: pa.Table) -> pa.Table:
-        keys, places = np.unique(unpacked(asked["keys"], np.uint64), return_inverse=True)
+        keys, places = distinct_keys(unpacked(asked["keys"], np.uint64))
         values = unpacked(asked["values"], np.float64, width).reshape(-1, width)
         sums = np.column_stack([np.bincount(places, column) for column in values.T])
         kept = sums[:, 0] > 0

@@ -3,11 +3,13 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import SPACED_WORD
 from tallywing.llm.katz import KatzModel, fit_and_score, good_turing_discounts, score_documents
+from tallywing.llm.key_totals import distinct_keys
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
@@ -77,6 +79,11 @@ def test_a_saved_model_scores_other_documents(spark, tmp_path):
     assert_rows(scores.select("doc_id", "score"), expected_scores(TRAINING, HELD_OUT, 2))
 
 
+def test_keys_that_differ_only_in_their_lowest_bits_stay_apart():
+    keys = np.array([2**64 - 1, 5, 2**63, 4, 5, 2**64 - 2, 0], np.uint64)
+    assert [part.tolist() for part in distinct_keys(keys)] == [sorted(set(keys.tolist())), [5, 2, 3, 1, 2, 4, 0]]
+
+
 def test_good_turing_frees_the_mass_of_the_singletons():
     times_seen = {1: 1000, 2: 300, 3: 140, 4: 80, 5: 52, 6: 36}
     discounts = good_turing_discounts(times_seen)

@@ -4,6 +4,7 @@ import io
 import math
 import zipfile
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -115,7 +116,7 @@ def assert_rows(actual, expected):
 def run_duckdb(data_dir, sql):
     """Run SQL over the source tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (path.stem for path in Path(data_dir).glob("*.parquet") if path.stem in sql):
             # DuckDB's own Parquet reader lets NaN through range tests, since the file statistics leave it out.
             connection.register(name, pq.read_table(table_path(data_dir, name)))
         return connection.sql(sql).to_arrow_table()

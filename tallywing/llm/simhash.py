@@ -142,8 +142,9 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 4, radius: int = 4
     key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("digest"))
     name, copy = unused_name(documents, "key"), unused_name(documents, "copy")
     keepers = _grouped(documents, key, shingle, radius).groupBy("group").agg(F.min("key").alias(name))
+    # With the stored key's exact type, the join needs no cast and so reuses the window's shuffle of the texts.
     return (
-        documents.withColumn(name, key)
+        documents.withColumn(name, key.cast(keepers.schema[name].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
         .where(F.col(copy) == 1)
         .join(keepers, name, "left_semi")

@@ -19,7 +19,7 @@ class Forest:
     """One tree for each stretch of `values`. A node is the place of its value, and comes after its parent."""
 
     def __init__(self, values: np.ndarray, bounds: np.ndarray):
-        self._values, self._roots = values, bounds[owners_of(bounds)]
+        self._values, self._roots, self._ends = values, bounds[owners_of(bounds)], bounds[owners_of(bounds) + 1]
         edges, children = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         falling = np.flatnonzero(self._roots != np.arange(len(values)))
         parents = self._roots[falling]
@@ -34,9 +34,13 @@ class Forest:
         order = np.argsort(edges)
         self._edges, self._children = edges[order], np.concatenate(children)[order]
 
-    def close_pairs(self, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Search each value's tree for the earlier values within `radius`, and yield their places in bounded lots."""
-        searching = np.flatnonzero(self._roots != np.arange(len(self._values)))
+    def close_pairs(self, radius: int, limits: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Search each value's tree for the values within `radius`, and yield the pairs of places in bounded lots.
+
+        A value looks only at the places before its entry of `limits`, by default its own place.
+        """
+        limits = np.arange(len(self._values)) if limits is None else limits
+        searching = np.flatnonzero(self._roots < limits)
         frontiers = [(searching, self._roots[searching])]
         while frontiers:
             queries, nodes = frontiers.pop()
@@ -49,21 +53,28 @@ class Forest:
             first = np.searchsorted(self._edges, nodes * _KEYS + np.maximum(distances - radius, 0))
             counts = np.searchsorted(self._edges, nodes * _KEYS + np.minimum(distances + radius + 1, _KEYS)) - first
             queries, nodes = np.repeat(queries, counts), self._children[ranges(first, counts)]
-            if (earlier := nodes < queries).any():
+            if (earlier := nodes < limits[queries]).any():
                 frontiers.append((queries[earlier], nodes[earlier]))
 
     def leaders(self, radius: int) -> np.ndarray:
-        """Return for each value the first place in its tree that it reaches in steps of at most `radius`."""
-        leaders = np.arange(len(self._values))
+        """Return for each value the first place in its tree that it reaches in steps of at most `radius`.
+
+        In a crowd of near copies, the cheap searches at small radii already unite most of a tree. Any further link
+        has an end outside that majority, so only the values outside it search on.
+        """
+        everyone, leaders = np.arange(len(self._values)), np.arange(len(self._values))
 
         def find(places: np.ndarray) -> np.ndarray:
             while not np.array_equal(above := leaders[leaders[places]], leaders[places]):
                 leaders[places] = above
             return above
 
-        for a, b in self.close_pairs(radius):
-            while len(a):
-                a, b = find(a), find(b)
-                a, b = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
-                np.minimum.at(leaders, a, b)
-        return find(np.arange(len(leaders)))
+        for reach in sorted({min(1, radius), min(2, radius), radius}):
+            in_majority = 2 * np.bincount(find(everyone))[leaders] > self._ends - self._roots
+            beside_majority = np.isin(self._roots, self._roots[in_majority])
+            for a, b in self.close_pairs(reach, np.select([in_majority, beside_majority], [0, self._ends], everyone)):
+                while len(a):
+                    a, b = find(a), find(b)
+                    a, b = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
+                    np.minimum.at(leaders, a, b)
+        return find(everyone)

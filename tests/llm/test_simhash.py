@@ -8,6 +8,7 @@ from tallywing.llm.arrays import SPACED_WORD
 from tallywing.llm.bk_trees import Forest
 from tallywing.llm.queries import simhash_groups
 from tallywing.llm.tables import read_corpus_table
+from tallywing.session import overridden
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import documents, prose, words_of
 
@@ -50,6 +51,14 @@ def test_trees_find_exactly_the_close_pairs_of_their_own_shard(values, monkeypat
     assert sorted(found) == np.argwhere(close).tolist()
 
 
+@pytest.mark.parametrize("uncertainty", [0.15, 0.25, 0.4])
+def test_a_united_majority_loses_no_link_by_not_searching(uncertainty):
+    random = np.random.default_rng(1)
+    votes = random.normal(size=64) + random.normal(0, uncertainty, (2000, 64)) * random.random((2000, 1))
+    crowd = random.permutation(np.unique(np.packbits(votes > 0, axis=1).view(np.uint64)))
+    assert Forest(crowd, np.array([0, len(crowd)])).leaders(4).tolist() == first_reachable(crowd).tolist()
+
+
 @pytest.mark.parametrize("shard_size", [120, 2048])
 def test_groups_equal_brute_force_whether_or_not_shards_are_divided(spark, values, shard_size):
     table = frame(spark, "id bigint, fingerprint bigint", list(enumerate(values.view(np.int64).tolist())))
@@ -74,6 +83,13 @@ def test_documents_against_brute_force(spark, request, folder):
     assert_rows(simhash_groups(spark, folder), expected)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        simhash.drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])).explain()
+    texts_side = capsys.readouterr().out.partition("LocalTableScan")[0]
+    assert "SortMergeJoin" in texts_side and texts_side.count("Exchange") == 1
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(2000, seed) for seed in range(4))
     rows = [(5, a), (3, a + " more"), (None, a), (7, b), (7, b), (7, c), (None, d), (None, d), (8, None), (9, " ")]

@@ -225,8 +225,8 @@ def _within_marks(lines: list[_Line], possible: np.ndarray, title: int | None) -
         marked = possible & [is_marked(line.element) for line in lines]
         if any(not lines[number].is_link for number in np.flatnonzero(marked)):
             if title is not None and not any(lines[number].element.block == "h1" for number in np.flatnonzero(marked)):
-                led = takewhile(lambda at: not marked[at] and lines[at].element.block in _PROSE, range(title, len(lines)))
-                marked[list(led)] = True
+                is_led = ~marked & [line.element.block in _PROSE for line in lines]
+                marked[list(takewhile(is_led.item, range(title, len(lines))))] = True
             possible = possible & marked
     return possible
 

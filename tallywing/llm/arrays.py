@@ -3,6 +3,8 @@
 `bounds` always means the n + 1 offsets of n consecutive stretches: stretch i is `bounds[i]:bounds[i + 1]`.
 """
 
+import ctypes
+import platform
 import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -23,6 +25,17 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 4 << 20
 
+# The numbers of two settings of the GNU C library's allocator.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
+
+def keep_freed_memory(limit: int = 192 << 20) -> None:
+    """Let this worker reuse up to `limit` bytes of freed arrays, instead of faulting in pages for each new one."""
+    if platform.libc_ver()[0] == "glibc":
+        mallopt = ctypes.CDLL(None).mallopt
+        mallopt(_M_TRIM_THRESHOLD, limit)
+        mallopt(_M_MMAP_THRESHOLD, 32 << 20)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Return the bounds of stretches with these lengths."""

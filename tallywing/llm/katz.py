@@ -11,7 +11,7 @@ the backoff weights are tables sharded by hash range; a block receives only the
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,7 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import SPACED_WORD, chained_hash, list_array, readable, split_words, text_slices
+from tallywing.llm.arrays import (
+    SPACED_WORD,
+    chained_hash,
+    keep_freed_memory,
+    list_array,
+    readable,
+    split_words,
+    text_slices,
+)
 from tallywing.llm.frames import materialize_bucketed
 from tallywing.llm.key_totals import PARCELS, distinct_keys, look_up, packed, parcels, sum_by_key, unpacked
 from tallywing.session import overridden
@@ -31,6 +39,7 @@ from tallywing.sources.tasks import shipped
 
 # Counts above this are taken as reliable, and are not discounted.
 _RELIABLE_COUNT = 5
+_STRETCH = 1 << 14
 # The token after each text, which also stands for the history of its first word.
 _END = np.uint64(xxhash.xxh3_64_intdigest(" end"))
 
@@ -101,10 +110,21 @@ class _Block:
     """A block's tokens, with the answers that the tables have sent it."""
 
     def __init__(self, row: pa.Table, answers: pa.Table | None = None):
-        self.number, self._answers = row["block"][0].as_py(), answers
+        keep_freed_memory()
+        self.number, self._answers, self._received = row["block"][0].as_py(), answers, {}
         self.doc_ids, self.bounds = row["doc_ids"][0].values, unpacked(row["bounds"], np.int64)
         self.learns = np.repeat(row["learns"][0].values.to_numpy(zero_copy_only=False), np.diff(self.bounds))
-        self._words, self._codes = unpacked(row["words"], np.uint64), unpacked(row["codes"], np.int32).astype(np.intp)
+        self._words, self._codes = unpacked(row["words"], np.uint64), unpacked(row["codes"], np.int32)
+
+    def by_stretch(self, function: Callable[[slice], Sequence[np.ndarray]]) -> np.ndarray:
+        """Return the columns that `function` gives for the tokens, a few at a time so that its work stays in cache."""
+        columns = None
+        for start in range(0, len(self._codes), _STRETCH):
+            part = function(tokens := slice(start, start + _STRETCH))
+            if columns is None:
+                columns = np.empty((len(part), len(self._codes)), part[0].dtype)
+            columns[:, tokens] = part
+        return columns
 
     def keys(self, table: str) -> tuple[np.ndarray, np.ndarray]:
         """Return the block's distinct keys into a table, ascending, and each token's place among them."""
@@ -113,24 +133,27 @@ class _Block:
         if table == "histories-2":
             return self._words, np.roll(self._codes, 1)
         kind, order = table.split("-")
-        grams = tokens = self._words[self._codes]
+        grams = self._words[self._codes]
         for _ in range(1, int(order)):
             histories = np.roll(grams, 1)
             histories[self.bounds[:-1]] = _END
-            grams = chained_hash(histories, tokens)
+            (grams,) = self.by_stretch(lambda at: [chained_hash(histories[at], self._words[self._codes[at]])])
         return distinct_keys(grams if kind == "counts" else histories)
 
     def send(self, table: str, shard_count: int, *amounts: np.ndarray) -> pa.Table:
-        """Return the parcels for a table: by key, the number of training tokens and the sums of their `amounts`."""
+        """Return the parcels for a table: by key, the number of training tokens and the sums of `amounts`."""
         keys, places = self.keys(table)
-        sums = np.column_stack([np.bincount(places, amount * self.learns) for amount in (1.0, *amounts)])
+        sums = np.column_stack([np.bincount(places, amount) for amount in (self.learns, *amounts)])
         return parcels(self.number, keys, sums, shard_count)
 
-    def values(self, table: str) -> np.ndarray:
-        """Return a table's columns, with one entry for each token."""
-        own = self._answers.filter(pc.equal(self._answers["table"], table)).sort_by("shard")
-        columns = unpacked(own["values"], np.float64, _width(table)).reshape(-1, _width(table)).T
-        return columns.take(self.keys(table)[1], axis=1)
+    def values(self, table: str, tokens: slice) -> np.ndarray:
+        """Return a table's columns, with one entry for each of the tokens."""
+        if table not in self._received:
+            own = self._answers.filter(pc.equal(self._answers["table"], table)).sort_by("shard")
+            rows = unpacked(own["values"], np.float64, _width(table)).reshape(-1, _width(table))
+            self._received[table] = rows, self.keys(table)[1]
+        rows, places = self._received[table]
+        return rows.take(places[tokens], axis=0).T
 
 
 def _width(table: str) -> int:
@@ -141,15 +164,15 @@ def _discounts(counts: np.ndarray, summary: Summary, order: int) -> np.ndarray:
     return np.take(summary.discounts[order - 1], counts.astype(np.int64), mode="clip")
 
 
-def _probabilities(block: _Block, summary: Summary, order: int) -> np.ndarray:
+def _probabilities(block: _Block, summary: Summary, order: int, tokens: slice) -> np.ndarray:
     """Return each token's probability given the `order - 1` tokens before it."""
-    (counts,) = block.values(f"counts-{order}")
+    (counts,) = block.values(f"counts-{order}", tokens)
     kept = counts * _discounts(counts, summary, order)
     if order == 1:
         total, unknown = _total_and_backoff(np.array([[summary.train_tokens, summary.freed_tokens, 0]]))[0]
         return np.where(counts > 0, kept / total, unknown)
-    shorter = _probabilities(block, summary, order - 1)
-    totals, backoffs = block.values(f"histories-{order}")
+    shorter = _probabilities(block, summary, order - 1, tokens)
+    totals, backoffs = block.values(f"histories-{order}", tokens)
     return np.where(counts > 0, kept / np.maximum(totals, 1), np.where(totals > 0, backoffs, 1) * shorter)
 
 
@@ -158,10 +181,13 @@ def _history_parcels(block: _Block, summary: Summary, order: int) -> pa.Table:
 
     An n-gram seen r times adds its part once over the whole corpus, as each occurrence brings one r-th of it.
     """
-    shorter = _probabilities(block, summary, order - 1)
-    (counts,) = block.values(f"counts-{order}")
-    freed, covered = 1 - _discounts(counts, summary, order), shorter / np.maximum(counts, 1)
-    return block.send(f"histories-{order}", summary.shard_count, freed, covered)
+
+    def freed_and_covered(tokens: slice) -> list[np.ndarray]:
+        shorter, learns = _probabilities(block, summary, order - 1, tokens), block.learns[tokens]
+        (counts,) = block.values(f"counts-{order}", tokens)
+        return [learns * (1 - _discounts(counts, summary, order)), learns * shorter / np.maximum(counts, 1)]
+
+    return block.send(f"histories-{order}", summary.shard_count, *block.by_stretch(freed_and_covered))
 
 
 def _total_and_backoff(sums: np.ndarray) -> np.ndarray:
@@ -173,11 +199,15 @@ def _total_and_backoff(sums: np.ndarray) -> np.ndarray:
 
 
 def _document_scores(block: _Block, summary: Summary) -> pa.Table:
-    score = np.log10(_probabilities(block, summary, len(summary.discounts)))
-    (counts,) = block.values("counts-1")
-    unigram = np.log10((counts + 0.5) / (summary.train_tokens + 0.5 * (summary.vocabulary_size + 1)))
-    sums = (np.add.reduceat(values, block.bounds[:-1]) for values in ((counts > 0).astype(np.int64), unigram, score))
-    return pa.table([block.doc_ids, np.diff(block.bounds), *sums], [field.split()[0] for field in _SCORES.split(",")])
+    def terms(tokens: slice) -> list[np.ndarray]:
+        (counts,) = block.values("counts-1", tokens)
+        unigram = (counts + 0.5) / (summary.train_tokens + 0.5 * (summary.vocabulary_size + 1))
+        katz = _probabilities(block, summary, len(summary.discounts), tokens)
+        return [np.sign(counts), np.log10(unigram), np.log10(katz)]
+
+    known, unigram_score, score = np.add.reduceat(block.by_stretch(terms), block.bounds[:-1], axis=1)
+    sizes = {"n_tokens": np.diff(block.bounds), "n_known": known.astype(np.int64)}
+    return pa.table({"doc_id": block.doc_ids, **sizes, "unigram_score": unigram_score, "score": score})
 
 
 def _coded_block(number: int, documents: pa.RecordBatch) -> pa.RecordBatch:

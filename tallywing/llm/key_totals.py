@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import binary_array, bounds_of, bytes_of, owners_of, run_bounds
+from tallywing.llm.arrays import binary_array, bounds_of, bytes_of, keep_freed_memory, run_bounds
 from tallywing.sources.scratch import materialize
 from tallywing.sources.tasks import shipped
 
@@ -29,7 +29,7 @@ def packed(values: np.ndarray, bounds: Sequence[int] | None = None) -> pa.Array:
     """
     bounds = [0, len(values)] if bounds is None else bounds
     row_bytes = values.itemsize * math.prod(values.shape[1:])
-    planes = np.frombuffer(values.tobytes(), np.uint8).reshape(len(values), row_bytes).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), row_bytes).T
     nothing = pa.scalar(b"", pa.large_binary())
     return pc.binary_join_element_wise(*(binary_array(plane, bounds) for plane in planes), nothing).cast("binary")
 
@@ -52,14 +52,19 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     its position. The few keys that only those bits tell apart are put right afterwards.
     """
     low = np.uint64((1 << len(keys).bit_length()) - 1)
-    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    order = keys & ~low
+    order |= np.arange(len(keys), dtype=np.uint32)
+    order.sort()
+    order = np.bitwise_and(order, low, out=order).view(np.int64)
     ordered = keys[order]
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]
         ordered = keys[order]
-    bounds, places = run_bounds(ordered), np.empty_like(order)
-    places[order] = owners_of(bounds)
-    return ordered[bounds[:-1]], places
+    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    numbers, places = is_new.astype(np.int32), np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(numbers, out=numbers)
+    places -= 1
+    return ordered[np.flatnonzero(is_new)], places
 
 
 def _rows(blocks: pa.Array, shards: pa.Array, keys: pa.Array, values: pa.Array) -> pa.Table:
@@ -89,6 +94,7 @@ def sum_by_key(
     """
 
     def reduce_shard(asked: pa.Table) -> pa.Table:
+        keep_freed_memory()
         keys, places = distinct_keys(unpacked(asked["keys"], np.uint64))
         values = unpacked(asked["values"], np.float64, width).reshape(-1, width)
         sums = np.column_stack([np.bincount(places, column) for column in values.T])

@@ -59,7 +59,8 @@ def expected_scores(training, texts, order):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_equal_the_definition_across_blocks_and_shards(spark, order):
+def test_scores_equal_the_definition_across_blocks_and_shards(spark, monkeypatch, order):
+    monkeypatch.setattr("tallywing.llm.katz._STRETCH", 97)
     docs, learns = documents(spark, enumerate(TRAINING + HELD_OUT)), F.col("doc_id") < len(TRAINING)
     _, scores = fit_and_score(docs, learns, order, block_bytes=3000, shard_tokens=1000)
     assert_rows(scores.select("doc_id", "score"), expected_scores(TRAINING, TRAINING + HELD_OUT, order))

@@ -4,6 +4,8 @@ The types that a value fits form a bit mask. `bit_and` over a column leaves thos
 order and any grouping, so one aggregate serves for a sample, a file and a whole table.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,14 +62,10 @@ def require_type(column: str, kind: str) -> Column:
     return F.when(F.col(value).isNotNull(), F.coalesce(*readings, failure)).alias(column)
 
 
-def fitting_types(column: str) -> Column:
-    """Return the mask of the types that a value fits; null for null.
-
-    This runs on every field of a load, so its length and first character settle what they can before any pattern.
-    """
-    value = quoted(column)
+def _mask(value: str) -> str:
+    """This runs on every field of a load, so its length and first character settle what they can before any pattern."""
     whole, day = TYPE_BITS["bigint"] | TYPE_BITS["double"], TYPE_BITS["date"] | TYPE_BITS["timestamp"]
-    return F.expr(f"""
+    return f"""
         CASE WHEN {value} IS NULL THEN NULL
              WHEN {value} >= ':' THEN
                  if(octet_length({value}) <= 5 AND {_matches(value, _PATTERNS["boolean"])}, {TYPE_BITS["boolean"]}, 0)
@@ -76,10 +74,30 @@ def fitting_types(column: str) -> Column:
              WHEN {_matches(value, _PATTERNS["double"])} THEN {TYPE_BITS["double"]}
              WHEN {_reading(value, "timestamp")} IS NOT NULL THEN
                  if(contains({value}, ' '), {TYPE_BITS["timestamp"]}, {day})
-             ELSE 0 END""")
+             ELSE 0 END"""
+
+
+def fitting_types(column: str) -> Column:
+    """Return the mask of the types that a value fits; null for null."""
+    return F.expr(_mask(quoted(column)))
+
+
+def common_masks(columns: Iterable[str], counted: str) -> Column:
+    """Aggregate the rows that meet the SQL condition `counted` to an array with each column's mask."""
+    masks = ", ".join(f"bit_and(if({counted}, {_mask(quoted(name))}, NULL))" for name in columns)
+    return F.expr(f"array({masks})")
+
+
+def _narrowest(mask: str) -> str:
+    branches = " ".join(f"WHEN {mask} & {bit} <> 0 THEN '{kind}'" for kind, bit in TYPE_BITS.items())
+    return f"CASE {branches} ELSE 'string' END"
 
 
 def narrowest_type(mask: str) -> Column:
     """Name the narrowest type in a mask, given as SQL: 'string' if it has none, or if there was no value."""
-    branches = " ".join(f"WHEN {mask} & {bit} <> 0 THEN '{kind}'" for kind, bit in TYPE_BITS.items())
-    return F.expr(f"CASE {branches} ELSE 'string' END")
+    return F.expr(_narrowest(mask))
+
+
+def narrowest_types(masks: str) -> Column:
+    """Apply `narrowest_type` to each of an array of masks, given as SQL."""
+    return F.expr(f"transform({masks}, mask -> {_narrowest('mask')})")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallywing.functions.csv_fields import Dialect, field_columns, field_value
-from tallywing.functions.csv_types import fitting_types, narrowest_type, read_as, require_type, spark_type
+from tallywing.functions.csv_types import common_masks, narrowest_types, read_as, require_type, spark_type
 from tallywing.functions.names import quoted
 from tallywing.functions.text import lower_case
 from tallywing.operators.joins import join_groups
@@ -42,21 +42,18 @@ def _stage_text(files: DataFrame, slots: Sequence[str], dialect: Dialect) -> Dat
 
 
 def _describe_files(text: DataFrame, slots: Sequence[str], sample_size: int | None) -> DataFrame:
-    """Return a row per file with its header, its record counts and, per slot, the mask of the types that fit."""
-    judged = is_kind("record") & F.col("accepted")
+    """Return a row per file with its header, its record counts and the `masks` of the types that fit its slots."""
+    judged = "kind = 'record' AND accepted"
     if sample_size is not None:
-        place = F.struct(*RECORD_ORDER)
-        sample_ends = first_records(text, sample_size).groupBy(*FILE_KEY).agg(F.max(place).alias("sample_end"))
-        text, judged = join_groups(text, sample_ends, FILE_KEY, "left"), judged & (place <= F.col("sample_end"))
+        place = f"struct({', '.join(RECORD_ORDER)})"
+        sample_ends = first_records(text, sample_size).groupBy(*FILE_KEY).agg(F.expr(f"max({place}) AS sample_end"))
+        text, judged = join_groups(text, sample_ends, FILE_KEY, "left"), f"{judged} AND {place} <= sample_end"
     # Grouping by the header, which only one row of a file has, keeps the first aggregate to numbers of fixed width.
-    parts = text.groupBy(*FILE_KEY, "file").agg(
-        F.count_if(is_kind("record")).alias("num_records"),
-        F.count_if(is_kind("malformed")).alias("num_malformed"),
-        *(F.bit_and(F.when(judged, fitting_types(slot))).alias(slot) for slot in slots),
-    )
-    totals = ["max(file) AS file", "sum(num_records) AS num_records", "sum(num_malformed) AS num_malformed"]
-    files = parts.groupBy(*FILE_KEY).agg(*map(F.expr, [*totals, *(f"bit_and({slot}) AS {slot}" for slot in slots)]))
-    return files.select(*FILE_KEY, "file.*", "num_records", "num_malformed", *slots)
+    counts = ["count_if(kind = 'record') AS num_records", "count_if(kind = 'malformed') AS num_malformed"]
+    parts = text.groupBy(*FILE_KEY, "file").agg(*map(F.expr, counts), common_masks(slots, judged).alias("masks"))
+    figures = ["num_records", "num_malformed", "masks"]
+    files = parts.groupBy(*FILE_KEY).agg(*(F.expr(f"max({name}) AS {name}") for name in ("file", *figures)))
+    return files.select(*FILE_KEY, "file.*", *figures)
 
 
 def load_csv(
@@ -86,19 +83,15 @@ def load_csv(
     slots = [f"field_{index}" for index in range(len(columns))]
     text = _stage_text(files, slots, dialect)
 
-    widened = Observation()
+    widened, masks = Observation(), ", ".join(f"bit_and(masks[{index}])" for index in range(len(slots)))
     overall = [
-        F.array(*(narrowest_type(f"bit_and({slot})") for slot in slots)).alias("types"),
+        narrowest_types(f"array({masks})").alias("types"),
         F.count_if("accepted").alias("num_files"),
         F.count_if(~F.col("accepted")).alias("num_rejected"),
         F.sum("num_malformed").alias("num_malformed"),
     ]
-    described = (
-        _describe_files(text, slots, sample_size)
-        .observe(widened, *overall)
-        .withColumn("types", F.array(*map(narrowest_type, slots)))
-        .drop(*slots)
-    )
+    described = _describe_files(text, slots, sample_size).observe(widened, *overall)
+    described = described.withColumn("types", narrowest_types("masks")).drop("masks")
     side_by_side(
         warehouse.spark,
         partial(warehouse.replace, f"{name}_files", described),

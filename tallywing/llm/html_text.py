@@ -49,7 +49,7 @@ class _Element:
     """An element, with what it passes on to all inside it. Its text is the lines from `first` up to `end`."""
 
     tag: str
-    names: str = ""
+    classes: str = ""
     block: str = ""
     outer: "_Element | None" = None
     article: "_Element | None" = None
@@ -87,7 +87,7 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     hidden = bool(attributes) and ("hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or "")))
     element = _Element(
         tag,
-        names,
+        (attributes.get("class") or "").strip(),
         block=tag if tag in _BLOCKS else parent.block,
         outer=parent if parent.tag in _CONTAINERS or parent.outer is None else parent.outer,
         article=parent.article,
@@ -245,13 +245,35 @@ def _in_best_region(lines: list[_Line], possible: np.ndarray, weights: np.ndarra
     best, inside = max(totals, key=totals.get), np.zeros(len(lines), bool)
     inside[min(title, best.first) if has_title(best) else best.first : best.end] = True
     # An article may come in several parts of one kind, if they are named or stand under a common title.
-    if best.names.strip() or best.tag == "section" or (title is not None and lines[title].element.outer is best.outer):
+    under_title = title is not None and title < best.first and lines[title].element.outer is best.outer
+    if best.classes or best.tag == "section" or under_title:
+        start = title if under_title or (has_title(best) and lines[title].element.block == "h1") else 0
         for region in totals:
-            if (region.outer, region.tag, region.names) == (best.outer, best.tag, best.names):
+            if _are_alike(region, best) and region.end > start:
                 inside[min(title, region.first) if has_title(region) else region.first : region.end] = True
+    if under_title and (best.classes or best.outer.tag):
+        inside[_paragraphs_after(lines, possible, title, best)] = True
     return inside & possible
 
 
+def _are_alike(a: _Element, b: _Element) -> bool:
+    return (a.outer, a.tag, a.classes) == (b.outer, b.tag, b.classes)
+
+
+def _paragraphs_after(lines: list[_Line], possible: np.ndarray, title: int, part: _Element) -> list[int]:
+    """List a title and the unbroken run of prose after it that lies in the likes of `part`, however short they are."""
+
+    def goes_on(number: int) -> bool:
+        element = lines[number].element
+        if part.first <= number < part.end:
+            return True
+        if element.block not in _PROSE or lines[number].is_link:
+            return False
+        return _are_alike(element.outer, part) or (element.outer is part.outer and number < part.first)
+
+    return [title, *takewhile(goes_on, filter(possible.item, range(title + 1, part.outer.end)))]
+
+
 def _content(lines: list[_Line]) -> list[_Line]:
     possible = _outside_furniture(lines)
     if not possible.any():

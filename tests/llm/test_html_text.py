@@ -42,6 +42,8 @@ PAGES = {
     "unnamed parts": f"{LINKS}<div><h1>Title</h1><div><p>{A}<p>No.</div><div><p>{B}<p>End.</div></div><p>{C}</p>",
     "long notices": f"<div>{OTHER} {C}</div><div>{STORY}</div><div>{OTHER} {C}</div>",
     "wrapped in a form": f'<form id="page"><div>{LINKS}</div><div>{STORY}</div></form>',
+    "numbered columns": f'<div class="col-8">{STORY}</div><div class="col-4"><h3>About</h3><p>{OTHER}</p></div>',
+    "rows of one kind": f'<div class="row"><p>{OTHER}</p><p>{C}</p></div><div class="row">{STORY}</div>',
     "misleading names": f'<div class="layout-sidebar"><article class="tag-social">{STORY}</article>{LINKS}</div>',
 }
 
@@ -68,6 +70,12 @@ def test_small_cases(page, text):
     assert extract(page) == text
 
 
+def test_short_parts_of_an_article_stay_and_the_comment_after_them_goes():
+    short, comment = "<div><p>Yes.</p><p>No.</p></div>", '<div><a href="/ann">Ann</a><p>Nice.</p></div>'
+    page = f"{LINKS}<div><h1>Title</h1>{short * 3}<div><p>{A}</p><p>{B}</p></div>{short * 3}{comment}</div>{LINKS}"
+    assert extract(page) == " ".join(["Title", *["Yes. No."] * 3, A, B, *["Yes. No."] * 3])
+
+
 @pytest.mark.parametrize("unit", ["<div>word ", "<p><b>word ", "<span>word </i>", "<div><p>word</p></div>"])
 def test_huge_and_deep_pages_take_linear_time(unit):
     started = time.process_time()

@@ -6,7 +6,7 @@ dot-product heuristic of Panigrahy, Talwar, Uyeda and Wieder, "Heuristics for ve
 An *example* has `example_id`, packed `ids` and `loss_spans`, the disjoint token ranges (`start`, `end`) that bear loss.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallywing.llm.frames import unused_name, with_total_before
 from tallywing.llm.tokens import END_ID, ID_TYPE, token_count, token_ids
+from tallywing.operators.joins import join_groups
 from tallywing.sources.scratch import materialize
 from tallywing.sources.tasks import shipped
 
@@ -45,6 +46,10 @@ def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
+def _joined(ids: str) -> Column:
+    return F.aggregate(ids, F.lit(b""), lambda joined, more: F.concat(joined, more))
+
+
 def document_examples(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Turn documents (`doc_id`, `text`) into examples whose every token bears loss. A null text is only the end id."""
     ids = token_ids(documents.sparkSession, "text", tokenizer_path, end_id)
@@ -63,6 +68,52 @@ def instruction_examples(pairs: DataFrame, tokenizer_path: str, end_id: int = EN
     return encoded.select("example_id", F.concat("prompt", "response").alias("ids"), spans.alias("loss_spans"))
 
 
+def conversation_examples(
+    turns: DataFrame,
+    tokenizer_path: str,
+    loss_roles: Sequence[str] = ("assistant",),
+    part_tokens: int = 16_384,
+    end_id: int = END_ID,
+) -> DataFrame:
+    """Turn chats (`conv_id`, `turn`, `role`, `text`) into examples in which only the turns of `loss_roles` bear loss.
+
+    Each turn ends with the end id, and `example_id` is a struct of `conv_id` and `part`. The turns that start within
+    the same `part_tokens` tokens form a part, so no task holds an endless conversation.
+
+    A null text is only the end id, a null role bears no loss, and null is a `conv_id` like any other. Turns without
+    a number come first, a hash of role and text orders those with the same number, and repeated rows all stay.
+    """
+    encoded = turns.select(
+        "conv_id",
+        "turn",
+        F.xxhash64("role", "text").alias("digest"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("role").isin(list(loss_roles)).alias("bears_loss"),
+        token_ids(turns.sparkSession, "text", tokenizer_path, end_id).alias("ids"),
+    )
+    order = ["conv_id", "turn", "digest", "row"]
+    placed = with_total_before(materialize(encoded, "turns"), order, token_count("ids"), "place")
+    openings = placed.groupBy("conv_id").agg(F.min("place").alias("opening"))
+
+    def span(turn: Column) -> Column:
+        start = turn["place"] - F.col("first")
+        return _span(start, start + token_count(turn["ids"]))
+
+    return (
+        join_groups(placed, openings, ["conv_id"])
+        .groupBy("conv_id", F.floor((F.col("place") - F.col("opening")) / part_tokens).alias("part"))
+        .agg(
+            F.min("place").alias("first"),
+            F.sort_array(F.collect_list(F.struct("place", "bears_loss", "ids"))).alias("turns"),
+        )
+        .select(
+            F.struct("conv_id", "part").alias("example_id"),
+            _joined("turns.ids").alias("ids"),
+            F.transform(F.filter("turns", lambda turn: turn["bears_loss"]), span).alias("loss_spans"),
+        )
+    )
+
+
 def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Cut the examples that no sequence could hold, and leave the others whole.
 
@@ -155,7 +206,7 @@ def pack_sequences(examples: DataFrame, limits: Limits = Limits(), pool_size: in
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+            _joined("pieces.ids").alias("ids"),
             F.flatten("pieces.loss_spans").alias("loss_spans"),
             F.col("pieces.segment").alias("segments"),
         )

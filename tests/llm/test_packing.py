@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallywing.llm import queries
-from tallywing.llm.packing import Limits, instruction_examples, pack_sequences
+from tallywing.llm.packing import Limits, conversation_examples, instruction_examples, pack_sequences
 from tallywing.llm.tables import read_corpus_table
 from tallywing.llm.tokens import ID_TYPE, vocabulary_path
 from tests.helpers import assert_rows, frame, rows_of
@@ -70,6 +70,39 @@ def test_instruction_data_keeps_all_three_limits_and_its_masks(spark):
         assert tokens == [(token, False) for token in prompt[:-1]] + [(token, True) for token in response]
 
 
+def test_the_sample_chats_are_packed_with_loss_on_the_assistant_alone(spark, small_data_dir):
+    turns = read_corpus_table(spark, small_data_dir, "conversations")
+    examples = conversation_examples(turns, vocabulary_path(queries.PACKING_VOCABULARY), part_tokens=300)
+
+    rebuilt, expected = defaultdict(dict), defaultdict(list)
+    for sequence in pack_sequences(examples, Limits(512, 4, 256)).collect():
+        tokens = list(zip(np.frombuffer(sequence.ids, ID_TYPE).tolist(), loss_mask(sequence).tolist()))
+        assert len(tokens) <= 512 and len(sequence.segments) <= 4 and loss_mask(sequence).sum() <= 256
+        for offset, length, (key, part), start in sequence.segments:
+            rebuilt[key][part, start] = tokens[offset : offset + length]
+    keys, roles, texts = zip(*rows_of(turns.orderBy("conv_id", "turn").select("conv_id", "role", "text")))
+    for key, role, ids in zip(keys, roles, plain_ids(queries.PACKING_VOCABULARY, texts)):
+        expected[key] += [(token, role == "assistant") for token in ids]
+    assert {key: sum((pieces[at] for at in sorted(pieces)), []) for key, pieces in rebuilt.items()} == expected
+
+
+def test_odd_turns_stay_and_an_endless_chat_comes_in_parts(spark):
+    # The turns are made up.
+    rows = [(None, 1, "assistant", None, 0)] * 2 + [(None, None, None, "", 0)]
+    rows += [(1, turn, "user", "", 0) for turn in range(9)]
+    turns = frame(spark, "conv_id bigint, turn int, role string, text string, place int", rows)
+    vocabulary, end = vocabulary_path(queries.PACKING_VOCABULARY), np.array(2, ID_TYPE).tobytes()
+
+    examples = conversation_examples(turns, vocabulary, part_tokens=4).collect()
+    assert {tuple(key): (bytes(ids), spans) for key, ids, spans in examples} == {
+        (None, 0): (end * 3, [(1, 2), (2, 3)]),
+        (1, 0): (end * 4, []),
+        (1, 1): (end * 4, []),
+        (1, 2): (end, []),
+    }
+    assert pack_sequences(conversation_examples(turns.limit(0), vocabulary)).isEmpty()
+
+
 def test_ties_repeats_and_nulls_pack_the_same_however_rows_are_partitioned(spark):
     rows = [example(1, 5, 5)] * 30 + [example(None, 5, 5), (2, None, None), (3, b"", []), (4, b"\0\0\0\0", None)]
     examples = frame(spark, EXAMPLES, rows)

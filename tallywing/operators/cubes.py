@@ -6,6 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywing.sources.scratch import materialize
+
 
 def _subtotal_cells(dimensions: Sequence[str], cell: Column) -> Column:
     """Return the cells of all subtotals that contain `cell`, itself included."""
@@ -30,7 +32,9 @@ def cube(
     `rolled_up` has a bit for each dimension left out, the first one highest. Spark's own cube copies each row
     once per subset and distinct count. Here each counted value is reduced to the set of cells it occurs in, nearly
     always one; values with the same set are counted together, and only those few sets are rolled up.
+    The needed columns are stored first, so that the joins behind `rows` run once and not once for each count.
     """
+    rows = materialize(rows.select(*dict.fromkeys([*keys, *dimensions, *distinct.values(), *sums.values()])), "cube")
     cell = F.struct(*dimensions)
     parts = [
         rows.groupBy(column, *keys)

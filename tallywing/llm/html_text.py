@@ -74,7 +74,10 @@ class _Line:
 
 
 def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+    # A heading's id repeats its words, and the classes in a code sample only colour it.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    is_code = parent.block == "pre" and tag not in _BLOCKS
+    names = " ".join(attributes.get(name) or "" for name in naming) if attributes and not is_code else ""
     names = names and re.sub(r"_+|\d+|(?<=[a-z])(?=[A-Z])", "-", names).lower()
     is_main = tag == "main" or attributes.get("role") == "main"
     if tag == "header" or "header" in names:

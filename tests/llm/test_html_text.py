@@ -60,6 +60,8 @@ def test_only_the_story_is_left(name):
         ("plain  text", "plain text"),
         (LINKS, ""),
         ("<p>a&amp;b&#233;&#x1F600;&lt;p&gt;\n\t c<b>d</b>e<br>f</p>", "a&bé😀<p> cde f"),
+        ('<article><h2 id="discussion">Discussion</h2><p>It works.</p></article>', "Discussion It works."),
+        ('<article><pre>x = 1 <span class="comment"># one</span><div class="ad">Buy</div></pre>', "x = 1 # one"),
         ("<![odd]><p>a</p></div></p><![if x]>", "a"),
         ("<p>a&#" + "9" * 5000 + ";</p>", "a�"),
         (f"<div>{OTHER}</div><article><p>Short.</p></article>", "Short."),

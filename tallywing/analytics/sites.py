@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywing.functions.dates import calendar_year, real_date
-from tallywing.functions.geo import cell_of, has_usable_position, to_place
+from tallywing.functions.geo import has_usable_position, to_place
 from tallywing.operators.joins import join_groups
-from tallywing.operators.spatial import chained_clusters, count_within, nearest_neighbours, with_cells
+from tallywing.operators.spatial import chained_clusters, count_within, nearest_neighbours
 from tallywing.plans.models import IS_ACCEPTED
+from tallywing.session import tasks_sized_for
 from tallywing.sources.datasets import SITE_KEY
 from tallywing.sources.scratch import materialize
 
+_STRETCH_DAYS = 32
+
 
 def site_retention(birds: DataFrame) -> DataFrame:
     """Show how many of the sites that joined in each season report in each later one."""
@@ -66,37 +69,40 @@ def site_clusters(birds: DataFrame, link_m: int = 500) -> DataFrame:
     return chained_clusters(site_points(birds), link_m).withColumnRenamed("name", "loc_id")
 
 
-def _witnesses(accepted: DataFrame, rejected: DataFrame, radius_m: int, days: int) -> DataFrame:
-    """Restate each accepted sighting for the days in its range on which a rejection nearby needs a witness.
+def _stretch(day: Column) -> Column:
+    return F.floor(day / _STRETCH_DAYS)
+
+
+def _witnessed_days(accepted: DataFrame, days: int) -> DataFrame:
+    """Reduce sightings to one row per site, species and `stretch` of the calendar.
 
-    That is a bounded number of days however many rejections there are, and a site then counts once per day.
+    `witnessed` has a bit for each day of the stretch, set if a sighting lies within `days` of it. So a site counts
+    once per day, and the number of rows doesn't depend on how many rejections ask for a witness.
     """
-    side, span, day = 2.0 * (radius_m + 1), 2 * days + 1, F.unix_date("obs_date")
-    needs = (
-        with_cells(rejected, side, radius_m + 1)
-        .select("species_code", "obs_date", "cell")
-        .distinct()
-        .withColumn("stretch", F.explode(F.sequence(F.floor((day - days) / span), F.floor((day + days) / span))))
-    )
+    day, start = F.unix_date("obs_date"), F.col("stretch") * _STRETCH_DAYS
+    first, last = F.greatest(day - days - start, F.lit(0)), F.least(day + days - start, F.lit(_STRETCH_DAYS - 1))
     return (
-        accepted.withColumns({"cell": cell_of("place", side), "stretch": F.floor(day / span)})
-        .withColumnRenamed("obs_date", "seen_on")
-        .join(needs, ["species_code", "cell", "stretch"])
-        .where(F.abs(F.datediff("seen_on", "obs_date")) <= days)
-        .select(*rejected.columns)
-        .distinct()
+        accepted.withColumn("stretch", F.explode(F.sequence(_stretch(day - days), _stretch(day + days))))
+        .withColumns({"first": first.cast("int"), "last": last.cast("int")})
+        .groupBy("name", "species_code", "stretch")
+        .agg(F.expr("bit_or(shiftleft(2L, last) - shiftleft(1L, first))").alias("witnessed"))
     )
 
 
 def corroborate_rejections(birds: DataFrame, radius_m: int = 50_000, days: int = 7) -> DataFrame:
     """Count for each rejected sighting the other sites nearby that had the species accepted within `days`."""
-    keys, points = ["species_code", "obs_date"], site_points(birds)
+    keys, day = ["species_code", "obs_date"], F.unix_date("obs_date")
+    is_witnessed = F.bit_get("witnessed", F.pmod(day, _STRETCH_DAYS)) == 1
 
     def sightings(verdict: Column) -> DataFrame:
         rows = birds.where(verdict).select(F.col("loc_id").alias("name"), "species_code", real_date().alias("obs_date"))
-        return rows.dropna().join(points, "name")
-
-    rejected = materialize(sightings(~F.expr(IS_ACCEPTED)).distinct(), "rejected-sightings")
-    witnesses = materialize(_witnesses(sightings(F.expr(IS_ACCEPTED)), rejected, radius_m, days), "witnesses")
-    counts = count_within(rejected, witnesses, keys, radius_m)
+        return rows.dropna()
+
+    with tasks_sized_for(birds):
+        points = site_points(birds)
+        rejected = sightings(~F.expr(IS_ACCEPTED)).distinct().join(points, "name")
+        rejected = materialize(rejected.withColumn("stretch", _stretch(day)), "rejected-sightings")
+        witnesses = _witnessed_days(sightings(F.expr(IS_ACCEPTED)), days).join(points, "name")
+        counts = count_within(rejected, witnesses, [*keys, "stretch"], radius_m, applies=is_witnessed)
+        counts = materialize(counts, "witness-counts")
     return counts.select(F.col("name").alias("loc_id"), *keys, F.col("num_points").alias("n_witnesses"), "nearest_m")

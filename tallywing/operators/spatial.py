@@ -139,25 +139,23 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: int, leaf_size:
     )
 
 
-def count_within(
-    origins: DataFrame, points: DataFrame, keys: Sequence[str], radius_m: int, leaf_size: int = 512
-) -> DataFrame:
-    """Give each origin `num_points` and `nearest_m` of the other points that share its keys within `radius_m`.
+def _finding(rows: DataFrame, keys: Sequence[str], num_points: str, gap: str = "NULL") -> DataFrame:
+    return rows.selectExpr(*keys, "name", f"bigint({num_points}) AS num_points", f"double({gap}) AS gap")
 
-    Keys and name identify a row on both sides and are never null; both sides are read several times. Points and
-    origins are compared directly only in cells where one of the two numbers at most `leaf_size`, which keeps that
-    work linear. Any other cell is counted whole if it lies inside an origin's circle, and divided only if the
-    circle cuts it or it may hold the nearest point.
-    """
-    origin_key, cell_key, beyond = [*keys, "name"], [*keys, "cell"], geo.gap_beyond(radius_m)
 
-    def finding(rows: DataFrame, num_points: str, gap: str = "NULL") -> DataFrame:
-        return rows.selectExpr(*origin_key, f"bigint({num_points}) AS num_points", f"double({gap}) AS gap")
+def _near_pairs(visits: DataFrame, points: DataFrame, on: list[str], radius_m: int) -> DataFrame:
+    pairs = visits.hint("merge").join(points.withColumnsRenamed({"name": "neighbour", "place": "other"}), on)
+    return pairs.withColumn("gap", geo.gap("place", "other")).where(F.col("gap") < geo.gap_beyond(radius_m))
 
-    # An origin that is itself among the points will be counted once, so it starts at -1.
-    findings = [finding(origins, "0"), finding(origins.join(points, origin_key, "left_semi"), "-1")]
-    side = 2.0 * (radius_m + 1)
-    visits = with_cells(origins.select(*origin_key, "place", F.lit(True).alias("counting")), side, radius_m + 1)
+
+def _count_in_busy_cells(
+    visits: DataFrame, points: DataFrame, keys: Sequence[str], side: float, radius_m: int, leaf_size: int
+) -> list[DataFrame]:
+    """Return parts of each visitor's count and candidates for its smallest gap, dividing cells where it must."""
+    origin_key, cell_key, beyond = [*keys, "name"], [*keys, "cell"], geo.gap_beyond(radius_m)
+    # A visitor that is itself among the points will be counted once, so it starts at -1.
+    findings = [_finding(points.join(visits, origin_key, "left_semi"), keys, "-1")]
+    visits = visits.withColumn("counting", F.lit(True))
     inside = F.col("far") < beyond
     still_counting = F.col("counting") & ~inside
     while True:
@@ -168,11 +166,10 @@ def count_within(
         crowded = cells.where(is_large).join(much_visited, cell_key, "left_semi")
         crowded, num_crowded = materialize_counted(crowded, "crowded-cells")
         scattered = points.join(crowded, cell_key, "left_anti") if num_crowded else points
-        pairs = visits.join(scattered.selectExpr(*cell_key, "name AS neighbour", "place AS other"), cell_key)
-        near_pairs = pairs.withColumn("gap", geo.gap("place", "other")).where(F.col("gap") < beyond)
-        findings.append(finding(near_pairs, "counting", "if(neighbour <> name, gap, NULL)"))
+        pairs = _near_pairs(visits, scattered, cell_key, radius_m)
+        findings.append(_finding(pairs, keys, "counting", "if(neighbour <> name, gap, NULL)"))
         if not num_crowded:
-            break
+            return findings
 
         reached = (
             visits.join(crowded, cell_key)
@@ -182,15 +179,50 @@ def count_within(
             .withColumn("open", still_counting | (geo.metres(F.col("near")) < geo.metres(F.col("best"))))
         )
         reached, num_open = materialize_counted(reached, "cell-visits", F.col("open"))
-        findings.append(finding(reached.where(inside), "if(counting, size, 0)", "far"))
+        findings.append(_finding(reached.where(inside), keys, "if(counting, size, 0)", "far"))
         if not num_open:
-            break
+            return findings
         side /= 4
         points = materialize(points.join(crowded, cell_key, "left_semi"), "crowded-points")
         visits = with_cells(reached.where("open"), side, 0, _BOX)
         visits = visits.select(*origin_key, "place", still_counting.alias("counting"), "cell")
 
-    everything = reduce(DataFrame.union, findings).groupBy(*origin_key)
+
+def count_within(
+    origins: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    radius_m: int,
+    leaf_size: int = 512,
+    applies: Column | None = None,
+) -> DataFrame:
+    """Give each origin `num_points` and `nearest_m` of the other points that share its keys within `radius_m`.
+
+    Points may lack some of the keys. One row then stands for all values of those keys for which `applies` holds, a
+    condition on the keys and the point's further columns, and is not copied for each of them.
+
+    Keys and name identify a row on both sides and are never null; origins are read several times, points at most
+    twice. The two are compared directly only in cells where one of them numbers at most `leaf_size`, which keeps that
+    work linear. Any other cell is counted whole if it lies inside an origin's circle, and divided only if the
+    circle cuts it or it may hold the nearest point.
+    """
+    side, cell_key = 2.0 * (radius_m + 1), [*keys, "cell"]
+    applies = F.lit(True) if applies is None else applies
+    visits = with_cells(origins.select(*keys, "name", "place"), side, radius_m + 1)
+    points = points.withColumn("cell", geo.cell_of("place", side))
+    shared_key = [key for key in cell_key if key in points.columns]
+
+    busy = visits.groupBy(*cell_key).agg(F.count("*").alias("size")).where(F.col("size") > leaf_size)
+    busy, num_busy = materialize_counted(busy.select(*cell_key), "busy-cells")
+    quiet_visits = visits.join(busy, cell_key, "left_anti") if num_busy else visits
+    pairs = _near_pairs(quiet_visits, points, shared_key, radius_m).where(applies).where("neighbour <> name")
+    findings = [_finding(origins, keys, "0"), _finding(pairs, keys, "1", "gap")]
+    if num_busy:
+        points = materialize(points.join(busy, shared_key).where(applies).select(*keys, "name", "place"), "busy-points")
+        visits = visits.join(busy, cell_key, "left_semi").hint("merge")
+        findings += _count_in_busy_cells(visits, points, keys, side, radius_m, leaf_size)
+
+    everything = reduce(DataFrame.union, findings).groupBy(*keys, "name")
     return everything.agg(F.sum("num_points").alias("num_points"), geo.metres(F.min("gap")).alias("nearest_m"))
 
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,6 +24,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_TASK = 500_000
+# Spark merges and splits shuffled partitions by their compressed size, a fraction of what they take in memory.
+_PARTITION_SIZES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+
 # For each overridden setting of a session, its own value and then those of the open blocks.
 _OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _OVERRIDING = threading.Lock()
@@ -66,6 +73,23 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     del _OVERRIDES[spark, key]
 
 
+@contextmanager
+def tasks_sized_for(table: DataFrame) -> Iterator[None]:
+    """Give the scans and shuffles that run inside the block a number of tasks in proportion to the rows of `table`.
+
+    By itself Spark divides a scan by compressed bytes and a shuffle into a fixed number of parts, so that a task
+    which sorts or groups holds more rows the larger the table is. `table` is counted, so it should be a stored one.
+    """
+    spark, tasks = table.sparkSession, -(-table.count() // _ROWS_PER_TASK)
+    defaults = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": spark.conf.get("spark.sql.shuffle.partitions"),
+    }
+    counts = {key: str(max(tasks, int(spark.conf.get(key, None) or default))) for key, default in defaults.items()}
+    with overridden(spark, _PARTITION_SIZES | counts):
+        yield
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that the tail of one leaves no executors idle.
 

@@ -1,12 +1,15 @@
 """The neighbour searches against a full distance matrix."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallywing.analytics import sites
 from tallywing.functions.geo import to_place
 from tallywing.operators.spatial import chained_clusters, count_within, nearest_neighbours
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +97,41 @@ def test_count_within(points, metres, leaf_size):
     assert_rows(counts, expected)
 
 
+@pytest.mark.parametrize("leaf_size", [40, 1000])
+def test_count_within_where_a_point_serves_several_groups(points, metres, leaf_size):
+    origins = points.where("name < 300").withColumn("group", F.col("name") % 2)
+    serving = points.where("name >= 100").withColumn("groups", F.col("name") % 4)
+    expected = []
+    for name in range(300):
+        others = [other for other in range(100, len(metres)) if other != name and other >> name % 2 & 1]
+        near = [distance for distance in metres[name, others].tolist() if distance <= 50_000]
+        expected.append((name % 2, name, len(near), min(near, default=None)))
+    counts = count_within(origins, serving, ["group"], 50_000, leaf_size, F.bit_get("groups", "group") == 1)
+    assert_rows(counts, expected)
+
+
+def test_a_witness_is_not_copied_for_each_day_with_a_rejection(spark, monkeypatch):
+    def sighting(site, day, valid):
+        return {"loc_id": site, "year": day.year, "month": day.month, "day": day.day, "valid": valid}
+
+    def recording(origins, witnesses, *others, **options):
+        sizes.append(witnesses.count())
+        return count_within(origins, witnesses, *others, **options)
+
+    days, sizes = [date(1969, 11, 20) + timedelta(step) for step in range(100)], []
+    seen = {"A": [days[8], days[42], days[44]], "B": [days[49], days[75]]}
+    accepted = [sighting(site, day, 1) for site in seen for day in seen[site]]
+    rejected = [sighting(site, day, 0) for site in ("A", "C") for day in days]
+    expected = []
+    for site in ("A", "C"):
+        for day in days:
+            count = sum(other != site and any(abs((day - on).days) <= 7 for on in seen[other]) for other in seen)
+            expected.append((site, "q", day, count, 0 if count else None))
+    monkeypatch.setattr(sites, "count_within", recording)
+    assert_rows(sites.corroborate_rejections(table(spark, "birds", *accepted, *rejected)), expected)
+    assert sizes[0] <= 2 * len(accepted)
+
+
 @pytest.mark.parametrize("sample_size", [1, 16])
 def test_chained_clusters(points, metres, sample_size):
     labels = np.arange(len(metres))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.analytics import checklists, sites, social, species, summaries, support
 from tallywing.plans.models import read_all_birds
+from tallywing.session import tasks_sized_for
 from tallywing.sources.datasets import read_table, read_tables
 from tallywing.sources.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all groups of species that are often reported together."""
-    return checklists.species_itemsets(read_all_birds(spark, data_dir))
+    with tasks_sized_for(read_table(spark, data_dir, "birds")):
+        return checklists.species_itemsets(read_all_birds(spark, data_dir))
 
 
 def species_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Which items occur together. A basket is an array of distinct text `items`, so the item list bounds its size.
 
-Pairs are counted where the baskets lie, with NumPy in slabs of bounded size. Only the counts are shuffled, and no
-row is ever made for a pair within a basket.
+Pairs and larger sets are counted where the baskets lie, with NumPy in slabs of bounded size. The baskets are not
+shuffled again, and no row is ever made for a pair or set within a basket.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,8 @@ from tallywing.sources.scratch import materialize, materialize_counted
 from tallywing.sources.tasks import shipped
 
 _ITEMS_PER_SLAB = 1_000_000
+_SETS_PER_GROUP = 50_000
+_WORDS_PER_STEP = 1 << 15
 
 
 def to_baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -72,12 +74,68 @@ def cooccurrence(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _to_bitmaps(items: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each slab into one row of `bitmaps`: for each of `items` in turn, a bit per basket, in 64-bit words."""
+    for baskets in _slabs(batches):
+        codes = pc.index_in(baskets.flatten(), pa.array(items))
+        holders = baskets.value_parent_indices().filter(codes.is_valid()).to_numpy().astype(np.uint64)
+        bitmaps = np.zeros((len(items), -(-len(baskets) // 64)), np.uint64)
+        np.bitwise_or.at(bitmaps, (codes.drop_null().to_numpy(), holders // 64), 1 << holders % 64)
+        yield pa.record_batch({"bitmaps": [bitmaps.tobytes()]})
+
+
+def _count_sets(items: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the baskets of each row's `bitmaps` that contain each of its `sets`, which are all of one size."""
+    for batch in batches:
+        for slab, group in zip(batch["bitmaps"], batch["sets"]):
+            bitmaps, sets = np.frombuffer(slab.as_py(), np.uint64).reshape(len(items), -1), group.values
+            codes = pc.index_in(sets.flatten(), pa.array(items)).to_numpy().reshape(len(sets), -1)
+            counts, step = np.empty(len(sets), np.int64), max(_WORDS_PER_STEP // bitmaps.shape[1], 1)
+            for start in range(0, len(sets), step):
+                shared = np.bitwise_and.reduce(bitmaps[codes[start : start + step].T])
+                counts[start : start + step] = np.bitwise_count(shared).sum(axis=1)
+            yield pa.record_batch({"items": sets, "n": counts}).filter(counts > 0)
+
+
+def _larger_sets(sets: DataFrame, size: int) -> DataFrame:
+    """Unite each two sorted sets of `size` items that differ only in their last."""
+    split = sets.select("items", F.slice("items", 1, size - 1).alias("stem"), F.col("items")[size - 1].alias("last"))
+    pairs = split.join(split.select("stem", F.col("last").alias("added")), "stem").where("last < added")
+    return pairs.select(F.array_append("items", F.col("added")).alias("items"))
+
+
 def frequent_itemsets(baskets: DataFrame, min_percent: int, min_baskets: int) -> DataFrame:
-    """Return the sorted `items` and the `freq` of every set that enough baskets contain, by parallel FP-growth."""
-    baskets, num_baskets = materialize_counted(baskets, "baskets")
+    """Return the sorted `items` and the `freq` of every set that enough baskets contain.
+
+    Sets are found size by size, as in Apriori: the frequent ones of one size give the candidates of the next. These
+    are counted in bitmaps of the baskets, so that only candidates and counts are shuffled. The driver sees just the
+    frequent single items.
+    """
+    baskets, num_baskets = materialize_counted(baskets.select("items"), "baskets")
     needed = max(min_baskets, -(-num_baskets * min_percent // 100), 1)
-    # Spark takes a share and multiplies it out again; half a basket less makes that land on `needed` exactly.
-    support = (needed - 0.5) / max(num_baskets, needed)
-    growth = FPGrowth(minSupport=support, numPartitions=baskets.sparkSession.sparkContext.defaultParallelism)
-    found = growth.fit(baskets.where(F.lit(num_baskets >= needed))).freqItemsets
-    return found.withColumn("items", F.sort_array("items"))
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("items").agg(F.sum("n").alias("freq"))
+        return materialize(totals.where(F.col("freq") >= needed), "frequent-sets")
+
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    found = [frequent(singles.select(F.array("item").alias("items"), "n"))]
+    items = [row["items"][0] for row in found[0].collect()]
+    if len(items) < 2:
+        return found[0]
+    bitmaps = materialize(baskets.mapInArrow(shipped(partial(_to_bitmaps, items)), "bitmaps binary"), "bitmaps")
+    while True:
+        candidates, num_candidates = materialize_counted(_larger_sets(found[-1], len(found)), "candidate-sets")
+        if not num_candidates:
+            return reduce(DataFrame.union, found)
+        num_groups = -(-num_candidates // _SETS_PER_GROUP)
+        groups = (
+            candidates.withColumn("group", F.pmod(F.xxhash64("items"), num_groups))
+            .repartition(num_groups, "group")
+            .groupBy("group")
+            .agg(F.collect_list("items").alias("sets"))
+        )
+        # Every slab meets every group of candidates, and neither side is known to be small enough to broadcast.
+        meetings = bitmaps.hint("shuffle_replicate_nl").crossJoin(groups.select("sets"))
+        counts = meetings.mapInArrow(shipped(partial(_count_sets, items)), "items array<string>, n bigint")
+        found.append(frequent(counts))

@@ -17,6 +17,7 @@ from tallywing.operators.sampling import sample_strata
 from tallywing.operators.search import phrase_matches
 from tallywing.operators.sequences import condense_runs, prior_events
 from tallywing.operators.union import union_by_position
+from tallywing.session import overridden
 from tests.helpers import assert_rows, frame, rows_of
 
 
@@ -151,6 +152,18 @@ def test_frequent_itemsets(spark, random_baskets, min_percent, min_baskets, need
     assert_rows(found, [(list(items), count) for items, count in sets.items() if count >= needed])
 
 
+def test_frequent_itemsets_add_up_over_slabs_and_groups_of_candidates(spark, random_baskets, monkeypatch):
+    monkeypatch.setattr(baskets, "_ITEMS_PER_SLAB", 50)
+    monkeypatch.setattr(baskets, "_SETS_PER_GROUP", 30)
+    monkeypatch.setattr(baskets, "_WORDS_PER_STEP", 8)
+    given = [*random_baskets, [], ["rare"]]
+    sets = Counter(items for basket in given for size in range(1, 8) for items in combinations(basket, size))
+    rows = frame(spark, "items array<string>", [(basket[::-1],) for basket in given] + [(None,)]).coalesce(1)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        found = baskets.frequent_itemsets(rows, 1, 4)
+    assert_rows(found, [(list(items), count) for items, count in sets.items() if count >= 4])
+
+
 def test_roots_of_long_chains_and_cycles(spark):
     chain = [(node, node - 1) for node in range(3000)]
     cycle_with_tail = [(5000, 5002), *((node, node - 1) for node in range(5001, 5100)), (6000, 6000)]

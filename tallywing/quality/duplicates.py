@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywing.functions.ordering import nulls_last_key
 from tallywing.operators.fingerprints import LANES, with_lanes
 from tallywing.operators.joins import join_groups
-from tallywing.session import side_by_side
+from tallywing.session import side_by_side, tasks_sized_for
 from tallywing.sources.datasets import SITE_KEY
 from tallywing.sources.scratch import materialize
 from tallywing.sources.warehouse import Warehouse
@@ -68,7 +68,7 @@ def checklist_conflicts(birds: DataFrame) -> DataFrame:
         .groupBy("sub_id", "aspect", "species_code")
         .agg(F.count("*").alias("variants"), F.sum("rows").alias("rows"))
     )
-    return (
+    conflicts = (
         variants.groupBy("sub_id")
         .agg(
             F.sum(F.when(F.col("aspect") == "site", F.col("rows"))).alias("num_rows"),
@@ -78,3 +78,5 @@ def checklist_conflicts(birds: DataFrame) -> DataFrame:
         )
         .where("num_sites > 1 OR num_dates > 1 OR num_disputed > 0")
     )
+    with tasks_sized_for(birds):
+        return materialize(conflicts, "checklist-conflicts")

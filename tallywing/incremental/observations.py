@@ -9,7 +9,7 @@ from tallywing.functions.dates import calendar_year
 from tallywing.operators.joins import join_groups
 from tallywing.operators.merge import MergedTable, newest_per_key
 from tallywing.plans.models import all_birds
-from tallywing.session import side_by_side
+from tallywing.session import side_by_side, tasks_sized_for
 from tallywing.sources.datasets import OBSERVATION_COLUMNS
 from tallywing.sources.warehouse import Warehouse
 
@@ -43,14 +43,16 @@ def upsert_birds(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 def store_by_year(warehouse: Warehouse, birds: DataFrame, sites: DataFrame, species: DataFrame) -> None:
     """Store the main model as the table `all_birds`, with a folder per year and one for rows without a date."""
-    warehouse.replace_divided("all_birds", all_birds(birds, sites, species), F.year("obs_date"))
+    with tasks_sized_for(birds):
+        warehouse.replace_divided("all_birds", all_birds(birds, sites, species), F.year("obs_date"))
 
 
 def rebuild_year(warehouse: Warehouse, year: int, birds: DataFrame, sites: DataFrame, species: DataFrame) -> None:
     """Rebuild one year of the table that `store_by_year` wrote, and leave the other years' files untouched."""
     # The first filter reaches the scan; the second removes that year's rows that lack a month or day.
     observations = all_birds(birds.where(F.col("year").try_cast("long") == year), sites, species)
-    warehouse.replace_division("all_birds", observations.where(F.col("obs_date").isNotNull()), year)
+    with tasks_sized_for(warehouse.read("all_birds")):
+        warehouse.replace_division("all_birds", observations.where(F.col("obs_date").isNotNull()), year)
 
 
 def summarize_years(observations: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywing import session
+from tallywing.incremental import observations
 from tallywing.quality import duplicates
 from tallywing.sources.scratch import materialize
 from tests.helpers import table
@@ -42,3 +43,12 @@ def test_conflicts_are_grouped_in_small_tasks(birds):
     conflicts = duplicates.checklist_conflicts(birds)
     assert conflicts.where("num_rows = 2 AND num_disputed = 1").count() == ROWS // 2
     assert most_rows_of_a_task(conflicts) <= ROWS // TASKS
+
+
+def test_years_are_stored_and_rebuilt_in_small_tasks(spark, birds, warehouse):
+    lookups = table(spark, "sites", {}), table(spark, "species", {})
+    observations.store_by_year(warehouse, birds, *lookups)
+    first = warehouse.read("all_birds")
+    observations.rebuild_year(warehouse, 2020, birds, *lookups)
+    for stored in (first, warehouse.read("all_birds")):
+        assert stored.count() == ROWS and most_rows_of_a_task(stored) <= 2 * ROWS // TASKS

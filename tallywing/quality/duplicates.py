@@ -31,11 +31,12 @@ def one_row_per_observation(birds: DataFrame) -> DataFrame:
 
 def deduplicate(birds: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return `birds_unique`; the rows that have no obs_id to go by are kept in `birds_without_id`."""
-    side_by_side(
-        warehouse.spark,
-        partial(warehouse.replace, "birds_unique", one_row_per_observation(birds)),
-        partial(warehouse.replace, "birds_without_id", birds.where(F.col("obs_id").isNull())),
-    )
+    with tasks_sized_for(birds):
+        side_by_side(
+            warehouse.spark,
+            partial(warehouse.replace, "birds_unique", one_row_per_observation(birds)),
+            partial(warehouse.replace, "birds_without_id", birds.where(F.col("obs_id").isNull())),
+        )
     return warehouse.read("birds_unique")
 
 

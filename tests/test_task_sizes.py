@@ -45,6 +45,11 @@ def test_conflicts_are_grouped_in_small_tasks(birds):
     assert most_rows_of_a_task(conflicts) <= ROWS // TASKS
 
 
+def test_observations_are_deduplicated_in_small_tasks(birds, warehouse):
+    kept = duplicates.deduplicate(birds, warehouse)
+    assert kept.count() == ROWS and most_rows_of_a_task(kept) <= 2 * ROWS // TASKS
+
+
 def test_years_are_stored_and_rebuilt_in_small_tasks(spark, birds, warehouse):
     lookups = table(spark, "sites", {}), table(spark, "species", {})
     observations.store_by_year(warehouse, birds, *lookups)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywing import session
 from tallywing.incremental import observations
-from tallywing.quality import duplicates
+from tallywing.quality import duplicates, screening
 from tallywing.sources.scratch import materialize
 from tests.helpers import table
 
@@ -57,3 +57,14 @@ def test_years_are_stored_and_rebuilt_in_small_tasks(spark, birds, warehouse):
     observations.rebuild_year(warehouse, 2020, birds, *lookups)
     for stored in (first, warehouse.read("all_birds")):
         assert stored.count() == ROWS and most_rows_of_a_task(stored) <= 2 * ROWS // TASKS
+
+
+def test_observations_are_screened_in_small_tasks(spark, birds, warehouse, monkeypatch):
+    def recording(*arguments):
+        flagged.append(materialize(*arguments))
+        return flagged[-1]
+
+    flagged = []
+    monkeypatch.setattr(screening, "materialize", recording)
+    screening.screen_observations(birds, table(spark, "sites", {}), table(spark, "species", {}), warehouse)
+    assert warehouse.read("birds_clean").count() == ROWS and most_rows_of_a_task(flagged[0]) <= 2 * ROWS // TASKS

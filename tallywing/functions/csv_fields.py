@@ -45,10 +45,20 @@ def _unquoted(field: Column) -> Column:
 
 
 def split_fields(record: Column, dialect: Dialect = Dialect()) -> Column:
-    """Return the fields of a record without their quotes. Empty ones are empty text; see `field_value`."""
+    """Return the fields of a record without their quotes. Empty ones are empty text; see `field_value`.
+
+    Many writers quote all text, needed or not. Where no field holds a delimiter or a quote of its own, the quotes
+    are dropped from the whole record at once, which costs far less than unquoting field by field.
+    """
+    plain_field = rf'(?:"[^"{dialect.pattern}]*+"|[^"{dialect.pattern}]*+)'
+    needs_no_quotes = record.rlike(rf"^{plain_field}(?:{dialect.pattern}{plain_field})*+\z")
     after_delimiter = rf'{dialect.pattern}((?:"{_QUOTED_TEXT}"?)?+[^{dialect.pattern}]*+)'
     fields = F.regexp_extract_all(F.concat(F.lit(dialect.delimiter), record), F.lit(after_delimiter), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, dialect.pattern))
+    return (
+        F.when(~record.contains('"'), F.split(record, dialect.pattern))
+        .when(needs_no_quotes, F.split(F.replace(record, F.lit('"')), dialect.pattern))
+        .otherwise(F.transform(fields, _unquoted))
+    )
 
 
 def field_value(field: str) -> Column:

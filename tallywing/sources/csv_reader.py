birds_bulk_reload: scan only the end of a CSV block for open quotes

Symptom: Loading large CSV files with quoted text spent much Python CPU before a single record was parsed.
Evidence: To learn whether a block ends inside quotes, a regular expression ran twice over all its bytes. On 4.2 million rows that stage took 14 task seconds, none of them in the JVM.
Fix: Whatever follows a closing quote is outside quotes however the block was entered, so find the last one from the end and scan only the rest. Blocks without one are scanned as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1667 -> 1608 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9490 -> 7120 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 4.71 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1794 -> 1324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -55,6 +55,17 @@ def _ends_in_quotes(lines: bytes, dialect: Dialect, starts_in_quotes: bool) -> b
     return re.match(rb'(?:[^"]++|%s)*+' % _settled_quote(dialect), lines).end() < len(lines)
 
 
+def _exit_states(lines: bytes, dialect: Dialect) -> tuple[bool, bool]:
+    """Tell whether `lines` end inside quotes if they are entered outside them, and if they are entered inside.
+
+    An odd run of quotes that doesn't start a field either closes a quoted part or is ordinary text. So what follows
+    it is outside quotes whatever came before, and only the text after the last such run needs to be scanned.
+    """
+    if b'"' in lines and (settled := re.match(rf'(?s).*"(?<=[^{dialect.pattern}\n"]")(?:"")*+(?!")'.encode(), lines)):
+        return (_ends_in_quotes(lines[settled.end() :], dialect, starts_in_quotes=False),) * 2
+    return _ends_in_quotes(lines, dialect, False), _ends_in_quotes(lines, dialect, True)
+
+
 def _read_header(stream: io.BufferedReader, dialect: Dialect) -> bytes:
     """Read the first record, and leave the stream where the data starts."""
     line = stream.readline().removeprefix(codecs.BOM_UTF8)
@@ -82,11 +93,12 @@ def _probe_block(dialect: Dialect, block_size: int, path: str, block: int) -> It
             lines += stream.readline()
     one_record = rb'(?:[^"\n]++|%s)*+\n' % _settled_quote(dialect)
     rest_of_record = re.match(one_record, b'"' + lines) if b'"' in lines else None
+    exit_outside, exit_inside = _exit_states(lines, dialect)
     yield {
         "start_outside": start,
         "start_inside": start + rest_of_record.end() - 1 if rest_of_record else None,
-        "exit_outside": int(_ends_in_quotes(lines, dialect, starts_in_quotes=False)),
-        "exit_inside": int(_ends_in_quotes(lines, dialect, starts_in_quotes=True)),
+        "exit_outside": int(exit_outside),
+        "exit_inside": int(exit_inside),
     }
 
 

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,27 @@ def test_any_text_parses_as_it_does_one_character_at_a_time(listed, block_size,
         assert parsed[position] == [("header", header), *zip(kinds, body)], content
 
 
+def test_a_block_is_scanned_only_from_its_last_closing_quote(tmp_path, monkeypatch):
+    def recording(lines, *others, **options):
+        scanned.append(len(lines))
+        return ends_in_quotes(lines, *others, **options)
+
+    scanned, ends_in_quotes = [], csv_reader._ends_in_quotes
+    (tmp_path / "rows.csv").write_bytes(b"a,b,c\n" + b'"x ""y""","",1\n' * 1000 + b'"z","never\nclosed\n')
+    monkeypatch.setattr(csv_reader, "_ends_in_quotes", recording)
+    (probe,) = csv_reader._probe_block(Dialect(), 1 << 20, str(tmp_path / "rows.csv"), 0)
+    assert (probe["exit_outside"], probe["exit_inside"]) == (1, 1)
+    assert sum(scanned) < 100
+
+
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect("]"), Dialect("\t")])
+def test_the_end_of_a_block_tells_what_a_scan_of_all_of_it_does(dialect):
+    for size in range(8):
+        for lines in map(bytes, product(f'"a\n{dialect.delimiter}'.encode(), repeat=size)):
+            scanned = tuple(csv_reader._ends_in_quotes(lines, dialect, inside) for inside in (False, True))
+            assert csv_reader._exit_states(lines, dialect) == scanned, lines
+
+
 def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(listed):
     long_note = 'line "one"\n' * 50_000
     lines = (f'{number},"a\nb,{number}"\n' for number in range(20_000))

habitat_cube: shuffle each site and checklist once, not once per bird

Symptom: The cube shuffled 344 MB for 30 MB of input, most of it for the two exact distinct counts.
Evidence: Grouping by checklist and bird hardly reduces anything: 3.8 of 3.9 million rows went into that shuffle (147 MB), and 2.0 million into the one by site and bird (70 MB).
Fix: Group by the counted value alone, collect its birds and cells, and cut that sorted set by bird after the shuffle. The set is bounded by birds times cells, however many rows a site has. Null values are dropped first; their cells still appear, with a count of zero.
Effect: at 1 GB of input CPU 1135 -> 963 s, shuffle 3.03 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5352 -> 3971 s, shuffle 22.71 -> 15.64 GB, spill 11.49 -> 8.69 GB, read 2.22 -> 2.22 GB, longest task 138 -> 82 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 1008 -> 930 s, shuffle 2.48 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywing.operators.grouping import sets_per_key
 from tallywing.sources.scratch import materialize
 
 
@@ -20,6 +21,17 @@ def _subtotal_cells(dimensions: Sequence[str], cell: Column) -> Column:
     return F.array(*map(rolled, range(1 << len(dimensions))))
 
 
+def _values_per_cells(rows: DataFrame, keys: Sequence[str], cell: Column, column: str, name: str) -> DataFrame:
+    """Count as `name` the non-null values of `column` per `keys` and set of `cells` in which they occur.
+
+    Each value is shuffled once, with its keys and cells. Those can't outnumber the rows of the cube itself.
+    """
+    values = sets_per_key(rows.where(F.col(column).isNotNull()), [column], F.struct(*keys), cell)
+    # No list is empty. A plain `inline` would test that, and build each list again to do so.
+    sets = values.select(F.inline_outer("sets")).select("key.*", F.col("members").alias("cells"))
+    return sets.groupBy(*keys, "cells").agg(F.count("*").alias(name))
+
+
 def cube(
     rows: DataFrame,
     keys: Sequence[str],
@@ -36,16 +48,11 @@ def cube(
     """
     rows = materialize(rows.select(*dict.fromkeys([*keys, *dimensions, *distinct.values(), *sums.values()])), "cube")
     cell = F.struct(*dimensions)
-    parts = [
-        rows.groupBy(column, *keys)
-        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
-        .groupBy(*keys, "cells")
-        .agg(F.count(column).alias(name))
-        for name, column in distinct.items()
-    ]
-    if sums:
-        totals = rows.groupBy(*keys, *dimensions).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
-        parts.append(totals.select(*keys, F.array(cell).alias("cells"), *sums))
+    parts = [_values_per_cells(rows, keys, cell, column, name) for name, column in distinct.items()]
+    # Every cell starts its counts at zero, so that one with only null values is listed too.
+    zeros = (F.lit(0).alias(name) for name in distinct)
+    totals = rows.groupBy(*keys, *dimensions).agg(*zeros, *(F.sum(column).alias(name) for name, column in sums.items()))
+    parts.append(totals.select(*keys, F.array(cell).alias("cells"), *distinct, *sums))
     subtotals = F.array_distinct(F.flatten(F.transform("cells", lambda each: _subtotal_cells(dimensions, each))))
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

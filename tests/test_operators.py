@@ -1,6 +1,7 @@
 """The general operators against brute force, with settings that force their paths for large and skewed data."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import combinations, groupby
@@ -12,6 +13,7 @@ from tallywing.operators import baskets
 from tallywing.operators.cubes import cube
 from tallywing.operators.diff import differing_keys
 from tallywing.operators.graphs import connected_components, find_roots
+from tallywing.operators.grouping import sets_per_key
 from tallywing.operators.quantiles import cumulative_counts, percentile
 from tallywing.operators.sampling import sample_strata
 from tallywing.operators.search import phrase_matches
@@ -92,6 +94,29 @@ def test_cube_equals_the_built_in_one(spark, pick):
     assert_rows(cube(rows, ["key"], ["a", "b"], {"members": "member"}, {"total": "n"}), built_in.where("id < 4"))
 
 
+def test_cube_lists_cells_that_have_only_null_values(spark):
+    rows = frame(spark, "key int, a int, member int", [(1, 1, None), (None, None, 7), (None, None, 7), (None, 2, 7)])
+    expected = [(1, 1, 0, 0), (1, None, 1, 0), (None, None, 0, 1), (None, 2, 0, 1), (None, None, 1, 1)]
+    assert_rows(cube(rows, ["key"], ["a"], {"members": "member"}, {}), expected)
+    assert_rows(cube(rows, [], ["a"], {"members": "member"}, {}), [(1, 0, 0), (None, 0, 1), (2, 0, 1), (None, 1, 1)])
+    assert_rows(cube(rows.limit(0), ["key"], ["a"], {"members": "member"}, {}), [])
+
+
+def test_cube_shuffles_a_value_once_for_all_its_keys(spark):
+    rows = frame(spark, "key int, a int, member int", [(1, 1, 1)])
+    plan = cube(rows, ["key"], ["a"], {"members": "member"}, {})._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(member#\d+, \d+\)", plan)) == plan.count("hashpartitioning(member") == 1
+
+
+def test_sets_per_key_take_null_as_a_value_and_drop_repeats(spark):
+    records = [(1, "b", 2), (1, "b", 1), (1, "b", 2), (1, None, None), (1, "a", 2), (None, None, 3), (None, None, 3)]
+    found = sets_per_key(frame(spark, "id int, k string, m int", records), ["id"], F.col("k"), F.col("m"))
+    assert {row.id: [tuple(entry) for entry in row.sets] for row in found.collect()} == {
+        1: [(None, [None]), ("a", [2]), ("b", [1, 2])],
+        None: [(None, [3])],
+    }
+
+
 def test_differences_count_repeats_and_nulls(spark):
     schema = "key string, n int"
     old = frame(spark, schema, [("same", None), ("gone", 1), ("shifted", 1), ("shifted", 1), ("shifted", 2), (None, 1)])

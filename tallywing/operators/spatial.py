@@ -188,6 +188,15 @@ def _count_in_busy_cells(
         visits = visits.select(*origin_key, "place", still_counting.alias("counting"), "cell")
 
 
+def _with_common_keys(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Keep the rows whose `keys` more than `size` rows share."""
+    if not keys:
+        return rows
+    # Once stored, these keys are broadcast only while they are few, and otherwise a hot one can be split.
+    common = materialize(rows.groupBy(*keys).count().where(F.col("count") > size).select(*keys), "common-keys")
+    return rows.join(common, list(keys), "left_semi")
+
+
 def count_within(
     origins: DataFrame,
     points: DataFrame,
@@ -208,11 +217,14 @@ def count_within(
     """
     side, cell_key = 2.0 * (radius_m + 1), [*keys, "cell"]
     applies = F.lit(True) if applies is None else applies
-    visits = with_cells(origins.select(*keys, "name", "place"), side, radius_m + 1)
+    origins = origins.select(*keys, "name", "place")
+    visits = with_cells(origins, side, radius_m + 1)
     points = points.withColumn("cell", geo.cell_of("place", side))
     shared_key = [key for key in cell_key if key in points.columns]
 
-    busy = visits.groupBy(*cell_key).agg(F.count("*").alias("size")).where(F.col("size") > leaf_size)
+    # An origin visits a cell only once, so keys with few origins have no busy cell and needn't be counted by cell.
+    candidates = with_cells(_with_common_keys(origins, keys, leaf_size), side, radius_m + 1)
+    busy = candidates.groupBy(*cell_key).agg(F.count("*").alias("size")).where(F.col("size") > leaf_size)
     busy, num_busy = materialize_counted(busy.select(*cell_key), "busy-cells")
     quiet_visits = visits.join(busy, cell_key, "left_anti") if num_busy else visits
     pairs = _near_pairs(quiet_visits, points, shared_key, radius_m).where(applies).where("neighbour <> name")

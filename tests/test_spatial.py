@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywing.analytics import sites
 from tallywing.functions.geo import to_place
+from tallywing.operators import spatial
 from tallywing.operators.spatial import chained_clusters, count_within, nearest_neighbours
 from tests.helpers import assert_rows, frame, rows_of, table
 
@@ -110,6 +111,34 @@ def test_count_within_where_a_point_serves_several_groups(points, metres, leaf_s
     assert_rows(counts, expected)
 
 
+def test_busy_cells_are_sought_only_among_keys_with_many_origins(spark, monkeypatch):
+    def recording(rows, *others):
+        sizes.append(rows.count())
+        return with_cells(rows, *others)
+
+    sizes, with_cells = [], spatial.with_cells
+    place = F.expr("named_struct('x', 6371000D, 'y', 0D, 'z', 0D)")
+    crowd = spark.range(0, 7, 1, 1).select((F.col("id") < 4).alias("group"), F.col("id").alias("name"))
+    crowd = crowd.withColumn("place", place)
+    monkeypatch.setattr(spatial, "with_cells", recording)
+    counts = count_within(crowd, crowd.where("name IN (0, 1, 6)"), ["group"], 100, leaf_size=3)
+    expected = [(True, name, 1 + (name > 1), 0) for name in range(4)] + [(False, 4, 1, 0), (False, 5, 1, 0)]
+    assert_rows(counts, [*expected, (False, 6, 0, None)])
+    assert sorted(sizes) == [4, 7]
+
+
+def test_odd_sightings_neither_witness_nor_repeat_a_rejection(spark):
+    def sighting(site, species, day, valid):
+        return {"loc_id": site, "species_code": species, "year": 1970, "month": 1, "day": day, "valid": valid}
+
+    unusable = [(None, "p", 25), ("A", None, 25), ("A", "p", None)]
+    rows = [sighting(*row, valid) for row in unusable for valid in (0, 1)] + [sighting("A", "p", 25, None)]
+    rows += [sighting("A", "p", 10, 1), sighting("B", "p", 17, 0), sighting("B", "p", 25, 0)] * 2
+    expected = [("B", "p", date(1970, 1, 17), 1, 0), ("B", "p", date(1970, 1, 25), 0, None)]
+    assert_rows(sites.corroborate_rejections(table(spark, "birds", *rows)), expected)
+    assert_rows(sites.corroborate_rejections(table(spark, "birds", {}).limit(0)), [])
+
+
 def test_a_witness_is_not_copied_for_each_day_with_a_rejection(spark, monkeypatch):
     def sighting(site, day, valid):
         return {"loc_id": site, "year": day.year, "month": day.month, "day": day.day, "valid": valid}
